@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.rows import literal_table
+from tarnhouse.operators.rows import estimated_bytes, literal_table
 from tarnhouse.schemas import Schema, ddl
 from tarnhouse.storage import files
 from tarnhouse.storage.scratch import materialize
@@ -22,10 +22,20 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 # Marks the one placeholder row of a partition that has lost all of its rows.
 VACANT = "_vacant"
 
+_SMALL_INPUT_BYTES = 16 * 2**20
+
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-    balanced = rows.hint("rebalance", *partition_by)
+    """A writer that gives a small partition one file and spreads a huge one over many tasks.
+
+    Rebalancing sizes tasks by bytes alone, so it would leave a thousand tiny partitions to a single
+    one. Input too small to need any splitting is therefore dealt out to all cores instead.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) < _SMALL_INPUT_BYTES:
+        balanced = rows.repartition(cores, *partition_by)
+    else:
+        balanced = rows.hint("rebalance", *partition_by)
     return balanced.write.partitionBy(*partition_by).option("compression", "snappy")
 
 

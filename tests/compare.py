@@ -22,7 +22,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
     return exact, [float(f"{round(value, 7):.10g}") for value in row if isinstance(value, float)]
 
 
