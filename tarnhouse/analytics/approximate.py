@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import RATES_TO_EUR
+from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.functions.sketches import distinct_sketch
 from tarnhouse.functions.times import month_of
 from tarnhouse.operators.joins import null_safe_join
@@ -37,7 +38,7 @@ def store_product_sketches(sales: DataFrame, target: str) -> None:
 
 
 def distinct_products(sketches: DataFrame) -> DataFrame:
-    """The estimated number of products per city and month and, under a null month, over all of them.
+    """The estimated number of products per city and month and, under a null month, overall.
 
     For any other period, pass just its months' sketches; the sales aren't read again.
     """
@@ -65,8 +66,8 @@ def revenue_quantiles(sales: DataFrame) -> DataFrame:
 def frequent_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Every product on at least ``share`` of a country's lines, and perhaps some just below it."""
     threshold = 0.9 * share
-    most = F.lit(2 * math.ceil(1 / threshold))
-    counters = F.call_function("approx_top_k", F.col("product_name"), most, F.lit(_TRACKED_PRODUCTS))
+    most, tracked = F.lit(2 * math.ceil(1 / threshold)), F.lit(_TRACKED_PRODUCTS)
+    counters = F.call_function("approx_top_k", F.col("product_name"), most, tracked)
     return (
         sales.dropna(subset=["country_code", "product_name"])
         .groupBy("country_code")
@@ -88,7 +89,7 @@ def sample_by_city(lines: DataFrame, size: int = 50, seed: int = 0) -> DataFrame
     Identical lines need different times: the earliest of theirs are made directly, as the order
     statistics of that many exponential times, and the rest could never be drawn.
     """
-    identity = F.xxhash64(F.lit(seed), *lines.columns, *map(F.isnull, lines.columns))
+    identity = row_hash(lines.columns, seed)
 
     def later(time: Column, earlier_copies: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("identity", earlier_copies), 11) + 1) / 2.0**53

@@ -15,10 +15,10 @@ ROLLING_CITY_REVENUE = f"""
 SELECT city, country_code, sale_date, euros::DOUBLE AS revenue_eur,
        (sum(euros) OVER (days RANGE INTERVAL 6 DAYS PRECEDING))::DOUBLE AS revenue_7d_eur,
        (sum(euros) OVER (days RANGE INTERVAL 27 DAYS PRECEDING))::DOUBLE AS revenue_28d_eur,
-       (sum(euros) OVER (PARTITION BY city, country_code, year(sale_date) ORDER BY sale_date))::DOUBLE
-           AS revenue_ytd_eur
+       (sum(euros) OVER this_year)::DOUBLE AS revenue_ytd_eur
 FROM (SELECT city, country_code, sale_date, sum(euros) AS euros FROM ({EXACT_SALES}) GROUP BY ALL)
-WINDOW days AS (PARTITION BY city, country_code ORDER BY sale_date)
+WINDOW days AS (PARTITION BY city, country_code ORDER BY sale_date),
+       this_year AS (PARTITION BY city, country_code, year(sale_date) ORDER BY sale_date)
 """
 
 PRODUCT_ABC_CLASSES = f"""
@@ -237,7 +237,8 @@ reached (stop_id, arrival_s) AS (
     SELECT destination, arrival FROM reached JOIN legs ON origin = stop_id
     WHERE departure >= arrival_s AND arrival >= departure
 )
-SELECT stop_id, min(arrival_s) AS arrival_s FROM served LEFT JOIN reached USING (stop_id) GROUP BY ALL
+SELECT stop_id, min(arrival_s) AS arrival_s
+FROM served LEFT JOIN reached USING (stop_id) GROUP BY ALL
 """
 
 STOP_PAGERANK = f"""

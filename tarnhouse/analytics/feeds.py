@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.fingerprints import bag_fingerprint, row_digest
+from tarnhouse.functions.fingerprints import bag_fingerprint
 from tarnhouse.functions.times import parse_compact_date
 from tarnhouse.operators.components import connected_components
 from tarnhouse.operators.joins import join_group_facts
@@ -27,9 +27,8 @@ def trips_per_day(archives: DataFrame) -> DataFrame:
     listed = records_of(chunks, "trips", ["trip_id", "service_id"]).drop("run_at")
     trips = materialize(listed.dropna().distinct())
     alike = (
-        trips.withColumn("digest", row_digest("service_id"))
-        .groupBy("feed", "trip_id")
-        .agg(bag_fingerprint("digest").alias("services"))
+        trips.groupBy("feed", "trip_id")
+        .agg(bag_fingerprint(["service_id"]).alias("services"))
         .groupBy("feed", "services")
         .agg(F.min("trip_id").alias("trip_id"), F.count("*").alias("trips"))
     )

@@ -69,7 +69,8 @@ def earliest_arrivals(calls: DataFrame, origin: str, start_s: int = MORNING_S) -
         def ride(reached: DataFrame) -> DataFrame:
             caught = departures_at(reached).where(F.col("departure") >= F.col("cost"))
             arrivals = arrivals_of(_useful_boardings(caught))
-            return arrivals.where(F.exists("boardings", leads_here)).withColumnRenamed("arrival", "cost")
+            reachable = arrivals.where(F.exists("boardings", leads_here))
+            return reachable.withColumnRenamed("arrival", "cost")
 
         return _least_costs(calls, origin, start_s, ride).withColumnRenamed("cost", "arrival_s")
 

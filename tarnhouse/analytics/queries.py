@@ -4,19 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.analytics import approximate, economy, feeds, network, sales, timetable, weather
+from tarnhouse.inputs import read_current, read_sales, read_table
 from tarnhouse.models import silver
-from tarnhouse.models.queries import read_sales
-from tarnhouse.operators.rows import where_greatest
-from tarnhouse.schemas import read_table
 from tarnhouse.sources.statistics import long_values
 from tarnhouse.storage.scratch import scratch_folder
 
 
-def read_current(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """The newest snapshot of each of the named transit tables."""
-    return [where_greatest(read_table(spark, data_dir, name), "_ingested_at") for name in names]
-
-
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by country, city and month, with subtotals and a grand total."""
     return sales.rollup(read_sales(spark, data_dir))

@@ -43,23 +43,31 @@ def rollup(sales: DataFrame) -> DataFrame:
 
 
 def rolling_revenue(sales: DataFrame) -> DataFrame:
-    """Each city's daily revenue with the last 7 and 28 calendar days and the year to date."""
-    place, day = ["city", "country_code"], F.unix_date("sale_date")
+    """Each city's daily revenue with the last 7 and 28 calendar days and the year to date.
+
+    A trailing total is the difference of two running totals, so its cost is the same for any span.
+    """
+    place, day = ["city", "country_code"], F.col("day")
     city = Window.partitionBy(*place).orderBy(day)
-    days = sales.groupBy(*place, "sale_date").agg(total_revenue().alias("revenue_eur"))
-    trailing = days.withColumns(
-        {
-            f"revenue_{length}d_eur": F.sum("revenue_eur").over(city.rangeBetween(1 - length, 0))
-            for length in (7, 28)
-        }
-    )
     year = Window.partitionBy(*place, F.year("sale_date")).orderBy(day)
-    with_year = trailing.withColumn("revenue_ytd_eur", F.sum("revenue_eur").over(year))
-    return decimals_as_doubles(with_year)
+
+    def trailing(days: int) -> Column:
+        before = F.last("so_far").over(city.rangeBetween(Window.unboundedPreceding, -days))
+        return F.col("so_far") - F.coalesce(before, F.lit(0))
+
+    totals = (
+        sales.groupBy(*place, "sale_date")
+        .agg(total_revenue().alias("revenue_eur"))
+        .withColumn("day", F.unix_date("sale_date"))
+        .withColumn("so_far", F.sum("revenue_eur").over(city))
+        .withColumns({"revenue_7d_eur": trailing(7), "revenue_28d_eur": trailing(28)})
+        .withColumn("revenue_ytd_eur", F.sum("revenue_eur").over(year))
+    )
+    return decimals_as_doubles(totals.drop("day", "so_far"))
 
 
 def abc_classes(sales: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
-    """Rank products by revenue; class A makes the first ``a_pct`` percent of it, B up to ``b_pct``."""
+    """Rank products by revenue; class A earns its first ``a_pct`` percent, B up to ``b_pct``."""
     named = sales.where(F.col("product_name").isNotNull())
     products = named.groupBy("product_name").agg(total_revenue().alias("revenue"))
     amounts = {"products": F.lit(1), "revenue": F.col("revenue")}
@@ -148,7 +156,9 @@ def rain_effect(sales: DataFrame, readings: DataFrame) -> DataFrame:
         "city", F.col("country").alias("country_code"), F.to_date("timestamp").alias("sale_date")
     ).agg(F.max("precipitation_mm").alias("rain"))
     sold = sales.groupBy(*day, "product_category").agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("units"), total_revenue().alias("euros")
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        total_revenue().alias("euros"),
     )
     kind = F.when(F.col("rain").isNull(), "unknown").when(F.col("rain") > 0, "wet").otherwise("dry")
     return (

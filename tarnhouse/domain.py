@@ -81,5 +81,8 @@ REGION_BOXES = (
 )
 OUTLYING_REGION = "Prague Region"
 
+# The transit feed whose stops and timetable the models cover.
+HOME_FEED = "prague"
+
 # The tables that are taken from a GTFS archive, where each is a member named <entity>.txt.
 GTFS_ENTITIES = ("agency", "calendar", "routes", "stop_times", "stops", "transfers", "trips")

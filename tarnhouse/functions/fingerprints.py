@@ -1,23 +1,28 @@
-"""Digests of rows and of whole groups of rows."""
+"""Hashes of rows and of whole groups of rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LANES = 4
-_HEX_DIGITS_PER_LANE = 15
+# Hashes are added up in pieces of this many bits, so that four trillion rows can't overflow a sum.
+_PIECE_BITS = 21
 
 
-def row_digest(*columns: Column | str) -> Column:
-    """SHA-256 of the values. Unlike in ``xxhash64``, it matters which of the columns are null."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash in which, unlike in plain ``xxhash64``, it matters which columns are null."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
 
-def bag_fingerprint(digest: Column | str) -> Column:
-    """Aggregate row digests into a value that is equal for groups with the same rows in any order.
+def bag_fingerprint(columns: Sequence[str]) -> Column:
+    """The aggregate that is equal for groups with the same rows, equally often, in any order.
 
-    It is a 240-bit additive hash, so it counts repeats and is combined on the map side like any
-    sum: comparing groups takes neither sorting nor collecting their rows.
+    It is the number of rows with a 126-bit additive hash of them, and so is combined on the map
+    side like any sum: comparing groups takes neither sorting nor collecting their rows.
     """
-    starts = range(1, _LANES * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE)
-    lanes = [F.conv(F.substring(digest, start, _HEX_DIGITS_PER_LANE), 16, 10) for start in starts]
-    return F.concat_ws("/", *[F.sum(lane.cast("decimal(28,0)")).cast("string") for lane in lanes])
+    pieces = [
+        F.shiftright(hashed, shift).bitwiseAND(2**_PIECE_BITS - 1)
+        for hashed in (row_hash(columns, seed=1), row_hash(columns, seed=2))
+        for shift in (0, _PIECE_BITS, 2 * _PIECE_BITS)
+    ]
+    return F.array(F.count("*"), *map(F.sum, pieces)).cast("string")

@@ -1,22 +1,21 @@
-"""Strict JSON reading on Spark's variant type, which keeps null, absent, ``7`` and ``"7"`` apart."""
+"""Strict JSON reading on Spark's variant type, which tells absent from null and 7 from "7"."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SEAL = "end of the document"
 
-def parse_document(text: Column) -> Column:
-    """The JSON value that is the whole of ``text``, else null.
+
+def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the JSON value that is the whole of the column ``text``, else null.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed inside an envelope, whose last member is reached only if nothing trails the value.
+    parsed as the first element of an array, whose second is the seal only if nothing trails it.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"content":'), text, F.lit(',"sealed":true}')))
-
-    def content(parsed: Column) -> Column:
-        return F.when(member(parsed, "$.sealed").isNotNull(), member(parsed, "$.content"))
-
-    # Passing the envelope through a lambda has it parsed once, however often it is used.
-    return F.transform(F.array(envelope), content)[0]
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    whole = F.try_variant_get(name, "$[1]", "string") == _SEAL
+    document = F.when(whole, member(F.col(name), "$[0]"))
+    return rows.withColumn(name, sealed).withColumn(name, document)
 
 
 def member(document: Column, path: str) -> Column:
@@ -25,14 +24,21 @@ def member(document: Column, path: str) -> Column:
 
 
 def has_value(value: Column) -> Column:
+    """False for a JSON null and for an absent value."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
 def is_object(value: Column) -> Column:
-    return value.try_cast("map<string, variant>").isNotNull()
+    """Only an object can be cast to a struct; fields that it lacks don't matter."""
+    return value.try_cast("struct<any: variant>").isNotNull()
+
+
+def is_array(value: Column) -> Column:
+    """Only an array can be cast to one; elements that are no objects just become null."""
+    return value.try_cast("array<struct<any: variant>>").isNotNull()
 
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for everything else, numeric strings included."""
-    numeric = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(numeric, value.try_cast("double"))
+    is_string = value.try_cast("binary").isNotNull()
+    return F.when(~is_string, value.try_cast("string").try_cast("double"))

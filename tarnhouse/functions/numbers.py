@@ -3,24 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(28,6)"
-
-# Below this amount a double tells every millionth apart.
-_EXACT_MILLIONTHS_BELOW = 1e9
-
 # What is left over when doubles that cancel out are added in an unlucky order.
 NOISE = 1e-9
 
+# Eight trillion digits of this base can be added up in a 64-bit integer.
+_BASE = 2**20
+
 
-def money(amount: Column) -> Column:
-    """A double as a six-place decimal, whose sums are exact in any order.
+def sum_of_units(value: Column, places: int) -> Column:
+    """The aggregate that rounds doubles to whole ``10**-places`` and counts those units exactly.
 
-    Spark casts a double to a decimal by way of its text, which would dominate a scan, so ordinary
-    amounts go through whole millionths instead.
+    Spark adds wide decimals as Java objects, at a tenth of the speed of integers. Each value is
+    therefore cut into three large digits, and only the sums of the digits become decimals.
     """
-    millionths = (amount * 1e6 + F.signum(amount) * 0.5).cast("bigint").cast("decimal(16,0)")
-    ordinary = (millionths * F.expr("0.000001BD")).cast(MONEY)
-    return F.when(F.abs(amount) < _EXACT_MILLIONTHS_BELOW, ordinary).otherwise(amount.cast(MONEY))
+    units = value * float(10**places)
+    high = (units / _BASE**2).cast("bigint")
+    rest = units - high * float(_BASE**2)
+    middle = (rest / _BASE).cast("bigint")
+    low = (rest - middle * _BASE + F.signum(rest) / 2).cast("bigint")
+    total = (F.sum(high).cast("decimal(19,0)") * _BASE + F.sum(middle)) * _BASE + F.sum(low)
+    return total.cast("decimal(31,0)")
+
+
+def money_sum(amount: Column) -> Column:
+    """The aggregate that adds amounts to six places, as a decimal that is the same in any order."""
+    return sum_of_units(amount, 6) * F.expr("0.000001BD")
 
 
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:

@@ -1,10 +1,14 @@
 """Reading typed values from text. Text that doesn't hold a value gives null, never an error."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.times import parse_iso_date
+from tarnhouse.schemas import Schema
+
 _DECIMAL = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 _INTEGER = r"^\s*[+-]?\d++\s*\z"
 
@@ -31,6 +35,14 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (number == F.rint(number)), number.try_cast("int"))
 
 
+def with_types(texts: DataFrame, schema: Schema) -> DataFrame:
+    """Parse the text columns that ``schema`` declares as dates or numbers."""
+    parsers = {"date": parse_iso_date, "int": parse_whole_number, "double": parse_number}
+    return texts.withColumns(
+        {name: parsers[kind](F.col(name)) for name, kind in schema.items() if kind in parsers}
+    )
+
+
 def lookup(key: Column, values: Mapping) -> Column:
     """The value that a short mapping holds for ``key``, else null; it saves a join."""
     found = F.when(F.lit(False), None)
@@ -39,6 +51,11 @@ def lookup(key: Column, values: Mapping) -> Column:
     return found
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings; unlike with ``lit``, it may be empty or long."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def folder_name(text: Column) -> Column:
     """A short name, different for each text, that every file system takes as a folder name."""
     readable = F.left(F.regexp_replace(text, r"[^\w.-]", "_"), F.lit(80))
@@ -57,6 +74,11 @@ def distinct_names(header: Column, taken: Sequence[str] = ()) -> Column:
     return F.transform(header, distinct)
 
 
+def places_of(names: Column, header: Column) -> Column:
+    """The index in ``header`` of each of the names; -1, for which ``get`` gives null, if absent."""
+    return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+
 def quoted(name: str) -> Column:
     """The column with exactly this name, whatever dots or backticks it holds."""
     return F.col("`" + name.replace("`", "``") + "`")

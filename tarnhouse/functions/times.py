@@ -1,6 +1,6 @@
 """Dates and wall-clock times. Nothing here depends on the session's time zone."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,13 +9,18 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_OF_DAY = r"\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?"
 
 
+def utc_now() -> datetime:
+    """The present as load times are kept: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def wall_clock(moment: date) -> Column:
     """A date or naive datetime as a ``timestamp_ntz`` literal; ``lit`` would give it a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def literal(value: object) -> Column:
-    """Like ``lit``, but right for any date: ``lit`` fails before the year 1000 and shifts in 1582."""
+    """Like ``lit``, which however fails on dates before the year 1000 and shifts some in 1582."""
     return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.learning.clustering import with_clusters
-from tarnhouse.operators.ordering import with_running_totals
+from tarnhouse.operators.ordering import with_row_number
 from tarnhouse.operators.rows import top_per_group
 from tarnhouse.storage.scratch import materialize
 
@@ -46,7 +46,7 @@ def suggest(sales: DataFrame, count: int = SUGGESTIONS, tastes: int = TASTES) ->
 
 
 def backtest(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Suggest from the sales before ``cutoff``, and tell whether each product was ``sold_later``."""
+    """Suggest from the sales before ``cutoff``, and tell which products were ``sold_later``."""
     before = F.col("sale_date") < cutoff
     return (
         suggest(sales.where(before))
@@ -61,7 +61,7 @@ def _assortments(sales: DataFrame) -> DataFrame:
 
 
 def _tastes(sold: DataFrame, tastes: int) -> DataFrame:
-    """Each city's number of ``products`` and ``taste``: the way its mix departs from the average."""
+    """Each city's number of ``products`` and ``taste``: how its mix departs from the average."""
     bucket = F.pmod(F.hash("product_name"), _PROFILE_BUCKETS).alias("bucket")
     mix = F.transform(
         F.sequence(F.lit(0), F.lit(_PROFILE_BUCKETS - 1)),
@@ -99,5 +99,4 @@ def _ranked_products(stocked: DataFrame, tastes: int, cities: int) -> DataFrame:
         .select("product_name", F.posexplode("scores").alias("taste", "score"))
     )
     order = [F.desc("score"), "product_name"]
-    ranked = with_running_totals(scores, order, {"products": F.lit(1)}, group_by=["taste"])
-    return ranked.select("taste", F.col("running_products").alias("place"), "product_name")
+    return with_row_number(scores, order, "place", group_by=["taste"]).drop("score")

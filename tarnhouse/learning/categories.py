@@ -47,5 +47,5 @@ def predict_categories(lines: DataFrame) -> DataFrame:
         NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol=""),
     ]
     model = Pipeline(stages=stages).fit(labels.transform(training))
-    predicted = F.lit(labels.labels)[F.col("prediction").cast("int")]
-    return model.transform(products).select(*products.columns, predicted.alias("predicted_category"))
+    predicted = F.lit(labels.labels)[F.col("prediction").cast("int")].alias("predicted_category")
+    return model.transform(products).select(*products.columns, predicted)

@@ -28,7 +28,8 @@ def with_clusters(
 
     def fit(seed: int) -> KMeansModel:
         settings = {"featuresCol": "_features", "predictionCol": name, "maxIter": iterations}
-        return KMeans(k=count, seed=seed, **settings).fit(points)
+        # The block solver fails if there are fewer different points than clusters.
+        return KMeans(k=count, seed=seed, solver="row", **settings).fit(points)
 
     fits = side_by_side(rows.sparkSession, fit, range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -16,7 +16,7 @@ HALF_LIFE_DAYS = 56
 # No day counts for more than this many of the city's average days; a slipped decimal point would.
 SPIKE_FACTOR = 4
 
-# A new city's level is spread over at least this many days, so that one sale isn't taken for a habit.
+# A new city's level is spread over at least this many days, since one sale is not yet a habit.
 MIN_HISTORY_DAYS = 28
 
 # With this many days of sales, a city's own weekday pattern weighs as much as that of all cities.
@@ -39,7 +39,8 @@ def forecast(days: DataFrame, start: date, horizon: int = HORIZON_DAYS) -> DataF
         for weekday in range(7)
     ]
     # Days without sales count as zero, so the weights are those of every day since the first sale.
-    weights = (1 - F.pow(F.lit(decay), F.greatest(F.max(age), F.lit(MIN_HISTORY_DAYS)))) / (1 - decay)
+    history = F.greatest(F.max(age), F.lit(MIN_HISTORY_DAYS))
+    weights = (1 - F.pow(F.lit(decay), history)) / (1 - decay)
     cities = materialize(
         days.where(age > 0)
         .withColumn("weighted", weighted)

@@ -4,11 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.analytics.queries import read_current
+from tarnhouse.inputs import read_current, read_sales, read_table
 from tarnhouse.learning import assortment, categories, clustering, forecast, regression
 from tarnhouse.models import silver
-from tarnhouse.models.queries import read_sales
-from tarnhouse.schemas import read_table
 
 
 def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:

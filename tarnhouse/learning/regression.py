@@ -27,7 +27,8 @@ def price_elasticity(sales: DataFrame) -> DataFrame:
             F.regr_sxx(quantity, price).alias("variation"),
         )
     )
-    slope = F.when(F.sum("variation") >= NOISE, F.try_divide(F.sum("covariation"), F.sum("variation")))
+    variation = F.sum("variation")
+    slope = F.when(variation >= NOISE, F.try_divide(F.sum("covariation"), variation))
     return products.groupBy("product_category").agg(
         F.sum("lines").alias("line_count"), without_noise(slope).alias("elasticity")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarnhouse import schemas
 from tarnhouse.functions.times import literal, wall_clock
 from tarnhouse.quality import rules
-from tarnhouse.quality.checks import OnFailure, Suite, audit
+from tarnhouse.quality.checks import OnFailure, Suite, audit_groups
 from tarnhouse.storage.table import Table
 
 # A day, or the number of a year.
@@ -45,9 +45,11 @@ class BronzeModel:
         return day.year if self.yearly else day
 
     def table(self, spark: SparkSession, path: str) -> Table:
+        """The stored table, with a folder for each ``period``."""
         return Table(spark, path, self.schema | {"period": self.period_type}, ("period",))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """All stored rows, in the model's columns."""
         return self.table(spark, path).read().drop("period")
 
     def rows(self, raw: DataFrame) -> DataFrame:
@@ -66,11 +68,21 @@ class BronzeModel:
         """The rows of these periods and all between, each with its ``period``."""
         return self.with_period(self.rows(raw).where(self._between(first, last)))
 
-    def replace_between(self, rows: DataFrame, path: str, first: Period, last: Period) -> None:
-        """Make these periods and all between hold just ``rows``, emptying those that get none."""
+    def replace_between(
+        self, rows: DataFrame, path: str, first: Period, last: Period, filled: Collection[Period]
+    ) -> None:
+        """Make these periods and all between hold just ``rows``, which fall in those ``filled``."""
         table = self.table(rows.sparkSession, path)
         stored = map(int if self.yearly else date.fromisoformat, table.stored_partitions())
-        table.replace_partitions(rows, [period for period in stored if first <= period <= last])
+        in_range = {period for period in stored if first <= period <= last}
+        table.replace_partitions(rows, also=in_range.difference(filled))
+
+    def rebuild(self, raw: DataFrame, path: str, periods: Collection[Period]) -> None:
+        """Replace scattered periods by the rows that ``raw`` has in them."""
+        if periods:
+            table = self.table(raw.sparkSession, path)
+            rows = self.rows_between(raw, min(periods), max(periods))
+            table.replace_partitions(rows.where(table.in_partitions(periods)))
 
     def _between(self, first: Period, last: Period) -> Column:
         # Comparing the bare column with bounds of its own type lets the filter reach the scan.
@@ -133,23 +145,6 @@ def refresh_range(
         raise ValueError(f"the range starts on {start}, after its end on {end}")
     first, last = model.period_of(start), model.period_of(end)
     rows = model.rows_between(source, first, last)
-    violations = audit(rows, model.audits, on_failure)
-    model.replace_between(rows, target, first, last)
-    return violations
-
-
-def refresh_touched(
-    model: BronzeModel,
-    source: DataFrame,
-    target: str,
-    periods: Collection[Period],
-    on_failure: OnFailure = "report",
-) -> dict[str, int]:
-    """Like ``refresh_range``, for scattered periods in which ``source`` has gained rows."""
-    if not periods:
-        return dict.fromkeys(model.audits.names, 0)
-    rows = model.rows_between(source, min(periods), max(periods))
-    rows = rows.where(F.col("period").isin(list(periods)))
-    violations = audit(rows, model.audits, on_failure)
-    model.table(source.sparkSession, target).replace_partitions(rows)
+    violations, filled = audit_groups(rows, model.audits, "period", on_failure)
+    model.replace_between(rows, target, first, last, filled)
     return violations

@@ -19,7 +19,8 @@ FROM ({SILVER_SALES})
 
 SILVER_ECONOMIC_INDICATORS = """
 PIVOT (FROM indicator_values WHERE year IS NOT NULL)
-ON indicator_name IN ('gdp_usd', 'gdp_growth_pct', 'inflation_pct', 'unemployment_pct', 'population')
+ON indicator_name
+    IN ('gdp_usd', 'gdp_growth_pct', 'inflation_pct', 'unemployment_pct', 'population')
 USING max(value)
 GROUP BY country_code, year
 """
@@ -63,20 +64,20 @@ SELECT city, product_category, part / 1000000 AS category_revenue_eur,
 FROM (SELECT *, sum(part) OVER (PARTITION BY city) AS whole FROM parts)
 """
 
-TOP_PRODUCTS = f"""
-SELECT city, rank, product_name, total::DOUBLE AS product_revenue_eur
-FROM (
-    SELECT *,
-           row_number() OVER (PARTITION BY city ORDER BY total DESC, product_name NULLS LAST) AS rank
-    FROM (SELECT city, product_name, sum(euros) AS total FROM ({EXACT_SALES}) GROUP BY ALL)
-)
-WHERE rank <= 5
+PRODUCT_RANK = f"""
+SELECT city, row_number() OVER best_first AS rank, product_name,
+       total::DOUBLE AS product_revenue_eur
+FROM (SELECT city, product_name, sum(euros) AS total FROM ({EXACT_SALES}) GROUP BY ALL)
+WINDOW best_first AS (PARTITION BY city ORDER BY total DESC, product_name NULLS LAST)
 """
 
+TOP_PRODUCTS = f"SELECT * FROM ({PRODUCT_RANK}) WHERE rank <= 5"
+
 GOLD_SALES_ANALYTICS = f"""
 SELECT * EXCLUDE (rank, product_name, product_revenue_eur),
        product_name AS top_product, product_revenue_eur AS top_product_revenue_eur,
-       rank() OVER (ORDER BY total_revenue_eur DESC, category_revenue_eur DESC NULLS LAST) AS position
+       rank() OVER (ORDER BY total_revenue_eur DESC, category_revenue_eur DESC NULLS LAST)
+           AS position
 FROM ({REVENUE_BY_CITY})
 LEFT JOIN ({CATEGORY_SHARE}) USING (city)
 LEFT JOIN ({TOP_PRODUCTS}) USING (city)

@@ -3,12 +3,12 @@
 Amounts stay exact decimals until they are returned, so that ties and halves are real ones.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.numbers import rounded_quotient
 from tarnhouse.models.silver import total_revenue
-from tarnhouse.operators.ordering import with_descending_rank
+from tarnhouse.operators.ordering import with_descending_rank, with_row_number
 from tarnhouse.operators.rows import decimals_as_doubles, top_per_group
 from tarnhouse.storage.scratch import materialize
 
@@ -36,19 +36,25 @@ def top_products(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     return best.select("city", "rank", "product_name", revenue)
 
 
-def city_report(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
-    """City totals beside each of the city's categories and each of its top products.
-
-    Totals repeat across these rows; sum ``revenue_by_city`` instead.
-    """
-    return decimals_as_doubles(_report(sales, count))
+def ranked_products(sales: DataFrame) -> DataFrame:
+    """Like ``top_products``, for all products; a city that sells very many spans several tasks."""
+    ranked = with_row_number(_revenue(sales, _BY_PRODUCT), _best_first(), "rank", ["city"])
+    revenue = F.col("revenue").cast("double").alias("product_revenue_eur")
+    return ranked.select("city", "rank", "product_name", revenue)
 
 
 def sales_analytics(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
-    """The city report in order of ``position``: best cities first, then their best categories."""
+    """City totals beside each of the city's categories and each of its top products.
+
+    The rows come in order of ``position``: best cities first, then their best categories. Totals
+    repeat across the rows, so add up ``revenue_by_city`` instead.
+    """
     standing = ["total_revenue_eur", "category_revenue_eur"]
     ranked = with_descending_rank(_report(sales, count), standing, "position")
-    return decimals_as_doubles(ranked).orderBy("position")
+    # Ordering ties as well keeps a large one, such as all cities without revenue, off one task.
+    return decimals_as_doubles(ranked).orderBy(
+        "position", *_BY_CATEGORY, F.desc("top_product_revenue_eur"), "top_product"
+    )
 
 
 def _revenue(sales: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,9 +80,12 @@ def _category_shares(categories: DataFrame) -> DataFrame:
     )
 
 
+def _best_first() -> list[Column]:
+    return [F.desc("revenue"), F.asc_nulls_last("product_name")]
+
+
 def _best_products(products: DataFrame, count: int) -> DataFrame:
-    order = [F.desc("revenue"), F.asc_nulls_last("product_name")]
-    return top_per_group(products, ["city"], order, count)
+    return top_per_group(products, ["city"], _best_first(), count)
 
 
 def _report(sales: DataFrame, count: int) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.numbers import rounded_quotient
+from tarnhouse.functions.numbers import rounded_quotient, sum_of_units
 
-_DEGREES = "decimal(18,15)"
+# A double holds this many decimal places of a coordinate faithfully.
+_DEGREE_PLACES = 12
 
 
 def hub_analytics(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -21,4 +22,5 @@ def hub_analytics(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _mean_degrees(column: str) -> Column:
-    return rounded_quotient(F.sum(F.col(column).cast(_DEGREES)), F.count("*"), 4)
+    total = sum_of_units(F.col(column), _DEGREE_PLACES)
+    return rounded_quotient(total, F.count("*").cast("decimal(19,0)") * 10**_DEGREE_PLACES, 4)

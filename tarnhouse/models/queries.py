@@ -2,14 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.models import bronze, gold_sales, silver
+from tarnhouse.inputs import read_sales, read_table
+from tarnhouse.models import bronze, gold_sales
 from tarnhouse.models.views import publish_models
-from tarnhouse.schemas import read_table
-
-
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid sales lines with their revenue, which most sales reports start from."""
-    return silver.sales(read_table(spark, data_dir, "csv_sales"))
 
 
 def _view(spark: SparkSession, data_dir: str, name: str, *models: bronze.BronzeModel) -> DataFrame:
@@ -80,3 +75,8 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's five products with the highest revenue."""
     return gold_sales.top_products(read_sales(spark, data_dir))
+
+
+def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of each city's products, numbered by falling revenue."""
+    return gold_sales.ranked_products(read_sales(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse import domain
 from tarnhouse.functions.geo import inside
-from tarnhouse.functions.numbers import money, without_noise
+from tarnhouse.functions.numbers import money_sum, without_noise
 from tarnhouse.functions.text import lookup
 from tarnhouse.schemas import SALES_LINE
 
@@ -35,7 +35,7 @@ def sales(lines: DataFrame, rates: Mapping[str, float] = domain.RATES_TO_EUR) ->
 
 def total_revenue() -> Column:
     """The aggregate that adds up silver sales in euros, exactly."""
-    return F.sum(money(F.col("revenue_eur")))
+    return money_sum(F.col("revenue_eur"))
 
 
 def economic_indicators(values: DataFrame) -> DataFrame:

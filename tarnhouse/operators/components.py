@@ -31,7 +31,8 @@ def _falling(links: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """Add the ``least`` of ``a`` and its neighbours, without bringing all of those to one task."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("b"), shuffle_partitions(edges.sparkSession)))
+    salts = shuffle_partitions(edges.sparkSession)
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("b"), salts))
     least = F.least("a", F.min(F.min("b")).over(Window.partitionBy("a"))).alias("least")
     return salted.join(salted.groupBy("a", "salt").agg(least), ["a", "salt"])
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.sizing import can_broadcast
 from tarnhouse.session import shuffle_partitions
 
 _SALT = "_salt"
@@ -87,11 +88,14 @@ class Salting:
 def join_group_facts(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:
-    """Attach to each row the facts of its group, spreading large groups over many tasks.
+    """Attach to each row the facts of its group, without ever gathering a large group.
 
-    ``facts`` has one row per group, with the group's number of rows in ``size``. It is read more
-    than once, so it should be materialized. Null keys form groups like any other.
+    ``facts`` is a materialized table with one row per group, and the group's number of rows in
+    ``size``. It is broadcast if it is small enough; otherwise the large groups are salted. Null
+    keys form groups like any other.
     """
+    if can_broadcast(facts):
+        return null_safe_join(rows, F.broadcast(facts), keys, how)
     salting = Salting.from_sizes(facts, keys, size)
     scattered, replicated = salting.scatter(rows), salting.replicate(facts)
     return null_safe_join(scattered, replicated, [*keys, _SALT], how).drop(_SALT)

@@ -1,4 +1,4 @@
-"""Each point's nearest neighbour within a radius, exactly, without pairing up the points of an area.
+"""Each point's nearest neighbour within a radius, exactly, without pairing up an area's points.
 
 A plain grid join compares all points of neighbouring cells, which is quadratic in a dense centre.
 Here a position is compared with *cells*: each offers its first point, and its bounding box says
@@ -34,7 +34,9 @@ def nearest_neighbours(points: DataFrame, radius_m: int, area: Box) -> DataFrame
     other point is within the radius. ``area`` holds all points, and no pole or date line.
     """
     points = materialize(points)
-    positions = materialize(points.groupBy(*_POSITION).agg(F.min("id").alias("first"), F.count("*").alias("points")))
+    positions = materialize(
+        points.groupBy(*_POSITION).agg(F.min("id").alias("first"), F.count("*").alias("points"))
+    )
     elsewhere = _nearest_other_position(positions.drop("points"), radius_m, area)
 
     # Points that share a position are 0 apart: the first takes the second, the rest take the first.

@@ -11,14 +11,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.joins import join_group_facts
+from tarnhouse.operators.joins import null_safe_join
 from tarnhouse.storage.scratch import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
 _PIECE = [_GROUP, _SLICE]
 
 
-def _sliced(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def _sliced(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
     # The slice bounds come from a sample, so the slices are stored before anything relies on them.
     ranged = rows.repartitionByRange(*group_by, *order_by)
     group = F.struct(*group_by) if group_by else F.lit(0)
@@ -60,23 +62,26 @@ def with_running_totals(
     return joined.withColumns(results).select(*rows.columns, *results)
 
 
-def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1; ``order_by`` must tell them apart."""
-    counted = with_running_totals(rows, order_by, {"rows": F.lit(1)})
+def with_row_number(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows, or those of each group, from 1; ``order_by`` must tell them apart."""
+    counted = with_running_totals(rows, order_by, {"rows": F.lit(1)}, group_by)
     return counted.select(*rows.columns, F.col("running_rows").alias(name))
 
 
 def with_descending_rank(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Give each row 1 plus the number of rows with greater ``columns``, null counting as lowest.
 
-    Tied rows are counted before they are ranked, so it doesn't matter how many there are.
+    Tied rows are counted before they are ranked, so it doesn't matter how many there are. Both
+    sides of the join back come straight from a shuffle, so adaptive execution splits a huge tie.
     """
+    rows = materialize(rows)
     ties = rows.groupBy(*columns).agg(F.count("*").alias("_tied"))
     falling = [F.desc_nulls_last(column) for column in columns]
     counted = with_running_totals(ties, falling, {"rows": F.col("_tied")})
     rank = (F.col("running_rows") - F.col("_tied") + 1).alias(name)
-    ranks = materialize(counted.select(*columns, "_tied", rank))
-    return join_group_facts(rows, ranks, columns, size="_tied").drop("_tied")
+    return null_safe_join(rows, counted.select(*columns, rank), columns)
 
 
 def with_previous(

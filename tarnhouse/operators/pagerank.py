@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.joins import repeated_join
+from tarnhouse.operators.joins import join_group_facts, repeated_join
 from tarnhouse.storage.scratch import materialize
 
 
@@ -14,25 +14,28 @@ def pagerank(
 
     Scores start equal and add up to 1. A node without outgoing edges hands its score to all.
     """
-    links = materialize(edges.withColumnRenamed("source", "node"))
+    # A weightless link to itself keeps a node in the scores even if nothing leads to it.
+    loops = nodes.select("node", "node", F.lit(0))
+    links = materialize(
+        edges.select(F.col("source").alias("node"), "target", "weight")
+        .union(loops)
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("weight"))
+    )
     degrees = materialize(
-        nodes.unionByName(links.select("node", "weight"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("weight").alias("out_weight"))
+        links.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.count("*").alias("links"))
     )
-    count = max(degrees.count(), 1)
-    scores = degrees.withColumn("score", F.lit(1 / count))
+    share = F.coalesce(damping * F.try_divide("weight", "out_weight"), F.lit(0.0)).alias("share")
+    shares = join_group_facts(links, degrees, ["node"], "links").select("node", "target", share)
 
-    with repeated_join(links, "node") as along_links:
+    count = max(degrees.count(), 1)
+    scores = degrees.select("node", F.lit(1 / count).alias("score"))
+    target = F.col("target").alias("node")
+    arriving = F.sum(F.col("score") * F.col("share")).alias("score")
+    with repeated_join(shares, "node") as along_links:
         for _ in range(iterations):
-            share = damping * F.col("score") * F.col("weight") / F.col("out_weight")
-            passed = along_links(scores).select(F.col("target").alias("node"), share.alias("share"))
-            received = materialize(
-                passed.unionByName(degrees.withColumn("share", F.lit(0.0)), allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("out_weight").alias("out_weight"), F.sum("share").alias("share"))
-            )
+            received = materialize(along_links(scores).groupBy(target).agg(arriving))
             # What didn't travel along an edge, through damping or a dead end, is spread evenly.
-            rest = (1 - received.agg(F.sum("share")).scalar()) / count
-            scores = received.select("node", "out_weight", (F.col("share") + rest).alias("score"))
-    return scores.select("node", "score")
+            rest = (1 - received.agg(F.sum("score")).scalar()) / count
+            scores = received.withColumn("score", F.col("score") + rest)
+    return scores

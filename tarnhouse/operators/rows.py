@@ -19,11 +19,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, from the sizes of the files read; after a join it errs upwards."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows."""
     return reduce(DataFrame.unionByName, parts)

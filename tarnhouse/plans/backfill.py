@@ -1,43 +1,45 @@
 """Filling a bronze table batch by batch, with a ledger that lets a stopped backfill resume."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.times import literal
 from tarnhouse.models.bronze import BronzeModel, Period
 from tarnhouse.operators.rows import literal_table
-from tarnhouse.quality.checks import OnFailure, enforce, violation_counts
+from tarnhouse.quality.checks import OnFailure, audit_groups
 from tarnhouse.storage.ledger import Ledger
 
 ROWS_PER_STEP = 500_000_000
 
 
-@dataclass(frozen=True)
 class _Batches:
     """Consecutive batches of the model's size, numbered from 0, the last one possibly shorter."""
 
-    model: BronzeModel
-    first: Period
-    last: Period
+    def __init__(self, model: BronzeModel, periods: Mapping[Period, int]):
+        self.model, self.periods = model, periods
+        self.first, self.last = min(periods), max(periods)
+        self.unit = 1 if model.yearly else timedelta(days=1)
+        self.length = self.unit * model.batch_size
 
-    @property
-    def _unit(self) -> int | timedelta:
-        return 1 if self.model.yearly else timedelta(days=1)
-
-    def number_of(self, period: Period) -> int:
-        return (period - self.first) // (self._unit * self.model.batch_size)
+    def sizes(self) -> list[int]:
+        """The number of rows in each batch."""
+        sizes = [0] * ((self.last - self.first) // self.length + 1)
+        for period, rows in self.periods.items():
+            sizes[(period - self.first) // self.length] += rows
+        return sizes
 
     def number_column(self) -> Column:
-        period, first = F.col("period"), F.lit(self.first)
+        """The number of the batch that a row's ``period`` falls in."""
+        period, first = F.col("period"), literal(self.first)
         offset = period - first if self.model.yearly else F.datediff(period, first)
         return F.floor(offset / self.model.batch_size)
 
     def bounds(self, number: int) -> tuple[Period, Period]:
-        start = self.first + self._unit * self.model.batch_size * number
-        return start, start + min(self._unit * (self.model.batch_size - 1), self.last - start)
+        start = self.first + self.length * number
+        return start, start + min(self.length - self.unit, self.last - start)
 
 
 def backfill(
@@ -64,23 +66,22 @@ def backfill(
     periods = model.period_sizes(source)
     if not periods:
         return ledger.read()
-    batches = _Batches(model, min(periods), max(periods))
-    sizes = dict.fromkeys(range(batches.number_of(batches.last) + 1), 0)
-    for period, rows in periods.items():
-        sizes[batches.number_of(period)] += rows
+    batches = _Batches(model, periods)
+    sizes = batches.sizes()
+    numbers = range(len(sizes))
 
     finished = {tuple(row) for row in ledger.read().select(*bounds).collect()}
-    pending = [number for number in sizes if batches.bounds(number) not in finished]
+    pending = [number for number in numbers if batches.bounds(number) not in finished]
     for step in _steps(pending[:max_batches], sizes, rows_per_step):
         entries = _store(batches, step, source, target, on_failure)
         ledger.append(literal_table(spark, entries, ledger.schema))
 
     # A source that has grown since an earlier call has other batches; show only the present ones.
-    present = literal_table(spark, map(batches.bounds, sizes), bounds)
+    present = literal_table(spark, map(batches.bounds, numbers), bounds)
     return ledger.read().join(present, list(bounds), "semi")
 
 
-def _steps(pending: Sequence[int], sizes: Mapping[int, int], limit: int) -> Iterator[list[int]]:
+def _steps(pending: Sequence[int], sizes: Sequence[int], limit: int) -> Iterator[list[int]]:
     """Group batch numbers into unbroken runs that have just reached ``limit`` rows."""
     step, rows = [], 0
     for number in pending:
@@ -100,14 +101,8 @@ def _store(
     model = batches.model
     first, last = batches.bounds(step[0])[0], batches.bounds(step[-1])[1]
     rows = model.rows_between(source, first, last).withColumn("batch", batches.number_column())
-    checks = model.audits.names
-
-    counts = {row.batch: row for row in violation_counts(rows, model.audits, ["batch"]).collect()}
-    enforce({name: sum(row[name] for row in counts.values()) for name in checks}, on_failure)
-    model.replace_between(rows, target, first, last)
+    counts = audit_groups(rows, model.audits, "batch", on_failure).groups
+    model.replace_between(rows, target, first, last, batches.periods)
 
-    empty = dict.fromkeys(["row_count", *checks], 0)
-    return [
-        (*batches.bounds(number), *(counts.get(number, empty)[name] for name in empty))
-        for number in step
-    ]
+    empty = dict.fromkeys(["row_count", *model.audits.names], 0)
+    return [(*batches.bounds(number), *counts.get(number, empty).values()) for number in step]

@@ -37,8 +37,11 @@ def build_models(
 
 def open_views(lake: Lakehouse, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
     """Publish the stored bronze tables and the named views in the session, changing no table."""
-    stored = {name: model.read(lake.spark, lake.stored(name)) for name, model in bronze.MODELS.items()}
-    return publish_models(stored, names)
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        return name, bronze.MODELS[name].read(lake.spark, lake.stored(name))
+
+    return publish_models(dict(side_by_side(lake.spark, read, bronze.MODELS)), names)
 
 
 def model_sizes(spark: SparkSession, names: Iterable[str]) -> DataFrame:

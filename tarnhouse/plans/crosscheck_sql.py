@@ -43,7 +43,8 @@ FROM indicator_values WHERE year IS NOT NULL AND value IS NOT NULL GROUP BY ALL
 
 STOP_HISTORY_MERGE = """
 WITH snapshots AS (
-    SELECT _ingested_at, row_number() OVER in_time AS number, lead(_ingested_at) OVER in_time AS next
+    SELECT _ingested_at, row_number() OVER in_time AS number,
+           lead(_ingested_at) OVER in_time AS next
     FROM (SELECT DISTINCT _ingested_at FROM gtfs_stops) WINDOW in_time AS (ORDER BY _ingested_at)
 ),
 seen AS (

@@ -51,9 +51,9 @@ def download(
     answers: Answers,
     on_failure: OnFailure | None = None,
 ) -> dict[str, DataFrame]:
-    """Fetch the sources side by side, and return the stored replies as their landing jobs take them.
+    """Fetch the sources side by side, and return the stored replies, ready to be landed.
 
-    ``on_failure`` overrides each source's own choice. To resume, call again with the same ``run_at``.
+    ``on_failure`` overrides each source's own choice. To resume, pass the same ``run_at`` again.
     """
 
     def get(name: str) -> DataFrame:

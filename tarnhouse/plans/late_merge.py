@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.times import wall_clock
-from tarnhouse.models.bronze import BronzeModel, refresh_touched
+from tarnhouse.functions.times import literal, wall_clock
+from tarnhouse.models.bronze import BronzeModel
 from tarnhouse.operators.rows import literal_table
-from tarnhouse.quality.checks import OnFailure
+from tarnhouse.quality.checks import OnFailure, audit_groups
 from tarnhouse.storage.ledger import Ledger
 
 
@@ -28,32 +28,50 @@ def merge_arrivals(
 ) -> dict[str, int]:
     """Refresh the periods touched by rows loaded since the last merge and before ``until``.
 
-    Touched periods are rebuilt from ``source`` rather than appended to, and the mark moves only
-    afterwards, so a merge that is stopped or repeated neither loses nor doubles rows. All loads
-    before ``until`` must be complete. Returns the violations in the refreshed periods.
+    Late rows touch nearly every period, so rebuilding those would rewrite the whole table each
+    time. The new rows are added to their periods instead. Only a period that already has some of
+    them, from a stopped merge or from another job, is rebuilt, so no row is ever lost or doubled.
+
+    All loads before ``until`` must be complete. Returns the violations among the new rows.
     """
-    spark, loaded_at = source.sparkSession, F.col("_ingested_at")
-    marks = merge_marks(model, spark, state)
-    (mark,) = marks.read().agg(F.max("merged_until")).first()
-
-    landed = model.rows(source).where(loaded_at < wall_clock(until))
-    arrivals = model.period_sizes(landed.where(loaded_at >= wall_clock(mark or datetime.min)))
-    violations = refresh_touched(model, landed, target, arrivals, on_failure)
-    if arrivals:
-        entries = [(until, period, rows) for period, rows in arrivals.items()]
-        marks.append(literal_table(spark, entries, marks.schema))
+    spark = source.sparkSession
+    table, marks = model.table(spark, target), merge_marks(model, spark, state)
+    since = marks.read().agg(F.max("merged_until")).first()[0] or datetime.min
+
+    arrivals = model.with_period(_loaded_between(model, source, since, until))
+    violations, periods = audit_groups(arrivals, model.audits, "period", on_failure)
+    if not periods:
+        return violations
+
+    recent = table.read(periods).where(F.col("_ingested_at") >= wall_clock(since))
+    begun = table.partitions_of(recent)
+    model.rebuild(_loaded_between(model, source, datetime.min, until), target, begun)
+    table.append(arrivals.where(~table.in_partitions(begun)))
+
+    entries = [(until, period, counts["row_count"]) for period, counts in periods.items()]
+    marks.append(literal_table(spark, entries, marks.schema))
     return violations
 
 
-def merge_history(model: BronzeModel, spark: SparkSession, state: str, since: datetime) -> DataFrame:
-    """Per period: the rows it had when the mark stood at ``since``, and its refreshes after that."""
+def merge_history(marks: Ledger, since: datetime) -> DataFrame:
+    """Per period: its rows when the mark stood at ``since``, and its refreshes after that."""
     later = F.col("merged_until") > wall_clock(since)
     return (
-        merge_marks(model, spark, state)
-        .read()
+        marks.read()
         .groupBy("period")
         .agg(
             F.sum(F.when(later, 0).otherwise(F.col("new_rows"))).alias("rows_before"),
             F.count_if(later).alias("refreshes"),
         )
     )
+
+
+def _loaded_between(
+    model: BronzeModel, source: DataFrame, since: datetime, until: datetime
+) -> DataFrame:
+    if "ingest_date" in source.columns:
+        # In a raw table with dated folders, the other days then aren't even opened.
+        days = literal(since.date()), literal(until.date())
+        source = source.where(F.col("ingest_date").between(*days))
+    loaded = F.col("_ingested_at")
+    return model.rows(source).where((loaded >= wall_clock(since)) & (loaded < wall_clock(until)))

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.inputs import read_table, read_tables
 from tarnhouse.models import bronze
 from tarnhouse.plans import build, economy, stop_history, transit, weather
-from tarnhouse.plans.lakehouse import Lakehouse
-from tarnhouse.schemas import read_table, read_tables
+from tarnhouse.plans.lakehouse import scratch_lakehouse
 from tarnhouse.storage.scratch import scratch_folder
 
 
-def scratch_lakehouse(spark: SparkSession) -> Lakehouse:
-    return Lakehouse(spark, scratch_folder(spark, "lakehouse"))
-
-
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the fourteen models after a full build."""
     raw = read_tables(spark, data_dir, [model.source for model in bronze.MODELS.values()])

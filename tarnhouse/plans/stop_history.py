@@ -54,10 +54,11 @@ def _snapshots(rows: DataFrame) -> set[datetime]:
 
 
 def _next_versions(table: Table, snapshot: DataFrame, taken_at: datetime) -> DataFrame:
-    """The latest versions after the snapshot, and those it supersedes. Twice is the same as once."""
+    """The latest versions after the snapshot, and those it supersedes. It is idempotent."""
     now, details = wall_clock(taken_at), F.struct(*_DETAILS)
     identified = snapshot.where(F.col("stop_id").isNotNull()).select(*STOP)
-    seen = greatest_per_key(identified, ["stop_id"], _DETAILS).select("stop_id", details.alias("new"))
+    unique = greatest_per_key(identified, ["stop_id"], _DETAILS)
+    seen = unique.select("stop_id", details.alias("new"))
     known = table.read([_LATEST]).withColumn("old", details).drop(*_DETAILS)
 
     unchanged = F.col("valid_to").isNull() & F.col("old").eqNullSafe(F.col("new"))

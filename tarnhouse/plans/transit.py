@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.text import folder_name, parse_number
+from tarnhouse.functions.text import folder_name, with_types
 from tarnhouse.models import gold_transit, silver
 from tarnhouse.models.views import publish
 from tarnhouse.plans.lakehouse import Lakehouse, Outcome
@@ -29,11 +29,8 @@ def archives_to_hubs(
     ``feed`` column, and the result is the hub statistics per feed and region.
     """
     chunks = unpack_newest(archives, ["stops"], holding="stops")
-    stops = (
-        records_of(chunks, "stops", list(STOP))
-        .withColumns({axis: parse_number(F.col(axis)) for axis in ("stop_lat", "stop_lon")})
-        .withColumnRenamed("run_at", "_ingested_at")
-    )
+    records = records_of(chunks, "stops", list(STOP))
+    stops = with_types(records, STOP).withColumnRenamed("run_at", "_ingested_at")
     violations = audit(stops, FEED_STOP_CHECKS, on_failure)
 
     emptied = chunks.where(F.size("records") == 0).select("feed", F.lit(True).alias(VACANT))

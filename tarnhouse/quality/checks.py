@@ -5,7 +5,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from typing import Literal, get_args
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ class InRange:
 
 @dataclass(frozen=True)
 class Unique:
-    """Broken once by each combination of ``columns`` that occurs twice or more; nulls are equal."""
+    """Broken once by each combination of ``columns`` that repeats; nulls are equal."""
 
     name: str
     columns: tuple[str, ...]
@@ -83,6 +83,13 @@ class Suite:
         return [check.name for check in self.checks]
 
 
+class GroupAudit(NamedTuple):
+    """All violations by check, and for each group its ``row_count`` and violations."""
+
+    violations: dict[str, int]
+    groups: dict[object, dict[str, int]]
+
+
 def offenders(rows: DataFrame, check: RowRule | Unique) -> DataFrame:
     """The rows that break a rule, or the repeated keys with their ``row_count``."""
     if isinstance(check, Unique):
@@ -119,10 +126,20 @@ def verdicts(rows: DataFrame, suite: Suite) -> DataFrame:
 def audit(rows: DataFrame, suite: Suite, on_failure: OnFailure = "report") -> dict[str, int]:
     """Run the checks now and return their violations by name."""
     counts = violation_counts(rows, suite).first()
-    return enforce({name: counts[name] for name in suite.names}, on_failure)
+    return _enforce({name: counts[name] for name in suite.names}, on_failure)
+
+
+def audit_groups(
+    rows: DataFrame, suite: Suite, by: str, on_failure: OnFailure = "report"
+) -> GroupAudit:
+    """Like ``audit``, but also count by a column of few values, such as days, in the same pass."""
+    counts = violation_counts(rows, suite, [by]).collect()
+    groups = {row[by]: {name: row[name] for name in ["row_count", *suite.names]} for row in counts}
+    totals = {name: sum(row[name] for row in counts) for name in suite.names}
+    return GroupAudit(_enforce(totals, on_failure), groups)
 
 
-def enforce(violations: dict[str, int], on_failure: OnFailure) -> dict[str, int]:
+def _enforce(violations: dict[str, int], on_failure: OnFailure) -> dict[str, int]:
     """Log the checks that failed, or raise ``AuditFailed`` if failures block."""
     if on_failure not in get_args(OnFailure):
         raise ValueError(f"on_failure must be one of {get_args(OnFailure)}, not {on_failure!r}")

@@ -107,8 +107,26 @@ WITH files AS (
     FROM csv_sales GROUP BY ALL
 )
 SELECT _filename,
-       first(_filename) OVER (PARTITION BY lines ORDER BY loaded_at, _filename) AS original_filename,
+       first(_filename) OVER (PARTITION BY lines ORDER BY loaded_at, _filename)
+           AS original_filename,
        line_count
 FROM files
 QUALIFY _filename <> original_filename
 """
+
+SOURCE_FRESHNESS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, max({loaded}) AS last_loaded_at,
+           count(DISTINCT {loaded}::DATE) AS load_days,
+           nullif(count(*) FILTER ({loaded} >= (SELECT max({loaded})::DATE FROM {name})), 0)
+               AS last_day_rows,
+           count(*) / nullif(load_days, 0) AS avg_day_rows
+    FROM {name}
+    """
+    for name, loaded in [
+        ("csv_sales", "_ingested_at"),
+        ("weather_readings", "_ingested_at"),
+        ("indicator_values", "ingestion_dt"),
+        ("gtfs_stops", "_ingested_at"),
+    ]
+)

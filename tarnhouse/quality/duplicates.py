@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.fingerprints import bag_fingerprint, row_digest
+from tarnhouse.functions.fingerprints import bag_fingerprint
 from tarnhouse.operators.joins import join_group_facts
 from tarnhouse.quality.rules import INDICATORS_UNIQUE, SALES_UNIQUE
 from tarnhouse.schemas import SALES_LINE
@@ -53,13 +53,9 @@ def redropped_files(sales: DataFrame) -> DataFrame:
 
     Each file is reduced to a fingerprint during the scan, so no line is ever shuffled.
     """
-    # Adding zero makes a price of -0.0 the same as 0.0.
-    lines = sales.withColumn("unit_price", F.col("unit_price") + 0.0)
     files = materialize(
-        lines.withColumn("digest", row_digest(*SALES_LINE))
-        .groupBy("_filename")
-        .agg(
-            bag_fingerprint("digest").alias("content"),
+        sales.groupBy("_filename").agg(
+            bag_fingerprint(list(SALES_LINE)).alias("content"),
             F.count("*").alias("line_count"),
             F.min("_ingested_at").alias("loaded_at"),
         )

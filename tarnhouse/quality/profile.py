@@ -11,8 +11,9 @@ _MERGE_GROUPS = 256
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per column: its name, its ``position`` from 1, and the exact numbers of rows and nulls."""
-    counts = rows.agg(F.count("*").alias("row_count"), F.array(*map(F.count, rows.columns)).alias("n"))
-    return counts.select("row_count", F.posexplode("n").alias("index", "filled")).select(
+    values = F.array(*map(F.count, rows.columns)).alias("values")
+    counts = rows.agg(F.count("*").alias("row_count"), values)
+    return counts.select("row_count", F.posexplode("values").alias("index", "filled")).select(
         F.lit(rows.columns)[F.col("index")].alias("column_name"),
         (F.col("index") + 1).alias("position"),
         "row_count",

@@ -37,7 +37,7 @@ def split_sales(sales: DataFrame, target: str) -> AuditedSales:
             "verdict": F.when(fails, QUARANTINED).otherwise(PASSED),
         }
     )
-    table = Table(sales.sparkSession, target, AUDITED_SALES, ("verdict",))
+    table = Table(sales.sparkSession, target, AUDITED_SALES, ("verdict",), gather=False)
     table.replace_partitions(judged, also=table.stored_partitions())
     return AuditedSales(
         passed=table.read([PASSED]).select(*CSV_SALES),

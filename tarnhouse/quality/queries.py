@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.inputs import read_table, read_tables
 from tarnhouse.operators.rows import union_all
 from tarnhouse.quality import duplicates, rules
 from tarnhouse.quality.checks import broken_rules
+from tarnhouse.quality.freshness import load_summary
 from tarnhouse.quality.orphans import transit_orphans
 from tarnhouse.quality.profile import profile
 from tarnhouse.quality.quarantine import split_sales
 from tarnhouse.quality.suite import run_all_checks
-from tarnhouse.schemas import read_table, read_tables
 from tarnhouse.storage.scratch import scratch_folder
 
 
@@ -79,3 +80,11 @@ def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         profile(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in read_tables(spark, data_dir, rules.CHECKS_BY_TABLE).items()
     )
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each table that feeds the models was last loaded, and how large that load was."""
+    return union_all(
+        load_summary(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in read_tables(spark, data_dir, rules.CHECKS_BY_TABLE).items()
+    )

@@ -1,8 +1,6 @@
-"""Declared schemas of the input tables, and reading those tables from a folder."""
+"""The declared schemas of the lakehouse's tables."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
 
 # Column names with their Spark SQL types, in column order. Extend one with the ``|`` operator.
 Schema = dict[str, str]
@@ -119,11 +117,6 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(ddl(schema)).parquet(f"{data_dir}/{name}.parquet").select(*schema)
-
-
-def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+def load_time_column(columns: Collection[str]) -> str:
+    """Which of a raw table's columns tells when a row was loaded."""
+    return "ingestion_dt" if "ingestion_dt" in columns else "_ingested_at"

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the call site of every column expression would take longer than most small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -31,6 +33,7 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of pieces that the session cuts a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -1,7 +1,7 @@
 """Opening zipped transit feeds in tasks.
 
-Archives are first only inspected, which is cheap. Spark then picks the members that matter, and just
-those are unpacked, as a stream of chunks, so no member ever has to fit in memory.
+Archives are first only inspected, which is cheap. Spark then picks the members that matter, and
+just those are unpacked, as a stream of chunks, so no member ever has to fit in memory.
 """
 
 import io

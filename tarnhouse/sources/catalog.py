@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse import schemas
 from tarnhouse.session import side_by_side
 from tarnhouse.storage import files
-from tarnhouse.storage.table import Table
+from tarnhouse.storage.table import Table, dated_table
 
 RAW_SCHEMAS = {
     "csv_sales": schemas.CSV_SALES,
@@ -23,18 +23,18 @@ RAW_SCHEMAS = {
 def dated_tables(spark: SparkSession, location: str) -> dict[str, Table]:
     """The six raw tables as ``<location>/<name>/ingest_date=<day>`` folders."""
     return {
-        name: Table(spark, f"{location}/{name}", schema | {"ingest_date": "date"}, ("ingest_date",))
+        name: dated_table(spark, f"{location}/{name}", schema)
         for name, schema in RAW_SCHEMAS.items()
     }
 
 
 def land_by_day(spark: SparkSession, location: str, loads: Mapping[str, DataFrame]) -> None:
-    """Put already typed raw rows into the dated folders of their load time, replacing those days."""
+    """Put typed raw rows into the dated folders of their load time, replacing those days."""
     tables = dated_tables(spark, location)
 
     def land(name: str) -> None:
-        load_time = "ingestion_dt" if "ingestion_dt" in RAW_SCHEMAS[name] else "_ingested_at"
-        tables[name].replace_partitions(loads[name].withColumn("ingest_date", F.to_date(load_time)))
+        day = F.to_date(schemas.load_time_column(RAW_SCHEMAS[name]))
+        tables[name].replace_partitions(loads[name].withColumn("ingest_date", day))
 
     side_by_side(spark, land, loads)
 

@@ -68,8 +68,8 @@ WITH tables AS (
                WHEN 'prc_hicp_manr' THEN 'hicp_inflation' WHEN 'nama_10_gdp' THEN 'regional_gdp'
                WHEN 'demo_pjan' THEN 'population'
            END AS dataset,
-           [string_split(line, chr(9)) FOR line IN regexp_split_to_array(body, '\r?\n') IF line <> '']
-               AS lines
+           [string_split(line, chr(9))
+            FOR line IN regexp_split_to_array(body, '\r?\n') IF line <> ''] AS lines
     FROM statistics_replies WHERE status = 200
 ),
 data_lines AS (
@@ -101,7 +101,8 @@ NEW_LANDING_FILES = """
 SELECT file_name, count(*) AS deliveries, min(arrived_at) AS first_arrived_at,
        row_number() OVER (ORDER BY file_name) AS position
 FROM landing_files
-WHERE regexp_full_match(file_name, '[^/]*[.]csv') AND file_name NOT IN (SELECT _filename FROM csv_sales)
+WHERE regexp_full_match(file_name, '[^/]*[.]csv')
+    AND file_name NOT IN (SELECT _filename FROM csv_sales)
 GROUP BY file_name
 """
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.domain import INDICATORS
+from tarnhouse.domain import HOME_FEED, INDICATORS
 from tarnhouse.functions.times import wall_clock
 from tarnhouse.sources.weather import MEASURES
 
@@ -14,14 +14,14 @@ from tarnhouse.sources.weather import MEASURES
 INDICATOR_SERVICE = "https://api.worldbank.org/v2"
 WEATHER_SERVICE = "https://api.open-meteo.com/v1/forecast"
 STATISTICS_SERVICE = "https://ec.europa.eu/eurostat/api/dissemination/statistics/1.0/data"
-TRANSIT_FEEDS = {"prague": "https://pid.cz/gtd/gtfs.zip"}
+TRANSIT_FEEDS = {HOME_FEED: "https://pid.cz/gtd/gtfs.zip"}
 
 # Only one page of an indicator is asked for; this many records cover any series.
 PAGE_SIZE = 1000
 
 
 def indicator_url(service: str = INDICATOR_SERVICE, page_size: int = PAGE_SIZE) -> Column:
-    """The address of the first ``page_size`` years of a row's ``country_code`` and ``indicator``."""
+    """The address of the series that a row's ``country_code`` and ``indicator`` name."""
     template = "%s/country/%s/indicator/%s?format=json&per_page=%d"
     return F.format_string(template, F.lit(service), "country_code", "indicator", F.lit(page_size))
 

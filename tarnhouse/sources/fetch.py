@@ -115,7 +115,7 @@ def fetch(
     timeout: float = 30.0,
     on_failure: OnFailure = "skip",
 ) -> DataFrame:
-    """Get the distinct ``requests`` (keys, ``run_at``, ``url``) answered; return the stored replies.
+    """Send the distinct ``requests`` (keys, ``run_at``, ``url``) and return the stored replies.
 
     Whatever reads the result reads ``target``, so recomputing it fetches nothing. Running a run
     again sends only the requests that have no good answer yet. With ``on_failure="fail"``, the

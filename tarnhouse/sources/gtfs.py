@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import GTFS_ENTITIES
-from tarnhouse.functions.text import folder_name, quoted
+from tarnhouse.functions.text import folder_name, quoted, with_types
 from tarnhouse.operators.rows import greatest_per_key, literal_table, union_all
+from tarnhouse.schemas import LOAD_TIME, Schema
 from tarnhouse.session import side_by_side
 from tarnhouse.sources.archives import RECENCY, inspect, unpack
 from tarnhouse.sources.runs import log_problems
 from tarnhouse.storage import wide
 from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.table import Table
 
 STORED_TABLES = {
     "feed": "string",
@@ -69,6 +71,18 @@ def download_problems(downloads: DataFrame) -> DataFrame:
     return downloads.select("archive_id", "run_at", "feed", problem)
 
 
+def typed_records(spark: SparkSession, target: str, entity: str, schema: Schema) -> DataFrame:
+    """A stored entity's records by ``feed`` and ``ingest_date``, in the columns of ``schema``.
+
+    A column that a feed lacks is null, and so is a value that isn't of its column's type.
+    """
+    texts = dict.fromkeys([*schema, "_feed", "feed"], "string")
+    stored = texts | LOAD_TIME | {wide.LINE: "bigint", "ingest_date": "date"}
+    lines = Table(spark, f"{target}/{entity}", stored, _PARTITION_BY).read()
+    records = with_types(lines.where(F.col(wide.LINE).isNotNull()), schema)
+    return records.select(F.col("_feed").alias("feed"), "ingest_date", *schema)
+
+
 def stored_tables(spark: SparkSession, target: str) -> DataFrame:
     """Describe what ``target`` holds: the columns, rows and filled cells of each stored table."""
 

@@ -7,16 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import INDICATORS
-from tarnhouse.functions import json_values
+from tarnhouse.functions.json_values import has_value, is_array, member, with_document
 from tarnhouse.functions.text import lookup, parse_integer, parse_number
+from tarnhouse.operators.sizing import on_all_cores
 from tarnhouse.schemas import INDICATOR_VALUES
 from tarnhouse.sources.runs import Landed, log_problems, of_last_runs, status_problem
 from tarnhouse.storage.scratch import materialize
-from tarnhouse.storage.table import Table
+from tarnhouse.storage.table import Table, dated_table
 
 
 def raw_indicators(spark: SparkSession, target: str) -> Table:
-    return Table(spark, target, INDICATOR_VALUES | {"ingest_date": "date"}, ("ingest_date",))
+    """The raw indicator table, with one snapshot for each day."""
+    return dated_table(spark, target, INDICATOR_VALUES)
 
 
 def land_indicators(replies: DataFrame, target: str) -> Landed:
@@ -43,19 +45,19 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     A body is ``[paging, records]``. Records without a value are dropped.
     """
-    parts = json_values.parse_document(F.col("body")).try_cast("array<variant>")
-    listed = F.get("parts", 1)
+    listed = member(F.col("document"), "$[1]")
     records = listed.try_cast("array<struct<date: string, value: string>>")
-    figures = F.transform(F.filter(records, lambda record: record["value"].isNotNull()), _figure)
+    figures = F.transform(F.filter("records", lambda record: record["value"].isNotNull()), _figure)
     unreadable = F.exists("figures", lambda found: found["year"].isNull() | found["value"].isNull())
     problem = F.coalesce(
         status_problem(),
-        F.when(F.col("parts").isNull(), "the body is not a JSON array")
-        .when(json_values.has_value(listed) & F.col("figures").isNull(), "no list of records")
-        .when(unreadable, "a record with an unreadable year or value"),
+        F.when(F.col("figures").isNotNull(), F.when(unreadable, "an unreadable year or value"))
+        .when(~is_array(F.col("document")), "the body is not a JSON array")
+        .when(has_value(listed), "no list of records"),
     )
     return (
-        replies.withColumn("parts", parts)
+        with_document(on_all_cores(replies, "reply_id"), "body", "document")
+        .withColumn("records", records)
         .withColumn("figures", figures)
         .select("run_at", "country_code", "indicator", "figures", problem.alias("problem"))
     )

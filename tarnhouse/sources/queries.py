@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.inputs import read_table, read_tables
 from tarnhouse.operators.ordering import with_row_number
 from tarnhouse.operators.rows import union_all
 from tarnhouse.quality.profile import null_counts
-from tarnhouse.schemas import INPUT_TABLES, read_table, read_tables
+from tarnhouse.schemas import INPUT_TABLES
 from tarnhouse.sources import (
     archives,
     catalog,
@@ -23,7 +24,7 @@ from tarnhouse.sources import (
     statistics,
     weather,
 )
-from tarnhouse.storage.scratch import scratch_folder
+from tarnhouse.storage.scratch import materialize, scratch_folder
 
 # Stands in the URLs of replayed requests, which are never sent anywhere.
 REPLAYED_INDICATOR_SERVICE = "https://indicators.example/v2"
@@ -52,7 +53,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather requests that gave no reading, with the reason."""
     replies = read_table(spark, data_dir, "weather_replies")
-    return weather.skipped_requests(weather.parse_replies(replies))
+    return weather.skipped_requests(materialize(weather.parse_replies(replies)))
 
 
 def ingest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

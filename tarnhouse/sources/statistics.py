@@ -11,6 +11,7 @@ from tarnhouse.domain import STATISTICS_DATASETS
 from tarnhouse.functions.text import lookup, parse_number
 from tarnhouse.functions.times import folder_stamp
 from tarnhouse.operators.rows import literal_table, union_all
+from tarnhouse.operators.sizing import on_all_cores
 from tarnhouse.schemas import STATISTICS_VALUES
 from tarnhouse.session import side_by_side
 from tarnhouse.sources.runs import log_problems, of_last_runs, status_problem
@@ -40,7 +41,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         F.when(count < 2, "no data line").when(overlong, "a line with more cells than the header"),
     )
     return (
-        replies.where(F.col("dataset_code").isin(*STATISTICS_DATASETS))
+        on_all_cores(replies, "reply_id")
+        .where(F.col("dataset_code").isin(*STATISTICS_DATASETS))
         .withColumn("lines", lines)
         .select(
             "reply_id",

@@ -1,4 +1,4 @@
-"""Running Python in tasks for the few things that Spark has no function for: HTTP, ZIP, strict CSV."""
+"""Running Python in tasks for what Spark has no function for: HTTP, ZIP, strict CSV."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched

@@ -6,12 +6,13 @@ Cities are independent of each other, so a bad reply costs only its own city.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.json_values import as_number, has_value, is_object, member, parse_document
+from tarnhouse.functions.json_values import as_number, has_value, is_object, member, with_document
 from tarnhouse.functions.times import parse_wall_clock
+from tarnhouse.operators.sizing import on_all_cores
 from tarnhouse.schemas import LOCATED_PLACE, WEATHER_READINGS
 from tarnhouse.sources.runs import Landed, log_problems, of_last_runs, status_problem
 from tarnhouse.storage.scratch import materialize
-from tarnhouse.storage.table import Table
+from tarnhouse.storage.table import Table, dated_table
 
 # The service's names for the current conditions, with the columns they become.
 MEASURES = {
@@ -23,8 +24,8 @@ MEASURES = {
 
 
 def raw_weather(spark: SparkSession, target: str) -> Table:
-    schema = LOCATED_PLACE | WEATHER_READINGS | {"ingest_date": "date"}
-    return Table(spark, target, schema, ("ingest_date",))
+    """The raw weather table, with one snapshot for each day."""
+    return dated_table(spark, target, LOCATED_PLACE | WEATHER_READINGS)
 
 
 def land_weather(replies: DataFrame, target: str) -> Landed:
@@ -53,7 +54,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         F.when(current.isNotNull() & ~is_object(current), "no current conditions"),
     )
     return (
-        replies.withColumn("document", parse_document(F.col("body")))
+        with_document(on_all_cores(replies, "reply_id"), "body", "document")
         .withColumn("current", member(document, "$.current"))
         .select(
             "reply_id",
@@ -67,5 +68,6 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 
 def skipped_requests(parsed: DataFrame) -> DataFrame:
+    """The parsed replies that give no reading."""
     skipped = parsed.where(F.col("problem").isNotNull())
     return skipped.select("reply_id", "run_at", "city", "country", "problem")

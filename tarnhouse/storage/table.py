@@ -2,16 +2,19 @@
 
 A table has one writer at a time. Spark moves new partitions into place only once every task has
 succeeded, so losing an executor never damages a table. That last move isn't atomic across
-partitions, which is why every write here gives the same result when it is repeated.
+partitions, which is why every job either repeats its write or checks what arrived.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.rows import estimated_bytes, literal_table
+from tarnhouse.operators.rows import literal_table
+from tarnhouse.operators.sizing import estimated_bytes
 from tarnhouse.schemas import Schema, ddl
 from tarnhouse.storage import files
 from tarnhouse.storage.scratch import materialize
@@ -22,27 +25,25 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 # Marks the one placeholder row of a partition that has lost all of its rows.
 VACANT = "_vacant"
 
+_CODEC = "snappy"
 _SMALL_INPUT_BYTES = 16 * 2**20
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small partition one file and spreads a huge one over many tasks.
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a small partition gets one file and a huge one many tasks.
 
     Rebalancing sizes tasks by bytes alone, so it would leave a thousand tiny partitions to a single
     one. Input too small to need any splitting is therefore dealt out to all cores instead.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) < _SMALL_INPUT_BYTES:
-        balanced = rows.repartition(cores, *partition_by)
-    else:
-        balanced = rows.hint("rebalance", *partition_by)
-    return balanced.write.partitionBy(*partition_by).option("compression", "snappy")
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return rows.hint("rebalance", *partition_by)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` has rows for, and no others."""
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", list(partition_by), _CODEC)
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,15 @@ class Table:
     """A folder of Snappy Parquet. ``schema`` includes the columns in ``partition_by``.
 
     Methods that take or give partition values mean those of the first partition column, which is
-    a calendar period or the like, so that a list of them is always short.
+    a calendar period or the like, so that a list of them is always short. With just a few
+    partitions, turn off ``gather``: each task then writes to all of them, which saves a shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: tuple[str, ...]
+    gather: bool = True
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if nothing has been written yet."""
@@ -64,9 +67,15 @@ class Table:
             return literal_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(ddl(self.schema | {VACANT: "boolean"})).parquet(self.path)
         if partitions is not None:
-            rows = rows.where(F.col(self.partition_by[0]).isin(list(partitions)))
+            rows = rows.where(self.in_partitions(partitions))
         return rows.where(F.col(VACANT).isNull()).select(*self.schema)
 
+    def in_partitions(self, values: Collection) -> Column:
+        """The condition that a row belongs to one of these partitions."""
+        # Dates go as text, because PySpark can't convert one from before the year 1000.
+        listed = [value.isoformat() if isinstance(value, date) else value for value in values]
+        return F.col(self.partition_by[0]).isin(listed)
+
     def stored_partitions(self) -> list[str]:
         """The values that have a folder, as text."""
         prefix = f"{self.partition_by[0]}="
@@ -78,7 +87,14 @@ class Table:
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
-        _writer(rows.select(*self.schema), self.partition_by).mode("append").parquet(self.path)
+        """Add files to the partitions. Of all writes, only this one must not simply be repeated.
+
+        By default all appends share one work folder and commit whatever lies in it, which would
+        include the files of a killed run. An attempt number of its own gives each a new folder.
+        """
+        writer = self._arranged(rows.select(*self.schema)).write
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.parquet(self.path, "append", list(self.partition_by), _CODEC)
 
     def replace_partitions(self, rows: DataFrame, also: Collection = ()) -> None:
         """Replace the partitions that ``rows`` has rows for, and empty the others in ``also``.
@@ -94,7 +110,7 @@ class Table:
             schema = {column: self.schema[column], VACANT: "boolean"}
             placeholders = literal_table(self.spark, [(value, True) for value in vacated], schema)
             rows = rows.unionByName(placeholders, allowMissingColumns=True)
-        overwrite_partitions(rows, self.path, self.partition_by)
+        overwrite_partitions(self._arranged(rows), self.path, self.partition_by)
 
     def rewrite(self, compute: Callable[[], DataFrame], also: Collection = ()) -> None:
         """Like ``replace_partitions``, for rows that ``compute`` derives from this very table.
@@ -129,9 +145,17 @@ class Table:
                 self.replace_partitions(self._staged_rows(staged))
                 files.make_marker(self.spark, f"{staged}/finished")
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return gathered(rows, self.partition_by) if self.gather else rows
+
     @property
     def _staging(self) -> str:
         return f"{self.path}/_staging"
 
     def _staged_rows(self, staged: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows")
+
+
+def dated_table(spark: SparkSession, path: str, schema: Schema) -> Table:
+    """A raw table with one folder, ``ingest_date=<day>``, for each UTC day of loading."""
+    return Table(spark, path, schema | {"ingest_date": "date"}, ("ingest_date",))

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.text import distinct_names, quoted
+from tarnhouse.functions.text import distinct_names, places_of, quoted, text_array
 from tarnhouse.operators.joins import join_group_facts
 from tarnhouse.storage import files
 from tarnhouse.storage.scratch import materialize
-from tarnhouse.storage.table import overwrite_partitions
+from tarnhouse.storage.table import gathered, overwrite_partitions
 
 # A "header" with more names than this is data that lacks one, and no Parquet table could hold it.
 MAX_COLUMNS = 20_000
@@ -32,8 +32,8 @@ def write_wide(chunks: DataFrame, path: str, partition_by: Sequence[str]) -> Non
     The chunks are read twice, first for their column names, so they should be materialized.
     """
     labels = [column for column in chunks.columns if column not in _CHUNK]
-    names = _column_names(F.col("header"), labels)
-    found = chunks.select("header").distinct().select(F.posexplode(names).alias("at", "name"))
+    headers = _with_column_names(chunks.select("header").distinct(), labels)
+    found = headers.select(F.posexplode("names").alias("at", "name"))
     ordered = found.groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name")
     columns = [row.name for row in ordered.take(MAX_COLUMNS + 1)]
     if len(columns) > MAX_COLUMNS:
@@ -41,13 +41,13 @@ def write_wide(chunks: DataFrame, path: str, partition_by: Sequence[str]) -> Non
 
     record, width = F.col("record"), F.size("header")
     lines = (
-        chunks.withColumn("names", names)
-        .withColumn("places", _places(F.lit(columns).cast("array<string>"), F.col("names")))
+        _with_column_names(gathered(chunks, partition_by), labels)
+        .withColumn("places", places_of(text_array(columns), F.col("names")))
         .withColumn(HEADER, F.to_json("header"))
         .select("*", F.posexplode_outer("records").alias("offset", "record"))
     )
     cells = [
-        F.nullif(F.get(record, F.col("places")[index]), F.lit("")).alias(name)
+        F.expr(f"nullif(get(record, places[{index}]), '')").alias(name)
         for index, name in enumerate(columns)
     ]
     surplus = F.when(F.size(record) > width, F.slice(record, width + 1, F.size(record)))
@@ -66,8 +66,9 @@ def read_wide(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
-def header_names(stored_header: Column | str = HEADER) -> Column:
-    return F.from_json(stored_header, "array<string>")
+def header_names() -> Column:
+    """The names in a stored line's header, exactly as they came."""
+    return F.from_json(HEADER, "array<string>")
 
 
 def cell_columns(wide: DataFrame, labels: Sequence[str]) -> list[str]:
@@ -78,12 +79,10 @@ def cell_columns(wide: DataFrame, labels: Sequence[str]) -> list[str]:
 def as_cells(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per line and column of its own header, with ``column_no`` counting from 1."""
     columns = cell_columns(wide, labels)
-    stored = F.lit(columns).cast("array<string>")
+    stored = text_array(columns)
+    headers = wide.groupBy(HEADER).count().withColumn("header", header_names())
     layouts = materialize(
-        wide.groupBy(HEADER)
-        .count()
-        .withColumn("names", header_names())
-        .withColumn("places", _places(_column_names(F.col("names"), labels), stored))
+        _with_column_names(headers, labels).withColumn("places", places_of(F.col("names"), stored))
     )
     values = F.array(*map(quoted, columns)).cast("array<string>").alias("values")
     lines = wide.where(F.col(LINE).isNotNull()).select(*labels, HEADER, LINE, values)
@@ -94,17 +93,14 @@ def as_cells(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
             *labels,
             F.col(LINE).cast("int").alias("line_no"),
             (F.col("index") + 1).alias("column_no"),
-            F.get("names", "index").alias("column_name"),
+            F.get("header", "index").alias("column_name"),
             F.get("values", "place").alias("cell"),
         )
     )
 
 
-def _column_names(header: Column, labels: Sequence[str]) -> Column:
-    lowered = F.transform(header, lambda name: F.lower(name))
-    return distinct_names(lowered, taken=(HEADER, LINE, SURPLUS, *labels))
-
-
-def _places(wanted: Column, among: Column) -> Column:
-    """The index in ``among`` of each wanted name; -1, for which ``get`` gives null, if absent."""
-    return F.transform(wanted, lambda name: (F.array_position(among, name) - 1).cast("int"))
+def _with_column_names(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Add the ``names`` of the columns that each row's ``header`` is stored in."""
+    lowered = rows.withColumn("names", F.transform("header", lambda name: F.lower(name)))
+    taken = (HEADER, LINE, SURPLUS, *labels)
+    return lowered.withColumn("names", distinct_names(F.col("names"), taken))

@@ -11,8 +11,13 @@ from tarnhouse.operators.joins import replacing_by
 from tarnhouse.schemas import Schema, ddl
 from tarnhouse.storage.table import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State goes to RocksDB, since the default store fills the heap, and a batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Sink(NamedTuple):
@@ -76,12 +81,12 @@ def keep_current(results: DataFrame, keys: Sequence[str], partition: str, sink:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless the session names a store; the default fills the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Apply the state settings that the session leaves open; a query copies them as it starts."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

@@ -66,7 +66,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def table(spark):
-    """Builds a DataFrame from a schema and rows, which are tuples or dicts of the non-null values."""
+    """Builds a DataFrame from a schema and rows: tuples, or dicts of the non-null values."""
 
     def build(schema, *rows):
         complete = [tuple(map(row.get, schema)) if isinstance(row, dict) else row for row in rows]

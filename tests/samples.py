@@ -1,6 +1,7 @@
 """Builders of small inputs. All places, products and figures are made up for the tests."""
 
 import io
+import json
 import zipfile
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -79,3 +80,28 @@ def feed_archive(**members: str | bytes) -> bytes:
         for name, text in members.items():
             archive.writestr(f"{name}.txt", text)
     return content.getvalue()
+
+
+def april(day: int, hour: int = 6) -> datetime:
+    return datetime(2025, 4, day, hour)
+
+
+def series(value: float, year: int = 2022) -> str:
+    """The body of an indicator reply with one figure."""
+    return json.dumps([{"page": 1}, [{"date": str(year), "value": value}]])
+
+
+def conditions(time: str, temperature: float) -> str:
+    """The body of a weather reply."""
+    return json.dumps({"current": {"time": time, "temperature_2m": temperature}})
+
+
+def indicator_replies(*answers: tuple, indicator: str = "SP.POP.TOTL") -> list[tuple]:
+    """A reply about one country for each (run, status, body)."""
+    return [(n, run_at, "CZ", indicator, *answer) for n, (run_at, *answer) in enumerate(answers)]
+
+
+def weather_replies(*answers: tuple) -> list[tuple]:
+    """A reply about one city for each (run, status, body)."""
+    place = ("Prague", "CZ", 50.08, 14.44)
+    return [(n, run_at, *place, *answer) for n, (run_at, *answer) in enumerate(answers)]

@@ -6,7 +6,7 @@ import pytest
 from tarnhouse import schemas
 from tarnhouse.models import bronze
 from tarnhouse.plans.backfill import backfill
-from tarnhouse.plans.late_merge import merge_arrivals, merge_history
+from tarnhouse.plans.late_merge import merge_arrivals, merge_history, merge_marks
 from tarnhouse.quality.checks import AuditFailed
 from tarnhouse.storage.ledger import Ledger
 from tests.compare import assert_rows, rows_of
@@ -126,5 +126,22 @@ def test_late_lines_reach_their_dates_once_despite_stops_and_replays(spark, tabl
         merge_arrivals(bronze.SALES, source, target, state, until)
 
     assert_rows(stored_sales(spark, target), rows_of(source))
-    history = merge_history(bronze.SALES, spark, state, since=may)
+    history = merge_history(merge_marks(bronze.SALES, spark, state), since=may)
     assert_rows(history, [(march(1), 1, 1), (march(2), 1, 0), (mistyped, 0, 1)])
+
+
+def test_a_merge_keeps_the_stored_files_of_the_dates_it_adds_to(spark, sales_on, target, state):
+    may, june = datetime(2024, 5, 1), datetime(2024, 6, 1)
+    source = sales_on(1, 2).union(sales_on(1, _ingested_at=may))
+    merge_arrivals(bronze.SALES, source, target, state, until=may)
+    first_files = set(Path(target).rglob("*.parquet"))
+    merge_arrivals(bronze.SALES, source, target, state, until=june)
+    assert first_files < set(Path(target).rglob("*.parquet"))
+    assert_rows(stored_sales(spark, target), rows_of(source))
+
+
+def test_a_merge_does_not_double_what_a_refresh_has_stored(spark, sales_on, target, state):
+    source = sales_on(1, 2, 2, 3)
+    bronze.refresh_range(bronze.SALES, source, target, march(2), march(2))
+    merge_arrivals(bronze.SALES, source, target, state, until=datetime(2024, 5, 1))
+    assert_rows(stored_sales(spark, target), rows_of(source))

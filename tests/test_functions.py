@@ -53,10 +53,19 @@ def test_parsers_take_only_what_they_promise(table, parse):
 
 def test_money_keeps_six_places_at_any_size(table):
     amounts = {0.1 + 0.2: "0.3", -1.0000016: "-1.000002", 0.0: "0", 4.5e15: "4500000000000000"}
-    found = table({"x": "double"}, *zip(amounts)).select("x", numbers.money(F.col("x")))
+    found = table({"x": "double"}, *zip(amounts)).groupBy("x").agg(numbers.money_sum(F.col("x")))
     assert dict(rows_of(found)) == {amount: Decimal(exact) for amount, exact in amounts.items()}
 
 
+def test_money_adds_up_exactly_however_it_is_split(table):
+    draw = random.Random(4)
+    amounts = [Decimal(draw.randrange(-(10**size), 10**size)) / 10**6 for size in [*range(16)] * 50]
+    rows = table({"x": "double"}, *zip(map(float, amounts)), (None,))
+    for parts in (1, 7):
+        total = rows.repartition(parts).agg(numbers.money_sum(F.col("x")))
+        assert rows_of(total) == [(sum(amounts),)]
+
+
 def test_quotients_are_rounded_once(table):
     draw = random.Random(1)
     pairs = [(Decimal("0.014999"), 3), (Decimal("1.005"), 1), (Decimal("-1.005"), 1)]
@@ -84,9 +93,24 @@ def test_header_names_are_made_distinct(table):
 
 def test_only_a_whole_json_text_is_a_document(table):
     sound = ['{"a": 1}', " [] \n"]
-    unsound = ['{"a": 1} x', '{"a": 1}}', "[1][2]", '{"a": 1', "{'a': 1}", "[NaN]", "", None]
+    unsound = ['{"a": 1} x', '{"a": 1}}', "[1],[2]", '{"a": 1', "{'a': 1}", "[NaN]", "", None]
     bodies = table({"body": "string"}, *zip(sound + unsound))
-    assert_rows(bodies.where(json_values.parse_document(F.col("body")).isNotNull()), zip(sound))
+    parsed = json_values.with_document(bodies, "body", "document")
+    assert_rows(parsed.where(F.col("document").isNotNull()).select("body"), zip(sound))
+
+
+def test_json_values_are_told_apart_by_their_kind(table):
+    kinds = [
+        ("7", 7.0, False, False),
+        ("-0.1", -0.1, False, False),
+        ("2.5e-3", 0.0025, False, False),
+        *[(other, None, False, False) for other in ('"7"', '"{}"', '"[]"', "true", "null")],
+        *[(mapping, None, True, False) for mapping in ("{}", '{"any": [1]}')],
+        *[(array, None, False, True) for array in ("[]", "[7]", '[{}, [1], "x", null]')],
+    ]
+    bodies, value = table({"body": "string"}, *[kind[:1] for kind in kinds]), F.col("value")
+    tests = json_values.as_number(value), json_values.is_object(value), json_values.is_array(value)
+    assert_rows(json_values.with_document(bodies, "body", "value").select("body", *tests), kinds)
 
 
 def test_bag_fingerprints_ignore_order_but_nothing_else(table):
@@ -101,7 +125,7 @@ def test_bag_fingerprints_ignore_order_but_nothing_else(table):
         dict.fromkeys(["bag", "a", "b"], "string"),
         *[(bag, *row) for bag, members in bags.items() for row in members],
     )
-    fingerprint = fingerprints.bag_fingerprint(fingerprints.row_digest("a", "b"))
+    fingerprint = fingerprints.bag_fingerprint(["a", "b"])
     found = dict(rows_of(rows.groupBy("bag").agg(fingerprint)))
     assert found["plain"] == found["reordered"]
     assert len(set(found.values())) == 4

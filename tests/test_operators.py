@@ -21,7 +21,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def skewed(spark):
     """Half of the rows have a null key, and the other keys have a few rows each."""
     key = F.when(F.col("id") % 2 == 0, F.col("id") % 1000)
-    return spark.range(0, 40_000, 1, 16).select("id", key.alias("key"), (F.col("id") % 7).alias("n"))
+    numbers = spark.range(0, 40_000, 1, 16)
+    return numbers.select("id", key.alias("key"), (F.col("id") % 7).alias("n"))
 
 
 def largest_share(rows) -> float:

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -64,6 +65,13 @@ def test_rows_lost_in_an_interrupted_swap_come_back_once(stored, table):
     assert_rows(stored.read([1, 2]), [("a", 10, 1), (None, 2, 1), ("b", 7, 1), ("c", 8, 2)])
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left(stored, table):
+    finished_task = Path(stored.path, "_temporary/0/task_202401010000_0001_m_000000/part=9")
+    shutil.copytree(Path(stored.path, "part=3"), finished_task)
+    stored.append(table(SCHEMA, ("e", 5, 9)))
+    assert_rows(stored.read([9]), [("e", 5, 9)])
+
+
 def test_a_ledger_reads_all_entries_from_few_folders(spark, table, state):
     ledger = Ledger(spark, state, {"n": "int"}, fold_every=3)
     for number in range(5):
