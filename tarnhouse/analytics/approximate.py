@@ -24,6 +24,7 @@ _TRACKED_PRODUCTS = 6000
 
 
 def product_sketches(spark: SparkSession, target: str) -> Table:
+    """The stored sketches, one of bounded size for each city and month."""
     return Table(spark, target, PRODUCT_SKETCHES, ("month",))
 
 

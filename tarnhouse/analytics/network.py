@@ -93,12 +93,12 @@ def _useful_boardings(caught: DataFrame) -> DataFrame:
 
     That is a single one unless the trip's times run backwards, and at most one for each second.
     """
-    sooner = Window.partitionBy("trip_id").orderBy("departure")
-    first_call_so_far = F.min("stop_sequence").over(sooner)
+    by_time = Window.partitionBy("trip_id").orderBy("departure")
+    sooner_call = F.min("stop_sequence").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         caught.groupBy("trip_id", "departure")
         .agg(F.min("stop_sequence").alias("stop_sequence"))
-        .withColumn("useful", F.col("stop_sequence") == first_call_so_far)
+        .withColumn("useful", F.coalesce(F.col("stop_sequence") < sooner_call, F.lit(True)))
         .where("useful")
         .groupBy("trip_id")
         .agg(F.collect_list(F.struct("stop_sequence", "departure")).alias("boardings"))

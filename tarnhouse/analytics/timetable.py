@@ -1,7 +1,7 @@
 """Reports on one snapshot of a transit timetable.
 
-Calls are made distinct by trip *and* stop before they are joined by trip. Both sides of such a join
-then come straight from a shuffle, so adaptive execution can split an oversized trip.
+Neither side of a join by trip is grouped by the trip alone beforehand. Both thus come straight from
+a shuffle, which is what adaptive execution needs to split an oversized trip.
 """
 
 from pyspark.sql import DataFrame, Window

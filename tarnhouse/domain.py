@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 
 class City(NamedTuple):
+    """A city with its country's code and its position in degrees."""
+
     name: str
     country: str
     lat: float

@@ -12,6 +12,7 @@ METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
 
 
 def inside(box: Box, lat: Column, lon: Column) -> Column:
+    """Whether the point lies in the box or on its edge."""
     return lat.between(box.south, box.north) & lon.between(box.west, box.east)
 
 

@@ -1,44 +1,56 @@
 """Strict JSON reading on Spark's variant type, which tells absent from null and 7 from "7"."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_DOCUMENT = "_document"
 _SEAL = "end of the document"
 
 
-def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the JSON value that is the whole of the column ``text``, else null.
+@dataclass(frozen=True)
+class JsonValue:
+    """A place in each row's parsed document. Going deeper only lengthens the path, at no cost."""
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first element of an array, whose second is the seal only if nothing trails it.
-    """
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
-    whole = F.try_variant_get(name, "$[1]", "string") == _SEAL
-    document = F.when(whole, member(F.col(name), "$[0]"))
-    return rows.withColumn(name, sealed).withColumn(name, document)
+    path: str
 
+    def __getitem__(self, key: str | int) -> "JsonValue":
+        return JsonValue(f"{self.path}[{key!r}]")
 
-def member(document: Column, path: str) -> Column:
-    """The value at ``path``: a JSON null if it says so, and an SQL null if it is absent."""
-    return F.try_variant_get(document, path, "variant")
+    def as_type(self, kind: str) -> Column:
+        """The value as the given Spark type; null if it is absent or doesn't fit."""
+        return F.try_variant_get(_DOCUMENT, self.path, kind)
 
+    def as_number(self) -> Column:
+        """A JSON number as a double; null for everything else, numeric strings included."""
+        is_string = self.as_type("binary").isNotNull()
+        return F.when(~is_string, self.as_type("string").try_cast("double"))
 
-def has_value(value: Column) -> Column:
-    """False for a JSON null and for an absent value."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    def is_present(self) -> Column:
+        """True also for a JSON null."""
+        return self.as_type("variant").isNotNull()
 
+    def has_value(self) -> Column:
+        """False for a JSON null and for an absent value."""
+        return self.is_present() & ~F.is_variant_null(self.as_type("variant"))
 
-def is_object(value: Column) -> Column:
-    """Only an object can be cast to a struct; fields that it lacks don't matter."""
-    return value.try_cast("struct<any: variant>").isNotNull()
+    def is_object(self) -> Column:
+        """Only an object fits a struct, whichever of the fields it lacks."""
+        return self.as_type("struct<any: variant>").isNotNull()
 
+    def is_array(self) -> Column:
+        """Only an array fits one; elements of another type just become null."""
+        return self.as_type("array<struct<any: variant>>").isNotNull()
 
-def is_array(value: Column) -> Column:
-    """Only an array can be cast to one; elements that are no objects just become null."""
-    return value.try_cast("array<struct<any: variant>>").isNotNull()
 
+def parse_json(rows: DataFrame, text: str) -> tuple[DataFrame, JsonValue]:
+    """The rows with the column ``text`` parsed, and its value, absent unless it is well-formed.
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double; null for everything else, numeric strings included."""
-    is_string = value.try_cast("binary").isNotNull()
-    return F.when(~is_string, value.try_cast("string").try_cast("double"))
+    Spark's parser stops after the first value and ignores what follows. The text is therefore
+    parsed as the first element of an array, whose second is the seal only if nothing trails it.
+    """
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    array = JsonValue("$")
+    whole = F.when(array[1].as_type("string") == _SEAL, F.col(_DOCUMENT))
+    return rows.withColumn(_DOCUMENT, sealed).withColumn(_DOCUMENT, whole), array[0]

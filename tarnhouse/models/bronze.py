@@ -35,13 +35,16 @@ class BronzeModel:
 
     @property
     def yearly(self) -> bool:
+        """Whether the model's periods are years, and not days."""
         return self.schema[self.time_column] == "int"
 
     @property
     def period_type(self) -> str:
+        """The Spark type of a period."""
         return "int" if self.yearly else "date"
 
     def period_of(self, day: date) -> Period:
+        """The period that the day falls in."""
         return day.year if self.yearly else day
 
     def table(self, spark: SparkSession, path: str) -> Table:
@@ -58,6 +61,7 @@ class BronzeModel:
         return renamed.select(*self.schema).where(F.col(self.time_column).isNotNull())
 
     def with_period(self, rows: DataFrame) -> DataFrame:
+        """Add the ``period`` that each of the model's rows is stored under."""
         return rows.withColumn("period", F.col(self.time_column).cast(self.period_type))
 
     def period_sizes(self, raw: DataFrame) -> dict[Period, int]:

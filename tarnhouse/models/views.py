@@ -9,6 +9,8 @@ from tarnhouse.models import gold_economy, gold_sales, gold_transit, silver
 
 
 class View(NamedTuple):
+    """A model's function, and the names of the models that are passed to it."""
+
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
 

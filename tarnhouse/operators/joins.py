@@ -8,9 +8,8 @@ partitioned once and then joined again and again.
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.sizing import can_broadcast
@@ -43,46 +42,42 @@ def replacing_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFr
     return merge
 
 
-@dataclass(frozen=True)
-class Salting:
-    """How a table's hot keys are split: the hashes of the keys for each number of pieces."""
+class _Salting:
+    """Splits the hot keys of a join, given a table of each key's number of rows in ``size``.
 
-    keys: tuple[str, ...]
-    hashes_by_pieces: dict[int, list[int]]
-
-    @classmethod
-    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "Salting":
-        """Plan the split from a table that gives each key's number of rows in ``size``.
+    Only keys above a fixed share of all rows are collected, so there are at most
+    ``_PIECES_PER_PARTITION`` of them per shuffle partition, whatever the data. If there are none,
+    both sides stay as they are. ``on`` lists the columns to join on.
+    """
 
-        Only keys above a fixed share of all rows are collected, so there are at most
-        ``_PIECES_PER_PARTITION`` of them per shuffle partition, whatever the data.
-        """
-        pieces = _PIECES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
-        piece = F.greatest(sizes.agg(F.sum(size)).scalar() / pieces, F.lit(_SMALLEST_PIECE))
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], size: str):
+        most = _PIECES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+        piece = F.greatest(sizes.agg(F.sum(size)).scalar() / most, F.lit(_SMALLEST_PIECE))
         hot = sizes.withColumn("_pieces", F.col(size) / piece).where(F.col("_pieces") > 1)
         hashes = defaultdict(list)
         for key, doublings in hot.select(F.xxhash64(*keys), F.ceil(F.log2("_pieces"))).collect():
             hashes[2**doublings].append(key)
-        return cls(tuple(keys), dict(hashes))
+
+        self.on = [*keys, _SALT] if hashes else list(keys)
+        self._pieces = F.lit(1)
+        for count, hashed in hashes.items():
+            self._pieces = F.when(F.xxhash64(*keys).isin(hashed), count).otherwise(self._pieces)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 
         The partition number spreads identical rows too, and is the same when a task is retried.
         """
-        pieces = self._pieces()
-        draw = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int")
-        return rows.withColumn(_SALT, F.when(pieces > 1, draw).otherwise(0))
+        if _SALT not in self.on:
+            return rows
+        draw = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._pieces).cast("int")
+        return rows.withColumn(_SALT, F.when(self._pieces > 1, draw).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for all of its key's salts."""
-        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
-
-    def _pieces(self) -> Column:
-        pieces = F.lit(1)
-        for count, hashes in self.hashes_by_pieces.items():
-            pieces = F.when(F.xxhash64(*self.keys).isin(hashes), count).otherwise(pieces)
-        return pieces
+        if _SALT not in self.on:
+            return lookup
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
 
 
 def join_group_facts(
@@ -96,9 +91,9 @@ def join_group_facts(
     """
     if can_broadcast(facts):
         return null_safe_join(rows, F.broadcast(facts), keys, how)
-    salting = Salting.from_sizes(facts, keys, size)
+    salting = _Salting(facts, keys, size)
     scattered, replicated = salting.scatter(rows), salting.replicate(facts)
-    return null_safe_join(scattered, replicated, [*keys, _SALT], how).drop(_SALT)
+    return null_safe_join(scattered, replicated, salting.on, how).drop(_SALT)
 
 
 @contextmanager
@@ -108,10 +103,12 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     The rows are salted, shuffled and sorted once and then cached, so each join moves only its other
     side. The cache keeps its lineage: what a lost executor held is computed again.
     """
-    salting = Salting.from_sizes(rows.groupBy(key).count(), [key], "count")
-    on = [key, _SALT]
+    salting = _Salting(rows.groupBy(key).count(), [key], "count")
+    on = salting.on
     prepared = salting.scatter(rows).repartition(*on).sortWithinPartitions(*on).persist()
     try:
+        # Spark trusts the layout of a cache only once it is filled.
+        prepared.count()
         yield lambda other: prepared.join(salting.replicate(other), on).drop(_SALT)
     finally:
         prepared.unpersist()

@@ -1,11 +1,19 @@
-"""PageRank over a weighted, directed graph."""
+"""PageRank over a weighted, directed graph.
 
-from pyspark.sql import DataFrame
+What a node doesn't pass along its edges, through damping or for want of any, is spread over all
+nodes. Adding that up would take a job of its own in every iteration, so an extra node, the *pool*,
+holds the sum: whenever a node receives something, the pool receives the part that the node is going
+to leak. An iteration is then one join and one aggregate, and several run as a single query.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.joins import join_group_facts, repeated_join
 from tarnhouse.storage.scratch import materialize
 
+_STEPS_PER_QUERY = 7
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
@@ -14,28 +22,45 @@ def pagerank(
 
     Scores start equal and add up to 1. A node without outgoing edges hands its score to all.
     """
-    # A weightless link to itself keeps a node in the scores even if nothing leads to it.
-    loops = nodes.select("node", "node", F.lit(0))
-    links = materialize(
-        edges.select(F.col("source").alias("node"), "target", "weight")
-        .union(loops)
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    pool = _key(F.lit(None).cast(nodes.schema["node"].dataType))
+    moves = _moves(nodes, edges, pool, damping)
+
+    # Everything starts in the pool, so one step more gives the equal scores to begin with.
+    scores = nodes.sparkSession.range(1).select(pool.alias("node"), F.lit(1.0).alias("score"))
+    target, arriving = F.col("target").alias("node"), F.sum(F.col("score") * F.col("share"))
+    with repeated_join(moves, "node") as along_moves:
+        for steps_left in reversed(range(iterations + 1)):
+            scores = along_moves(scores).groupBy(target).agg(arriving.alias("score"))
+            if steps_left % _STEPS_PER_QUERY == 0:
+                scores = materialize(scores)
+    return scores.select(F.col("node.id").alias("node"), "score").dropna()
+
+
+def _key(node: Column) -> Column:
+    """The pool's id is null, which matches itself in a join only from inside a struct."""
+    return F.struct(node.alias("id"))
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, pool: Column, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``node``, the pool too, sends to a ``target``."""
+    links = materialize(edges.withColumnRenamed("source", "node"))
     degrees = materialize(
-        links.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.count("*").alias("links"))
+        nodes.unionByName(links.select("node", "weight"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("out_weight"), F.count("weight").alias("links"))
+    )
+    along_edges = join_group_facts(links, degrees, ["node"], size="links").select(
+        _key(F.col("node")).alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    from_pool = degrees.select(pool, "node", F.lit(1 / max(degrees.count(), 1)))
+    to_nodes = along_edges.union(from_pool)
+
+    leak = F.when(F.col("links") > 0, 1 - damping).otherwise(1.0).alias("leak")
+    to_pool = (
+        to_nodes.join(degrees.select(F.col("node").alias("target"), leak), "target")
+        .groupBy("node")
+        .agg(pool, F.sum(F.col("share") * F.col("leak")))
     )
-    share = F.coalesce(damping * F.try_divide("weight", "out_weight"), F.lit(0.0)).alias("share")
-    shares = join_group_facts(links, degrees, ["node"], "links").select("node", "target", share)
-
-    count = max(degrees.count(), 1)
-    scores = degrees.select("node", F.lit(1 / count).alias("score"))
-    target = F.col("target").alias("node")
-    arriving = F.sum(F.col("score") * F.col("share")).alias("score")
-    with repeated_join(shares, "node") as along_links:
-        for _ in range(iterations):
-            received = materialize(along_links(scores).groupBy(target).agg(arriving))
-            # What didn't travel along an edge, through damping or a dead end, is spread evenly.
-            rest = (1 - received.agg(F.sum("score")).scalar()) / count
-            scores = received.withColumn("score", F.col("score") + rest)
-    return scores
+    return materialize(to_nodes.withColumn("target", _key(F.col("target"))).union(to_pool))

@@ -38,6 +38,7 @@ class _Batches:
         return F.floor(offset / self.model.batch_size)
 
     def bounds(self, number: int) -> tuple[Period, Period]:
+        """The first and last period of a batch."""
         start = self.first + self.length * number
         return start, start + min(self.length - self.unit, self.last - start)
 

@@ -16,6 +16,8 @@ from tarnhouse.sources.fetch import Answers, OnFailure, fetch
 
 
 class WebSource(NamedTuple):
+    """How long to wait for a service, what a failed request means, and its replies' columns."""
+
     timeout_s: float
     on_failure: OnFailure
     schema: schemas.Schema

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.text import folder_name, with_types
+from tarnhouse.functions.text import with_types
 from tarnhouse.models import gold_transit, silver
 from tarnhouse.models.views import publish
 from tarnhouse.plans.lakehouse import Lakehouse, Outcome
@@ -11,13 +11,16 @@ from tarnhouse.quality.checks import OnFailure, audit
 from tarnhouse.quality.rules import FEED_STOP_CHECKS
 from tarnhouse.schemas import GTFS_STOPS, STOP
 from tarnhouse.sources.archives import records_of, unpack_newest
-from tarnhouse.storage.table import VACANT, Table
+from tarnhouse.storage.table import Table
+
+# Feeds are hashed into this many partitions, since a folder for each would grow without limit.
+FEED_BUCKETS = 32
 
 
 def feed_stops(lake: Lakehouse) -> Table:
     """The bronze table of every feed's current stops."""
-    schema = {"feed": "string"} | GTFS_STOPS | {"feed_folder": "string"}
-    return Table(lake.spark, lake.stored("bronze_feed_stops"), schema, ("feed_folder",))
+    schema = {"feed": "string"} | GTFS_STOPS | {"bucket": "bigint"}
+    return Table(lake.spark, lake.stored("bronze_feed_stops"), schema, ("bucket",))
 
 
 def archives_to_hubs(
@@ -33,10 +36,16 @@ def archives_to_hubs(
     stops = with_types(records, STOP).withColumnRenamed("run_at", "_ingested_at")
     violations = audit(stops, FEED_STOP_CHECKS, on_failure)
 
-    emptied = chunks.where(F.size("records") == 0).select("feed", F.lit(True).alias(VACANT))
-    rows = stops.unionByName(emptied, allowMissingColumns=True)
-    table = feed_stops(lake)
-    table.replace_partitions(rows.withColumn("feed_folder", folder_name(F.col("feed"))))
+    # The feeds are taken from the chunks, because a list of stops may have become empty.
+    table, bucket = feed_stops(lake), F.pmod(F.xxhash64("feed"), FEED_BUCKETS)
+    feeds = chunks.select("feed")
+    touched = table.partitions_of(feeds.withColumn("bucket", bucket))
+
+    def replaced() -> DataFrame:
+        others = table.read(touched).join(feeds, "feed", "anti")
+        return others.unionByName(stops.withColumn("bucket", bucket))
+
+    table.rewrite(replaced, also=touched)
 
     in_area = publish("silver_transport_stops", silver.transport_stops(table.read(), keep=["feed"]))
     hubs = gold_transit.hub_analytics(in_area, by=["feed"])

@@ -5,11 +5,14 @@ seeded with. A merge adds to those what the raw snapshots hold for the day *now*
 counts a reading twice, and it drops the readings of a snapshot that a rerun has replaced.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.numbers import without_noise
 from tarnhouse.functions.times import month_of
+from tarnhouse.operators.rows import union_all
 from tarnhouse.plans.lakehouse import Lakehouse, Outcome
 from tarnhouse.quality.checks import OnFailure, audit
 from tarnhouse.quality.rules import WEATHER_CHECKS
@@ -25,10 +28,16 @@ _TALLY = (
 )
 
 SUMMARY = WEATHER_DAILY | {"readings": "bigint", "new_readings": "bigint"}
-_BOOKKEEPING = {"seed": f"struct<{ddl(_TALLY)}>", "snapshots": "array<date>", "month": "date"}
+_BOOKKEEPING = {
+    "seed": f"struct<{ddl(_TALLY)}>",
+    "first_snapshot": "date",
+    "last_snapshot": "date",
+    "month": "date",
+}
 
 
 def daily_table(lake: Lakehouse) -> Table:
+    """The summary, with each day's seed and the range of snapshots that it has readings from."""
     return Table(lake.spark, lake.stored("weather_daily"), SUMMARY | _BOOKKEEPING, ("month",))
 
 
@@ -48,20 +57,27 @@ def replies_to_daily(
     landed = land_weather(replies, raw.path).rows
     violations = audit(landed, WEATHER_CHECKS, on_failure)
 
+    if snapshots := raw.partitions_of(landed):
+        _merge_snapshots(table, raw.read(), min(snapshots), max(snapshots))
+    return Outcome(table.read().select(*SUMMARY), violations)
+
+
+def _merge_snapshots(table: Table, raw: DataFrame, first: date, last: date) -> None:
+    """Recompute the months that the snapshots of these days have, or used to have, readings in."""
     table.finish_interrupted_rewrite()
-    snapshots = F.lit(raw.partitions_of(landed)).cast("array<date>")
-    outdated = table.read().where(F.arrays_overlap("snapshots", snapshots)).select("month")
-    arriving = landed.select(month_of(F.to_date("timestamp")).alias("month")).dropna()
-    months = table.partitions_of(outdated.union(arriving))
+    fetched = _tallies(raw, F.col("ingest_date")).withColumn("month", month_of("date"))
+    concerned = (F.col("first_snapshot") <= last) & (F.col("last_snapshot") >= first)
+    touched = [rows.where(concerned).select("month") for rows in (table.read(), fetched)]
+    months = table.partitions_of(union_all(touched))
 
     def merged() -> DataFrame:
-        seeded = table.read(months).where(F.col("seed.readings") > 0).select(*_DAY, "seed.*")
-        fetched = _tallies(raw.read(), F.col("ingest_date")).where(month_of("date").isin(months))
-        return _summarise(fetched.unionByName(seeded, allowMissingColumns=True))
+        stored = table.read(months)
+        (oldest,) = stored.agg(F.least(F.min("first_snapshot"), F.lit(first))).first()
+        recent = fetched.where((F.col("first_snapshot") >= oldest) & table.in_partitions(months))
+        seeded = stored.where(F.col("seed.readings") > 0).select(*_DAY, "seed.*")
+        return _summarise(recent.unionByName(seeded, allowMissingColumns=True))
 
-    if months:
-        table.rewrite(merged, also=months)
-    return Outcome(table.read().select(*SUMMARY), violations)
+    table.rewrite(merged, also=months)
 
 
 def _tallies(readings: DataFrame, snapshot: Column) -> DataFrame:
@@ -70,7 +86,8 @@ def _tallies(readings: DataFrame, snapshot: Column) -> DataFrame:
         "city",
         "country",
         F.to_date("timestamp").alias("date"),
-        snapshot.alias("snapshot"),
+        snapshot.alias("first_snapshot"),
+        snapshot.alias("last_snapshot"),
         F.lit(1).alias("readings"),
         *[F.col(name).alias(f"{name}_sum") for name in WEATHER_MEASURES],
         *[F.col(name).isNotNull().cast("int").alias(f"{name}_count") for name in WEATHER_MEASURES],
@@ -81,7 +98,7 @@ def _summarise(tallies: DataFrame) -> DataFrame:
     def mean(measure: str) -> Column:
         return without_noise(F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count")))
 
-    seeded = F.col("snapshot").isNull()
+    seeded = F.col("first_snapshot").isNull()
     seed = F.struct(*[F.sum(F.when(seeded, F.col(name))).alias(name) for name in _TALLY])
     days = tallies.groupBy(*_DAY).agg(
         mean("temperature_c").alias("avg_temperature_c"),
@@ -89,8 +106,9 @@ def _summarise(tallies: DataFrame) -> DataFrame:
         without_noise(F.sum("precipitation_mm_sum")).alias("total_precipitation_mm"),
         mean("wind_speed_kmh").alias("avg_wind_speed_kmh"),
         F.sum("readings").alias("readings"),
-        F.count("snapshot").alias("new_readings"),
+        F.count("first_snapshot").alias("new_readings"),
         seed.alias("seed"),
-        F.collect_set("snapshot").alias("snapshots"),
+        F.min("first_snapshot").alias("first_snapshot"),
+        F.max("last_snapshot").alias("last_snapshot"),
     )
     return days.withColumn("month", month_of("date"))

@@ -32,6 +32,7 @@ class NotNull:
     columns: tuple[str, ...]
 
     def broken(self) -> Column:
+        """True for the rows that break the rule."""
         return reduce(operator.or_, [F.col(column).isNull() for column in self.columns])
 
     def null_columns(self) -> Column:
@@ -51,6 +52,7 @@ class InRange:
     only: Mapping[str, str] = field(default_factory=dict)
 
     def broken(self) -> Column:
+        """True for the rows that break the rule."""
         outside = [~F.col(column).between(*bounds) for column, bounds in self.bounds.items()]
         concerned = [F.col(column) == value for column, value in self.only.items()]
         return reduce(operator.and_, concerned, reduce(operator.or_, outside))
@@ -76,10 +78,12 @@ class Suite:
 
     @property
     def checks(self) -> tuple[RowRule | Unique, ...]:
+        """The rules, followed by the key if there is one."""
         return (*self.rules, self.key) if self.key else self.rules
 
     @property
     def names(self) -> list[str]:
+        """The names of all checks."""
         return [check.name for check in self.checks]
 
 

@@ -17,6 +17,8 @@ PASSED, QUARANTINED = "passed", "quarantined"
 
 
 class AuditedSales(NamedTuple):
+    """The two stored tables, which together hold exactly the input."""
+
     passed: DataFrame
     quarantined: DataFrame
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.domain import GTFS_ENTITIES
 from tarnhouse.operators.rows import greatest_per_key
+from tarnhouse.operators.sizing import on_all_cores
 from tarnhouse.sources.csv_records import CHUNK, read_chunks
 from tarnhouse.sources.runs import HTTP_OK, status_problem
 from tarnhouse.sources.tasks import map_rows
@@ -41,7 +42,8 @@ def inspect(archives: DataFrame) -> DataFrame:
     """Per download, the ``entities`` that it holds or the ``problem`` that makes it unusable."""
     body = F.when(F.col("status") == HTTP_OK, F.col("body")).alias("body")
     schema = _DOWNLOAD | {"status": "int", "entities": "array<string>"}
-    inspected = map_rows(archives.select(*_DOWNLOAD, "status", body), _inspect, schema, 1000)
+    downloads = on_all_cores(archives.select(*_DOWNLOAD, "status", body), "archive_id")
+    inspected = map_rows(downloads, _inspect, schema, batch_rows=1000)
     unreadable = F.when(F.col("entities").isNull(), "the body is not a readable ZIP")
     return inspected.withColumn("problem", F.coalesce(status_problem(), unreadable)).drop("status")
 
@@ -53,7 +55,8 @@ def unpack(archives: DataFrame, wanted: DataFrame) -> DataFrame:
     large a single feed is.
     """
     wanted = materialize(wanted.select("archive_id", "entities"))
-    chosen = archives.select(*_DOWNLOAD, "body").join(wanted, "archive_id")
+    downloads = on_all_cores(archives.select(*_DOWNLOAD, "body"), "archive_id")
+    chosen = downloads.join(wanted, "archive_id")
     chunks = map_rows(chosen, _unpack, _DOWNLOAD | {"entity": "string"} | CHUNK)
     return materialize(chunks.withColumn("header", F.coalesce("header", F.array())).drop("damage"))
 

@@ -68,7 +68,7 @@ class LiveService:
                 for group in batched(pending, 4 * self.connections):
                     yield from pool.map(lambda sent: sent | self.get(sent["url"], timeout), group)
 
-        spread = requests.repartition(self.tasks, *requests.columns)
+        spread = requests.repartition(self.tasks)
         return map_rows(spread, send, dict(requests.dtypes) | ANSWER, batch_rows=self.connections)
 
     def get(self, url: str, timeout: float) -> dict:
@@ -125,7 +125,8 @@ def fetch(
         raise ValueError(f"on_failure must be one of {get_args(OnFailure)}, not {on_failure!r}")
     keys = requests.columns
     requests = requests.withColumns({"reply_id": F.xxhash64(*keys), "run": folder_stamp("run_at")})
-    table = Table(requests.sparkSession, target, dict(requests.dtypes) | ANSWER, ("run",))
+    schema = dict(requests.dtypes) | ANSWER
+    table = Table(requests.sparkSession, target, schema, ("run",), gather=False)
     table.finish_interrupted_rewrite()
     runs = table.partitions_of(requests)
 

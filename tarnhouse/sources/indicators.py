@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import INDICATORS
-from tarnhouse.functions.json_values import has_value, is_array, member, with_document
+from tarnhouse.functions.json_values import parse_json
 from tarnhouse.functions.text import lookup, parse_integer, parse_number
 from tarnhouse.operators.sizing import on_all_cores
 from tarnhouse.schemas import INDICATOR_VALUES
@@ -45,19 +45,18 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     A body is ``[paging, records]``. Records without a value are dropped.
     """
-    listed = member(F.col("document"), "$[1]")
-    records = listed.try_cast("array<struct<date: string, value: string>>")
+    parsed, body = parse_json(on_all_cores(replies, "reply_id"), "body")
+    records = body[1].as_type("array<struct<date: string, value: string>>")
     figures = F.transform(F.filter("records", lambda record: record["value"].isNotNull()), _figure)
     unreadable = F.exists("figures", lambda found: found["year"].isNull() | found["value"].isNull())
     problem = F.coalesce(
         status_problem(),
         F.when(F.col("figures").isNotNull(), F.when(unreadable, "an unreadable year or value"))
-        .when(~is_array(F.col("document")), "the body is not a JSON array")
-        .when(has_value(listed), "no list of records"),
+        .when(~body.is_array(), "the body is not a JSON array")
+        .when(body[1].has_value(), "no list of records"),
     )
     return (
-        with_document(on_all_cores(replies, "reply_id"), "body", "document")
-        .withColumn("records", records)
+        parsed.withColumn("records", records)
         .withColumn("figures", figures)
         .select("run_at", "country_code", "indicator", "figures", problem.alias("problem"))
     )

@@ -107,7 +107,7 @@ def long_values(replies: DataFrame) -> DataFrame:
 def long_table(spark: SparkSession, target: str) -> Table:
     """The long table, which keeps every run, each in a folder of its own within its UTC day."""
     schema = STATISTICS_VALUES | {"run_at": "timestamp_ntz", "ingest_date": "date", "run": "string"}
-    return Table(spark, target, schema, ("ingest_date", "run"))
+    return Table(spark, target, schema, ("ingest_date", "run"), gather=False)
 
 
 def land_long_values(replies: DataFrame, target: str) -> None:

@@ -6,7 +6,7 @@ Cities are independent of each other, so a bad reply costs only its own city.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.json_values import as_number, has_value, is_object, member, with_document
+from tarnhouse.functions.json_values import parse_json
 from tarnhouse.functions.times import parse_wall_clock
 from tarnhouse.operators.sizing import on_all_cores
 from tarnhouse.schemas import LOCATED_PLACE, WEATHER_READINGS
@@ -45,25 +45,21 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     The time is the city's wall-clock time. A reply that gives none is dated by its run.
     """
-    document, current = F.col("document"), F.col("current")
-    time = member(current, "$.time")
-    timestamp = F.when(has_value(time), parse_wall_clock(time.try_cast("string")))
+    parsed, body = parse_json(on_all_cores(replies, "reply_id"), "body")
+    current = body["current"]
+    timestamp = F.when(F.col("time").isNotNull(), parse_wall_clock(F.col("time")))
     problem = F.coalesce(
         status_problem(),
-        F.when(~is_object(document), "the body is not a JSON object"),
-        F.when(current.isNotNull() & ~is_object(current), "no current conditions"),
+        F.when(~body.is_object(), "the body is not a JSON object"),
+        F.when(~current.is_object() & current.is_present(), "no current conditions"),
     )
-    return (
-        with_document(on_all_cores(replies, "reply_id"), "body", "document")
-        .withColumn("current", member(document, "$.current"))
-        .select(
-            "reply_id",
-            "run_at",
-            *LOCATED_PLACE,
-            timestamp.otherwise(F.col("run_at")).alias("timestamp"),
-            *[as_number(member(current, f"$.{key}")).alias(name) for key, name in MEASURES.items()],
-            problem.alias("problem"),
-        )
+    return parsed.withColumn("time", current["time"].as_type("string")).select(
+        "reply_id",
+        "run_at",
+        *LOCATED_PLACE,
+        timestamp.otherwise(F.col("run_at")).alias("timestamp"),
+        *[current[key].as_number().alias(name) for key, name in MEASURES.items()],
+        problem.alias("problem"),
     )
 
 

@@ -1,7 +1,7 @@
 """Looking at folders through the session's Hadoop file systems, with the cluster's credentials."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,17 +12,25 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _entries(spark: SparkSession, folder: str) -> Sequence:
+    system, location = _resolve(spark, folder)
+    return system.listStatus(location) if system.exists(location) else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds nothing, or doesn't exist."""
+    return len(_entries(spark, folder)) == 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

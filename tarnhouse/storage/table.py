@@ -17,13 +17,13 @@ from tarnhouse.operators.rows import literal_table
 from tarnhouse.operators.sizing import estimated_bytes
 from tarnhouse.schemas import Schema, ddl
 from tarnhouse.storage import files
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import materialized
 
 # Combines stored rows with changes. Applying the same changes twice must change nothing more.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Marks the one placeholder row of a partition that has lost all of its rows.
-VACANT = "_vacant"
+_VACANT = "_vacant"
 
 _CODEC = "snappy"
 _SMALL_INPUT_BYTES = 16 * 2**20
@@ -51,8 +51,8 @@ class Table:
     """A folder of Snappy Parquet. ``schema`` includes the columns in ``partition_by``.
 
     Methods that take or give partition values mean those of the first partition column, which is
-    a calendar period or the like, so that a list of them is always short. With just a few
-    partitions, turn off ``gather``: each task then writes to all of them, which saves a shuffle.
+    a calendar period or the like, so that a list of them is always short. Turning off
+    ``gather`` saves a shuffle where partitions are few, or their rows already lie together.
     """
 
     spark: SparkSession
@@ -63,12 +63,12 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if nothing has been written yet."""
-        if not files.exists(self.spark, self.path):
+        if self._is_new():
             return literal_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(ddl(self.schema | {VACANT: "boolean"})).parquet(self.path)
+        rows = self.spark.read.schema(ddl(self.schema | {_VACANT: "boolean"})).parquet(self.path)
         if partitions is not None:
             rows = rows.where(self.in_partitions(partitions))
-        return rows.where(F.col(VACANT).isNull()).select(*self.schema)
+        return rows.where(F.col(_VACANT).isNull()).select(*self.schema)
 
     def in_partitions(self, values: Collection) -> Column:
         """The condition that a row belongs to one of these partitions."""
@@ -100,14 +100,13 @@ class Table:
         """Replace the partitions that ``rows`` has rows for, and empty the others in ``also``.
 
         Spark leaves a partition alone unless it gets a row, so an emptied one gets a placeholder
-        that ``read`` hides. It is thereby cleared by the same commit as the rest. ``rows`` may
-        bring placeholders of its own, marked in the column ``VACANT``.
+        that ``read`` hides. It is thereby cleared by the same commit as the rest.
         """
-        rows = rows.select(*self.schema, *{VACANT}.intersection(rows.columns))
+        rows = rows.select(*self.schema)
         vacated = set(also).difference(self.partitions_of(rows)) if also else ()
         if vacated:
             column = self.partition_by[0]
-            schema = {column: self.schema[column], VACANT: "boolean"}
+            schema = {column: self.schema[column], _VACANT: "boolean"}
             placeholders = literal_table(self.spark, [(value, True) for value in vacated], schema)
             rows = rows.unionByName(placeholders, allowMissingColumns=True)
         overwrite_partitions(self._arranged(rows), self.path, self.partition_by)
@@ -119,6 +118,9 @@ class Table:
         therefore staged beside the table first, and the next rewrite finishes an interrupted swap
         before it reads anything.
         """
+        if self._is_new():
+            self.replace_partitions(compute())
+            return
         self.finish_interrupted_rewrite()
         with files.working_folder(self.spark, self._staging) as staged:
             compute().select(*self.schema).write.parquet(f"{staged}/rows")
@@ -128,13 +130,12 @@ class Table:
     def upsert(self, changes: DataFrame, merge: Merge) -> None:
         """Merge ``changes`` into the partitions they fall in, leaving the others unread."""
         changes = changes.select(*self.schema)
-        if not files.exists(self.spark, self.path):
+        if self._is_new():
             self.replace_partitions(merge(self.read(), changes))
             return
-        changes = materialize(changes)
-        touched = self.partitions_of(changes)
-        if touched:
-            self.rewrite(lambda: merge(self.read(touched), changes))
+        with materialized(changes) as fixed:
+            if touched := self.partitions_of(fixed):
+                self.rewrite(lambda: merge(self.read(touched), fixed))
 
     def finish_interrupted_rewrite(self) -> None:
         """Put in place the staged rows of a rewrite that stopped while swapping partitions."""
@@ -145,6 +146,9 @@ class Table:
                 self.replace_partitions(self._staged_rows(staged))
                 files.make_marker(self.spark, f"{staged}/finished")
 
+    def _is_new(self) -> bool:
+        return files.is_empty(self.spark, self.path)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return gathered(rows, self.partition_by) if self.gather else rows
 

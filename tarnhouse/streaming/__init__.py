@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as sales and weather arrive.
 
-Sales come months late and none may be dropped, so no job has a watermark. State is kept per result
-row, in RocksDB, and a batch rewrites only the partitions whose rows it has changed.
+Sales come months late and none may be dropped, so no job has a watermark. Aggregates keep one row
+of state per result row, in RocksDB. What is as large as the input is kept in tables instead. A
+batch rewrites only the partitions whose rows it has changed.
 """

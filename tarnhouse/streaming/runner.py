@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnhouse.functions.times import month_of
 from tarnhouse.operators.joins import replacing_by
 from tarnhouse.schemas import Schema, ddl
 from tarnhouse.storage.table import Table
@@ -17,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -24,12 +27,20 @@ class Sink(NamedTuple):
     """Where a job keeps its table and its progress; a restart needs the same two folders.
 
     With an ``interval`` such as ``"15 minutes"`` the job runs until it is stopped. Without one it
-    handles all input that is there, and ends.
+    handles all input that is there, and ends. Tables over time get a partition for each month, or
+    with ``daily`` for each day, which suits one so large that rewriting a month is too much.
     """
 
     target: str
     checkpoint: str
     interval: str | None = None
+    daily: bool = False
+
+    def with_period(self, rows: DataFrame, time_column: str) -> DataFrame:
+        """Add the ``period`` that each row is stored under."""
+        day = F.to_date(time_column)
+        period = (day if self.daily else month_of(day)).cast("string")
+        return rows.withColumn("period", F.coalesce(period, F.lit("undated")))
 
 
 class LiveTable(NamedTuple):
@@ -39,6 +50,7 @@ class LiveTable(NamedTuple):
     query: StreamingQuery
 
     def read(self) -> DataFrame:
+        """The table as the last finished batch left it."""
         return self.table.read().drop(*self.table.partition_by)
 
     def when_done(self) -> DataFrame:

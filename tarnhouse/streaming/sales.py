@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import RATES_TO_EUR
-from tarnhouse.functions.times import month_of
 from tarnhouse.models import silver
 from tarnhouse.operators.joins import null_safe_join
 from tarnhouse.operators.rows import greatest_per_key
 from tarnhouse.quality.rules import SALES_NOT_NULL, SALES_UNIQUE
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import materialized
 from tarnhouse.storage.table import Table
 from tarnhouse.streaming.runner import LiveTable, Sink, keep_current, start
 
@@ -36,7 +35,7 @@ def city_daily_revenue(lines: DataFrame, sink: Sink) -> LiveTable:
             silver.total_revenue().cast("double").alias("revenue_eur"),
         )
     )
-    return keep_current(totals.withColumn("month", month_of("sale_date")), keys, "month", sink)
+    return keep_current(sink.with_period(totals, "sale_date"), keys, "period", sink)
 
 
 def audit_counts(lines: DataFrame, sink: Sink, window: str = "15 minutes") -> LiveTable:
@@ -49,40 +48,37 @@ def audit_counts(lines: DataFrame, sink: Sink, window: str = "15 minutes") -> Li
         F.count_if(non_positive).alias("non_positive_lines"),
         F.count_if(unrated).alias("unrated_lines"),
     )
-    by_month = counts.withColumn("month", month_of(F.to_date("window_start")))
-    return keep_current(by_month, ["window_start"], "month", sink)
+    return keep_current(sink.with_period(counts, "window_start"), ["window_start"], "period", sink)
 
 
 def unique_lines(lines: DataFrame, sink: Sink) -> LiveTable:
     """One line for each audited key, however far apart its repeats arrive.
 
     The table is as large as the sales, so it serves as its own state. Lines with a new key, which
-    are nearly all, are appended; a month is rewritten only if one of its stored lines is beaten.
+    are nearly all, are appended; a period is rewritten only if one of its stored lines is beaten.
     """
-    month = F.coalesce(month_of("sale_date").cast("string"), F.lit("undated"))
-    monthly = lines.withColumn("month", month)
-    table = Table(lines.sparkSession, sink.target, dict(monthly.dtypes), ("month",))
-    return start(monthly, table, _merge_lines, sink)
-
-
-def _best_lines(lines: DataFrame) -> DataFrame:
-    return greatest_per_key(lines, SALES_UNIQUE.columns, PRECEDENCE)
+    lines = sink.with_period(lines, "sale_date")
+    table = Table(lines.sparkSession, sink.target, dict(lines.dtypes), ("period",))
+    return start(lines, table, _merge_lines, sink)
 
 
 def _merge_lines(table: Table, batch: DataFrame) -> None:
     table.finish_interrupted_rewrite()
-    standing, held = F.struct(*PRECEDENCE), F.col("held")
-    stored = table.read(table.partitions_of(batch))
-    compared = null_safe_join(
-        _best_lines(batch),
-        stored.select(*SALES_UNIQUE.columns, standing.alias("held")),
-        SALES_UNIQUE.columns,
-        "left",
-    )
-    winners = materialize(compared.where(held.isNull() | (standing > held)))
+    key, standing, held = SALES_UNIQUE.columns, F.struct(*PRECEDENCE), F.col("held")
+    # The key names the file, so only stored lines of the batch's own files need to be compared.
+    sources = batch.select("_filename", "period").distinct()
+    rivals = table.read(table.partitions_of(batch)).join(sources, "_filename", "semi")
+    best = greatest_per_key(batch, key, PRECEDENCE)
+    compared = null_safe_join(best, rivals.select(*key, standing.alias("held")), key, "left")
+
+    with materialized(compared.where(held.isNull() | (standing > held))) as winners:
+        beaten = winners.where(held.isNotNull())
+        contested = table.partitions_of(beaten)
+
+        def replaced() -> DataFrame:
+            unbeaten = null_safe_join(table.read(contested), beaten.select(*key), key, "anti")
+            return unbeaten.unionByName(winners.where(table.in_partitions(contested)).drop("held"))
 
-    contested = table.partitions_of(winners.where(held.isNotNull()))
-    table.append(winners.where(~F.col("month").isin(contested)))
-    if contested:
-        replacing = winners.where(F.col("month").isin(contested)).drop("held")
-        table.rewrite(lambda: _best_lines(table.read(contested).unionByName(replacing)))
+        table.append(winners.where(~table.in_partitions(contested)))
+        if contested:
+            table.rewrite(replaced)

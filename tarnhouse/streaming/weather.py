@@ -3,19 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.times import month_of
 from tarnhouse.models import silver
-from tarnhouse.schemas import PLACE, WEATHER_MEASURES
-from tarnhouse.streaming.runner import LiveTable, Sink, keep_current
+from tarnhouse.operators.joins import null_safe_join
+from tarnhouse.schemas import PLACE, WEATHER_DAILY, WEATHER_MEASURES
+from tarnhouse.storage.table import Table
+from tarnhouse.streaming.runner import LiveTable, Sink, keep_current, start
 
 
 def daily_summary(readings: DataFrame, sink: Sink) -> LiveTable:
-    """The weather per city and day. A re-sent reading counts once, a corrected one again."""
-    # Adding zero makes a measure of -0.0 the same as 0.0 to the state store, which compares bytes.
-    measures = [(F.col(name) + 0.0).alias(name) for name in WEATHER_MEASURES]
-    timed = readings.where(F.col("timestamp").isNotNull()).select(*PLACE, "timestamp", *measures)
-    days = silver.weather_daily(timed.dropDuplicates(), F.count("*").alias("readings"))
-    return keep_current(days.withColumn("month", month_of("date")), [*PLACE, "date"], "month", sink)
+    """The weather per city and day. A re-sent reading counts once, a corrected one again.
+
+    The different readings are kept in a table beside the checkpoint. A stream's own
+    ``dropDuplicates`` would send every copy of a reading to the same task.
+    """
+    timed = readings.where(F.col("timestamp").isNotNull())
+    stream = sink.with_period(timed.select(*PLACE, "timestamp", *WEATHER_MEASURES), "timestamp")
+    spark, schema = stream.sparkSession, WEATHER_DAILY | {"readings": "bigint", "period": "string"}
+    seen = Table(spark, f"{sink.checkpoint}/readings", dict(stream.dtypes), ("period",))
+
+    def summarise(table: Table, batch: DataFrame) -> None:
+        periods = seen.partitions_of(batch)
+        seen.append(null_safe_join(batch.distinct(), seen.read(periods), batch.columns, "anti"))
+        days = silver.weather_daily(seen.read(periods), F.count("*").alias("readings"))
+        table.replace_partitions(sink.with_period(days, "date"))
+
+    return start(stream, Table(spark, sink.target, schema, ("period",)), summarise, sink)
 
 
 def latest_conditions(readings: DataFrame, sink: Sink, buckets: int = 16) -> LiveTable:
@@ -64,4 +76,4 @@ def sales_with_weather(lines: DataFrame, readings: DataFrame, sink: Sink) -> Liv
         )
         .where((F.col("line_count") > 0) & (F.col("readings") > 0))
     )
-    return keep_current(matched.withColumn("month", month_of("sale_date")), keys, "month", sink)
+    return keep_current(sink.with_period(matched, "sale_date"), keys, "period", sink)

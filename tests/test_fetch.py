@@ -8,7 +8,7 @@ import pytest
 
 from tarnhouse.plans import download, raw_layer
 from tarnhouse.sources import endpoints, fetch
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from tests.samples import april, conditions, feed_archive, series
 
 
@@ -61,7 +61,7 @@ def test_a_failed_run_is_resumed_without_fetching_anything_twice(table, target):
 
 def test_the_default_requests(spark):
     requests = download.default_requests(spark)
-    urls = {name: [url for (url,) in rows_of(rows.select("url"))] for name, rows in requests.items()}
+    urls = {name: [row.url for row in rows.collect()] for name, rows in requests.items()}
     counts = {name: len(set(listed)) for name, listed in urls.items()}
     assert counts == {"indicators": 115, "weather": 16, "statistics": 3, "transit": 1}
     assert urls["indicators"][0].endswith("/AT/indicator/NY.GDP.MKTP.CD?format=json&per_page=1000")

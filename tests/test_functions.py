@@ -95,8 +95,8 @@ def test_only_a_whole_json_text_is_a_document(table):
     sound = ['{"a": 1}', " [] \n"]
     unsound = ['{"a": 1} x', '{"a": 1}}', "[1],[2]", '{"a": 1', "{'a': 1}", "[NaN]", "", None]
     bodies = table({"body": "string"}, *zip(sound + unsound))
-    parsed = json_values.with_document(bodies, "body", "document")
-    assert_rows(parsed.where(F.col("document").isNotNull()).select("body"), zip(sound))
+    parsed, value = json_values.parse_json(bodies, "body")
+    assert_rows(parsed.where(value.is_present()).select("body"), zip(sound))
 
 
 def test_json_values_are_told_apart_by_their_kind(table):
@@ -108,9 +108,10 @@ def test_json_values_are_told_apart_by_their_kind(table):
         *[(mapping, None, True, False) for mapping in ("{}", '{"any": [1]}')],
         *[(array, None, False, True) for array in ("[]", "[7]", '[{}, [1], "x", null]')],
     ]
-    bodies, value = table({"body": "string"}, *[kind[:1] for kind in kinds]), F.col("value")
-    tests = json_values.as_number(value), json_values.is_object(value), json_values.is_array(value)
-    assert_rows(json_values.with_document(bodies, "body", "value").select("body", *tests), kinds)
+    bodies = table({"body": "string"}, *[kind[:1] for kind in kinds])
+    parsed, value = json_values.parse_json(bodies, "body")
+    found = parsed.select("body", value.as_number(), value.is_object(), value.is_array())
+    assert_rows(found, kinds)
 
 
 def test_bag_fingerprints_ignore_order_but_nothing_else(table):

@@ -65,7 +65,8 @@ def test_seasonal_curves_equal_least_squares(spark, data_dir):
             FROM weather_readings WHERE day IS NOT NULL AND abs(temperature_c) <= 50 GROUP BY ALL
         ) GROUP BY ALL HAVING count(*) >= 30
     """
-    found = {row[:2]: row[2:] for row in rows_of(queries.seasonal_temperature_model(spark, data_dir))}
+    curves = queries.seasonal_temperature_model(spark, data_dir)
+    found = {row[:2]: row[2:] for row in rows_of(curves)}
     for city, country, series in sql_rows(points, data_dir):
         days, means = np.array(series).T
         angle = 2 * np.pi * days / 365.25

@@ -66,6 +66,14 @@ def test_a_repeated_join_spreads_its_hot_key(spark, skewed):
         assert largest_share(join(lookup)) < 0.3
 
 
+@pytest.mark.parametrize("key", ["key", "id"], ids=["hot key", "no hot key"])
+def test_a_repeated_join_shuffles_only_the_other_side(spark, skewed, capsys, key):
+    with joins.repeated_join(skewed.fillna(1), key) as join:
+        join(spark.range(0, 1000).toDF(key)).explain()
+    above_the_cache = capsys.readouterr().out.partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+
+
 def test_components_of_a_long_chain_a_star_and_scraps(table):
     draw = random.Random(2)
     chain = draw.sample(range(1000), 1000)

@@ -85,6 +85,7 @@ def test_a_stop_history_survives_a_stop_and_a_replay(weekly_stops, target):
 
 
 def test_a_snapshot_from_before_the_history_is_refused(table, target):
-    stop_history.merge_snapshots(table(schemas.GTFS_STOPS, stop("1", _ingested_at=april(2))), target)
+    older, newer = (table(schemas.GTFS_STOPS, stop("1", _ingested_at=april(day))) for day in (1, 2))
+    stop_history.merge_snapshots(newer, target)
     with pytest.raises(ValueError, match="older"):
-        stop_history.merge_snapshots(table(schemas.GTFS_STOPS, stop("1")), target)
+        stop_history.merge_snapshots(older, target)

@@ -94,6 +94,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert rows.inputFiles() and all(shared in path for path in rows.inputFiles())
 
 
+def test_an_upsert_leaves_nothing_in_the_shared_folder(spark, stored, table):
+    before = scratch.files.list_names(spark, scratch.shared_folder(spark))
+    stored.upsert(table(SCHEMA, ("a", 10, 1)), replacing_by(["key"]))
+    assert scratch.files.list_names(spark, scratch.shared_folder(spark)) == before
+
+
 def test_a_cluster_gets_no_local_stand_in_for_the_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
