@@ -51,8 +51,10 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     if options.replies:
         replies = spark.read.parquet(options.replies)
     else:
-        requests = {source: download.default_requests(spark)[source]}
-        replies = download.download(lake, requests, options.run_at, LiveService())[source]
+        requests = {source: download.WEB_SOURCES[source].requests(spark, options.subjects)}
+        service = LiveService(tasks=options.tasks)
+        stored = download.download(lake, requests, options.run_at, service, options.on_failure)
+        replies = stored[source]
     raw_layer.LANDING_JOBS[source](lake, replies)
 
 
@@ -155,6 +157,9 @@ def _parser() -> ArgumentParser:
 
     ingest = command("ingest", _ingest, lake)
     ingest.add_argument("source", choices=raw_layer.LANDING_JOBS)
+    ingest.add_argument("--subjects", help="a CSV list of the countries, cities, datasets or feeds")
+    ingest.add_argument("--tasks", type=int, default=LiveService.tasks, help="downloading tasks")
+    ingest.add_argument("--on-failure", choices=["skip", "fail"], help="what a failed request does")
     ingest.add_argument("--replies", help="land these stored replies instead of downloading")
     ingest.add_argument(
         "--run-at",

@@ -1,8 +1,8 @@
 """Downloading the four web sources, each with its own timeout and its own answer to failure."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,37 +15,62 @@ from tarnhouse.sources import endpoints
 from tarnhouse.sources.fetch import Answers, OnFailure, fetch
 
 
-class WebSource(NamedTuple):
-    """How long to wait for a service, what a failed request means, and its replies' columns."""
+@dataclass(frozen=True)
+class WebSource:
+    """A service, and the ``subject`` columns that say what to ask it about, such as a city."""
 
+    subject: schemas.Schema
+    default_subjects: Collection[Sequence]
+    to_requests: Callable[[DataFrame], DataFrame]
     timeout_s: float
     on_failure: OnFailure
-    schema: schemas.Schema
+    reply: schemas.Schema
+
+    def requests(self, spark: SparkSession, subjects_csv: str | None = None) -> DataFrame:
+        """The requests for the subjects in a CSV file with that header, or for the default ones."""
+        if not subjects_csv:
+            return self.to_requests(literal_table(spark, self.default_subjects, self.subject))
+        reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+        return self.to_requests(reader.csv(subjects_csv, schemas.ddl(self.subject)).distinct())
 
 
 # Indicators and a transit feed are of use only when whole; a city or a dataset can be done without.
 WEB_SOURCES = {
-    "indicators": WebSource(30, "fail", schemas.INDICATOR_REPLIES),
-    "weather": WebSource(15, "skip", schemas.WEATHER_REPLIES),
-    "statistics": WebSource(60, "skip", schemas.STATISTICS_REPLIES),
-    "transit": WebSource(120, "fail", schemas.GTFS_ARCHIVES),
+    "indicators": WebSource(
+        subject={"country_code": "string"},
+        default_subjects=list(zip(domain.COUNTRIES)),
+        to_requests=endpoints.indicator_requests,
+        timeout_s=30,
+        on_failure="fail",
+        reply=schemas.INDICATOR_REPLIES,
+    ),
+    "weather": WebSource(
+        subject=schemas.LOCATED_PLACE,
+        default_subjects=domain.CAPITALS,
+        to_requests=endpoints.weather_requests,
+        timeout_s=15,
+        on_failure="skip",
+        reply=schemas.WEATHER_REPLIES,
+    ),
+    "statistics": WebSource(
+        subject={"dataset_code": "string"},
+        default_subjects=list(zip(domain.STATISTICS_DATASETS)),
+        to_requests=endpoints.statistics_requests,
+        timeout_s=60,
+        on_failure="skip",
+        reply=schemas.STATISTICS_REPLIES,
+    ),
+    "transit": WebSource(
+        subject={"feed": "string", "url": "string"},
+        default_subjects=endpoints.TRANSIT_FEEDS.items(),
+        to_requests=lambda feeds: feeds,
+        timeout_s=120,
+        on_failure="fail",
+        reply=schemas.GTFS_ARCHIVES,
+    ),
 }
 
 
-def default_requests(spark: SparkSession) -> dict[str, DataFrame]:
-    """The requests for the default countries, capitals, datasets and feeds, by source."""
-    countries = literal_table(spark, zip(domain.COUNTRIES), {"country_code": "string"})
-    capitals = literal_table(spark, domain.CAPITALS, schemas.LOCATED_PLACE)
-    datasets = literal_table(spark, zip(domain.STATISTICS_DATASETS), {"dataset_code": "string"})
-    feeds = endpoints.TRANSIT_FEEDS.items()
-    return {
-        "indicators": endpoints.indicator_requests(countries),
-        "weather": endpoints.weather_requests(capitals),
-        "statistics": endpoints.statistics_requests(datasets),
-        "transit": literal_table(spark, feeds, {"feed": "string", "url": "string"}),
-    }
-
-
 def download(
     lake: Lakehouse,
     requests: Mapping[str, DataFrame],
@@ -63,10 +88,11 @@ def download(
         run = endpoints.in_runs(requests[name], [run_at])
         policy = on_failure or source.on_failure
         replies = fetch(run, lake.replies(name), answers, source.timeout_s, policy)
+        id_column = next(iter(source.reply))
         return (
-            replies.withColumnRenamed("reply_id", next(iter(source.schema)))
-            .withColumn("body", F.col("body").cast(source.schema["body"]))
-            .select(*source.schema, "url", "attempts", "error")
+            replies.withColumnRenamed("reply_id", id_column)
+            .withColumn("body", F.col("body").cast(source.reply["body"]))
+            .select(*source.reply, "url", "attempts", "error")
         )
 
     return dict(zip(requests, side_by_side(lake.spark, get, requests), strict=True))

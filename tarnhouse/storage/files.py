@@ -1,20 +1,19 @@
 """Looking at folders through the session's Hadoop file systems, with the cluster's credentials."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
-def _entries(spark: SparkSession, folder: str) -> Sequence:
-    system, location = _resolve(spark, folder)
-    return system.listStatus(location) if system.exists(location) else []
+def _resolve(spark: SparkSession, path: str):
+    location = _hadoop(spark, "Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,14 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_empty(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds nothing, or doesn't exist."""
-    return len(_entries(spark, folder)) == 0
+def count_names(spark: SparkSession, folder: str) -> int:
+    """The number of names directly inside ``folder``; 0 if it doesn't exist."""
+    system, location = _resolve(spark, folder)
+    return len(system.listStatus(location)) if system.exists(location) else 0
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it doesn't exist."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside ``folder`` that match; none if it doesn't exist."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    entries = system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

@@ -78,9 +78,8 @@ class Table:
 
     def stored_partitions(self) -> list[str]:
         """The values that have a folder, as text."""
-        prefix = f"{self.partition_by[0]}="
-        names = files.list_names(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        names = files.list_names(self.spark, self.path, f"{self.partition_by[0]}=*")
+        return [name.partition("=")[2] for name in names]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The values that occur in ``rows``."""
@@ -147,7 +146,7 @@ class Table:
                 files.make_marker(self.spark, f"{staged}/finished")
 
     def _is_new(self) -> bool:
-        return files.is_empty(self.spark, self.path)
+        return files.count_names(self.spark, self.path) == 0
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return gathered(rows, self.partition_by) if self.gather else rows

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -39,6 +40,21 @@ def many_partitions(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def check_each(spark, subtests):
+    """Runs ``check(session, name)`` as a subtest for each name, four at a time to save waiting."""
+
+    def run(names, check):
+        assert names
+        with ThreadPoolExecutor(4) as pool:
+            outcomes = {name: pool.submit(check, spark.newSession(), name) for name in names}
+            for name, outcome in outcomes.items():
+                with subtests.test(name):
+                    outcome.result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -4,19 +4,18 @@ from importlib import import_module
 
 import pytest
 
+from tarnhouse.reports import queries_in
 from tests.compare import assert_matches_sql
 
 PACKAGES = ("models", "quality", "sources", "plans", "analytics", "learning")
 
 
-def queries_with_sql():
-    for package in PACKAGES:
-        queries = import_module(f"tarnhouse.{package}.queries")
-        for constant, sql in vars(import_module(f"tarnhouse.{package}.crosscheck_sql")).items():
-            if constant.isupper() and hasattr(queries, constant.lower()):
-                yield pytest.param(getattr(queries, constant.lower()), sql, id=constant.lower())
+@pytest.mark.parametrize("package", PACKAGES)
+def test_queries_match_their_sql(check_each, data_dir, package):
+    queries = queries_in(import_module(f"tarnhouse.{package}.queries"))
+    statements = vars(import_module(f"tarnhouse.{package}.crosscheck_sql"))
 
+    def compare(spark, name):
+        assert_matches_sql(queries[name](spark, data_dir), statements[name.upper()], data_dir)
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    check_each([name for name in queries if name.upper() in statements], compare)

@@ -47,9 +47,14 @@ def test_the_default_transport_returns_refusals_and_opens_no_files(monkeypatch):
         fetch.http_get("file:///etc/hostname", 1)
 
 
-def test_a_failed_run_is_resumed_without_fetching_anything_twice(table, target):
+def test_a_failed_run_is_resumed_without_fetching_anything_twice(table, target, tmp_path):
     def service(body, broken=None):
-        return fetch.LiveService(lambda url, _: (404 if url == broken else 200, body))
+        def transport(url, timeout):
+            with open(tmp_path / "asked", "a") as asked:
+                asked.write(url)
+            return 404 if url == broken else 200, body
+
+        return fetch.LiveService(transport)
 
     requests = endpoints.in_runs(table({"url": "string"}, ("a",), ("b",)), [april(1)])
     with pytest.raises(fetch.FetchFailed, match="b: status 404"):
@@ -57,10 +62,22 @@ def test_a_failed_run_is_resumed_without_fetching_anything_twice(table, target):
     for body in (b"second", b"third"):
         replies = fetch.fetch(requests, target, service(body), on_failure="fail")
         assert_rows(replies.select("url", "body"), [("a", b"first"), ("b", b"second")])
+    assert sorted((tmp_path / "asked").read_text()) == ["a", "b", "b"]
+
+
+def test_subjects_can_come_from_a_file(spark, tmp_path):
+    cities = tmp_path / "cities.csv"
+    cities.write_text("city,country,lat,lon\nBrno,CZ,49.2,16.6\nBrno,CZ,49.2,16.6\n")
+    [request] = download.WEB_SOURCES["weather"].requests(spark, str(cities)).collect()
+    assert request.city == "Brno" and "?latitude=49.2&longitude=16.6&" in request.url
+
+
+@pytest.fixture
+def requests(spark):
+    return {name: source.requests(spark) for name, source in download.WEB_SOURCES.items()}
 
 
-def test_the_default_requests(spark):
-    requests = download.default_requests(spark)
+def test_the_default_requests(requests):
     urls = {name: [row.url for row in rows.collect()] for name, rows in requests.items()}
     counts = {name: len(set(listed)) for name, listed in urls.items()}
     assert counts == {"indicators": 115, "weather": 16, "statistics": 3, "transit": 1}
@@ -69,7 +86,7 @@ def test_the_default_requests(spark):
     assert urls["statistics"][0].endswith("/prc_hicp_manr?format=TSV")
 
 
-def test_every_source_goes_from_its_service_to_the_raw_layer(spark, lake):
+def test_every_source_goes_from_its_service_to_the_raw_layer(requests, lake):
     bodies = {
         endpoints.INDICATOR_SERVICE: series(1.5).encode(),
         endpoints.WEATHER_SERVICE: conditions("2025-04-01T08:00", 7).encode(),
@@ -80,7 +97,6 @@ def test_every_source_goes_from_its_service_to_the_raw_layer(spark, lake):
     def transport(url, timeout):
         return 200, next(body for service, body in bodies.items() if url.startswith(service))
 
-    requests = download.default_requests(spark)
     replies = download.download(lake, requests, april(1), fetch.LiveService(transport))
     for source, land in raw_layer.LANDING_JOBS.items():
         land(lake, replies[source])

@@ -33,9 +33,11 @@ def plan_of(spark, small_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables_give_no_error(spark, empty_dir, name):
-    assert len(REPORTS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_tables_give_no_error(check_each, empty_dir):
+    def count(spark, name):
+        assert len(REPORTS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+
+    check_each(REPORTS, count)
 
 
 def test_sales_filters_and_columns_reach_the_scan(plan_of):

@@ -88,6 +88,17 @@ def test_a_half_written_ledger_entry_does_not_count(spark, table, state):
     assert_rows(ledger.read(), [(2,)])
 
 
+@pytest.mark.parametrize("lost", ["complete/0-0-*", "entries/0-0-*/*.parquet"])
+def test_a_ledger_with_a_hole_refuses_to_be_read(spark, table, state, lost):
+    ledger = Ledger(spark, state, {"n": "int"})
+    for number in range(2):
+        ledger.append(table(ledger.schema, (number,)))
+    for file in Path(state).glob(lost):
+        file.unlink()
+    with pytest.raises(OSError, match="has lost"):
+        ledger.read()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     rows = scratch.materialize(spark.range(3))
     shared = scratch.shared_folder(spark).removeprefix("file:")
