@@ -25,11 +25,11 @@ def pagerank(
     pool = _key(F.lit(None).cast(nodes.schema["node"].dataType))
     moves = _moves(nodes, edges, pool, damping)
 
-    # Everything starts in the pool, so one step more gives the equal scores to begin with.
-    scores = nodes.sparkSession.range(1).select(pool.alias("node"), F.lit(1.0).alias("score"))
     target, arriving = F.col("target").alias("node"), F.sum(F.col("score") * F.col("share"))
+    # The equal scores to begin with are what the pool deals out when it holds everything.
+    scores = moves.where(F.col("node.id").isNull()).select(target, F.col("share").alias("score"))
     with repeated_join(moves, "node") as along_moves:
-        for steps_left in reversed(range(iterations + 1)):
+        for steps_left in reversed(range(iterations)):
             scores = along_moves(scores).groupBy(target).agg(arriving.alias("score"))
             if steps_left % _STEPS_PER_QUERY == 0:
                 scores = materialize(scores)

@@ -28,16 +28,21 @@ def archives_to_hubs(
 ) -> Outcome:
     """Replace each feed's stops by those of its newest archive that has any list of them.
 
-    Feeds without such an archive keep the stops they have. The transit views are published with a
-    ``feed`` column, and the result is the hub statistics per feed and region.
+    A feed keeps its stops if it has no such archive, or only one older than they are. The transit
+    views are published with a ``feed`` column; the result is the statistics per feed and region.
     """
-    chunks = unpack_newest(archives, ["stops"], holding="stops")
+    table, bucket = feed_stops(lake), F.pmod(F.xxhash64("feed"), FEED_BUCKETS)
+    held = table.read().groupBy("feed").agg(F.max("_ingested_at").alias("held_at"))
+    chunks = (
+        unpack_newest(archives, ["stops"], holding="stops")
+        .join(held, "feed", "left")
+        .where(F.col("held_at").isNull() | (F.col("run_at") >= F.col("held_at")))
+    )
     records = records_of(chunks, "stops", list(STOP))
     stops = with_types(records, STOP).withColumnRenamed("run_at", "_ingested_at")
     violations = audit(stops, FEED_STOP_CHECKS, on_failure)
 
     # The feeds are taken from the chunks, because a list of stops may have become empty.
-    table, bucket = feed_stops(lake), F.pmod(F.xxhash64("feed"), FEED_BUCKETS)
     feeds = chunks.select("feed")
     touched = table.partitions_of(feeds.withColumn("bucket", bucket))
 

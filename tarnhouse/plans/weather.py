@@ -17,7 +17,7 @@ from tarnhouse.plans.lakehouse import Lakehouse, Outcome
 from tarnhouse.quality.checks import OnFailure, audit
 from tarnhouse.quality.rules import WEATHER_CHECKS
 from tarnhouse.schemas import WEATHER_DAILY, WEATHER_MEASURES, ddl
-from tarnhouse.sources.weather import land_weather, raw_weather
+from tarnhouse.sources.weather import daily_snapshots, raw_weather
 from tarnhouse.storage.table import Table
 
 _DAY = ["city", "country", "date"]
@@ -49,13 +49,15 @@ def seed_daily(lake: Lakehouse, readings: DataFrame) -> None:
 def replies_to_daily(
     lake: Lakehouse, replies: DataFrame, on_failure: OnFailure = "report"
 ) -> Outcome:
-    """Land and check the replies, merge them into the daily table and return all of its days.
+    """Check and land the replies, merge them into the daily table and return all of its days.
 
     ``new_readings`` counts the readings that came from replies. Untouched months aren't rewritten.
     """
     raw, table = raw_weather(lake.spark, lake.raw("weather_readings")), daily_table(lake)
-    landed = land_weather(replies, raw.path).rows
+    landed = daily_snapshots(replies).rows
+    # Blocked readings must not even land, or a later merge would find them in the raw table.
     violations = audit(landed, WEATHER_CHECKS, on_failure)
+    raw.replace_partitions(landed)
 
     if snapshots := raw.partitions_of(landed):
         _merge_snapshots(table, raw.read(), min(snapshots), max(snapshots))

@@ -43,6 +43,7 @@ def land_feeds(archives: DataFrame, target: str) -> DataFrame:
         "feed", F.to_date("run_at").alias("day"), F.explode("entities").alias("entity"), *RECENCY
     )
     winners = greatest_per_key(members, ["feed", "day", "entity"], RECENCY)
+    # An archive has at most seven entities, so these lists are short.
     wanted = winners.groupBy("archive_id").agg(F.collect_list("entity").alias("entities"))
     chunks = unpack(archives, wanted)
 

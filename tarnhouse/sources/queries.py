@@ -111,6 +111,7 @@ def new_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of asking for every country's indicators in each recorded run."""
     replies = read_table(spark, data_dir, "indicator_replies")
+    # Runs follow the calendar, so they are few however many countries there are.
     runs = [run_at for (run_at,) in replies.select("run_at").distinct().collect()]
     countries = replies.select("country_code").distinct()
     requests = endpoints.indicator_requests(countries, REPLAYED_INDICATOR_SERVICE)

@@ -12,7 +12,7 @@ HTTP_OK = 200
 
 
 class Landed(NamedTuple):
-    """The rows that a job has just written, and what it could not use, with the ``problem``."""
+    """The rows that a job lands, and what it could not use, with the ``problem``."""
 
     rows: DataFrame
     problems: DataFrame

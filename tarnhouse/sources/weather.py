@@ -29,15 +29,19 @@ def raw_weather(spark: SparkSession, target: str) -> Table:
 
 
 def land_weather(replies: DataFrame, target: str) -> Landed:
-    """Store the readings of each UTC day's latest run that has any as that day's snapshot."""
+    """Store the snapshots that the replies give; other days keep the ones they have."""
+    landed = daily_snapshots(replies)
+    raw_weather(replies.sparkSession, target).replace_partitions(landed.rows)
+    return landed
+
+
+def daily_snapshots(replies: DataFrame) -> Landed:
+    """The readings of each UTC day's latest run that has any, and the skipped requests."""
     parsed = materialize(parse_replies(replies))
     log_problems(parsed, "problem", "weather replies skipped")
-
-    usable = parsed.where(F.col("problem").isNull())
+    usable = parsed.where(F.col("problem").isNull()).drop("reply_id", "problem")
     rows = of_last_runs(usable, usable).withColumnRenamed("run_at", "_ingested_at")
-    table = raw_weather(replies.sparkSession, target)
-    table.replace_partitions(rows)
-    return Landed(rows.select(*table.schema), skipped_requests(parsed))
+    return Landed(rows, skipped_requests(parsed))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

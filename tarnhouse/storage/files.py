@@ -16,25 +16,27 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
-def count_names(spark: SparkSession, folder: str) -> int:
-    """The number of names directly inside ``folder``; 0 if it doesn't exist."""
-    system, location = _resolve(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
+def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """The number of names directly inside ``folder`` that match; 0 if it doesn't exist."""
+    return len(_entries(spark, folder, pattern))
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names directly inside ``folder`` that match; none if it doesn't exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    entries = system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
-    return sorted(entry.getPath().getName() for entry in entries)
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

@@ -58,7 +58,7 @@ def write_wide(chunks: DataFrame, path: str, partition_by: Sequence[str]) -> Non
 
 def has_partitions(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``; before that, the table has no columns to read."""
-    return any("=" in name for name in files.list_names(spark, path))
+    return files.count_names(spark, path, "*=*") > 0
 
 
 def read_wide(spark: SparkSession, path: str) -> DataFrame:

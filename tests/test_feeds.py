@@ -62,6 +62,9 @@ def test_each_feeds_stops_are_replaced_whole(lake, downloads):
     assert_rows(hubs.select("feed", "region", "total_stops"), expected)
     assert violations == {"stops_not_null": 0, "stop_coordinates": 1, "stops_unique": 1}
 
+    replayed = transit.archives_to_hubs(lake, downloads(first[0])).result
+    assert_rows(replayed.select("feed", "region", "total_stops"), expected)
+
 
 def test_a_trip_under_two_services_counts_once_a_day(downloads):
     calendar = "service_id,monday,tuesday,start_date,end_date\n"

@@ -6,6 +6,7 @@ import pytest
 
 from tarnhouse import schemas
 from tarnhouse.plans import economy, stop_history, weather
+from tarnhouse.quality.checks import AuditFailed
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.table import Table
 from tests import samples
@@ -54,6 +55,18 @@ def test_a_daily_summary_follows_its_snapshots(table, lake):
     assert_rows(rerun, [(date(2025, 3, 31), 10.0, 2, 0), (date(2025, 5, 1), 2.0, 1, 1)])
 
 
+def test_blocked_readings_do_not_come_in_with_a_later_merge(table, lake):
+    def merge(day, temperature):
+        reply = (april(day), 200, conditions("2025-04-01T08:00", temperature))
+        replies = table(schemas.WEATHER_REPLIES, *samples.weather_replies(reply))
+        return weather.replies_to_daily(lake, replies, "block").result
+
+    merge(1, 10)
+    with pytest.raises(AuditFailed, match="temperature_range"):
+        merge(2, 99)
+    assert_rows(merge(3, 20).select("avg_temperature_c", "readings"), [(15.0, 2)])
+
+
 @pytest.fixture
 def weekly_stops(table):
     zones = {"steady": "AAAA", "changes": "ABBB", "returns": "A-A-", "opens": "---A"}

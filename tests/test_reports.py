@@ -3,10 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, Window
+from pyspark.sql import functions as F
 
 from tarnhouse.reports import REPORTS
 from tests.awkward_tables import write_empty_copy
 
+# Joins of all pairs, Python called row by row, and a window over a single partition.
+UNSCALABLE = r"Cartesian|NestedLoop|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*SinglePartition"
+
 # Reports that have a row for each check, column, table or model, with or without data.
 FIXED_ROWS = {
     "quality_suite": 12,
@@ -33,11 +38,33 @@ def plan_of(spark, small_dir, capsys):
     return explain
 
 
-def test_empty_tables_give_no_error(check_each, empty_dir):
-    def count(spark, name):
-        assert len(REPORTS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(UNSCALABLE, plan), plan
+
+
+def test_every_step_has_a_scalable_plan_and_copes_with_no_rows(check_each, empty_dir, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *args):
+        assert_scalable(writer._df)
+        write(writer, *args)
+
+    def check(spark, name):
+        result = REPORTS[name](spark, empty_dir)
+        assert_scalable(result)
+        assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    check_each(REPORTS, check)
+
 
-    check_each(REPORTS, count)
+def test_unscalable_plans_are_recognised(spark):
+    numbers = spark.range(0, 9, 1, 3)
+    numbered = numbers.select(F.row_number().over(Window.orderBy("id")))
+    for rows in (numbered, numbers.join(numbers.toDF("other"), F.col("id") < F.col("other"))):
+        with pytest.raises(AssertionError):
+            assert_scalable(rows)
 
 
 def test_sales_filters_and_columns_reach_the_scan(plan_of):
