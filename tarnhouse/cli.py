@@ -10,11 +10,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.functions.times import utc_now
+from tarnhouse.functions.times import literal, utc_now
 from tarnhouse.models import bronze
 from tarnhouse.models.views import VIEWS
 from tarnhouse.plans import backfill, build, download, late_merge, raw_layer, sales
+from tarnhouse.plans.economy import upsert_revisions
 from tarnhouse.plans.lakehouse import Lakehouse
+from tarnhouse.plans.stop_history import merge_snapshots
 from tarnhouse.quality import suite
 from tarnhouse.quality.checks import AuditFailed
 from tarnhouse.quality.rules import CHECKS_BY_TABLE
@@ -23,6 +25,8 @@ from tarnhouse.session import build_session
 from tarnhouse.sources.catalog import register_tables
 from tarnhouse.sources.fetch import FetchFailed, LiveService
 from tarnhouse.storage.scratch import materialize
+from tarnhouse.streaming.jobs import JOBS, start_job
+from tarnhouse.streaming.runner import Sink
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +90,28 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     late_merge.merge_arrivals(*job, state, options.until, options.on_failure)
 
 
+def _revisions(spark: SparkSession, options: Namespace) -> None:
+    """Merge the indicator snapshots of a range of days into a table of the newest figures."""
+    lake = Lakehouse(spark, options.lake)
+    raw = raw_layer.raw_tables(lake)["indicator_values"].read()
+    snapshots = raw.where(raw["ingest_date"].between(literal(options.start), literal(options.end)))
+    upsert_revisions(snapshots, lake.stored("current_indicators"))
+
+
+def _stop_history(spark: SparkSession, options: Namespace) -> None:
+    """Merge new stop snapshots into the history of when each stop opened, changed and closed."""
+    lake = Lakehouse(spark, options.lake)
+    stops = raw_layer.raw_tables(lake)["gtfs_stops"].read()
+    _present(merge_snapshots(stops, lake.stored("stop_history")), options)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current from folders to which Parquet files of raw rows are added."""
+    lake, name = Lakehouse(spark, options.lake), f"stream_{options.job}"
+    sink = Sink(lake.stored(name), lake.state(name), options.interval, options.daily)
+    _present(start_job(spark, options.job, options.folders, sink).when_done(), options)
+
+
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Run all quality checks on the raw tables, or show what one of them found."""
     tables = raw_layer.read_raw(Lakehouse(spark, options.lake), CHECKS_BY_TABLE)
@@ -178,6 +204,15 @@ def _parser() -> ArgumentParser:
         help="a UTC time before which all loads are complete",
     )
 
+    command("revisions", _revisions, lake, days)
+    command("stop-history", _stop_history, lake, shown)
+
+    stream = command("stream", _stream, lake, shown)
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("folders", nargs="+", help="one for each stream, sales before weather")
+    stream.add_argument("--interval", help="such as '15 minutes'; without it, catch up and end")
+    stream.add_argument("--daily", action="store_true", help="partition by day and not by month")
+
     checks = [name for table_suite in CHECKS_BY_TABLE.values() for name in table_suite.names]
     command("check", _check, lake, shown).add_argument("--offenders", choices=checks)
     command("register", _register, lake).add_argument("--database", default="raw")

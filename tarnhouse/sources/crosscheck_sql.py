@@ -27,6 +27,34 @@ FROM records ANTI JOIN failed USING (run_at)
 QUALIFY run_at = max(run_at) OVER (PARTITION BY run_at::DATE)
 """
 
+INDICATOR_RUN_REPORT = rf"""
+WITH parsed AS (
+    SELECT *, if(json_valid(body), body, NULL) AS document,
+           [regexp_full_match(coalesce(record ->> 'date', ''), '[+-]?\d+')
+                AND regexp_full_match(record ->> 'value', {_NUMBER})
+            FOR record IN json_extract(document, '$[1][*]') IF (record ->> 'value') IS NOT NULL]
+               AS readable
+    FROM indicator_replies
+),
+judged AS (
+    SELECT *, CASE
+        WHEN status IS NULL THEN 'no answer'
+        WHEN status <> 200 THEN 'status ' || status
+        WHEN json_type(document) IS DISTINCT FROM 'ARRAY' THEN 'the body is not a JSON array'
+        WHEN json_type(document, '$[1]') NOT IN ('ARRAY', 'NULL') THEN 'no list of records'
+        WHEN false IN readable THEN 'an unreadable year or value'
+    END AS fault
+    FROM parsed
+)
+SELECT run_at, count(*) AS replies, count(fault) AS failed_replies,
+       sum(if(fault IS NULL, len(readable), 0))::BIGINT AS records, min(fault) AS problem,
+       CASE WHEN failed_replies > 0 THEN 'failed' WHEN records = 0 THEN 'empty'
+            WHEN run_at < max(run_at) FILTER (failed_replies = 0 AND records > 0)
+                OVER (PARTITION BY run_at::DATE) THEN 'superseded'
+            ELSE 'stored' END AS outcome
+FROM judged GROUP BY run_at
+"""
+
 _JUDGED_WEATHER_REPLIES = """
 SELECT *, CASE
     WHEN status IS NULL THEN 'no answer'

@@ -1,6 +1,7 @@
 """One small lakehouse, fed and queried through the command line alone."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +76,19 @@ def test_the_bronze_jobs_can_be_mixed(spark, lake, result_of):
     assert_rows(result_of("sql", lake, "SELECT count(*) AS n FROM bronze_sales"), [(2,)])
 
 
+def test_histories_are_kept_from_the_raw_layer(spark, lake, result_of):
+    assert_rows(result_of("stop-history", lake).select("stop_id", "valid_from"), [("1", april(1))])
+    assert cli.main(["revisions", lake, "--start", "2025-04-01"], spark) == 0
+    current = spark.read.parquet(f"{lake}/tables/current_indicators")
+    assert_rows(current.select("year", "value"), [(2025, 2000.0)])
+
+
+def test_a_stream_catches_up_and_ends(lake, result_of):
+    days = result_of("stream", lake, "city_daily_revenue", f"{lake}/raw/csv_sales", "--daily")
+    assert_rows(days.select("sale_date", "revenue_eur"), [(march(1), 10.0), (march(9), 5.0)])
+    assert Path(lake, "tables/stream_city_daily_revenue/period=2024-03-09").is_dir()
+
+
 def test_the_raw_layer_can_be_registered(spark, lake):
     database = f"raw_{uuid.uuid4().hex}"
     assert cli.main(["register", lake, "--database", database], spark) == 0
