@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.session import shuffle_partitions
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import Steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That least node is the ``component``; it has no row itself. Nodes may be of any ordered type.
     """
-    edges = materialize(_falling(links))
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    with Steps() as steps:
+        edges = steps.store(_falling(links))
+        while not _only_stars(edges):
+            edges = steps.replace(edges, _large_star(edges))
+            edges = steps.replace(edges, _small_star(edges))
+        steps.keep(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
@@ -41,7 +44,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to its least one."""
     both_ways = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     greater = _with_least_neighbour(both_ways).where(F.col("b") > F.col("a"))
-    return materialize(greater.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+    return greater.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

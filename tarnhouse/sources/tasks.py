@@ -31,8 +31,13 @@ def map_rows(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = function(row for batch in batches for row in batch.to_pylist())
+        results = function(row for batch in batches for row in _one_by_one(batch))
         for group in batched(results, batch_rows):
             yield pa.RecordBatch.from_pylist(list(group), arrow_schema)
 
     return rows.mapInArrow(run, struct)
+
+
+def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows as Python values, made one at a time because each may hold a whole file."""
+    return (row.as_py() for row in batch.to_struct_array())

@@ -52,12 +52,21 @@ def make_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a new name inside ``parent``; it goes when the application ends."""
-    folder = make_folder(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-    system, location = _resolve(spark, folder)
-    system.deleteOnExit(location)
-    return folder
+class OwnFolder:
+    """A folder with a new name inside ``parent``: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.uri = make_folder(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+        self._system, self._location = _resolve(spark, self.uri)
+
+    def remove(self) -> None:
+        """Delete the folder with all it holds."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
+        self._system.deleteOnExit(self._location)
 
 
 @contextmanager
@@ -66,7 +75,6 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
     After an error it stays, so that the next run can pick up what it holds.
     """
-    folder = make_folder(spark, f"{parent}/{uuid.uuid4().hex}")
-    yield folder
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
+    folder = OwnFolder(spark, parent)
+    yield folder.uri
+    folder.remove()

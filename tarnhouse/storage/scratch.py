@@ -1,49 +1,83 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.session import preferring, shared_folder
 from tarnhouse.storage import files
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tarnhouse-"))
-    return context.getCheckpointDir()
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder that lasts as long as the application."""
-    return files.make_session_folder(spark, shared_folder(spark), f"tarnhouse-{label}")
+    return _new_folder(spark, label).uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them without their lineage.
 
     A written table serves better than a checkpoint here: later steps read only the columns they
-    need, and Spark knows its true size when it decides whether a join side can be broadcast.
+    need, and Spark knows its true size when it decides whether a join side can be broadcast. The
+    table lasts as long as the application; ``Steps`` is for those that a job is done with sooner.
     """
     return _stored(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+class Steps:
+    """The intermediate tables of one job. Each goes when it is released, or when the block ends."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, files.OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``."""
+        folder = _new_folder(rows.sparkSession, "step")
+        stored = _stored(rows, folder.uri)
+        self._folders[stored] = folder
+        return stored
+
+    def replace(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next pass of a loop, then release the one it supersedes."""
+        stored = self.store(rows)
+        self.release(old)
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned; nothing may read them afterwards."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, as the job's result."""
+        del self._folders[table]
+        return table
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for one block only, so that a job that never ends piles nothing up."""
-    with files.working_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
-        yield _stored(rows, folder)
+    with Steps() as steps:
+        yield steps.store(rows)
+
+
+def _new_folder(spark: SparkSession, label: str) -> files.OwnFolder:
+    folder = files.OwnFolder(spark, shared_folder(spark), f"tarnhouse-{label}-")
+    folder.remove_at_exit()
+    return folder
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    # Once the rows are written, nothing can need the shuffles that led to them.
+    with preferring(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.joins import replacing_by
+from tarnhouse.session import shared_folder
 from tarnhouse.storage import scratch, wide
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.table import Table
@@ -101,20 +102,20 @@ def test_a_ledger_with_a_hole_refuses_to_be_read(spark, table, state, lost):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     rows = scratch.materialize(spark.range(3))
-    shared = scratch.shared_folder(spark).removeprefix("file:")
+    shared = shared_folder(spark).removeprefix("file:")
     assert rows.inputFiles() and all(shared in path for path in rows.inputFiles())
 
 
 def test_an_upsert_leaves_nothing_in_the_shared_folder(spark, stored, table):
-    before = scratch.files.list_names(spark, scratch.shared_folder(spark))
+    before = scratch.files.list_names(spark, shared_folder(spark))
     stored.upsert(table(SCHEMA, ("a", 10, 1)), replacing_by(["key"]))
-    assert scratch.files.list_names(spark, scratch.shared_folder(spark)) == before
+    assert scratch.files.list_names(spark, shared_folder(spark)) == before
 
 
 def test_a_cluster_gets_no_local_stand_in_for_the_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_any_header_survives_a_wide_table(spark, table, target):
