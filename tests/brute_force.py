@@ -25,14 +25,25 @@ def decimal_in(text: str | None) -> Decimal | None:
     return Decimal(written[0]) if written else None
 
 
-def _records(content: bytes, errors: str = "strict"):
-    text = content.decode("utf-8-sig", errors)
-    return (record for record in csv.reader(io.StringIO(text, newline=""), strict=True) if record)
+def csv_records(content: bytes, errors: str = "strict"):
+    """Split by the grammar itself, sharing nothing with the reader that the library builds on."""
+    text, place, record = content.decode("utf-8-sig", errors), 0, []
+    field = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))((?:[^,\r\n]|\r(?!\n))*)(,|\r?\n|\Z)')
+    while place < len(text) or record:
+        if not (found := field.match(text, place)):
+            raise csv.Error("a quote that never closes")
+        quoted, plain, end = found.groups()
+        record.append((quoted or "").replace('""', '"') + plain)
+        if end != ",":
+            if record != [""] or quoted is not None:
+                yield record
+            record = []
+        place = found.end()
 
 
 def missing_from_header(content: bytes) -> list[str]:
     try:
-        header = next(_records(content, "surrogateescape"), [])
+        header = next(csv_records(content, "surrogateescape"), [])
         "".join(header).encode()
     except (csv.Error, UnicodeError):
         header = []
@@ -60,7 +71,7 @@ def _load(content: bytes) -> tuple[str, list[tuple]]:
     if missing_from_header(content):
         return "rejected", []
     try:
-        header, *records = _records(content)
+        header, *records = csv_records(content)
     except (csv.Error, UnicodeError):
         return "failed", []
     if any(len(record) > len(header) for record in records):
@@ -95,7 +106,7 @@ def usable_archives(data_dir: str) -> list[dict]:
         if download["status"] == 200 and zipfile.is_zipfile(io.BytesIO(download["body"] or b"")):
             archive = zipfile.ZipFile(io.BytesIO(download["body"]))
             present = [entity for entity in ENTITIES if f"{entity}.txt" in archive.namelist()]
-            members = {name: list(_records(archive.read(f"{name}.txt"))) for name in present}
+            members = {name: list(csv_records(archive.read(f"{name}.txt"))) for name in present}
             usable.append(download | {"members": members})
     return sorted(usable, key=lambda download: (download["run_at"], download["archive_id"]))
 
@@ -118,3 +129,29 @@ def least_connected(links: list[tuple]) -> dict:
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
     return least
+
+
+def typed_timetable(data_dir: str, schemas: dict[str, dict[str, str]]) -> list[dict]:
+    """The records of each feed's last member of every day, typed by the entities' ``schemas``."""
+
+    def typed(name: str, kind: str, text: str) -> object:
+        if name.endswith("_time"):
+            return text if re.fullmatch(r"\d\d?:[0-5]\d:[0-5]\d", text) else None
+        like = {"int": "quantity", "double": "unit_price"}
+        return _typed(like[kind], text) if kind in like else text
+
+    tables = {
+        (download["feed"], download["run_at"].date(), entity): (download["run_at"], records)
+        for download in usable_archives(data_dir)
+        for entity, records in download["members"].items()
+        if entity in schemas
+    }
+    rows = []
+    for (feed, _, entity), (run_at, (header, *records)) in tables.items():
+        for record in records:
+            texts = dict(reversed(list(zip(header, record, strict=False))))
+            columns = schemas[entity].items()
+            row = {name: typed(name, kind, texts[name]) for name, kind in columns if texts.get(name)}
+            bad = ",".join(name for name, value in row.items() if value is None)
+            rows.append(dict(row, feed=feed, entity=entity, _ingested_at=run_at, bad_columns=bad))
+    return rows
