@@ -14,7 +14,7 @@ from tarnhouse.operators.joins import repeated_join
 from tarnhouse.operators.ordering import with_previous
 from tarnhouse.operators.pagerank import pagerank
 from tarnhouse.operators.rows import literal_table
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import Steps, materialize
 
 MORNING_S = 8 * 3600
 
@@ -110,15 +110,17 @@ def _least_costs(
 ) -> DataFrame:
     """Every stop's least ``cost``, found by riding on from the stops whose cost has just fallen."""
     schema = {"stop_id": "string", "cost": "int"}
-    known = improved = literal_table(calls.sparkSession, [(origin, start)], schema)
-    while not improved.isEmpty():
-        offers = ride(improved).select(*schema)
-        merged = materialize(
-            known.withColumn("before", F.col("cost"))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("stop_id")
-            .agg(F.min("cost").alias("cost"), F.min("before").alias("before"))
-        )
-        known = merged.select(*schema)
-        improved = merged.where(~F.col("cost").eqNullSafe(F.col("before"))).select(*schema)
-    return calls.select("stop_id").distinct().join(known, "stop_id", "left")
+    first = literal_table(calls.sparkSession, [(origin, start, None)], schema | {"before": "int"})
+    fell = ~F.col("cost").eqNullSafe(F.col("before"))
+    with Steps() as steps:
+        known = steps.store(first)
+        while not (improved := known.where(fell).select(*schema)).isEmpty():
+            merged = (
+                known.withColumn("before", F.col("cost"))
+                .unionByName(ride(improved).select(*schema), allowMissingColumns=True)
+                .groupBy("stop_id")
+                .agg(F.min("cost").alias("cost"), F.min("before").alias("before"))
+            )
+            known = steps.replace(known, merged)
+        steps.keep(known)
+    return calls.select("stop_id").distinct().join(known.select(*schema), "stop_id", "left")

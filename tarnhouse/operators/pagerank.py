@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.joins import join_group_facts, repeated_join
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import Steps, materialize
 
 _STEPS_PER_QUERY = 7
 
@@ -28,11 +28,13 @@ def pagerank(
     target, arriving = F.col("target").alias("node"), F.sum(F.col("score") * F.col("share"))
     # The equal scores to begin with are what the pool deals out when it holds everything.
     scores = moves.where(F.col("node.id").isNull()).select(target, F.col("share").alias("score"))
-    with repeated_join(moves, "node") as along_moves:
+    with Steps() as steps, repeated_join(moves, "node") as along_moves:
+        scores = stored = steps.store(scores)
         for steps_left in reversed(range(iterations)):
             scores = along_moves(scores).groupBy(target).agg(arriving.alias("score"))
             if steps_left % _STEPS_PER_QUERY == 0:
-                scores = materialize(scores)
+                scores = stored = steps.replace(stored, scores)
+        steps.keep(stored)
     return scores.select(F.col("node.id").alias("node"), "score").dropna()
 
 
