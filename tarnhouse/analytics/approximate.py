@@ -2,17 +2,20 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import RATES_TO_EUR
 from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.functions.sketches import distinct_sketch
 from tarnhouse.functions.times import month_of
-from tarnhouse.operators.joins import null_safe_join
-from tarnhouse.operators.rows import top_per_group
+from tarnhouse.operators.joins import join_group_facts, null_safe_join
+from tarnhouse.storage.scratch import materialize, materialized
 from tarnhouse.storage.table import Table
 
+# A sample of 50 looks at little more than a hundredth of a large city's lines.
+_SAMPLE_BUCKETS = 4096
+
 PRODUCT_SKETCHES = {"city": "string", "line_count": "bigint", "sketch": "binary", "month": "date"}
 
 # The quantiles of line revenue that are reported, and the inverse of their greatest error in rank.
@@ -85,25 +88,45 @@ def frequent_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
 def sample_by_city(lines: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
     """Draw ``size`` lines of every city, uniformly; ``weight`` is how many each one stands for.
 
-    Every line gets a random waiting time that depends only on its values and the seed, and the
-    first to come are drawn. So the sample is the same however the lines are ordered or split.
-    Identical lines need different times: the earliest of theirs are made directly, as the order
-    statistics of that many exponential times, and the rest could never be drawn.
+    A city's lines are thought of as ordered by a hash bucket and then by their values, which is the
+    same however they are stored, and places in that order are drawn. Identical lines so have a
+    chance each. Counts by bucket tell where the places lie, and only those buckets are shuffled.
     """
-    identity = row_hash(lines.columns, seed)
-
-    def later(time: Column, earlier_copies: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("identity", earlier_copies), 11) + 1) / 2.0**53
-        return time - F.log(uniform) / (F.col("count") - earlier_copies)
-
-    timed = (
-        lines.groupBy(*lines.columns)
-        .count()
-        .withColumn("identity", identity)
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)))
-        .withColumn("time", F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), later))
-    )
-    drawn = top_per_group(timed, ["city"], ["time", "identity"], size).select(*lines.columns)
-    cities = lines.groupBy("city").agg(F.count("*").alias("city_lines"))
+    bucket = ["city", "bucket"]
+    hashed = lines.withColumn("bucket", F.pmod(row_hash(lines.columns, seed), _SAMPLE_BUCKETS))
+
+    with materialized(hashed.groupBy(*bucket).count()) as buckets:
+        cities = buckets.groupBy("city").agg(F.sum("count").alias("city_lines"))
+        cities = cities.withColumn("places", _random_places(size, seed))
+        placed = null_safe_join(buckets, cities, ["city"])
+        wanted = materialize(_holding_places(placed, ["city"], ["bucket"]))
+
+    candidates = join_group_facts(hashed, wanted, bucket, "count")
+    alike = candidates.groupBy(*lines.columns, "bucket", "city_lines", "places").count()
+    drawn = _holding_places(alike, bucket, lines.columns).withColumn("place", F.explode("places"))
     weight = F.col("city_lines") / F.least("city_lines", F.lit(size))
-    return null_safe_join(drawn, cities, ["city"]).withColumn("weight", weight)
+    return drawn.select(*lines.columns, "city_lines", weight.alias("weight"))
+
+
+def _random_places(size: int, seed: int) -> Column:
+    """Up to ``size`` different numbers below ``city_lines``, drawn by Floyd's algorithm."""
+
+    def draw(places: Column, greatest: Column) -> Column:
+        place = F.pmod(F.xxhash64("city", greatest, F.lit(seed)), greatest + 1)
+        free = F.when(F.array_contains(places, place), greatest).otherwise(place)
+        return F.array_append(places, free)
+
+    bounds = F.sequence(F.greatest(F.col("city_lines") - size, F.lit(0)), F.col("city_lines") - 1)
+    return F.aggregate(bounds, F.array().cast("array<bigint>"), draw)
+
+
+def _holding_places(runs: DataFrame, group_by: list[str], order_by: list[str]) -> DataFrame:
+    """The runs of ``count`` lines that hold any of their group's ``places``, counted from there."""
+    count, in_order = F.col("count"), Window.partitionBy(*group_by).orderBy(*order_by)
+    own = F.filter("places", lambda place: (place - F.col("first")).between(0, count - 1))
+    return (
+        runs.withColumn("first", F.sum(count).over(in_order) - count)
+        .withColumn("places", F.transform(own, lambda place: place - F.col("first")))
+        .where(F.size("places") > 0)
+        .drop("first")
+    )
