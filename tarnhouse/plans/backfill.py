@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import timedelta
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ from tarnhouse.operators.rows import literal_table
 from tarnhouse.quality.checks import OnFailure, audit_groups
 from tarnhouse.storage.ledger import Ledger
 
-ROWS_PER_STEP = 500_000_000
-
 
 class _Batches:
     """Consecutive batches of the model's size, numbered from 0, the last one possibly shorter."""
@@ -24,12 +23,9 @@ class _Batches:
         self.unit = 1 if model.yearly else timedelta(days=1)
         self.length = self.unit * model.batch_size
 
-    def sizes(self) -> list[int]:
-        """The number of rows in each batch."""
-        sizes = [0] * ((self.last - self.first) // self.length + 1)
-        for period, rows in self.periods.items():
-            sizes[(period - self.first) // self.length] += rows
-        return sizes
+    def numbers(self) -> range:
+        """The numbers of all batches."""
+        return range((self.last - self.first) // self.length + 1)
 
     def number_column(self) -> Column:
         """The number of the batch that a row's ``period`` falls in."""
@@ -50,14 +46,14 @@ def backfill(
     state: str,
     on_failure: OnFailure = "report",
     max_batches: int | None = None,
-    rows_per_step: int = ROWS_PER_STEP,
+    batches_per_commit: int = 1,
 ) -> DataFrame:
     """Store all periods of ``source`` that the ledger in ``state`` lacks, and return the ledger.
 
     The ledger has a row for each finished batch, with its bounds, rows and violations by check. A
-    batch is recorded only after it is written, and writing it again replaces it. Small neighbouring
-    batches are done together, in steps of about ``rows_per_step``: that bounds the work a stop can
-    lose without scanning the source once per batch. ``max_batches`` ends this call early.
+    batch is recorded only after it is written, and writing it again replaces it. A stop therefore
+    costs one commit at most. More ``batches_per_commit`` scan the source less often, and
+    ``max_batches`` ends this call early.
     """
     spark = source.sparkSession
     bounds = dict.fromkeys(["batch_start", "batch_end"], model.period_type)
@@ -68,12 +64,11 @@ def backfill(
     if not periods:
         return ledger.read()
     batches = _Batches(model, periods)
-    sizes = batches.sizes()
-    numbers = range(len(sizes))
+    numbers = batches.numbers()
 
     finished = {tuple(row) for row in ledger.read().select(*bounds).collect()}
     pending = [number for number in numbers if batches.bounds(number) not in finished]
-    for step in _steps(pending[:max_batches], sizes, rows_per_step):
+    for step in _steps(pending[:max_batches], batches_per_commit):
         entries = _store(batches, step, source, target, on_failure)
         ledger.append(literal_table(spark, entries, ledger.schema))
 
@@ -82,17 +77,10 @@ def backfill(
     return ledger.read().join(present, list(bounds), "semi")
 
 
-def _steps(pending: Sequence[int], sizes: Sequence[int], limit: int) -> Iterator[list[int]]:
-    """Group batch numbers into unbroken runs that have just reached ``limit`` rows."""
-    step, rows = [], 0
-    for number in pending:
-        if step and (rows >= limit or number != step[-1] + 1):
-            yield step
-            step, rows = [], 0
-        step.append(number)
-        rows += sizes[number]
-    if step:
-        yield step
+def _steps(pending: Sequence[int], size: int) -> Iterator[tuple[int, ...]]:
+    """Group batch numbers into unbroken runs of at most ``size``."""
+    for _, run in groupby(enumerate(pending), lambda placed: placed[1] - placed[0]):
+        yield from batched((number for _, number in run), size)
 
 
 def _store(

@@ -1,15 +1,17 @@
 """Bringing newly landed rows into bronze, however old the periods they are about."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.functions.times import literal, wall_clock
 from tarnhouse.models.bronze import BronzeModel
 from tarnhouse.operators.rows import literal_table
-from tarnhouse.quality.checks import OnFailure, audit_groups
+from tarnhouse.quality.checks import GroupAudit, OnFailure, audit_groups
 from tarnhouse.storage.ledger import Ledger
+from tarnhouse.storage.scratch import materialized
 
 
 def merge_marks(model: BronzeModel, spark: SparkSession, state: str) -> Ledger:
@@ -32,19 +34,24 @@ def merge_arrivals(
     time. The new rows are added to their periods instead. Only a period that already has some of
     them, from a stopped merge or from another job, is rebuilt, so no row is ever lost or doubled.
 
-    All loads before ``until`` must be complete. Returns the violations among the new rows.
+    The mark moves only as far as the last load that was merged, so ``until`` may lie in the future.
+    Returns the violations among the new rows; a key that is stored already counts as a repeat.
     """
     spark = source.sparkSession
     table, marks = model.table(spark, target), merge_marks(model, spark, state)
     since = marks.read().agg(F.max("merged_until")).first()[0] or datetime.min
 
     arrivals = model.with_period(_loaded_between(model, source, since, until))
-    violations, periods = audit_groups(arrivals, model.audits, "period", on_failure)
-    if not periods:
-        return violations
+    last_loads = dict(arrivals.groupBy("period").agg(F.max("_ingested_at")).collect())
+    if not last_loads:
+        return dict.fromkeys(model.audits.names, 0)
+    until = max(last_loads.values()) + timedelta(microseconds=1)
 
-    recent = table.read(periods).where(F.col("_ingested_at") >= wall_clock(since))
-    begun = table.partitions_of(recent)
+    table.finish_interrupted_rewrite()
+    touched, is_recent = table.read(last_loads), F.col("_ingested_at") >= wall_clock(since)
+    violations, periods = _audit(model, arrivals, touched.where(~is_recent), on_failure)
+
+    begun = table.partitions_of(touched.where(is_recent))
     model.rebuild(_loaded_between(model, source, datetime.min, until), target, begun)
     table.append(arrivals.where(~table.in_partitions(begun)))
 
@@ -66,6 +73,18 @@ def merge_history(marks: Ledger, since: datetime) -> DataFrame:
     )
 
 
+def _audit(
+    model: BronzeModel, arrivals: DataFrame, stored: DataFrame, on_failure: OnFailure
+) -> GroupAudit:
+    """Audit the new rows together with those few stored ones that may share a key with them."""
+    if not model.audits.key:
+        return audit_groups(arrivals, model.audits, "period", on_failure)
+    key = row_hash(model.audits.key.columns)
+    with materialized(arrivals.select(key.alias("_key")).distinct()) as keys:
+        rivals = stored.join(keys, key == F.col("_key"), "semi")
+        return audit_groups(arrivals, model.audits, "period", on_failure, rivals)
+
+
 def _loaded_between(
     model: BronzeModel, source: DataFrame, since: datetime, until: datetime
 ) -> DataFrame:

@@ -109,15 +109,24 @@ def broken_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     return faulty.select(F.explode(names).alias("check_name"), *rows.columns)
 
 
-def violation_counts(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` and a column of violations for each check, per group of ``by`` or overall."""
-    counts = {"row_count": F.count("*")}
-    counts |= {rule.name: F.count_if(rule.broken()) for rule in suite.rules}
+def violation_counts(
+    rows: DataFrame, suite: Suite, by: Sequence[str] = (), stored: DataFrame | None = None
+) -> DataFrame:
+    """``row_count`` and a column of violations for each check, per group of ``by`` or overall.
+
+    If the rows are to be added to ``stored`` ones, a key that those already have is a repeat too.
+    """
+    new = F.lit(True)
+    if stored is not None:
+        rows = rows.withColumn("_new", new).unionByName(stored.withColumn("_new", ~new))
+        new = F.col("_new")
+    counts = {"row_count": F.count_if(new)}
+    counts |= {rule.name: F.count_if(new & rule.broken()) for rule in suite.rules}
     if suite.key:
         per_key = [count.alias(name) for name, count in counts.items()]
-        rows = rows.groupBy(*by, *suite.key.columns).agg(*per_key)
+        rows = rows.groupBy(*by, *suite.key.columns).agg(*per_key, F.count("*").alias("_all"))
         counts = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
-        counts[suite.key.name] = F.count_if(F.col("row_count") > 1)
+        counts[suite.key.name] = F.count_if((F.col("row_count") > 0) & (F.col("_all") > 1))
     return rows.groupBy(*by).agg(*[count.alias(name) for name, count in counts.items()])
 
 
@@ -134,10 +143,14 @@ def audit(rows: DataFrame, suite: Suite, on_failure: OnFailure = "report") -> di
 
 
 def audit_groups(
-    rows: DataFrame, suite: Suite, by: str, on_failure: OnFailure = "report"
+    rows: DataFrame,
+    suite: Suite,
+    by: str,
+    on_failure: OnFailure = "report",
+    stored: DataFrame | None = None,
 ) -> GroupAudit:
     """Like ``audit``, but also count by a column of few values, such as days, in the same pass."""
-    counts = violation_counts(rows, suite, [by]).collect()
+    counts = violation_counts(rows, suite, [by], stored).collect()
     groups = {row[by]: {name: row[name] for name in ["row_count", *suite.names]} for row in counts}
     totals = {name: sum(row[name] for row in counts) for name in suite.names}
     return GroupAudit(_enforce(totals, on_failure), groups)

@@ -85,7 +85,7 @@ def test_indicators_are_refreshed_by_year(spark, table, target):
 def test_a_backfill_resumes_wherever_it_stopped(spark, sales_on, target, state, finished_steps):
     source = sales_on(1, 1, 7, 8, 23)
     with stop_at(Ledger, "append", lambda ledger, _: ledger.entry_count() == finished_steps):
-        backfill(bronze.SALES, source, target, state, rows_per_step=1)
+        backfill(bronze.SALES, source, target, state)
     assert_rows(
         backfill(bronze.SALES, source, target, state),
         [
@@ -145,3 +145,18 @@ def test_a_merge_does_not_double_what_a_refresh_has_stored(spark, sales_on, targ
     bronze.refresh_range(bronze.SALES, source, target, march(2), march(2))
     merge_arrivals(bronze.SALES, source, target, state, until=datetime(2024, 5, 1))
     assert_rows(stored_sales(spark, target), rows_of(source))
+
+
+def test_a_merge_up_to_a_future_time_skips_no_later_arrival(spark, sales_on, target, state):
+    first, later = sales_on(1), sales_on(2, _ingested_at=datetime(2024, 5, 1))
+    for source in (first, first.union(later)):
+        merge_arrivals(bronze.SALES, source, target, state, until=datetime(2999, 1, 1))
+    assert stored_sales(spark, target).count() == 2
+
+
+def test_a_key_that_an_earlier_increment_has_blocks(spark, sales_on, target, state):
+    first, again = sales_on(1, 2, 2), sales_on(1, _ingested_at=datetime(2024, 5, 1))
+    merge_arrivals(bronze.SALES, first, target, state, datetime.max)
+    with pytest.raises(AuditFailed, match="sales_unique: 1"):
+        merge_arrivals(bronze.SALES, first.union(again), target, state, datetime.max, "block")
+    assert stored_sales(spark, target).count() == 3
