@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.times import literal, utc_now
 from tarnhouse.models import bronze
-from tarnhouse.models.views import VIEWS
-from tarnhouse.plans import backfill, build, download, late_merge, raw_layer, sales
+from tarnhouse.operators.rows import literal_table
+from tarnhouse.plans import (
+    access,
+    backfill,
+    build,
+    download,
+    late_merge,
+    raw_layer,
+    reconcile,
+    sales,
+)
 from tarnhouse.plans.economy import upsert_revisions
 from tarnhouse.plans.lakehouse import Lakehouse
 from tarnhouse.plans.stop_history import merge_snapshots
@@ -22,7 +31,8 @@ from tarnhouse.quality.checks import AuditFailed
 from tarnhouse.quality.rules import CHECKS_BY_TABLE
 from tarnhouse.reports import REPORTS
 from tarnhouse.session import build_session
-from tarnhouse.sources.catalog import register_tables
+from tarnhouse.sources import compaction
+from tarnhouse.sources.endpoints import in_runs
 from tarnhouse.sources.fetch import FetchFailed, LiveService
 from tarnhouse.storage.scratch import materialize
 from tarnhouse.streaming.jobs import JOBS, start_job
@@ -53,13 +63,33 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Download a web source and land it in the raw layer."""
     lake, source = Lakehouse(spark, options.lake), options.source
     if options.replies:
-        replies = spark.read.parquet(options.replies)
-    else:
-        requests = {source: download.WEB_SOURCES[source].requests(spark, options.subjects)}
-        service = LiveService(tasks=options.tasks)
-        stored = download.download(lake, requests, options.run_at, service, options.on_failure)
-        replies = stored[source]
-    raw_layer.LANDING_JOBS[source](lake, replies)
+        download.land(lake, source, spark.read.parquet(options.replies), options.on_failure)
+        return
+    requests = download.WEB_SOURCES[source].requests(spark, options.subjects)
+    run, service = in_runs(requests, [options.run_at]), LiveService(tasks=options.tasks)
+    try:
+        download.ingest(lake, source, run, service, options.on_failure)
+    except FetchFailed:
+        log.error("resume this run with --run-at %s", options.run_at.isoformat())
+        raise
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of the raw sales table, day by day."""
+    raw = raw_layer.raw_tables(Lakehouse(spark, options.lake))["csv_sales"]
+    compaction.compact(raw, options.start, options.end, options.file_mib * 2**20)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Delete wrongly loaded sales files from the raw and bronze tables."""
+    names = literal_table(spark, zip(options.names), {"_filename": "string"})
+    report = reconcile.withdrawal_report(Lakehouse(spark, options.lake), names)
+    _present(report.where("withdrawn_lines > 0").orderBy("sale_date"), options)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Count each sales file's lines in the raw, bronze and silver layers."""
+    _present(reconcile.lines_by_layer(Lakehouse(spark, options.lake)), options)
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
@@ -80,7 +110,8 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Fill one bronze table batch by batch, going on from where an earlier call stopped."""
     lake = Lakehouse(spark, options.lake)
     job, state = _bronze_job(lake, options.model), lake.state(f"backfill/{options.model}")
-    _present(backfill.backfill(*job, state, options.on_failure).orderBy("batch_start"), options)
+    ledger = backfill.backfill(*job, state, options.on_failure, batches_per_commit=options.batches)
+    _present(ledger.orderBy("batch_start"), options)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -125,16 +156,13 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 
 
 def _register(spark: SparkSession, options: Namespace) -> None:
-    """Declare the raw folders as external tables in the session's catalog."""
-    lake = Lakehouse(spark, options.lake)
-    register_tables(spark, lake.root, options.database, raw_layer.raw_tables(lake))
+    """Declare the raw folders as external tables, under a name that later commands know too."""
+    access.register(Lakehouse(spark, options.lake), options.database)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Query the bronze, silver and gold models by name."""
-    named = [name for name in VIEWS if name in options.statement.lower()]
-    build.open_views(Lakehouse(spark, options.lake), named)
-    _present(spark.sql(options.statement), options)
+    """Query the raw tables and the bronze, silver and gold models by name."""
+    _present(access.run_sql(Lakehouse(spark, options.lake), options.statement), options)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -180,11 +208,16 @@ def _parser() -> ArgumentParser:
         return added
 
     command("poll", _poll, lake, audited).add_argument("landing", help="the watched folder")
+    command("compact", _compact, lake, days).add_argument(
+        "--file-mib", type=int, default=compaction.TARGET_BYTES // 2**20, help="the size to aim at"
+    )
+    command("withdraw", _withdraw, lake, shown).add_argument("names", nargs="+", help="file names")
+    command("reconcile", _reconcile, lake, shown)
 
     ingest = command("ingest", _ingest, lake)
     ingest.add_argument("source", choices=raw_layer.LANDING_JOBS)
     ingest.add_argument("--subjects", help="a CSV list of the countries, cities, datasets or feeds")
-    ingest.add_argument("--tasks", type=int, default=LiveService.tasks, help="downloading tasks")
+    ingest.add_argument("--tasks", type=int, help="downloading tasks; by default one per core")
     ingest.add_argument("--on-failure", choices=["skip", "fail"], help="what a failed request does")
     ingest.add_argument("--replies", help="land these stored replies instead of downloading")
     ingest.add_argument(
@@ -196,12 +229,14 @@ def _parser() -> ArgumentParser:
 
     command("build", _build, lake, days, audited, shown)
     command("refresh", _refresh, lake, model, days, audited)
-    command("backfill", _backfill, lake, model, audited, shown)
+    command("backfill", _backfill, lake, model, audited, shown).add_argument(
+        "--batches", type=int, default=1, help="the batches to write and record together"
+    )
     command("merge", _merge, lake, model, audited).add_argument(
         "--until",
         type=datetime.fromisoformat,
-        required=True,
-        help="a UTC time before which all loads are complete",
+        default=datetime.max,
+        help="leave the loads from this UTC time on for a later merge",
     )
 
     command("revisions", _revisions, lake, days)
@@ -215,7 +250,7 @@ def _parser() -> ArgumentParser:
 
     checks = [name for table_suite in CHECKS_BY_TABLE.values() for name in table_suite.names]
     command("check", _check, lake, shown).add_argument("--offenders", choices=checks)
-    command("register", _register, lake).add_argument("--database", default="raw")
+    command("register", _register, lake).add_argument("--database", default=access.DEFAULT_DATABASE)
     command("sql", _sql, lake, shown).add_argument("statement")
 
     reports = command("report", _report).add_subparsers(dest="name", metavar="NAME", required=True)

@@ -49,7 +49,10 @@ def parse_json(rows: DataFrame, text: str) -> tuple[DataFrame, JsonValue]:
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of an array, whose second is the seal only if nothing trails it.
+
+    JSON may repeat a key, and then the last value counts. The session is told to allow that.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
     array = JsonValue("$")
     whole = F.when(array[1].as_type("string") == _SEAL, F.col(_DOCUMENT))

@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 # What is left over when doubles that cancel out are added in an unlucky order.
 NOISE = 1e-9
 
+# No real amount of money comes near this, and ten million of them still fit in an exact sum.
+ABSURD_AMOUNT = 1e18
+
+# The places to which a result of a few steps of arithmetic on percentages can be trusted.
+_TRUSTED_PLACES = 11
+
 # Eight trillion digits of this base can be added up in a 64-bit integer.
 _BASE = 2**20
 
@@ -26,8 +32,12 @@ def sum_of_units(value: Column, places: int) -> Column:
 
 
 def money_sum(amount: Column) -> Column:
-    """The aggregate that adds amounts to six places, as a decimal that is the same in any order."""
-    return sum_of_units(amount, 6) * F.expr("0.000001BD")
+    """The aggregate that adds amounts to six places, as a decimal that is the same in any order.
+
+    An amount of ``ABSURD_AMOUNT`` or more can only be a typing error, and counts as nothing.
+    """
+    believable = F.when(F.abs(amount) >= ABSURD_AMOUNT, 0.0).otherwise(amount)
+    return sum_of_units(believable, 6) * F.expr("0.000001BD")
 
 
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
@@ -44,9 +54,16 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
 
 
 def round_half_away(value: Column, places: int) -> Column:
-    """Round a double by its binary value, where ``round(value, places)`` goes by its text."""
-    scale = 10**places
-    return F.round(value * scale) / scale
+    """Round a computed double as its decimal value would be: 99.07499999999999 is really 99.075."""
+    return F.round(F.round(value, _TRUSTED_PLACES), places)
+
+
+def percent_change(new: Column, old: Column, places: int) -> Column:
+    """By how many percent a double differs from another, rounded exactly; null if that one is 0."""
+    exact_new, exact_old = (value.try_cast("decimal(24,6)") for value in (new, old))
+    exact = rounded_quotient((exact_new - exact_old) * 100, exact_old, places)
+    nearly = round_half_away(F.try_divide(new - old, old) * 100, places)
+    return F.when((exact_new == new) & (exact_old == old), exact).otherwise(nearly) + 0.0
 
 
 def without_noise(value: Column) -> Column:

@@ -77,8 +77,3 @@ def distinct_names(header: Column, taken: Sequence[str] = ()) -> Column:
 def places_of(names: Column, header: Column) -> Column:
     """The index in ``header`` of each of the names; -1, for which ``get`` gives null, if absent."""
     return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
-
-
-def quoted(name: str) -> Column:
-    """The column with exactly this name, whatever dots or backticks it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -55,6 +55,10 @@ class BronzeModel:
         """All stored rows, in the model's columns."""
         return self.table(spark, path).read().drop("period")
 
+    def live(self, spark: SparkSession, path: str) -> DataFrame:
+        """Like ``read``, but whatever this session loads later shows too, also in views of it."""
+        return self.table(spark, path).live()
+
     def rows(self, raw: DataFrame) -> DataFrame:
         """The raw rows that have a time, in the model's columns."""
         renamed = raw.withColumnsRenamed(dict(self.renames))
@@ -77,6 +81,7 @@ class BronzeModel:
     ) -> None:
         """Make these periods and all between hold just ``rows``, which fall in those ``filled``."""
         table = self.table(rows.sparkSession, path)
+        table.finish_interrupted_rewrite()
         stored = map(int if self.yearly else date.fromisoformat, table.stored_partitions())
         in_range = {period for period in stored if first <= period <= last}
         table.replace_partitions(rows, also=in_range.difference(filled))

@@ -106,18 +106,19 @@ FROM ({SILVER_ECONOMIC_INDICATORS}) WHERE year >= 2020
 
 GOLD_REGIONAL_DEVELOPMENT_SCORE = f"""
 WITH compared AS ({GOLD_COST_OF_LIVING_COMPARISON})
-SELECT *, round(
+SELECT *, round((
     gdp_per_capita / (SELECT nullif(max(gdp_per_capita), 0) FROM compared) * 50
     + if(inflation_pct < 100, (100 - inflation_pct) / 4, 0)
-    + if(unemployment_pct < 100, (100 - unemployment_pct) / 4, 0), 2) AS development_score
+    + if(unemployment_pct < 100, (100 - unemployment_pct) / 4, 0)
+)::DECIMAL(38, 11), 2)::DOUBLE AS development_score
 FROM compared
 """
 
 GOLD_POPULATION_GROWTH_TRENDS = f"""
 WITH known AS (FROM ({SILVER_ECONOMIC_INDICATORS}) WHERE population IS NOT NULL)
 SELECT later.country_code, later.year, later.population, earlier.population AS prev_year_population,
-       round((later.population - earlier.population) / nullif(earlier.population, 0) * 100, 2)
-           AS growth_pct,
+       round(((later.population - earlier.population) * 100 / nullif(earlier.population, 0))
+           ::DECIMAL(38, 11), 2)::DOUBLE AS growth_pct,
        row_number() OVER (ORDER BY later.country_code, later.year) AS position
 FROM known AS later
 ASOF LEFT JOIN known AS earlier

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse import domain
-from tarnhouse.functions.numbers import round_half_away
-from tarnhouse.operators.ordering import with_row_number
+from tarnhouse.functions.numbers import percent_change, round_half_away
+from tarnhouse.operators.ordering import with_weight_ahead
 from tarnhouse.operators.rows import literal_table, where_greatest
 
 # Points for having the highest GDP per head, and for each point by which a rate stays below 100.
@@ -41,14 +41,15 @@ def population_trends(indicators: DataFrame) -> DataFrame:
     """Growth since each country's previous year with a figure, ordered by country and year."""
     population, previous = F.col("population"), F.col("prev_year_population")
     by_year = Window.partitionBy("country_code").orderBy("year")
-    growth = round_half_away(F.try_divide(population - previous, previous) * 100, 2)
-    trends = (
-        indicators.where(population.isNotNull())
-        .select("country_code", "year", "population")
+    known = indicators.where(population.isNotNull()).select("country_code", "year", "population")
+    return (
+        with_weight_ahead(known, [F.col("country_code")], F.lit(1))
         .withColumn("prev_year_population", F.lag(population).over(by_year))
-        .withColumn("growth_pct", growth)
+        .withColumn("growth_pct", percent_change(population, previous, 2))
+        .withColumn("position", F.col("ahead") + F.row_number().over(by_year))
+        .drop("ahead")
+        .orderBy("position")
     )
-    return with_row_number(trends, ["country_code", "year"], "position").orderBy("position")
 
 
 def city_economic_index(

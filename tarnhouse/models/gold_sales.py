@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.numbers import rounded_quotient
 from tarnhouse.models.silver import total_revenue
-from tarnhouse.operators.ordering import with_descending_rank, with_row_number
+from tarnhouse.operators.joins import null_safe_join
+from tarnhouse.operators.ordering import with_row_number, with_weight_ahead
 from tarnhouse.operators.rows import decimals_as_doubles, top_per_group
-from tarnhouse.storage.scratch import materialize
 
 TOP_PRODUCTS = 5
 
@@ -47,12 +47,16 @@ def sales_analytics(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """City totals beside each of the city's categories and each of its top products.
 
     The rows come in order of ``position``: best cities first, then their best categories. Totals
-    repeat across the rows, so add up ``revenue_by_city`` instead.
+    repeat across the rows, so add up ``revenue_by_city`` instead. Nothing is computed or stored
+    until the result is read, and then the sales are scanned once.
     """
-    standing = ["total_revenue_eur", "category_revenue_eur"]
-    ranked = with_descending_rank(_report(sales, count), standing, "position")
+    total, category = F.col("total_revenue_eur"), F.col("category_revenue_eur")
+    # Each category stands for as many rows as its city has top products.
+    rows = F.coalesce(F.array_size("products"), F.lit(1))
+    placed = with_weight_ahead(_standings(sales, count), [-total, category.isNull(), -category], rows)
+    ranked = placed.select("*", F.inline_outer("products"), (F.col("ahead") + 1).alias("position"))
     # Ordering ties as well keeps a large one, such as all cities without revenue, off one task.
-    return decimals_as_doubles(ranked).orderBy(
+    return decimals_as_doubles(ranked.drop("products", "ahead")).orderBy(
         "position", *_BY_CATEGORY, F.desc("top_product_revenue_eur"), "top_product"
     )
 
@@ -88,24 +92,31 @@ def _best_products(products: DataFrame, count: int) -> DataFrame:
     return top_per_group(products, ["city"], _best_first(), count)
 
 
-def _report(sales: DataFrame, count: int) -> DataFrame:
-    # One scan of the sales gives all three summaries; everything after it works on those.
+def _standings(sales: DataFrame, count: int) -> DataFrame:
+    """Each city's totals beside each of its categories, with an array of its top ``products``."""
     keys = [*_BY_DAY, "product_category", "product_name"]
-    grain = (
-        F.when(F.grouping("sale_date") == 0, "day")
-        .when(F.grouping("product_category") == 0, "category")
-        .otherwise("product")
+    grains = [_BY_DAY, _BY_CATEGORY, _BY_PRODUCT]
+
+    def at_grain(grain: list[str]) -> Column:
+        own = [F.when(F.lit(key in grain), F.col(key)).alias(key) for key in keys]
+        return F.struct(F.lit(grains.index(grain)).alias("grain"), *own)
+
+    # The three summaries share one scan and shuffle as long as no filter is pushed into just one of
+    # them. So they are told apart by an aggregate, and their joins let null keys through.
+    summaries = (
+        sales.select("revenue_eur", F.inline(F.array(*map(at_grain, grains))))
+        .groupBy("grain", *keys)
+        .agg(total_revenue().alias("revenue"), F.max("grain").alias("summary"))
     )
-    summaries = materialize(
-        sales.groupingSets([_BY_DAY, _BY_CATEGORY, _BY_PRODUCT], *keys).agg(
-            total_revenue().alias("revenue"), grain.alias("grain")
-        )
+    days, categories, products = (summaries.where(F.col("summary") == n) for n in range(3))
+    product = F.struct(
+        F.col("product_name").alias("top_product"), F.col("revenue").alias("top_product_revenue_eur")
     )
-    totals = _city_totals(summaries.where(F.col("grain") == "day"))
-    shares = _category_shares(summaries.where(F.col("grain") == "category"))
-    best = _best_products(summaries.where(F.col("grain") == "product"), count).select(
-        "city",
-        F.col("product_name").alias("top_product"),
-        F.col("revenue").alias("top_product_revenue_eur"),
-    )
-    return totals.join(shares, "city", "left").join(best, "city", "left")
+    best = _best_products(products, count).groupBy("city")
+    best = best.agg(F.collect_list(product).alias("products"))
+    details = null_safe_join(_category_shares(categories), best, ["city"])
+
+    # A null city has totals, but matches no category or product.
+    totals = _city_totals(days).withColumn("match", F.col("city").isNotNull())
+    details = details.withColumn("match", F.size("products") > 0)
+    return null_safe_join(totals, details, ["city", "match"], "left").drop("match")

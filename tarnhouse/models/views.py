@@ -49,7 +49,7 @@ def publish_models(
     """Publish the given bronze tables, the named views, and the views that those are built on.
 
     To use other rates, cities or regions, pass ``views`` with that model's parameters bound. A view
-    shows the files that were there when it was published, so publish again after a refresh.
+    is only a query: publishing it reads and stores no rows.
     """
     published = {name: publish(name, rows) for name, rows in bronze.items()}
 

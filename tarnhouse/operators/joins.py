@@ -37,7 +37,8 @@ def replacing_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFr
     """A merge for ``Table.upsert`` in which changed rows take the place of those with their key."""
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return null_safe_join(stored, changes.select(*keys), keys, "anti").unionByName(changes)
+        replaced = changes.select(*keys).distinct()
+        return null_safe_join(stored, replaced, keys, "anti").unionByName(changes)
 
     return merge
 

@@ -11,11 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.joins import null_safe_join
+from tarnhouse.session import shuffle_partitions
 from tarnhouse.storage.scratch import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
 _PIECE = [_GROUP, _SLICE]
+_SLICES_PER_PARTITION = 4
 
 
 def _sliced(
@@ -70,18 +71,44 @@ def with_row_number(
     return counted.select(*rows.columns, F.col("running_rows").alias(name))
 
 
-def with_descending_rank(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Give each row 1 plus the number of rows with greater ``columns``, null counting as lowest.
+def with_weight_ahead(rows: DataFrame, order_by: Sequence[Column], weight: Column) -> DataFrame:
+    """Add ``ahead``: the total ``weight`` of the rows whose ``order_by`` is less, null being least.
 
-    Tied rows are counted before they are ranked, so it doesn't matter how many there are. Both
-    sides of the join back come straight from a shuffle, so adaptive execution splits a huge tie.
+    Unlike the other functions here it stores nothing, so a view can be made of it. The slices are
+    cut at the keys with the least hashes, which every part of the plan finds alike. Ties are added
+    up before they are ordered, so it doesn't matter how many there are. The plan uses ``rows``
+    several times, so they should come out of a shuffle, which Spark then reads again.
     """
-    rows = materialize(rows)
-    ties = rows.groupBy(*columns).agg(F.count("*").alias("_tied"))
-    falling = [F.desc_nulls_last(column) for column in columns]
-    counted = with_running_totals(ties, falling, {"rows": F.col("_tied")})
-    rank = (F.col("running_rows") - F.col("_tied") + 1).alias(name)
-    return null_safe_join(rows, counted.select(*columns, rank), columns)
+    count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    key = F.struct(*[column.alias(f"by_{place}") for place, column in enumerate(order_by)])
+    keyed = rows.withColumn("_key", key)
+    ties = keyed.groupBy("_key").agg(F.sum(weight).alias("weight"))
+    cuts = ties.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(count)
+    ties = ties.withColumn("cuts", cuts.agg(F.sort_array(F.collect_list("_key"))).scalar())
+
+    def advance(place: Column, step: Column) -> Column:
+        passed = F.get("cuts", place + step - 1) <= F.col("_key")
+        return F.when(passed, place + step).otherwise(place)
+
+    halving = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
+    sliced = ties.select("_key", "weight", F.aggregate(halving, F.lit(0), advance).alias(_SLICE))
+    so_far = F.sum("weight").over(Window.partitionBy(_SLICE).orderBy("_key"))
+    placed = sliced.withColumn("within", so_far - F.col("weight"))
+    ahead = F.get(_slice_starts(sliced, count).scalar(), _SLICE) + F.col("within")
+    return keyed.join(placed.select("_key", ahead.alias("ahead")), "_key", "left").drop("_key")
+
+
+def _slice_starts(sliced: DataFrame, count: int) -> DataFrame:
+    """One array of the weight before each slice."""
+    sizes = sliced.groupBy(_SLICE).agg(F.sum("weight").alias("weight"))
+    listed = sizes.agg(F.map_from_entries(F.collect_list(F.struct(_SLICE, "weight"))).alias("sizes"))
+
+    def extend(starts: Column, place: Column) -> Column:
+        size = F.coalesce(F.try_element_at("sizes", place), F.lit(0))
+        return F.array_append(starts, F.element_at(starts, -1) + size)
+
+    first = F.array(F.lit(0)).cast("array<bigint>")
+    return listed.select(F.aggregate(F.sequence(F.lit(0), F.lit(count - 1)), first, extend))
 
 
 def with_previous(

@@ -19,9 +19,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """Stack tables by column name, keeping repeated rows; ``fill`` makes absent columns null."""
+    return reduce(lambda so_far, part: so_far.unionByName(part, fill), parts)
 
 
 def where_greatest(rows: DataFrame, column: str) -> DataFrame:

@@ -1,23 +1,21 @@
-"""Choices that depend on how large a table is."""
+"""Fitting work to the cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-# Spark gives a task at least this much of a file, so smaller input leaves cores idle.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, from the sizes of the files read; after a join it errs upwards."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+from tarnhouse.session import shuffle_partitions
 
 
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The optimizer estimates its size from those of the files read; after a join it errs upwards.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread rows for costly parsing. Input with a split for every core is left where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few_splits = estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, unique_key) if too_few_splits else rows
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out rows that take more work than their bytes show, so that Spark won't merge tasks."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(tasks, *keys)

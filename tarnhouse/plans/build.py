@@ -1,6 +1,6 @@
 """Building all fourteen models in one call."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from tarnhouse.plans.lakehouse import Lakehouse, Outcome
 from tarnhouse.quality.checks import OnFailure
 from tarnhouse.session import side_by_side
 
+MODEL_NAMES = (*bronze.MODELS, *VIEWS)
+
 
 def build_models(
     lake: Lakehouse,
@@ -35,13 +37,17 @@ def build_models(
     return Outcome(model_sizes(lake.spark, open_views(lake)), violations)
 
 
-def open_views(lake: Lakehouse, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
-    """Publish the stored bronze tables and the named views in the session, changing no table."""
+def open_views(lake: Lakehouse, names: Collection[str] = MODEL_NAMES) -> dict[str, DataFrame]:
+    """Publish the named models in the session, with all they are built on, changing no table."""
+
+    def sources(name: str) -> set[str]:
+        return set().union(*map(sources, VIEWS[name].inputs)) if name in VIEWS else {name}
 
     def read(name: str) -> tuple[str, DataFrame]:
-        return name, bronze.MODELS[name].read(lake.spark, lake.stored(name))
+        return name, bronze.MODELS[name].live(lake.spark, lake.stored(name))
 
-    return publish_models(dict(side_by_side(lake.spark, read, bronze.MODELS)), names)
+    needed = sorted(set().union(*map(sources, names)))
+    return publish_models(dict(side_by_side(lake.spark, read, needed)), names)
 
 
 def model_sizes(spark: SparkSession, names: Iterable[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the end-to-end jobs must arrive at, computed in one go in DuckDB's SQL, for the tests."""
 
 from tarnhouse.models import crosscheck_sql as models
+from tarnhouse.quality.crosscheck_sql import REDROPPED_SALES_FILES
 from tarnhouse.sources.crosscheck_sql import INGEST_INDICATORS, INGEST_WEATHER
 
 BUILD_ALL_MODELS = " UNION ALL ".join(
@@ -65,3 +66,28 @@ SELECT stop_id, stop_name, stop_lat, stop_lon, stop_code, zone_id,
        min(_ingested_at) AS valid_from, last(next ORDER BY number) AS valid_to
 FROM runs GROUP BY stop_id, stop_name, stop_lat, stop_lon, stop_code, zone_id, run
 """
+
+SQL_LAYER_RECONCILIATION = f"""
+WITH earned AS (SELECT _filename, sum(euros) AS euros FROM ({models.EXACT_SALES}) GROUP BY ALL)
+SELECT _filename, min(_ingested_at) AS first_ingested_at, count(*) AS raw_lines,
+       count(*) - count(sale_date) AS undated_lines, count(sale_date) AS bronze_lines,
+       count(sale_date) FILTER (NOT valid) AS invalid_lines,
+       count(sale_date) FILTER (valid) AS silver_lines,
+       coalesce(any_value(euros), 0)::DOUBLE AS revenue_eur
+FROM (SELECT *, coalesce(quantity > 0 AND unit_price > 0, false) AS valid FROM csv_sales)
+LEFT JOIN earned USING (_filename) GROUP BY _filename
+"""
+
+WITHDRAW_SALES_FILES = f"""
+WITH unwanted AS (SELECT _filename FROM ({REDROPPED_SALES_FILES})),
+lines AS (
+    SELECT sale_date, _filename, 1 AS line, 0 AS euros FROM csv_sales
+    UNION ALL SELECT sale_date, _filename, NULL, euros FROM ({models.EXACT_SALES})
+)
+SELECT sale_date, count(line) FILTER (gone) AS withdrawn_lines,
+       count(line) FILTER (NOT gone) AS raw_lines,
+       count(line) FILTER (NOT gone AND sale_date IS NOT NULL) AS bronze_lines,
+       sum(euros)::DOUBLE AS revenue_before_eur,
+       sum(if(gone, 0, euros))::DOUBLE AS revenue_after_eur
+FROM (SELECT *, _filename IN (FROM unwanted) AS gone FROM lines) GROUP BY ALL
+"""

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 from tarnhouse import domain, schemas
 from tarnhouse.operators.rows import literal_table
 from tarnhouse.plans.lakehouse import Lakehouse
-from tarnhouse.session import side_by_side
-from tarnhouse.sources import endpoints
-from tarnhouse.sources.fetch import Answers, OnFailure, fetch
+from tarnhouse.plans.raw_layer import LANDING_JOBS
+from tarnhouse.sources import archives, endpoints, indicators, statistics, weather
+from tarnhouse.sources.fetch import Answers, Follow, Judge, OnFailure, fetch, require_usable
+from tarnhouse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,18 @@ class WebSource:
     timeout_s: float
     on_failure: OnFailure
     reply: schemas.Schema
+    judge: Judge
+    follow: Follow | None = None
+
+    def as_replies(self, answers: DataFrame) -> DataFrame:
+        """Stored answers with the id column and the type of body that this source's parser takes."""
+        named = answers.withColumnRenamed("reply_id", next(iter(self.reply)))
+        return named.withColumn("body", F.col("body").cast(self.reply["body"]))
+
+    def problems(self, answers: DataFrame) -> DataFrame:
+        """Each ``reply_id`` with the ``problem`` that this source's parser would have with it."""
+        verdicts = self.judge(self.as_replies(answers))
+        return verdicts.select(F.col(next(iter(self.reply))).alias("reply_id"), "problem")
 
     def requests(self, spark: SparkSession, subjects_csv: str | None = None) -> DataFrame:
         """The requests for the subjects in a CSV file with that header, or for the default ones."""
@@ -43,6 +55,8 @@ WEB_SOURCES = {
         timeout_s=30,
         on_failure="fail",
         reply=schemas.INDICATOR_REPLIES,
+        judge=indicators.parse_replies,
+        follow=endpoints.further_pages,
     ),
     "weather": WebSource(
         subject=schemas.LOCATED_PLACE,
@@ -51,6 +65,7 @@ WEB_SOURCES = {
         timeout_s=15,
         on_failure="skip",
         reply=schemas.WEATHER_REPLIES,
+        judge=weather.parse_replies,
     ),
     "statistics": WebSource(
         subject={"dataset_code": "string"},
@@ -59,6 +74,7 @@ WEB_SOURCES = {
         timeout_s=60,
         on_failure="skip",
         reply=schemas.STATISTICS_REPLIES,
+        judge=statistics.judge_replies,
     ),
     "transit": WebSource(
         subject={"feed": "string", "url": "string"},
@@ -67,32 +83,45 @@ WEB_SOURCES = {
         timeout_s=120,
         on_failure="fail",
         reply=schemas.GTFS_ARCHIVES,
+        judge=archives.verify,
     ),
 }
 
 
-def download(
-    lake: Lakehouse,
-    requests: Mapping[str, DataFrame],
-    run_at: datetime,
-    answers: Answers,
-    on_failure: OnFailure | None = None,
-) -> dict[str, DataFrame]:
-    """Fetch the sources side by side, and return the stored replies, ready to be landed.
+def download(lake: Lakehouse, name: str, requests: DataFrame, answers: Answers) -> DataFrame:
+    """Fetch a source's requests, each with its ``run_at``, and all further pages.
 
-    ``on_failure`` overrides each source's own choice. To resume, pass the same ``run_at`` again.
+    Returns the stored replies, ready to be landed. Passing the same requests again resumes: it
+    fetches only those whose answer was missing, refused, or of a body that can't be used.
     """
+    source = WEB_SOURCES[name]
+    follow = source.follow and (lambda usable: source.follow(source.as_replies(usable)))
+    target, timeout = lake.replies(name), source.timeout_s
+    replies = fetch(requests, target, answers, timeout, judge=source.problems, follow=follow)
+    return source.as_replies(replies)
+
+
+def land(lake: Lakehouse, name: str, replies: DataFrame, on_failure: OnFailure | None = None) -> None:
+    """Land all that is complete in a source's replies, downloaded or recorded elsewhere.
 
-    def get(name: str) -> DataFrame:
-        source = WEB_SOURCES[name]
-        run = endpoints.in_runs(requests[name], [run_at])
-        policy = on_failure or source.on_failure
-        replies = fetch(run, lake.replies(name), answers, source.timeout_s, policy)
-        id_column = next(iter(source.reply))
-        return (
-            replies.withColumnRenamed("reply_id", id_column)
-            .withColumn("body", F.col("body").cast(source.reply["body"]))
-            .select(*source.reply, "url", "attempts", "error")
-        )
-
-    return dict(zip(requests, side_by_side(lake.spark, get, requests), strict=True))
+    After that, any unusable reply raises ``FetchFailed`` if the source needs them all;
+    ``on_failure`` overrides that choice.
+    """
+    source = WEB_SOURCES[name]
+    LANDING_JOBS[name](lake, replies.select(*source.reply))
+    if (on_failure or source.on_failure) == "fail":
+        if "problem" not in replies.columns:
+            label = F.format_string("reply %d", "reply_id")
+            replies = materialize(source.problems(replies).withColumn("url", label))
+        require_usable(replies)
+
+
+def ingest(
+    lake: Lakehouse,
+    name: str,
+    requests: DataFrame,
+    answers: Answers,
+    on_failure: OnFailure | None = None,
+) -> None:
+    """``download`` and ``land``. After a failure, call it again with the same requests."""
+    land(lake, name, download(lake, name, requests, answers), on_failure)

@@ -40,7 +40,7 @@ def replies_to_scores(
 
     newest = raw.read([date.fromisoformat(day) for day in raw.stored_partitions()[-1:]])
     violations = bronze.refresh_range(model, newest, target, on_failure=on_failure)
-    views = publish_models({model.name: model.read(lake.spark, target)}, ECONOMY_VIEWS)
+    views = publish_models({model.name: model.live(lake.spark, target)}, ECONOMY_VIEWS)
     return Outcome(views["gold_regional_development_score"], violations)
 
 

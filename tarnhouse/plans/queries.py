@@ -1,12 +1,15 @@
 """The end-to-end jobs over a folder of input tables, each run in a new scratch lakehouse."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.inputs import read_table, read_tables
 from tarnhouse.models import bronze
-from tarnhouse.plans import build, economy, stop_history, transit, weather
-from tarnhouse.plans.lakehouse import scratch_lakehouse
+from tarnhouse.plans import access, build, economy, reconcile, sales, stop_history, transit, weather
+from tarnhouse.plans.lakehouse import Lakehouse, scratch_lakehouse
+from tarnhouse.quality.duplicates import redropped_files
 from tarnhouse.storage.scratch import scratch_folder
 
 
@@ -48,3 +51,22 @@ def stop_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every stop, with the snapshots between which it was valid."""
     stops = read_table(spark, data_dir, "gtfs_stops")
     return stop_history.merge_snapshots(stops, scratch_folder(spark, "stop-history"))
+
+
+def sql_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sales file's lines in raw, bronze and silver, counted by SQL in a second session."""
+    lake = scratch_lakehouse(spark)
+    sales.import_sales(lake, read_table(spark, data_dir, "csv_sales"))
+    access.register(lake, f"raw_{uuid.uuid4().hex}")
+    build.open_views(lake, ["silver_sales"])
+
+    counted = reconcile.lines_by_layer(Lakehouse(spark.newSession(), lake.root))
+    counted.write.parquet(lake.stored("lines_by_layer"))
+    return spark.read.parquet(lake.stored("lines_by_layer"))
+
+
+def withdraw_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sale date loses when the files that were loaded a second time are withdrawn."""
+    lake, lines = scratch_lakehouse(spark), read_table(spark, data_dir, "csv_sales")
+    sales.import_sales(lake, lines)
+    return reconcile.withdrawal_report(lake, redropped_files(lines))

@@ -5,31 +5,26 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.domain import HOME_FEED
 from tarnhouse.plans.lakehouse import Lakehouse
-from tarnhouse.schemas import INPUT_TABLES
-from tarnhouse.sources import gtfs, indicators, statistics, weather
+from tarnhouse.schemas import STATISTICS_VALUES
+from tarnhouse.sources import gtfs, indicators, statistics, timetable, weather
 from tarnhouse.sources.sales_drop import raw_sales
+from tarnhouse.storage.scratch import materialized
 from tarnhouse.storage.table import Table, dated_table
 
-# The raw tables of the timetable, with the entities of the home feed that they are typed from.
-TIMETABLE = {
-    "gtfs_stops": "stops",
-    "gtfs_routes": "routes",
-    "gtfs_trips": "trips",
-    "gtfs_stop_times": "stop_times",
-}
-
 
 def raw_tables(lake: Lakehouse) -> dict[str, Table]:
     """The typed raw tables, under the names by which the models and reports know them."""
-    spark = lake.spark
+    spark, long_values = lake.spark, STATISTICS_VALUES | {"run_at": "timestamp_ntz"}
     return {
         "csv_sales": raw_sales(spark, lake.raw("csv_sales")),
         "indicator_values": indicators.raw_indicators(spark, lake.raw("indicator_values")),
         "weather_readings": weather.raw_weather(spark, lake.raw("weather_readings")),
-        "statistics_values": statistics.long_table(spark, lake.raw("statistics_values")),
-    } | {name: dated_table(spark, lake.raw(name), INPUT_TABLES[name]) for name in TIMETABLE}
+        "statistics_values": dated_table(spark, lake.raw("statistics_values"), long_values),
+    } | {
+        f"gtfs_{entity}": timetable.typed_table(spark, lake.raw_layer, entity)
+        for entity in timetable.ENTITIES
+    }
 
 
 def read_raw(lake: Lakehouse, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -49,22 +44,20 @@ def land_weather(lake: Lakehouse, replies: DataFrame) -> DataFrame:
 
 
 def land_statistics(lake: Lakehouse, replies: DataFrame) -> DataFrame:
-    """Store the datasets as they came and in the long table, and return the skipped replies."""
-    statistics.land_long_values(replies, lake.raw("statistics_values"))
-    return statistics.land_statistics(replies, lake.raw("statistics"))
-
-
-def land_transit(lake: Lakehouse, archives: DataFrame, home_feed: str = HOME_FEED) -> DataFrame:
-    """Store all feeds as they came and the home feed as the timetable, and return the problems."""
-    problems = gtfs.land_feeds(archives, lake.raw("gtfs"))
-    tables, at_home = raw_tables(lake), F.col("feed") == home_feed
-    downloads = archives.where(at_home).select(F.to_date("run_at").alias("ingest_date"))
-    for name, entity in TIMETABLE.items():
-        table = tables[name]
-        days = table.partitions_of(downloads)
-        records = gtfs.typed_records(lake.spark, lake.raw("gtfs"), entity, INPUT_TABLES[name])
-        table.replace_partitions(records.where(at_home & table.in_partitions(days)))
-    return problems
+    """Store the snapshots as they came and in the long table, and return the skipped replies."""
+    landed = statistics.land_statistics(replies, lake.raw("statistics"))
+    table, key = raw_tables(lake)["statistics_values"], ["dataset", "ingest_date"]
+    values = statistics.unpivot(landed.rows).withColumn("ingest_date", F.to_date("run_at"))
+    with materialized(landed.rows.select(*key).distinct()) as snapshots:
+        table.replace_groups(snapshots, values)
+    return landed.problems
+
+
+def land_transit(lake: Lakehouse, archives: DataFrame) -> DataFrame:
+    """Store the feeds as they came and as the typed timetable, and return the problems."""
+    landed = gtfs.land_feeds(archives, lake.raw("gtfs"))
+    timetable.store_typed(landed.rows, lake.raw("gtfs"), lake.raw_layer)
+    return landed.problems
 
 
 LANDING_JOBS: dict[str, Callable[[Lakehouse, DataFrame], DataFrame]] = {

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.text import with_types
 from tarnhouse.models import gold_transit, silver
 from tarnhouse.models.views import publish
+from tarnhouse.operators.rows import greatest_per_key
 from tarnhouse.plans.lakehouse import Lakehouse, Outcome
 from tarnhouse.quality.checks import OnFailure, audit
 from tarnhouse.quality.rules import FEED_STOP_CHECKS
-from tarnhouse.schemas import GTFS_STOPS, STOP
-from tarnhouse.sources.archives import records_of, unpack_newest
+from tarnhouse.schemas import GTFS_STOPS
+from tarnhouse.sources import gtfs, timetable
+from tarnhouse.sources.archives import RECENCY
+from tarnhouse.storage.scratch import Steps
 from tarnhouse.storage.table import Table
 
-# Feeds are hashed into this many partitions, since a folder for each would grow without limit.
-FEED_BUCKETS = 32
-
 
 def feed_stops(lake: Lakehouse) -> Table:
     """The bronze table of every feed's current stops."""
@@ -24,34 +23,27 @@ def feed_stops(lake: Lakehouse) -> Table:
 
 
 def archives_to_hubs(
-    lake: Lakehouse, archives: DataFrame, on_failure: OnFailure = "report"
+    lake: Lakehouse, archives: DataFrame, on_failure: OnFailure = "report", buckets: int = 32
 ) -> Outcome:
-    """Replace each feed's stops by those of its newest archive that has any list of them.
+    """Land the archives' stops, and replace each of their feeds' bronze stops by its newest list.
 
-    A feed keeps its stops if it has no such archive, or only one older than they are. The transit
+    The raw layer decides which that is, so archives may come in any order and more than once. Feeds
+    are hashed into ``buckets`` partitions; the number must stay the same for one table. The transit
     views are published with a ``feed`` column; the result is the statistics per feed and region.
     """
-    table, bucket = feed_stops(lake), F.pmod(F.xxhash64("feed"), FEED_BUCKETS)
-    held = table.read().groupBy("feed").agg(F.max("_ingested_at").alias("held_at"))
-    chunks = (
-        unpack_newest(archives, ["stops"], holding="stops")
-        .join(held, "feed", "left")
-        .where(F.col("held_at").isNull() | (F.col("run_at") >= F.col("held_at")))
-    )
-    records = records_of(chunks, "stops", list(STOP))
-    stops = with_types(records, STOP).withColumnRenamed("run_at", "_ingested_at")
-    violations = audit(stops, FEED_STOP_CHECKS, on_failure)
-
-    # The feeds are taken from the chunks, because a list of stops may have become empty.
-    feeds = chunks.select("feed")
-    touched = table.partitions_of(feeds.withColumn("bucket", bucket))
-
-    def replaced() -> DataFrame:
-        others = table.read(touched).join(feeds, "feed", "anti")
-        return others.unionByName(stops.withColumn("bucket", bucket))
-
-    table.rewrite(replaced, also=touched)
-
-    in_area = publish("silver_transport_stops", silver.transport_stops(table.read(), keep=["feed"]))
+    table, raw, bucket = feed_stops(lake), lake.raw("gtfs"), F.pmod(F.xxhash64("feed"), buckets)
+    gtfs.land_feeds(archives, raw, ["stops"])
+    lists = gtfs.landed_tables(lake.spark, raw).where(F.col("entity") == "stops")
+    lists = lists.join(archives.select("feed"), "feed", "semi")
+    with Steps() as steps:
+        newest = steps.store(greatest_per_key(lists, ["feed"], RECENCY))
+        stops = timetable.typed_records(newest, raw, "stops").withColumn("bucket", bucket)
+        stops = steps.store(stops.select(*table.schema))
+        violations = audit(stops, FEED_STOP_CHECKS, on_failure)
+
+        # The feeds are taken from the lists, because one of those may have become empty.
+        table.replace_groups(newest.select("feed", bucket.alias("bucket")), stops)
+
+    in_area = publish("silver_transport_stops", silver.transport_stops(table.live(), keep=["feed"]))
     hubs = gold_transit.hub_analytics(in_area, by=["feed"])
     return Outcome(publish("gold_transport_hub_analytics", hubs), violations)

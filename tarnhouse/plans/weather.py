@@ -54,7 +54,7 @@ def replies_to_daily(
     ``new_readings`` counts the readings that came from replies. Untouched months aren't rewritten.
     """
     raw, table = raw_weather(lake.spark, lake.raw("weather_readings")), daily_table(lake)
-    landed = daily_snapshots(replies).rows
+    landed = daily_snapshots(replies, raw).rows
     # Blocked readings must not even land, or a later merge would find them in the raw table.
     violations = audit(landed, WEATHER_CHECKS, on_failure)
     raw.replace_partitions(landed)

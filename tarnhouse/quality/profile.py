@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tarnhouse.functions.sketches import distinct_sketch
 
@@ -38,3 +39,23 @@ def profile(rows: DataFrame) -> DataFrame:
         fields = [F.coalesce(value, F.lit(0)).alias(field) for field, value in measures.items()]
         columns.append(F.struct(F.lit(name).alias("column_name"), *fields))
     return parts.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def exact_profile(rows: DataFrame) -> DataFrame:
+    """Per column: rows and nulls, and the ``abs_total`` of numbers or else the ``distinct_count``."""
+    columns = []
+    for name, kind in ((field.name, field.dataType) for field in rows.schema):
+        distinct, total = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+        if isinstance(kind, NumericType):
+            total = F.coalesce(F.sum(F.abs(F.col(name).cast("double"))), F.lit(0.0))
+        else:
+            distinct = F.count_distinct(name)
+        measures = {
+            "column_name": F.lit(name),
+            "row_count": F.count("*"),
+            "null_count": F.count("*") - F.count(name),
+            "distinct_count": distinct,
+            "abs_total": total,
+        }
+        columns.append(F.struct(*[value.alias(field) for field, value in measures.items()]))
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

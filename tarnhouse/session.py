@@ -3,6 +3,8 @@
 import os
 import re
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,6 +35,9 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(os.cpu_count()),
 }
 
+_preference_lock = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,16 +67,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting this value during the block, unless the session has chosen its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings during the block that the session has no value of its own for.
+
+    Blocks may overlap in several threads; a setting is taken back when the last of them ends.
+    """
+    with _preference_lock:
+        held = [key for key in settings if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
+            _holders[spark, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _preference_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

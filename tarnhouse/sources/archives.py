@@ -1,33 +1,43 @@
 """Opening zipped transit feeds in tasks.
 
-Archives are first only inspected, which is cheap. Spark then picks the members that matter, and
-just those are unpacked, as a stream of chunks, so no member ever has to fit in memory.
+At first only an archive's directory is read, and its members are cut out, still compressed. Spark
+then picks those that matter and deals them out. Each is decompressed once, as a stream of chunks,
+and verified on the way; if one turns out damaged, the choice is made again without its archive.
 """
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import GTFS_ENTITIES
 from tarnhouse.operators.rows import greatest_per_key
-from tarnhouse.operators.sizing import on_all_cores
+from tarnhouse.operators.sizing import spread
+from tarnhouse.schemas import ddl
 from tarnhouse.sources.csv_records import CHUNK, read_chunks
-from tarnhouse.sources.runs import HTTP_OK, status_problem
+from tarnhouse.sources.runs import HTTP_OK, log_problems, status_problem
 from tarnhouse.sources.tasks import map_rows
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import materialize, materialized
 
 # Of two downloads the later run wins, and within a run the higher number.
 RECENCY = ("run_at", "archive_id")
+UNREADABLE = "the body is not a readable ZIP"
 
 _DOWNLOAD = {"archive_id": "bigint", "run_at": "timestamp_ntz", "feed": "string"}
+_MEMBER = {"entity": "string", "method": "int", "crc": "bigint", "size": "bigint", "packed": "binary"}
+_KEY = ["archive_id", "entity"]
+
+# A member's local header ends in the lengths of the name and the extra field that precede its data.
+_LOCAL_HEADER = "<26xHH"
 
 # What the ZIP reader raises on damaged, truncated, encrypted or oddly compressed input.
-_UNREADABLE = (
+_ZIP_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -38,39 +48,69 @@ _UNREADABLE = (
 )
 
 
-def inspect(archives: DataFrame) -> DataFrame:
-    """Per download, the ``entities`` that it holds or the ``problem`` that makes it unusable."""
-    body = F.when(F.col("status") == HTTP_OK, F.col("body")).alias("body")
-    schema = _DOWNLOAD | {"status": "int", "entities": "array<string>"}
-    downloads = on_all_cores(archives.select(*_DOWNLOAD, "status", body), "archive_id")
-    inspected = map_rows(downloads, _inspect, schema, batch_rows=1000)
-    unreadable = F.when(F.col("entities").isNull(), "the body is not a readable ZIP")
-    return inspected.withColumn("problem", F.coalesce(status_problem(), unreadable)).drop("status")
+class Unpacked(NamedTuple):
+    """The CSV chunks of the chosen members, and each download's ``entities`` or ``problem``."""
 
+    chunks: DataFrame
+    downloads: DataFrame
 
-def unpack(archives: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The CSV chunks of the ``entities`` that ``wanted`` lists for each ``archive_id``.
 
-    The chunks are stored, so that all work after the unzipping is spread evenly over tasks, however
-    large a single feed is.
-    """
-    wanted = materialize(wanted.select("archive_id", "entities"))
-    downloads = on_all_cores(archives.select(*_DOWNLOAD, "body"), "archive_id")
-    chosen = downloads.join(wanted, "archive_id")
-    chunks = map_rows(chosen, _unpack, _DOWNLOAD | {"entity": "string"} | CHUNK)
-    return materialize(chunks.withColumn("header", F.coalesce("header", F.array())).drop("damage"))
+def unpack(archives: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Unpacked:
+    """Unpack the members that ``choose`` names by ``archive_id`` and ``entity``.
 
-
-def unpack_newest(
-    archives: DataFrame, entities: Sequence[str], holding: str | None = None
-) -> DataFrame:
-    """Chunks of ``entities`` from each feed's newest usable archive (that has ``holding``)."""
-    usable = inspect(archives).where(F.col("problem").isNull())
-    if holding:
-        usable = usable.where(F.array_contains("entities", holding))
-    newest = greatest_per_key(usable, ["feed"], RECENCY)
-    present = F.array_intersect("entities", F.lit(list(entities)))
-    return unpack(archives, newest.withColumn("entities", present))
+    ``choose`` is given the usable downloads with their ``entities``. The chunks are stored, so that
+    all work after the unzipping is spread evenly over tasks, however large a single member is.
+    """
+    with materialized(_opened(archives)) as opened:
+        members = opened.select(*_DOWNLOAD, F.inline("members"))
+        downloads = opened.select(*_DOWNLOAD, F.col("members.entity").alias("entities"), "problem")
+        chunks = None
+        while True:
+            downloads = materialize(downloads)
+            wanted = materialize(choose(downloads.where(F.col("problem").isNull())).select(*_KEY))
+            missing = wanted if chunks is None else wanted.join(chunks, _KEY, "anti")
+            chosen = spread(members.join(missing, _KEY, "semi"), *_KEY)
+            new = materialize(map_rows(chosen, _unpack, _DOWNLOAD | {"entity": "string"} | CHUNK))
+            chunks = new if chunks is None else new.unionByName(chunks.join(wanted, _KEY, "semi"))
+
+            broken = new.where(F.col("damage") == UNREADABLE).select("archive_id", "damage")
+            if broken.isEmpty():
+                headed = chunks.withColumn("header", F.coalesce("header", F.array()))
+                return Unpacked(headed, downloads)
+            downloads = downloads.join(broken.distinct(), "archive_id", "left").select(
+                *_DOWNLOAD,
+                F.when(F.col("damage").isNull(), F.col("entities")).alias("entities"),
+                F.coalesce("problem", "damage").alias("problem"),
+            )
+
+
+def unpack_newest(archives: DataFrame, entities: Sequence[str]) -> DataFrame:
+    """The chunks of ``entities`` from each feed's newest usable archive. Damage is logged."""
+
+    def newest(usable: DataFrame) -> DataFrame:
+        present = F.explode(F.array_intersect("entities", F.lit(list(entities))))
+        return greatest_per_key(usable, ["feed"], RECENCY).withColumn("entity", present)
+
+    chunks = unpack(archives, newest).chunks
+    log_problems(chunks, "damage", "transit members damaged")
+    return chunks
+
+
+def verify(archives: DataFrame) -> DataFrame:
+    """Each ``archive_id`` with the ``problem`` that it has, once all its entities are checked."""
+
+    def check(downloads: Iterator[dict]) -> Iterator[dict]:
+        for download in downloads:
+            try:
+                for member in download["members"] or ():
+                    with _open(member) as stream:
+                        while stream.read(2**20):
+                            pass
+            except _ZIP_ERRORS:
+                download["problem"] = UNREADABLE
+            yield download
+
+    return map_rows(_opened(archives), check, {"archive_id": "bigint", "problem": "string"}, 1)
 
 
 def records_of(chunks: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
@@ -88,24 +128,50 @@ def records_of(chunks: DataFrame, entity: str, columns: Sequence[str]) -> DataFr
     )
 
 
-def _entities_in(body: bytes) -> list[str] | None:
-    try:
-        with zipfile.ZipFile(io.BytesIO(body)) as archive:
-            members, damaged = set(archive.namelist()), archive.testzip()
-    except _UNREADABLE:
-        return None
-    return None if damaged else [entity for entity in GTFS_ENTITIES if f"{entity}.txt" in members]
-
-
-def _inspect(downloads: Iterator[dict]) -> Iterator[dict]:
-    for download in downloads:
-        yield download | {"entities": _entities_in(download.pop("body") or b"")}
+def _opened(archives: DataFrame) -> DataFrame:
+    """Per download, the ``members`` that are entities, or the ``problem`` that makes it unusable."""
+    body = F.when(F.col("status") == HTTP_OK, F.col("body")).alias("body")
+    schema = _DOWNLOAD | {"status": "int", "members": f"array<struct<{ddl(_MEMBER)}>>"}
+    opened = map_rows(archives.select(*_DOWNLOAD, "status", body), _list_members, schema, 4)
+    unreadable = F.when(F.col("members").isNull(), UNREADABLE)
+    return opened.withColumn("problem", F.coalesce(status_problem(), unreadable)).drop("status")
 
 
-def _unpack(downloads: Iterator[dict]) -> Iterator[dict]:
+def _list_members(downloads: Iterator[dict]) -> Iterator[dict]:
     for download in downloads:
-        with zipfile.ZipFile(io.BytesIO(download.pop("body"))) as archive:
-            for entity in download["entities"]:
-                with archive.open(f"{entity}.txt") as member:
-                    for chunk in read_chunks(member, strict=False):
-                        yield download | {"entity": entity} | chunk
+        try:
+            members = list(_cut_out(download.pop("body") or b""))
+        except _ZIP_ERRORS:
+            members = None
+        yield download | {"members": members}
+
+
+def _cut_out(body: bytes) -> Iterator[dict]:
+    with zipfile.ZipFile(io.BytesIO(body)) as archive:
+        listed = {info.filename: info for info in archive.infolist()}
+        for entity in GTFS_ENTITIES:
+            if info := listed.get(f"{entity}.txt"):
+                # Opening checks the local header, the method and the lack of a password.
+                archive.open(info).close()
+                start = info.header_offset + struct.calcsize(_LOCAL_HEADER)
+                start += sum(struct.unpack_from(_LOCAL_HEADER, body, info.header_offset))
+                packed = body[start : start + info.compress_size]
+                facts = entity, info.compress_type, info.CRC, info.file_size, packed
+                yield dict(zip(_MEMBER, facts, strict=True))
+
+
+def _open(member: dict) -> zipfile.ZipExtFile:
+    info = zipfile.ZipInfo(member["entity"])
+    info.compress_type, info.CRC, info.file_size = member["method"], member["crc"], member["size"]
+    info.compress_size = len(member["packed"])
+    return zipfile.ZipExtFile(io.BytesIO(member["packed"]), "r", info)
+
+
+def _unpack(members: Iterator[dict]) -> Iterator[dict]:
+    for member in members:
+        try:
+            with _open(member) as stream:
+                del member["packed"]
+                yield from (member | chunk for chunk in read_chunks(stream, strict=False))
+        except _ZIP_ERRORS:
+            yield member | {"damage": UNREADABLE}

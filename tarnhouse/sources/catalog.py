@@ -1,6 +1,7 @@
 """Declaring the raw Parquet folders as external tables, so that SQL can read them by name."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def register_tables(
     """Create the database and its external tables where absent, and pick up all their folders.
 
     ``tables`` defaults to the six dated tables in ``location``. No data is copied or changed. Call
-    this again after a load to make the new folders visible.
+    this again after a load to make the new folders visible. A name that is taken is an error.
     """
     tables = tables or dated_tables(spark, location)
 
@@ -62,7 +63,10 @@ def register_tables(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({schemas.ddl(table.schema)}) USING parquet"
             f" PARTITIONED BY ({', '.join(table.partition_by)}) {at(table.path)}"
         )
-        spark.catalog.recoverPartitions(qualified)
+        details = dict(spark.sql(f"DESCRIBE EXTENDED {qualified}").drop("comment").collect())
+        if unquote(details["Location"]) != unquote(files.full_uri(spark, table.path)):
+            raise ValueError(f"{qualified} already stands for {details['Location']}")
+        spark.sql(f"REPAIR TABLE {qualified} SYNC PARTITIONS")
 
     # Dropping a database removes its folder, so it gets an empty one apart from the data.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {at(f'{location}/_database')}")

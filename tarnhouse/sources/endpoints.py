@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import HOME_FEED, INDICATORS
+from tarnhouse.functions.json_values import parse_json
 from tarnhouse.functions.times import wall_clock
 from tarnhouse.sources.weather import MEASURES
 
@@ -16,12 +17,11 @@ WEATHER_SERVICE = "https://api.open-meteo.com/v1/forecast"
 STATISTICS_SERVICE = "https://ec.europa.eu/eurostat/api/dissemination/statistics/1.0/data"
 TRANSIT_FEEDS = {HOME_FEED: "https://pid.cz/gtd/gtfs.zip"}
 
-# Only one page of an indicator is asked for; this many records cover any series.
 PAGE_SIZE = 1000
 
 
 def indicator_url(service: str = INDICATOR_SERVICE, page_size: int = PAGE_SIZE) -> Column:
-    """The address of the series that a row's ``country_code`` and ``indicator`` name."""
+    """The first page of the series that a row's ``country_code`` and ``indicator`` name."""
     template = "%s/country/%s/indicator/%s?format=json&per_page=%d"
     return F.format_string(template, F.lit(service), "country_code", "indicator", F.lit(page_size))
 
@@ -37,6 +37,14 @@ def indicator_requests(
     return each.withColumn("url", indicator_url(service, page_size))
 
 
+def further_pages(replies: DataFrame) -> DataFrame:
+    """The requests for the other pages of each series whose first page says that it has more."""
+    parsed, body = parse_json(replies.where(~F.col("url").contains("&page=")), "body")
+    pages = body[0]["pages"].as_type("int")
+    numbered = parsed.withColumn("page", F.explode(F.when(pages > 1, F.sequence(F.lit(2), pages))))
+    return numbered.withColumn("url", F.format_string("%s&page=%d", "url", "page"))
+
+
 def weather_requests(cities: DataFrame, service: str = WEATHER_SERVICE) -> DataFrame:
     """One request for the current conditions at each ``lat`` and ``lon``, in local time."""
     url = F.format_string(

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.times import folder_stamp
-from tarnhouse.operators.joins import null_safe_join, replacing_by
-from tarnhouse.operators.rows import greatest_per_key
+from tarnhouse.operators.rows import greatest_per_key, union_all
 from tarnhouse.sources.runs import HTTP_OK, log_problems, status_problem
 from tarnhouse.sources.tasks import map_rows
+from tarnhouse.storage.scratch import materialize
 from tarnhouse.storage.table import Table
 
 ANSWER = {"status": "int", "body": "binary", "attempts": "int", "error": "string"}
@@ -28,14 +28,27 @@ Answers = Callable[[DataFrame, float], DataFrame]
 # Takes a URL and a timeout, and returns status and body; raises ``OSError`` if nothing answers.
 Transport = Callable[[str, float], tuple[int, bytes]]
 
+# Takes replies and gives each ``reply_id`` the ``problem`` that makes it unusable, or null.
+Judge = Callable[[DataFrame], DataFrame]
+
+# Takes usable replies and gives the further requests that they call for, such as for more pages.
+Follow = Callable[[DataFrame], DataFrame]
+
 OnFailure = Literal["skip", "fail"]
 
 # Statuses below 500 that say "not now" rather than "no".
 _TRY_LATER = (http.client.REQUEST_TIMEOUT, http.client.TOO_MANY_REQUESTS)
+_NAMED_FAILURES = 20
 
 
 class FetchFailed(Exception):
-    """Some request of a run that needs them all got no good answer."""
+    """Some requests of a run that needs them all got no usable answer; ``failed`` lists them."""
+
+    def __init__(self, failed: DataFrame):
+        some = failed.orderBy("url").take(_NAMED_FAILURES)
+        named = "; ".join(f"{request.url}: {request.problem}" for request in some)
+        super().__init__(f"{failed.count()} requests failed, among them {named}")
+        self.failed = failed
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
@@ -53,13 +66,14 @@ def http_get(url: str, timeout: float) -> tuple[int, bytes]:
 class LiveService:
     """Answers from the network. At most ``tasks * connections`` requests are open at a time.
 
+    There is a task for each core of the cluster, unless ``tasks`` sets a limit to spare a service.
     Timeouts, broken connections and server errors are tried again after a pause that doubles.
     """
 
     transport: Transport = http_get
     retries: int = 2
     first_pause_s: float = 5.0
-    tasks: int = 4
+    tasks: int | None = None
     connections: int = 4
 
     def __call__(self, requests: DataFrame, timeout: float) -> DataFrame:
@@ -68,7 +82,8 @@ class LiveService:
                 for group in batched(pending, 4 * self.connections):
                     yield from pool.map(lambda sent: sent | self.get(sent["url"], timeout), group)
 
-        spread = requests.repartition(self.tasks)
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        spread = requests.repartition(self.tasks or cores)
         return map_rows(spread, send, dict(requests.dtypes) | ANSWER, batch_rows=self.connections)
 
     def get(self, url: str, timeout: float) -> dict:
@@ -108,35 +123,101 @@ def outcome() -> Column:
     return F.when(F.col("status").isNull(), "no_answer").otherwise(answered)
 
 
+def by_status(replies: DataFrame) -> DataFrame:
+    """The ``Judge`` for which any reply with status 200 will do."""
+    return replies.withColumn("problem", status_problem())
+
+
 def fetch(
     requests: DataFrame,
     target: str,
     answers: Answers,
     timeout: float = 30.0,
     on_failure: OnFailure = "skip",
+    judge: Judge = by_status,
+    follow: Follow | None = None,
 ) -> DataFrame:
-    """Send the distinct ``requests`` (keys, ``run_at``, ``url``) and return the stored replies.
+    """Send the distinct ``requests`` (keys, ``run_at``, ``url``) and return their runs' replies.
 
-    Whatever reads the result reads ``target``, so recomputing it fetches nothing. Running a run
-    again sends only the requests that have no good answer yet. With ``on_failure="fail"``, the
-    answers are still stored before ``FetchFailed`` is raised.
+    Every answer is stored before it is judged, and whatever reads the result reads ``target``, so
+    recomputing it fetches nothing. Running a run again sends only the requests that have no usable
+    answer yet. The result has each request's last answer, its ``problem``, and in ``tries`` the
+    number of its stored answers. With ``on_failure="fail"``, any problem raises ``FetchFailed``.
     """
     if on_failure not in get_args(OnFailure):
         raise ValueError(f"on_failure must be one of {get_args(OnFailure)}, not {on_failure!r}")
-    keys = requests.columns
-    requests = requests.withColumns({"reply_id": F.xxhash64(*keys), "run": folder_stamp("run_at")})
-    schema = dict(requests.dtypes) | ANSWER
-    table = Table(requests.sparkSession, target, schema, ("run",), gather=False)
-    table.finish_interrupted_rewrite()
-    runs = table.partitions_of(requests)
-
-    answered = table.read(runs).where(F.col("status") == HTTP_OK).select(*keys)
-    pending = null_safe_join(requests, answered, keys, "anti")
-    table.upsert(answers(pending, timeout), replacing_by(keys))
-
-    replies = table.read(runs).drop("run")
-    failed = replies.withColumn("problem", status_problem()).where(F.col("problem").isNotNull())
-    if on_failure == "fail" and (first := failed.select("url", "problem").first()):
-        raise FetchFailed(f"{failed.count()} requests failed, such as {first.url}: {first.problem}")
-    log_problems(failed, "problem", "requests skipped")
+    log = _AnswerLog(requests, target, judge)
+    log.add(answers(log.pending(requests), timeout))
+    if follow:
+        further = log.pending(follow(log.last_answers().where(F.col("problem").isNull())))
+        if not further.isEmpty():
+            log.add(answers(further, timeout))
+
+    replies = log.last_answers()
+    if on_failure == "fail":
+        require_usable(replies)
+    log_problems(replies, "problem", "requests failed")
     return replies
+
+
+def require_usable(replies: DataFrame) -> None:
+    """Raise ``FetchFailed`` if any of the replies, each with its ``url``, has a ``problem``."""
+    failed = replies.where(F.col("problem").isNotNull()).drop("body")
+    if not failed.isEmpty():
+        raise FetchFailed(failed)
+
+
+class _AnswerLog:
+    """All answers ever given in some runs. Each ``sending`` of requests adds a folder to its runs."""
+
+    def __init__(self, requests: DataFrame, target: str, judge: Judge):
+        self._keys, self._judge = requests.columns, judge
+        requests = self._identified(requests)
+        schema = dict(requests.dtypes) | ANSWER | {"sending": "int"}
+        self._table = Table(requests.sparkSession, target, schema, ("run", "sending"), gather=False)
+        self._runs = self._table.partitions_of(requests)
+        self._stored = self._table.read(self._runs)
+        self._sendings = self._stored.agg(F.max("sending")).first()[0] or 0
+        self._verdicts = [self._judged(self._stored)] if self._sendings else []
+
+    def pending(self, requests: DataFrame) -> DataFrame:
+        """Those of the requests that have no usable answer."""
+        requests = self._identified(requests)
+        if not self._verdicts:
+            return requests
+        usable = union_all(self._verdicts).where(F.col("problem").isNull())
+        return materialize(requests.join(usable, "reply_id", "anti"))
+
+    def add(self, answered: DataFrame) -> None:
+        """Store new answers, and then judge them."""
+        self._sendings += 1
+        self._table.replace_partitions(answered.withColumn("sending", F.lit(self._sendings)))
+        self._stored = self._table.read(self._runs)
+        self._verdicts.append(self._judged(self._stored.where(F.col("sending") == self._sendings)))
+
+    def last_answers(self) -> DataFrame:
+        """Only requests that ever failed need looking up, so the bodies are seldom shuffled."""
+        troubled = (
+            union_all(self._verdicts)
+            .groupBy("reply_id")
+            .agg(F.max(F.struct("sending", "problem")).alias("last"), F.count("*").alias("tries"))
+            .where((F.col("tries") > 1) | F.col("last.problem").isNotNull())
+        )
+        return (
+            self._stored.join(materialize(troubled), "reply_id", "left")
+            .where(F.col("last").isNull() | (F.col("sending") == F.col("last.sending")))
+            .withColumns({"problem": F.col("last.problem"), "tries": F.coalesce("tries", F.lit(1))})
+            .drop("run", "sending", "last")
+        )
+
+    def _identified(self, requests: DataFrame) -> DataFrame:
+        number = F.xxhash64(*self._keys).alias("reply_id")
+        return requests.select(*self._keys, number, folder_stamp("run_at").alias("run"))
+
+    def _judged(self, answers: DataFrame) -> DataFrame:
+        """The answers to one request share its ``reply_id``, so the judge gets numbers for each."""
+        number = F.xxhash64("reply_id", "sending")
+        verdicts = self._judge(answers.withColumn("reply_id", number))
+        verdicts = verdicts.select(F.col("reply_id").alias("number"), "problem")
+        numbered = answers.select("reply_id", "sending", number.alias("number"))
+        return materialize(numbered.join(verdicts, "number", "left").drop("number"))

@@ -1,109 +1,112 @@
-"""Landing zipped transit feeds as up to seven raw tables per feed and day."""
+"""Landing zipped transit feeds as up to seven raw tables per feed and day.
 
-from pyspark.sql import DataFrame, SparkSession
+Each table is one Parquet file in its member's own columns, so a newer one takes its place in a
+single step. A ledger beside them says where each came from and what it holds.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import GTFS_ENTITIES
-from tarnhouse.functions.text import folder_name, quoted, with_types
-from tarnhouse.operators.rows import greatest_per_key, literal_table, union_all
-from tarnhouse.schemas import LOAD_TIME, Schema
-from tarnhouse.session import side_by_side
-from tarnhouse.sources.archives import RECENCY, inspect, unpack
-from tarnhouse.sources.runs import log_problems
-from tarnhouse.storage import wide
+from tarnhouse.functions.text import folder_name
+from tarnhouse.operators.rows import greatest_per_key
+from tarnhouse.operators.sizing import spread
+from tarnhouse.sources.archives import RECENCY, Unpacked, unpack
+from tarnhouse.sources.runs import Landed, log_problems
+from tarnhouse.storage import files, wide
+from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import materialize
-from tarnhouse.storage.table import Table
-
-STORED_TABLES = {
-    "feed": "string",
-    "ingest_date": "date",
-    "entity": "string",
-    "archive_id": "bigint",
-    "column_names": "string",
-    "row_count": "bigint",
-    "filled_cells": "bigint",
-}
 
-# ``feed`` names the folder, and ``_feed`` holds the feed's name exactly.
-_PARTITION_BY = ("feed", "ingest_date")
-_LABELS = ("_feed", "_archive_id", "_ingested_at", *_PARTITION_BY)
+_TABLE = {"feed": "string", "ingest_date": "date", "entity": "string"}
+_ORIGIN = {"run_at": "timestamp_ntz", "archive_id": "bigint", "landing": "int", "damage": "string"}
 
 
-def land_feeds(archives: DataFrame, target: str) -> DataFrame:
-    """Store each entity in ``<target>/<entity>`` by feed and UTC day, and return the problems.
+def land_feeds(archives: DataFrame, target: str, entities: Sequence[str] = GTFS_ENTITIES) -> Landed:
+    """Store each entity in ``<target>/<entity>`` by feed and UTC day; the rows list the new tables.
 
-    A day's table comes from its latest usable archive that holds the member, so a rerun replaces
-    only the entities it has. All of a member's columns are kept, as text.
+    A day's table comes from its latest usable archive that holds the member, in whatever order they
+    are landed. So a rerun replaces only the entities it has. All of a member's columns are kept, as
+    text. A member with bad bytes or an open quote is stored as it reads, and is among the problems.
     """
-    downloads = materialize(inspect(archives))
-    problems = download_problems(downloads)
+    ledger = _ledger(archives.sparkSession, target)
+
+    def latest(usable: DataFrame) -> DataFrame:
+        offered = _members(usable).where(F.col("entity").isin(*entities))
+        rivals = [
+            rows.select(*_TABLE, *RECENCY, F.lit(is_new).alias("is_new"))
+            for rows, is_new in ((offered, True), (ledger.read(), False))
+        ]
+        best = greatest_per_key(rivals[0].union(rivals[1]), list(_TABLE), [*RECENCY, "is_new"])
+        return best.where("is_new")
+
+    unpacked = unpack(archives, latest)
+    problems = _problems(unpacked)
     log_problems(problems, "problem", "transit downloads")
 
-    members = downloads.select(
-        "feed", F.to_date("run_at").alias("day"), F.explode("entities").alias("entity"), *RECENCY
+    chunks = unpacked.chunks.withColumn("ingest_date", F.to_date("run_at"))
+    chunks = chunks.withColumn("path", _path())
+    labelled = chunks.select(
+        "path",
+        "header",
+        "first_line",
+        "records",
+        F.col("feed").alias("_feed"),
+        F.col("archive_id").alias("_archive_id"),
+        F.col("run_at").alias("_ingested_at"),
     )
-    winners = greatest_per_key(members, ["feed", "day", "entity"], RECENCY)
-    # An archive has at most seven entities, so these lists are short.
-    wanted = winners.groupBy("archive_id").agg(F.collect_list("entity").alias("entities"))
-    chunks = unpack(archives, wanted)
-
-    def store(entity: str) -> None:
-        labelled = chunks.where(F.col("entity") == entity).select(
-            F.col("feed").alias("_feed"),
-            F.col("archive_id").alias("_archive_id"),
-            F.col("run_at").alias("_ingested_at"),
-            folder_name(F.col("feed")).alias("feed"),
-            F.to_date("run_at").alias("ingest_date"),
-            "header",
-            "first_line",
-            "records",
-        )
-        wide.write_wide(labelled, f"{target}/{entity}", _PARTITION_BY)
-
-    side_by_side(archives.sparkSession, store, GTFS_ENTITIES)
-    return problems
-
-
-def download_problems(downloads: DataFrame) -> DataFrame:
-    """One row for each inspected download that is unusable, and for each member that one lacks."""
-    absent = F.array_except(F.lit(list(GTFS_ENTITIES)), "entities")
-    notes = F.transform(absent, lambda entity: F.format_string("no member %s.txt", entity))
-    problem = F.explode(F.coalesce(notes, F.array("problem"))).alias("problem")
-    return downloads.select("archive_id", "run_at", "feed", problem)
+    by_file = spread(labelled, "path").sortWithinPartitions("path", "first_line")
+    origins = chunks.groupBy("path", *_TABLE, *RECENCY).agg(F.max("damage").alias("damage"))
+    tables = origins.join(wide.write_wide(by_file, target), "path")
+    tables = materialize(tables.withColumn("landing", F.lit(ledger.entry_count())))
+    ledger.append(tables)
+    return Landed(tables, problems)
 
 
-def typed_records(spark: SparkSession, target: str, entity: str, schema: Schema) -> DataFrame:
-    """A stored entity's records by ``feed`` and ``ingest_date``, in the columns of ``schema``.
+def landed_tables(spark: SparkSession, target: str) -> DataFrame:
+    """The tables that ``target`` holds, each with its origin, header, counts and any ``damage``."""
+    return greatest_per_key(_ledger(spark, target).read(), list(_TABLE), ["landing"])
 
-    A column that a feed lacks is null, and so is a value that isn't of its column's type.
-    """
-    texts = dict.fromkeys([*schema, "_feed", "feed"], "string")
-    stored = texts | LOAD_TIME | {wide.LINE: "bigint", "ingest_date": "date"}
-    lines = Table(spark, f"{target}/{entity}", stored, _PARTITION_BY).read()
-    records = with_types(lines.where(F.col(wide.LINE).isNotNull()), schema)
-    return records.select(F.col("_feed").alias("feed"), "ingest_date", *schema)
+
+def read_landed(tables: DataFrame, target: str) -> DataFrame:
+    """The chunks of some of the ``landed_tables``. No other file is opened, or even listed."""
+    path = F.concat(F.lit(f"{files.full_uri(tables.sparkSession, target)}/"), "path")
+    return wide.read_wide(spread(tables.select(*_TABLE, "run_at", path.alias("path")), "path"))
 
 
 def stored_tables(spark: SparkSession, target: str) -> DataFrame:
     """Describe what ``target`` holds: the columns, rows and filled cells of each stored table."""
+    names = F.array_join(F.sort_array("header"), ",").alias("column_names")
+    tables = landed_tables(spark, target)
+    return tables.select(*_TABLE, "archive_id", names, "row_count", "filled_cells")
+
+
+def download_problems(archives: DataFrame) -> DataFrame:
+    """One row for each download that is unusable, and each member that is absent or damaged."""
+    return _problems(unpack(archives, _members))
+
 
-    def describe(entity: str) -> DataFrame:
-        if not wide.has_partitions(spark, f"{target}/{entity}"):
-            return literal_table(spark, [], STORED_TABLES)
-        lines = wide.read_wide(spark, f"{target}/{entity}")
-        surplus = F.coalesce(F.sum(F.array_size(F.array_remove(wide.SURPLUS, ""))), F.lit(0))
-        filled = sum((F.count(quoted(name)) for name in wide.cell_columns(lines, _LABELS)), surplus)
-        tables = lines.groupBy("_feed", "ingest_date", "_archive_id", wide.HEADER).agg(
-            F.count(wide.LINE).alias("row_count"), filled.alias("filled_cells")
-        )
-        return tables.select(
-            F.col("_feed").alias("feed"),
-            F.col("ingest_date").cast("date"),
-            F.lit(entity).alias("entity"),
-            F.col("_archive_id").alias("archive_id"),
-            F.array_join(F.sort_array(wide.header_names()), ",").alias("column_names"),
-            "row_count",
-            "filled_cells",
-        )
-
-    return union_all(side_by_side(spark, describe, GTFS_ENTITIES))
+def _ledger(spark: SparkSession, target: str) -> Ledger:
+    return Ledger(spark, f"{target}/_tables", _TABLE | _ORIGIN | wide.WRITTEN)
+
+
+def _members(downloads: DataFrame) -> DataFrame:
+    dated = downloads.withColumn("ingest_date", F.to_date("run_at"))
+    return dated.withColumn("entity", F.explode("entities"))
+
+
+def _path() -> Column:
+    feed, day = folder_name(F.col("feed")), F.col("ingest_date").cast("string")
+    return F.format_string("%s/feed=%s/ingest_date=%s/data.parquet", "entity", feed, day)
+
+
+def _problems(unpacked: Unpacked) -> DataFrame:
+    download = ["archive_id", "run_at", "feed"]
+    absent = F.array_except(F.lit(list(GTFS_ENTITIES)), "entities")
+    notes = F.transform(absent, lambda entity: F.format_string("no member %s.txt", entity))
+    problem = F.explode(F.coalesce(notes, F.array("problem"))).alias("problem")
+    damaged = unpacked.chunks.where(F.col("damage").isNotNull())
+    return unpacked.downloads.select(*download, problem).union(
+        damaged.select(*download, F.format_string("%s.txt has %s", "entity", "damage"))
+    )

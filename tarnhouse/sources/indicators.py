@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tarnhouse.domain import INDICATORS
 from tarnhouse.functions.json_values import parse_json
 from tarnhouse.functions.text import lookup, parse_integer, parse_number
-from tarnhouse.operators.sizing import on_all_cores
 from tarnhouse.schemas import INDICATOR_VALUES
-from tarnhouse.sources.runs import Landed, log_problems, of_last_runs, status_problem
+from tarnhouse.sources.runs import Landed, log_problems, of_last_runs, rival_runs, status_problem
 from tarnhouse.storage.scratch import materialize
 from tarnhouse.storage.table import Table, dated_table
 
@@ -24,18 +23,19 @@ def raw_indicators(spark: SparkSession, target: str) -> Table:
 def land_indicators(replies: DataFrame, target: str) -> Landed:
     """Store each UTC day's latest good run as that day's snapshot; the problems are failed runs.
 
-    A day with only failed or empty runs keeps the snapshot it has.
+    A day keeps the snapshot it has if these runs are failed, empty, or older than that.
     """
     parsed = materialize(parse_replies(replies))
     runs = materialize(run_outcomes(parsed))
     failed = runs.where(F.col("outcome") == "failed")
     log_problems(failed, "problem", "indicator runs failed")
 
-    kept = of_last_runs(parsed, runs.where(F.col("outcome") == "stored"))
+    table = raw_indicators(replies.sparkSession, target)
+    good = runs.where(F.col("outcome") == "stored")
+    kept = of_last_runs(parsed, good, rival_runs(table, good))
     rows = kept.select("*", F.inline("figures")).withColumns(
         {"indicator_name": lookup(F.col("indicator"), INDICATORS), "ingestion_dt": F.col("run_at")}
     )
-    table = raw_indicators(replies.sparkSession, target)
     table.replace_partitions(rows)
     return Landed(rows.select(*table.schema), failed)
 
@@ -45,7 +45,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     A body is ``[paging, records]``. Records without a value are dropped.
     """
-    parsed, body = parse_json(on_all_cores(replies, "reply_id"), "body")
+    parsed, body = parse_json(replies, "body")
     records = body[1].as_type("array<struct<date: string, value: string>>")
     figures = F.transform(F.filter("records", lambda record: record["value"].isNotNull()), _figure)
     unreadable = F.exists("figures", lambda found: found["year"].isNull() | found["value"].isNull())
@@ -58,7 +58,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("records", records)
         .withColumn("figures", figures)
-        .select("run_at", "country_code", "indicator", "figures", problem.alias("problem"))
+        .withColumn("problem", problem)
+        .select("reply_id", "run_at", "country_code", "indicator", "figures", "problem")
     )
 
 

@@ -14,7 +14,6 @@ from tarnhouse.operators.rows import union_all
 from tarnhouse.quality.profile import null_counts
 from tarnhouse.schemas import INPUT_TABLES
 from tarnhouse.sources import (
-    archives,
     catalog,
     endpoints,
     fetch,
@@ -22,6 +21,7 @@ from tarnhouse.sources import (
     indicators,
     sales_files,
     statistics,
+    timetable,
     weather,
 )
 from tarnhouse.storage.scratch import materialize, scratch_folder
@@ -78,8 +78,23 @@ def ingest_gtfs_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gtfs_download_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transit downloads that failed, and the members that the others lack."""
-    return gtfs.download_problems(archives.inspect(read_table(spark, data_dir, "gtfs_archives")))
+    """The transit downloads that failed, and the members that the others lack or have damaged."""
+    return gtfs.download_problems(read_table(spark, data_dir, "gtfs_archives"))
+
+
+def gtfs_typed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed's stops, routes, trips and calls, typed, with the columns that didn't parse."""
+    landed, target = scratch_folder(spark, "raw-gtfs"), scratch_folder(spark, "timetable")
+    tables = gtfs.land_feeds(read_table(spark, data_dir, "gtfs_archives"), landed, timetable.ENTITIES)
+    timetable.store_typed(tables.rows, landed, target)
+    parts = [
+        timetable.typed_table(spark, target, entity).read().withColumn("entity", F.lit(entity))
+        for entity in timetable.ENTITIES
+    ]
+    records = union_all(parts, fill=True)
+    first = ["feed", "entity", "_ingested_at"]
+    values = records.drop(*first, "bad_columns", "ingest_date").columns
+    return records.select(*first, *values, "bad_columns")
 
 
 def register_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +127,12 @@ def indicator_request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of asking for every country's indicators in each recorded run."""
     replies = read_table(spark, data_dir, "indicator_replies")
     # Runs follow the calendar, so they are few however many countries there are.
-    runs = [run_at for (run_at,) in replies.select("run_at").distinct().collect()]
+    runs = replies.agg(F.collect_set("run_at")).scalar()
     countries = replies.select("country_code").distinct()
     requests = endpoints.indicator_requests(countries, REPLAYED_INDICATOR_SERVICE)
     keys = ["run_at", "country_code", "indicator"]
     answered = fetch.fetch(
-        endpoints.in_runs(requests, runs),
+        requests.withColumn("run_at", runs).withColumn("run_at", F.explode("run_at")),
         scratch_folder(spark, "indicator-replies"),
         fetch.Recording(replies, keys),
     )

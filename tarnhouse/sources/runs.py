@@ -6,6 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.schemas import load_time_column
+from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.table import Table
+
 log = logging.getLogger(__name__)
 
 HTTP_OK = 200
@@ -24,14 +28,23 @@ def status_problem() -> Column:
     return F.when(F.col("status").isNull(), "no answer").when(F.col("status") != HTTP_OK, described)
 
 
-def of_last_runs(replies: DataFrame, good_runs: DataFrame) -> DataFrame:
+def of_last_runs(replies: DataFrame, good_runs: DataFrame, stored_runs: DataFrame) -> DataFrame:
     """The replies of each UTC day's latest ``run_at`` in ``good_runs``, with that ``ingest_date``.
 
+    A day has none if ``stored_runs`` has a later one, so runs may be landed in any order.
+
     A few runs hold all replies, so a shuffle by run would be badly skewed. The chosen runs are
     broadcast instead, which is safe because there is only one for each calendar day.
     """
-    days = good_runs.groupBy(F.to_date("run_at").alias("ingest_date"))
-    return replies.join(F.broadcast(days.agg(F.max("run_at").alias("run_at"))), "run_at")
+    runs = good_runs.select("run_at").union(stored_runs.select("run_at"))
+    days = runs.groupBy(F.to_date("run_at").alias("ingest_date"))
+    return replies.join(F.broadcast(materialize(days.agg(F.max("run_at").alias("run_at")))), "run_at")
+
+
+def rival_runs(table: Table, runs: DataFrame) -> DataFrame:
+    """The ``run_at`` of the rows that a dated table holds on the days of ``runs``."""
+    days = table.partitions_of(runs.select(F.to_date("run_at").alias("ingest_date")))
+    return table.read(days).select(F.col(load_time_column(table.schema)).alias("run_at"))
 
 
 def log_problems(rows: DataFrame, column: str, what: str) -> None:

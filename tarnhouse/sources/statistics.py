@@ -2,108 +2,123 @@
 
 The first column of a dataset packs its dimensions with commas, the place last. Each further column
 is a period, and a cell is a number that flags may follow (``1.5 p``) or ``:`` for missing.
+
+A whole dataset can come as one body. Its task only cuts it into lines; those are dealt out in
+blocks, and split into cells there.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.domain import STATISTICS_DATASETS
 from tarnhouse.functions.text import lookup, parse_number
 from tarnhouse.functions.times import folder_stamp
-from tarnhouse.operators.rows import literal_table, union_all
-from tarnhouse.operators.sizing import on_all_cores
+from tarnhouse.operators.rows import literal_table
+from tarnhouse.operators.sizing import spread
 from tarnhouse.schemas import STATISTICS_VALUES
 from tarnhouse.session import side_by_side
-from tarnhouse.sources.runs import log_problems, of_last_runs, status_problem
-from tarnhouse.storage import wide
+from tarnhouse.sources.runs import Landed, log_problems, status_problem
+from tarnhouse.storage import files, wide
+from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import materialize
-from tarnhouse.storage.table import Table
-
-CELLS = {
-    "dataset": "string",
-    "ingest_date": "date",
-    "reply_id": "bigint",
-    "line_no": "int",
-    "column_no": "int",
-    "column_name": "string",
-    "cell": "string",
-}
-_LABELS = ("dataset", "ingest_date", "reply_id")
-
-
-def parse_replies(replies: DataFrame) -> DataFrame:
-    """Per reply of a known dataset, its trimmed ``header`` and ``records``, and any ``problem``."""
-    lines = F.transform(F.array_remove(F.split("body", r"\r?\n"), ""), _cells)
+from tarnhouse.storage.table import Table, overwrite_folder
+
+_SNAPSHOT = {"dataset": "string", "ingest_date": "date", "run_at": "timestamp_ntz"}
+_LABELS = {"_dataset": "string", "_ingested_at": "timestamp_ntz", "_reply_id": "bigint"}
+_BLOCK_CELLS = 2**15
+
+
+def judge_replies(replies: DataFrame) -> DataFrame:
+    """Per reply of a known dataset, the ``problem`` that it has, or else its ``lines``."""
     count = F.coalesce(F.array_size("lines"), F.lit(0))
-    overlong = F.exists("lines", lambda line: F.size(line) > F.size(F.get("lines", 0)))
+    overlong = F.array_max(F.transform("lines", _width)) > _width(F.get("lines", 0))
     problem = F.coalesce(
         status_problem(),
         F.when(count < 2, "no data line").when(overlong, "a line with more cells than the header"),
     )
     return (
-        on_all_cores(replies, "reply_id")
-        .where(F.col("dataset_code").isin(*STATISTICS_DATASETS))
-        .withColumn("lines", lines)
+        replies.where(F.col("dataset_code").isin(*STATISTICS_DATASETS))
+        .withColumn("lines", F.array_remove(F.split("body", r"\r?\n"), ""))
+        .withColumn("problem", problem)
         .select(
             "reply_id",
             "run_at",
             lookup(F.col("dataset_code"), STATISTICS_DATASETS).alias("dataset"),
-            F.get("lines", 0).alias("header"),
-            F.slice("lines", 2, count).alias("records"),
-            problem.alias("problem"),
+            F.when(F.col("problem").isNull(), F.col("lines")).alias("lines"),
+            "problem",
         )
     )
 
 
-def land_statistics(replies: DataFrame, target: str) -> DataFrame:
-    """Store one wide snapshot per dataset and UTC day, and return the replies that were skipped.
+def data_lines(judged: DataFrame) -> DataFrame:
+    """Each ``line`` of the judged replies with its ``line_no`` and ``header``, spread by ``block``."""
+    headed = judged.drop("problem").withColumn("header", F.get("lines", 0))
+    sized = headed.withColumn("width", _width(F.col("header")).cast("bigint"))
+    lines = sized.select("*", F.posexplode("lines").alias("line_no", "line"))
+    block = F.floor(F.col("line_no") * F.col("width") / _BLOCK_CELLS)
+    lines = lines.where(F.col("line_no") > 0).withColumn("block", block)
+    return spread(lines.drop("lines", "width"), "reply_id", "block")
+
 
-    A snapshot holds the usable replies of the day's latest run that has any for that dataset, so a
-    rerun replaces only the datasets it got rows for.
+def land_statistics(replies: DataFrame, target: str) -> Landed:
+    """Store one wide snapshot per dataset and UTC day; the rows are the ``data_lines`` of those.
+
+    A snapshot holds the usable replies of the day's latest run that has any for that dataset. So a
+    rerun replaces only the datasets it got rows for, and an older run replaces nothing.
     """
-    parsed = materialize(parse_replies(replies))
-    log_problems(parsed, "problem", "statistics replies skipped")
-    usable = parsed.where(F.col("problem").isNull())
-
-    def store(dataset: str) -> None:
-        slices = usable.where(F.col("dataset") == dataset)
-        chunks = of_last_runs(slices, slices).select(
-            *_LABELS, "header", F.lit(1).cast("bigint").alias("first_line"), "records"
-        )
-        wide.write_wide(chunks, f"{target}/{dataset}", ["ingest_date"])
+    spark = replies.sparkSession
+    judged, ledger = materialize(judge_replies(replies)), Ledger(spark, f"{target}/_runs", _SNAPSHOT)
+    log_problems(judged, "problem", "statistics replies skipped")
+    usable = judged.where(F.col("problem").isNull()).withColumn("ingest_date", F.to_date("run_at"))
 
-    side_by_side(replies.sparkSession, store, STATISTICS_DATASETS.values())
-    skipped = parsed.where(F.col("problem").isNotNull())
-    return skipped.select("reply_id", "run_at", "dataset", "problem")
+    # There is one snapshot for each known dataset and calendar day, so they are few.
+    offered = usable.select(*_SNAPSHOT)
+    latest = offered.union(ledger.read()).groupBy("dataset", "ingest_date").agg(F.max("run_at"))
+    snapshots = latest.intersect(offered).collect()
+    chosen = literal_table(spark, snapshots, _SNAPSHOT)
+    lines = data_lines(usable.join(F.broadcast(chosen), list(_SNAPSHOT)))
 
+    def clear(snapshot: Row) -> None:
+        folder = f"{target}/{snapshot.dataset}/ingest_date={snapshot.ingest_date}"
+        if files.exists(spark, folder):
+            overwrite_folder(chosen.limit(0), folder, ["ingest_date"])
 
-def stored_cells(spark: SparkSession, target: str) -> DataFrame:
-    """The wide snapshots in ``target``, cell by cell."""
+    wide.write_wide(_chunks(lines), target, lambda: side_by_side(spark, clear, snapshots))
+    ledger.append(chosen)
+    skipped = judged.where(F.col("problem").isNotNull())
+    return Landed(lines, skipped.select("reply_id", "run_at", "dataset", "problem"))
 
-    def cells(dataset: str) -> DataFrame:
-        if not wide.has_partitions(spark, f"{target}/{dataset}"):
-            return literal_table(spark, [], CELLS)
-        return wide.as_cells(wide.read_wide(spark, f"{target}/{dataset}"), _LABELS)
 
-    return union_all(side_by_side(spark, cells, STATISTICS_DATASETS.values()))
+def stored_cells(spark: SparkSession, target: str) -> DataFrame:
+    """The wide snapshots in ``target``, cell by cell."""
+    cells = wide.as_cells(files.list_files(spark, [target], "*.parquet"), _LABELS)
+    return cells.select(
+        F.col("_dataset").alias("dataset"),
+        F.to_date("_ingested_at").alias("ingest_date"),
+        F.col("_reply_id").alias("reply_id"),
+        *cells.columns[len(_LABELS) :],
+    )
 
 
-def long_values(replies: DataFrame) -> DataFrame:
-    """One row per data line and period of every usable reply; a missing figure has a null value."""
-    # Exploding nothing for a bad reply, where a filter would do, has each body split only once.
-    records = F.when(F.col("problem").isNull(), F.col("records"))
+def unpivot(lines: DataFrame) -> DataFrame:
+    """One row for each period of each of the ``data_lines``; a missing figure has a null value."""
     periods = F.slice("header", 2, F.size("header"))
-    cell = F.get("record", F.col("index") + 1)
+    cell = F.trim(F.get("record", F.col("index") + 1))
     return (
-        parse_replies(replies)
-        .select("dataset", "run_at", periods.alias("periods"), F.explode(records).alias("record"))
+        lines.withColumns({"header": F.split("header", "\t"), "record": F.split("line", "\t")})
         .withColumn("geo", F.trim(F.substring_index(F.get("record", 0), ",", -1)))
-        .select("*", F.posexplode("periods").alias("index", "time"))
+        .select("*", F.posexplode(periods).alias("index", "period"))
+        .withColumn("time", F.trim("period"))
         .withColumn("value", parse_number(F.substring_index(cell, " ", 1)))
         .select(*STATISTICS_VALUES, "run_at")
     )
 
 
+def long_values(replies: DataFrame) -> DataFrame:
+    """The figures of every usable reply, one to a row."""
+    return unpivot(data_lines(judge_replies(replies)))
+
+
 def long_table(spark: SparkSession, target: str) -> Table:
     """The long table, which keeps every run, each in a folder of its own within its UTC day."""
     schema = STATISTICS_VALUES | {"run_at": "timestamp_ntz", "ingest_date": "date", "run": "string"}
@@ -117,5 +132,31 @@ def land_long_values(replies: DataFrame, target: str) -> None:
     table.replace_partitions(long_values(replies).withColumns(folders))
 
 
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Each block as a chunk. A task writes one file for each snapshot and header that it has."""
+    numbered = F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines")
+    blocks = lines.groupBy("reply_id", "block", *_SNAPSHOT, "header").agg(numbered)
+    path = F.format_string(
+        "%s/ingest_date=%s/part-%05d-%s.parquet",
+        "dataset",
+        F.col("ingest_date").cast("string"),
+        F.spark_partition_id(),
+        F.sha1("header"),
+    )
+    return blocks.select(
+        path.alias("path"),
+        _cells(F.col("header")).alias("header"),
+        F.col("lines")[0]["line_no"].alias("first_line"),
+        F.transform("lines.line", _cells).alias("records"),
+        F.col("dataset").alias("_dataset"),
+        F.col("run_at").alias("_ingested_at"),
+        F.col("reply_id").alias("_reply_id"),
+    ).sortWithinPartitions("path", "_reply_id", "first_line")
+
+
+def _width(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) + 1
+
+
 def _cells(line: Column) -> Column:
     return F.transform(F.split(line, "\t"), lambda cell: F.trim(cell))

@@ -24,20 +24,27 @@ def map_rows(
 ) -> DataFrame:
     """Stream each partition's rows through a generator; they cross to and from Python in Arrow.
 
-    Keys that ``schema`` doesn't name are dropped and missing ones are null. Batches are small by
-    default because a row here is a whole download or thousands of records.
+    Keys that ``schema`` doesn't name are dropped and missing ones are null. A row here is a whole
+    download or thousands of records, so rows become Python values one by one, and batches are small.
     """
+    return map_arrow_rows(
+        rows, lambda scalars: function(row.as_py() for row in scalars), schema, batch_rows
+    )
+
+
+def map_arrow_rows(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.StructScalar]], Iterable[dict]],
+    schema: Schema,
+    batch_rows: int = 64,
+) -> DataFrame:
+    """Like ``map_rows``, for a generator that takes its rows without making Python values."""
     struct = StructType.fromDDL(ddl(schema))
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = function(row for batch in batches for row in _one_by_one(batch))
+        results = function(row for batch in batches for row in batch.to_struct_array())
         for group in batched(results, batch_rows):
             yield pa.RecordBatch.from_pylist(list(group), arrow_schema)
 
     return rows.mapInArrow(run, struct)
-
-
-def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
-    """The rows as Python values, made one at a time because each may hold a whole file."""
-    return (row.as_py() for row in batch.to_struct_array())

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.json_values import parse_json
 from tarnhouse.functions.times import parse_wall_clock
-from tarnhouse.operators.sizing import on_all_cores
 from tarnhouse.schemas import LOCATED_PLACE, WEATHER_READINGS
-from tarnhouse.sources.runs import Landed, log_problems, of_last_runs, status_problem
+from tarnhouse.sources.runs import Landed, log_problems, of_last_runs, rival_runs, status_problem
 from tarnhouse.storage.scratch import materialize
 from tarnhouse.storage.table import Table, dated_table
 
@@ -30,18 +29,22 @@ def raw_weather(spark: SparkSession, target: str) -> Table:
 
 def land_weather(replies: DataFrame, target: str) -> Landed:
     """Store the snapshots that the replies give; other days keep the ones they have."""
-    landed = daily_snapshots(replies)
-    raw_weather(replies.sparkSession, target).replace_partitions(landed.rows)
+    table = raw_weather(replies.sparkSession, target)
+    landed = daily_snapshots(replies, table)
+    table.replace_partitions(landed.rows)
     return landed
 
 
-def daily_snapshots(replies: DataFrame) -> Landed:
-    """The readings of each UTC day's latest run that has any, and the skipped requests."""
+def daily_snapshots(replies: DataFrame, stored: Table) -> Landed:
+    """The readings of each UTC day's latest run that has any, and the skipped requests.
+
+    A run that is older than the ``stored`` snapshot of its day gives none.
+    """
     parsed = materialize(parse_replies(replies))
     log_problems(parsed, "problem", "weather replies skipped")
     usable = parsed.where(F.col("problem").isNull()).drop("reply_id", "problem")
-    rows = of_last_runs(usable, usable).withColumnRenamed("run_at", "_ingested_at")
-    return Landed(rows, skipped_requests(parsed))
+    rows = of_last_runs(usable, usable, rival_runs(stored, usable))
+    return Landed(rows.withColumnRenamed("run_at", "_ingested_at"), skipped_requests(parsed))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     The time is the city's wall-clock time. A reply that gives none is dated by its run.
     """
-    parsed, body = parse_json(on_all_cores(replies, "reply_id"), "body")
+    parsed, body = parse_json(replies, "body")
     current = body["current"]
     timestamp = F.when(F.col("time").isNotNull(), parse_wall_clock(F.col("time")))
     problem = F.coalesce(

@@ -1,10 +1,12 @@
 """Looking at folders through the session's Hadoop file systems, with the cluster's credentials."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from os.path import abspath
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _hadoop(spark: SparkSession, name: str):
@@ -23,6 +25,14 @@ def _entries(spark: SparkSession, folder: str, pattern: str):
     return system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
 
 
+def open_folder(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a local path or Hadoop-style URI, for use inside tasks."""
+    if location.startswith("file:") or "://" not in location:
+        return fs.LocalFileSystem(), abspath(location.removeprefix("file://").removeprefix("file:"))
+    system, path = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    return system, path.rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -39,17 +49,42 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system, spelt the same way whichever way it was given."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create the folder unless it exists, and return its full URI."""
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
-    return system.makeQualified(location).toString()
+    return full_uri(spark, folder)
+
+
+def list_files(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
+    """The ``path`` and ``length`` of the matching files in or below the folders, if not hidden."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
+    return reader.option("pathGlobFilter", pattern).load(list(folders)).select("path", "length")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; it is an error if the file exists."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """All of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the file exists."""
-    system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    write_text(spark, path, "")
 
 
 class OwnFolder:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnhouse.session import preferring, shared_folder
 from tarnhouse.storage import files
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -78,6 +78,6 @@ def _new_folder(spark: SparkSession, label: str) -> files.OwnFolder:
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     # Once the rows are written, nothing can need the shuffles that led to them.
-    with preferring(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+    with preferring(rows.sparkSession, _DROP_SHUFFLE_FILES):
         rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

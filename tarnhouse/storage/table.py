@@ -5,8 +5,10 @@ succeeded, so losing an executor never damages a table. That last move isn't ato
 partitions, which is why every job either repeats its write or checks what arrived.
 """
 
+import hashlib
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,41 +16,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.rows import literal_table
-from tarnhouse.operators.sizing import estimated_bytes
 from tarnhouse.schemas import Schema, ddl
+from tarnhouse.session import preferring, side_by_side
 from tarnhouse.storage import files
 from tarnhouse.storage.scratch import materialized
 
 # Combines stored rows with changes. Applying the same changes twice must change nothing more.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Marks the one placeholder row of a partition that has lost all of its rows.
-_VACANT = "_vacant"
-
 _CODEC = "snappy"
-_SMALL_INPUT_BYTES = 16 * 2**20
-
 
-def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that a small partition gets one file and a huge one many tasks.
-
-    Rebalancing sizes tasks by bytes alone, so it would leave a thousand tiny partitions to a single
-    one. Input too small to need any splitting is therefore dealt out to all cores instead.
-    """
-    if estimated_bytes(rows) < _SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return rows.hint("rebalance", *partition_by)
+# A file costs time however small it is, so writing tasks aren't merged just for having few bytes.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``rows`` has rows for, and no others."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", list(partition_by), _CODEC)
+def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Make one partition's folder hold just these rows."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, "overwrite", list(partition_by), _CODEC)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Snappy Parquet. ``schema`` includes the columns in ``partition_by``.
+    """A folder of plain Snappy Parquet. ``schema`` includes the columns in ``partition_by``.
 
     Methods that take or give partition values mean those of the first partition column, which is
     a calendar period or the like, so that a list of them is always short. Turning off
@@ -62,13 +52,30 @@ class Table:
     gather: bool = True
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of some partitions; none if nothing has been written yet."""
-        if self._is_new():
+        """The rows stored now, if any. Given some ``partitions``, the others aren't even listed."""
+        if partitions is None:
+            folders = [] if self._is_new() else [self.path]
+        else:
+            stored = set(self.stored_partitions()).intersection(map(str, partitions))
+            folders = [self.folder_of(value) for value in sorted(stored)]
+        if not folders:
             return literal_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(ddl(self.schema | {_VACANT: "boolean"})).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(self.in_partitions(partitions))
-        return rows.where(F.col(_VACANT).isNull()).select(*self.schema)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema)
+
+    def live(self) -> DataFrame:
+        """The rows without their partition columns, following all later writes of this session."""
+        if self.spark.catalog.tableExists(self._view):
+            self.spark.catalog.refreshTable(self._view)
+        else:
+            reader = self.spark.read.schema(ddl(self._columns_below(len(self.partition_by))))
+            rows = reader.parquet(files.make_folder(self.spark, self.path), recursiveFileLookup=True)
+            rows.createOrReplaceTempView(self._view)
+        return self.spark.table(self._view)
+
+    def folder_of(self, partition: object) -> str:
+        """Where a partition lies."""
+        return f"{self.path}/{self.partition_by[0]}={partition}"
 
     def in_partitions(self, values: Collection) -> Column:
         """The condition that a row belongs to one of these partitions."""
@@ -78,8 +85,7 @@ class Table:
 
     def stored_partitions(self) -> list[str]:
         """The values that have a folder, as text."""
-        names = files.list_names(self.spark, self.path, f"{self.partition_by[0]}=*")
-        return [name.partition("=")[2] for name in names]
+        return self._values_in(self.path)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The values that occur in ``rows``."""
@@ -91,40 +97,37 @@ class Table:
         By default all appends share one work folder and commit whatever lies in it, which would
         include the files of a killed run. An attempt number of its own gives each a new folder.
         """
-        writer = self._arranged(rows.select(*self.schema)).write
+        writer = self._arranged(rows).write
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.parquet(self.path, "append", list(self.partition_by), _CODEC)
+        with self._writing():
+            writer.parquet(self.path, "append", list(self.partition_by), _CODEC)
 
     def replace_partitions(self, rows: DataFrame, also: Collection = ()) -> None:
-        """Replace the partitions that ``rows`` has rows for, and empty the others in ``also``.
-
-        Spark leaves a partition alone unless it gets a row, so an emptied one gets a placeholder
-        that ``read`` hides. It is thereby cleared by the same commit as the rest.
-        """
-        rows = rows.select(*self.schema)
-        vacated = set(also).difference(self.partitions_of(rows)) if also else ()
-        if vacated:
-            column = self.partition_by[0]
-            schema = {column: self.schema[column], _VACANT: "boolean"}
-            placeholders = literal_table(self.spark, [(value, True) for value in vacated], schema)
-            rows = rows.unionByName(placeholders, allowMissingColumns=True)
-        overwrite_partitions(self._arranged(rows), self.path, self.partition_by)
+        """Replace the innermost folders that ``rows`` has rows for; empty the others in ``also``."""
+        vacated = set(map(str, also)).difference(map(str, self.partitions_of(rows))) if also else ()
+        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
+        with self._writing():
+            writer.parquet(self.path, "overwrite", list(self.partition_by), _CODEC)
+            side_by_side(self.spark, self._empty, vacated)
 
     def rewrite(self, compute: Callable[[], DataFrame], also: Collection = ()) -> None:
-        """Like ``replace_partitions``, for rows that ``compute`` derives from this very table.
+        """Replace whole partitions by rows that ``compute`` derives from this very table.
 
-        A stop while partitions are being swapped would lose rows that exist nowhere else. They are
-        therefore staged beside the table first, and the next rewrite finishes an interrupted swap
-        before it reads anything.
+        Those in ``also`` that get no rows are emptied. A stop while partitions are being swapped
+        would lose rows that exist nowhere else. They are therefore staged beside the table first,
+        and the next rewrite finishes an interrupted swap before it reads anything.
         """
         if self._is_new():
             self.replace_partitions(compute())
             return
         self.finish_interrupted_rewrite()
         with files.working_folder(self.spark, self._staging) as staged:
-            compute().select(*self.schema).write.parquet(f"{staged}/rows")
+            layout = list(self.partition_by[:1]) if self._is_nested else []
+            with preferring(self.spark, _WRITE_SETTINGS):
+                compute().select(*self.schema).write.parquet(f"{staged}/rows", "error", layout)
+            files.write_text(self.spark, f"{staged}/also", "\n".join(map(str, also)))
             with files.working_folder(self.spark, f"{staged}/swapping"):
-                self.replace_partitions(self._staged_rows(staged), also)
+                self._swap(staged)
 
     def upsert(self, changes: DataFrame, merge: Merge) -> None:
         """Merge ``changes`` into the partitions they fall in, leaving the others unread."""
@@ -136,27 +139,88 @@ class Table:
             if touched := self.partitions_of(fixed):
                 self.rewrite(lambda: merge(self.read(touched), fixed))
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows``, if any, in the place of all that match a row of ``groups``.
+
+        The columns of ``groups`` must include the partition column.
+        """
+        touched = self.partitions_of(groups)
+
+        def replaced() -> DataFrame:
+            others = self.read(touched).join(groups, groups.columns, "anti")
+            return others.unionByName(rows.select(*self.schema))
+
+        if touched:
+            self.rewrite(replaced, touched)
+
     def finish_interrupted_rewrite(self) -> None:
         """Put in place the staged rows of a rewrite that stopped while swapping partitions."""
         for name in files.list_names(self.spark, self._staging):
             staged = f"{self._staging}/{name}"
             swapping = files.list_names(self.spark, f"{staged}/swapping")
             if swapping and not files.exists(self.spark, f"{staged}/finished"):
-                self.replace_partitions(self._staged_rows(staged))
+                self._swap(staged)
                 files.make_marker(self.spark, f"{staged}/finished")
 
+    def _swap(self, staged: str) -> None:
+        also = files.read_text(self.spark, f"{staged}/also").splitlines()
+        if not self._is_nested:
+            rows = self.spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows")
+            self.replace_partitions(rows, also)
+            return
+
+        # Spark replaces only innermost folders by itself. Each outer one gets its staged files.
+        def replace(value: str) -> None:
+            folder = f"{staged}/rows/{self.partition_by[0]}={value}"
+            rows = self.spark.read.schema(ddl(self._columns_below(1))).parquet(folder)
+            rows = rows.coalesce(files.count_names(self.spark, folder, "*.parquet"))
+            overwrite_folder(rows, self.folder_of(value), self.partition_by[1:])
+
+        filled = self._values_in(f"{staged}/rows")
+        with self._writing():
+            side_by_side(self.spark, replace, filled)
+            side_by_side(self.spark, self._empty, set(also).difference(filled))
+
+    def _empty(self, partition: str) -> None:
+        nothing = literal_table(self.spark, [], self._columns_below(1))
+        overwrite_folder(nothing, self.folder_of(partition), self.partition_by[1:])
+
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        with preferring(self.spark, _WRITE_SETTINGS):
+            yield
+        if self.spark.catalog.tableExists(self._view):
+            self.spark.catalog.refreshTable(self._view)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file, and a huge one many tasks."""
+        rows = rows.select(*self.schema)
+        return rows.hint("rebalance", *self.partition_by) if self.gather else rows
+
+    def _columns_below(self, depth: int) -> Schema:
+        above = self.partition_by[:depth]
+        return {name: kind for name, kind in self.schema.items() if name not in above}
+
+    def _values_in(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, folder, f"{self.partition_by[0]}=*")
+        return [name.partition("=")[2] for name in names]
+
     def _is_new(self) -> bool:
         return files.count_names(self.spark, self.path) == 0
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return gathered(rows, self.partition_by) if self.gather else rows
+    @property
+    def _is_nested(self) -> bool:
+        return len(self.partition_by) > 1
 
     @property
     def _staging(self) -> str:
         return f"{self.path}/_staging"
 
-    def _staged_rows(self, staged: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(f"{staged}/rows")
+    @property
+    def _view(self) -> str:
+        """The session's view of the folder, whose list of files all ``live`` results share."""
+        uri = files.full_uri(self.spark, self.path)
+        return f"_folder_{hashlib.sha1(uri.encode()).hexdigest()}"
 
 
 def dated_table(spark: SparkSession, path: str, schema: Schema) -> Table:

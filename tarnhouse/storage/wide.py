@@ -1,106 +1,168 @@
-"""Storing delimited text in the columns that its own header names.
+"""Storing delimited text as Parquet files in the columns that its own header names.
 
-The input is *chunks*: rows with a ``header`` array, a run of ``records`` (arrays of fields) and the
-number of the ``first_line``. Every value is stored as text, and an empty one as null. Column names
-are in lower case, since Spark ignores case; each line also keeps its header exactly as it came.
+Text comes and goes in *chunks*: rows with a ``header`` array, a run of ``records`` (arrays of
+fields) and the number of the ``first_line``. Every value is stored as text, and an empty one as
+null. Spark's writer gives all files of a job the same columns, so here the tasks write and read the
+files through Arrow, and no header has any bearing on another's file.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.text import distinct_names, places_of, quoted, text_array
-from tarnhouse.operators.joins import join_group_facts
+from tarnhouse.schemas import Schema
+from tarnhouse.sources.tasks import map_arrow_rows, map_rows
 from tarnhouse.storage import files
 from tarnhouse.storage.scratch import materialize
-from tarnhouse.storage.table import gathered, overwrite_partitions
 
-# A "header" with more names than this is data that lacks one, and no Parquet table could hold it.
-MAX_COLUMNS = 20_000
+# Columns that every file has: the number of the line, and any fields beyond the header.
+LINE, SURPLUS = "_line", "_surplus"
 
-# Columns that every wide table has: the header as a JSON array, the number of the line (null on
-# the one row that stands for a header without lines), and any fields beyond the header.
-HEADER, LINE, SURPLUS = "_header", "_line", "_surplus"
+WRITTEN: Schema = {
+    "path": "string",
+    "header": "array<string>",
+    "row_count": "bigint",
+    "filled_cells": "bigint",
+}
 
-_CHUNK = ("header", "first_line", "records")
+_CHUNK = ("path", "header", "first_line", "records")
+_ROW_GROUP_BYTES, _CELLS_PER_CHUNK = 64 * 2**20, 2**16
 
 
-def write_wide(chunks: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that the chunks fall in. Their other columns go on every line.
+def write_wide(
+    chunks: DataFrame, root: str, make_room: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """Write the chunks to their ``path`` below ``root``, and describe each file as ``WRITTEN``.
 
-    The chunks are read twice, first for their column names, so they should be materialized.
+    The chunks of a file must follow each other in one partition and share a header; their further
+    columns go on every line. The header is also kept, exactly as it came, in the file's metadata.
+    Only when all files are complete is ``make_room`` called, and are they moved into place.
     """
+    spark = chunks.sparkSession
     labels = [column for column in chunks.columns if column not in _CHUNK]
-    headers = _with_column_names(chunks.select("header").distinct(), labels)
-    found = headers.select(F.posexplode("names").alias("at", "name"))
-    ordered = found.groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name")
-    columns = [row.name for row in ordered.take(MAX_COLUMNS + 1)]
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the headers for {path} name more than {MAX_COLUMNS} columns")
-
-    record, width = F.col("record"), F.size("header")
-    lines = (
-        _with_column_names(gathered(chunks, partition_by), labels)
-        .withColumn("places", places_of(text_array(columns), F.col("names")))
-        .withColumn(HEADER, F.to_json("header"))
-        .select("*", F.posexplode_outer("records").alias("offset", "record"))
-    )
-    cells = [
-        F.expr(f"nullif(get(record, places[{index}]), '')").alias(name)
-        for index, name in enumerate(columns)
-    ]
-    surplus = F.when(F.size(record) > width, F.slice(record, width + 1, F.size(record)))
-    line = F.col("first_line") + F.col("offset")
-    table = lines.select(*cells, surplus.alias(SURPLUS), line.alias(LINE), HEADER, *labels)
-    overwrite_partitions(table, path, partition_by)
-
-
-def has_partitions(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``; before that, the table has no columns to read."""
-    return files.count_names(spark, path, "*=*") > 0
-
+    with files.working_folder(spark, f"{root}/_staging") as staging:
+        write = partial(_write_files, staging, labels)
+        written = materialize(map_arrow_rows(chunks, write, WRITTEN | {"staged": "string"}))
+        make_room()
+        move = partial(_move_files, files.full_uri(spark, root))
+        map_rows(written.select("staged", "path"), move, {"path": "string"}).count()
+    return written.drop("staged")
 
-def read_wide(spark: SparkSession, path: str) -> DataFrame:
-    """The stored lines, with every column that any partition has."""
-    return spark.read.option("mergeSchema", True).parquet(path)
 
+def read_wide(listing: DataFrame, labels: Schema | None = None) -> DataFrame:
+    """The chunks of the files at each ``path``, a full URI, beside the listing's other columns.
 
-def header_names() -> Column:
-    """The names in a stored line's header, exactly as they came."""
-    return F.from_json(HEADER, "array<string>")
-
-
-def cell_columns(wide: DataFrame, labels: Sequence[str]) -> list[str]:
-    """The columns that come from headers, given the ``labels`` that the chunks carried."""
-    return [name for name in wide.columns if name not in (HEADER, LINE, SURPLUS, *labels)]
+    The stored columns named in ``labels`` come as arrays, with a value for each record.
+    """
+    arrays = {name: f"array<{kind}>" for name, kind in (labels or {}).items()}
+    content = {"header": "array<string>", "records": "array<array<string>>"}
+    schema = dict(listing.dtypes) | content | arrays
+    return map_rows(listing, partial(_read_files, list(arrays)), schema, batch_rows=16)
 
 
-def as_cells(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per line and column of its own header, with ``column_no`` counting from 1."""
-    columns = cell_columns(wide, labels)
-    stored = text_array(columns)
-    headers = wide.groupBy(HEADER).count().withColumn("header", header_names())
-    layouts = materialize(
-        _with_column_names(headers, labels).withColumn("places", places_of(F.col("names"), stored))
-    )
-    values = F.array(*map(quoted, columns)).cast("array<string>").alias("values")
-    lines = wide.where(F.col(LINE).isNotNull()).select(*labels, HEADER, LINE, values)
+def as_cells(listing: DataFrame, labels: Schema) -> DataFrame:
+    """One row per stored line and column of its own header, with ``column_no`` counting from 1."""
+    chunks = read_wide(listing.select("path"), labels | {LINE: "bigint"})
     return (
-        join_group_facts(lines, layouts, [HEADER], size="count")
-        .select("*", F.posexplode("places").alias("index", "place"))
+        chunks.select("header", F.inline(F.arrays_zip("records", LINE, *labels)))
+        .select("*", F.posexplode("header").alias("index", "column_name"))
         .select(
             *labels,
             F.col(LINE).cast("int").alias("line_no"),
             (F.col("index") + 1).alias("column_no"),
-            F.get("header", "index").alias("column_name"),
-            F.get("values", "place").alias("cell"),
+            "column_name",
+            F.get("records", "index").alias("cell"),
         )
     )
 
 
-def _with_column_names(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add the ``names`` of the columns that each row's ``header`` is stored in."""
-    lowered = rows.withColumn("names", F.transform("header", lambda name: F.lower(name)))
-    taken = (HEADER, LINE, SURPLUS, *labels)
-    return lowered.withColumn("names", distinct_names(F.col("names"), taken))
+def _column_names(header: Sequence[str], labels: Sequence[str]) -> list[str]:
+    """Spark ignores case, so names that it couldn't tell apart get ``#<position>``."""
+    names, taken = [], {"", LINE, SURPLUS, *labels}
+    for position, name in enumerate(header, 1):
+        names.append(f"{name}#{position}" if name.lower() in taken or "#" in name else name)
+        taken.add(name.lower())
+    return names
+
+
+def _as_lines(chunk: pa.StructScalar, names: Sequence[str], labels: Sequence[str]) -> pa.Table:
+    records = chunk["records"].values
+    fields, sizes = records.flatten(), records.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    # The index -1 stands for a field that a short record lacks.
+    is_empty = np.append(pc.binary_length(fields).to_numpy() == 0, True)
+    columns = {}
+    for index, name in enumerate(names):
+        places = np.where(index < sizes, starts + index, -1)
+        columns[name] = fields.take(pa.array(places, mask=is_empty[places]))
+    overlong = pa.array(np.arange(len(records)), mask=sizes <= len(names))
+    columns[SURPLUS] = pc.list_slice(records.take(overlong), len(names))
+    columns[LINE] = chunk["first_line"].as_py() + np.arange(len(records))
+    return pa.table(columns | {label: pa.repeat(chunk[label], len(records)) for label in labels})
+
+
+def _write_files(
+    staging: str, labels: Sequence[str], chunks: Iterator[pa.StructScalar]
+) -> Iterator[dict]:
+    system, folder = files.open_folder(staging)
+    by_file = groupby(chunks, lambda chunk: (chunk["path"].as_py(), chunk["header"].as_py()))
+    for (path, header), own in by_file:
+        written = {"path": path, "header": header, "row_count": 0, "filled_cells": 0}
+        written["staged"] = f"{folder}/{uuid.uuid4().hex}"
+        groups = _row_groups(own, _column_names(header, labels), labels, written)
+        first = next(groups)
+        schema = first.schema.with_metadata({"header": json.dumps(header)})
+        with pq.ParquetWriter(written["staged"], schema, system, compression="snappy") as writer:
+            writer.write_table(first)
+            for group in groups:
+                writer.write_table(group)
+        yield written
+
+
+def _row_groups(
+    chunks: Iterable[pa.StructScalar], names: Sequence[str], labels: Sequence[str], counts: dict
+) -> Iterator[pa.Table]:
+    waiting, size = [], 0
+    for chunk in chunks:
+        if size >= _ROW_GROUP_BYTES:
+            yield pa.concat_tables(waiting)
+            waiting, size = [], 0
+        records = chunk["records"].values
+        counts["row_count"] += len(records)
+        counts["filled_cells"] += pc.not_equal(records.flatten(), "").true_count
+        waiting.append(_as_lines(chunk, names, labels))
+        size += waiting[-1].nbytes
+    yield pa.concat_tables(waiting)
+
+
+def _move_files(root: str, written: Iterator[dict]) -> Iterator[dict]:
+    system, folder = files.open_folder(root)
+    for file in written:
+        # An earlier attempt of this task may have moved it already.
+        if system.get_file_info(file["staged"]).type != fs.FileType.NotFound:
+            path = f"{folder}/{file['path']}"
+            system.create_dir(path.rpartition("/")[0])
+            system.move(file["staged"], path)
+        yield file
+
+
+def _read_files(labels: Sequence[str], listing: Iterator[dict]) -> Iterator[dict]:
+    for entry in listing:
+        system, path = files.open_folder(entry["path"])
+        with pq.ParquetFile(path, filesystem=system) as file:
+            header = json.loads(file.metadata.metadata[b"header"])
+            lines = _CELLS_PER_CHUNK // (len(header) + 1) + 1
+            for batch in file.iter_batches(lines, use_threads=False):
+                cells = [own.to_numpy(zero_copy_only=False) for own in batch.columns[: len(header)]]
+                chunk = {"header": header, "records": np.column_stack(cells).tolist()}
+                yield entry | chunk | {label: batch[label].to_pylist() for label in labels}

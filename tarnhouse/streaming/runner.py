@@ -1,7 +1,6 @@
 """Reading a folder as a stream, and keeping a table up to date from one."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnhouse.functions.times import month_of
 from tarnhouse.operators.joins import replacing_by
 from tarnhouse.schemas import Schema, ddl
+from tarnhouse.session import preferring
 from tarnhouse.storage.table import Table
 
 # State goes to RocksDB, since the default store fills the heap, and a batch saves only its changes.
@@ -28,7 +28,8 @@ class Sink(NamedTuple):
 
     With an ``interval`` such as ``"15 minutes"`` the job runs until it is stopped. Without one it
     handles all input that is there, and ends. Tables over time get a partition for each month, or
-    with ``daily`` for each day, which suits one so large that rewriting a month is too much.
+    with ``daily`` for each day, which suits one so large that rewriting a month is too much. Tables
+    that keep single lines or readings always go by day.
     """
 
     target: str
@@ -42,6 +43,10 @@ class Sink(NamedTuple):
         period = (day if self.daily else month_of(day)).cast("string")
         return rows.withColumn("period", F.coalesce(period, F.lit("undated")))
 
+    def by_day(self) -> "Sink":
+        """The same sink with a partition for each day."""
+        return self._replace(daily=True)
+
 
 class LiveTable(NamedTuple):
     """A table and the running query that maintains it."""
@@ -81,7 +86,7 @@ def start(
         .option("checkpointLocation", sink.checkpoint)
         .trigger(**trigger)
     )
-    with _state_on_disk(stream.sparkSession):
+    with preferring(stream.sparkSession, _STATE_SETTINGS):
         return LiveTable(table, writer.start())
 
 
@@ -89,16 +94,3 @@ def keep_current(results: DataFrame, keys: Sequence[str], partition: str, sink:
     """Store a streaming aggregate: the rows that a batch changes replace those with their keys."""
     table = Table(results.sparkSession, sink.target, dict(results.dtypes), (partition,))
     return start(results, table, lambda table, rows: table.upsert(rows, replacing_by(keys)), sink)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -8,7 +8,7 @@ from tarnhouse.models import silver
 from tarnhouse.operators.joins import null_safe_join
 from tarnhouse.operators.rows import greatest_per_key
 from tarnhouse.quality.rules import SALES_NOT_NULL, SALES_UNIQUE
-from tarnhouse.storage.scratch import materialized
+from tarnhouse.storage.scratch import Steps
 from tarnhouse.storage.table import Table
 from tarnhouse.streaming.runner import LiveTable, Sink, keep_current, start
 
@@ -51,27 +51,30 @@ def audit_counts(lines: DataFrame, sink: Sink, window: str = "15 minutes") -> Li
     return keep_current(sink.with_period(counts, "window_start"), ["window_start"], "period", sink)
 
 
-def unique_lines(lines: DataFrame, sink: Sink) -> LiveTable:
+def unique_lines(lines: DataFrame, sink: Sink, buckets: int = 4) -> LiveTable:
     """One line for each audited key, however far apart its repeats arrive.
 
     The table is as large as the sales, so it serves as its own state. Lines with a new key, which
-    are nearly all, are appended; a period is rewritten only if one of its stored lines is beaten.
+    are nearly all, are appended. A day is cut into ``buckets`` parts by file name, and only a part
+    in which a stored line is beaten is rewritten; the number must stay the same for one table.
     """
-    lines = sink.with_period(lines, "sale_date")
-    table = Table(lines.sparkSession, sink.target, dict(lines.dtypes), ("period",))
+    part = F.concat_ws("_", "period", F.pmod(F.xxhash64("_filename"), buckets))
+    lines = sink.by_day().with_period(lines, "sale_date").withColumn("part", part).drop("period")
+    table = Table(lines.sparkSession, sink.target, dict(lines.dtypes), ("part",))
     return start(lines, table, _merge_lines, sink)
 
 
 def _merge_lines(table: Table, batch: DataFrame) -> None:
     table.finish_interrupted_rewrite()
     key, standing, held = SALES_UNIQUE.columns, F.struct(*PRECEDENCE), F.col("held")
-    # The key names the file, so only stored lines of the batch's own files need to be compared.
-    sources = batch.select("_filename", "period").distinct()
-    rivals = table.read(table.partitions_of(batch)).join(sources, "_filename", "semi")
-    best = greatest_per_key(batch, key, PRECEDENCE)
-    compared = null_safe_join(best, rivals.select(*key, standing.alias("held")), key, "left")
-
-    with materialized(compared.where(held.isNull() | (standing > held))) as winners:
+    with Steps() as steps:
+        best = steps.store(greatest_per_key(batch, key, PRECEDENCE))
+        # The key names the file, so only stored lines of the batch's own files need comparing.
+        sources = steps.store(best.select("_filename").distinct())
+        rivals = table.read(table.partitions_of(best))
+        rivals = null_safe_join(rivals, sources, ["_filename"], "semi")
+        compared = null_safe_join(best, rivals.select(*key, standing.alias("held")), key, "left")
+        winners = steps.store(compared.where(held.isNull() | (standing > held)))
         beaten = winners.where(held.isNotNull())
         contested = table.partitions_of(beaten)
 

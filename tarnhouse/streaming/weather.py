@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.models import silver
-from tarnhouse.operators.joins import null_safe_join
+from tarnhouse.operators.joins import null_safe_join, replacing_by
 from tarnhouse.schemas import PLACE, WEATHER_DAILY, WEATHER_MEASURES
+from tarnhouse.storage.scratch import Steps
 from tarnhouse.storage.table import Table
 from tarnhouse.streaming.runner import LiveTable, Sink, keep_current, start
 
@@ -14,18 +15,24 @@ def daily_summary(readings: DataFrame, sink: Sink) -> LiveTable:
     """The weather per city and day. A re-sent reading counts once, a corrected one again.
 
     The different readings are kept in a table beside the checkpoint. A stream's own
-    ``dropDuplicates`` would send every copy of a reading to the same task.
+    ``dropDuplicates`` would send every copy of a reading to the same task. A batch reads only
+    its own days of that table, and summarises only the cities and days that it has readings for.
     """
+    sink, day = sink.by_day(), [*PLACE, "period"]
     timed = readings.where(F.col("timestamp").isNotNull())
     stream = sink.with_period(timed.select(*PLACE, "timestamp", *WEATHER_MEASURES), "timestamp")
     spark, schema = stream.sparkSession, WEATHER_DAILY | {"readings": "bigint", "period": "string"}
     seen = Table(spark, f"{sink.checkpoint}/readings", dict(stream.dtypes), ("period",))
 
     def summarise(table: Table, batch: DataFrame) -> None:
-        periods = seen.partitions_of(batch)
-        seen.append(null_safe_join(batch.distinct(), seen.read(periods), batch.columns, "anti"))
-        days = silver.weather_daily(seen.read(periods), F.count("*").alias("readings"))
-        table.replace_partitions(sink.with_period(days, "date"))
+        with Steps() as steps:
+            arrived = steps.store(batch.distinct())
+            held = seen.read(seen.partitions_of(arrived))
+            held = steps.store(null_safe_join(held, arrived.select(*day), day, "semi"))
+            new = null_safe_join(arrived, held, batch.columns, "anti")
+            seen.append(new)
+            days = silver.weather_daily(held.unionByName(new), F.count("*").alias("readings"))
+            table.upsert(sink.with_period(days, "date"), replacing_by(day))
 
     return start(stream, Table(spark, sink.target, schema, ("period",)), summarise, sink)
 

@@ -89,12 +89,35 @@ def test_a_stream_catches_up_and_ends(lake, result_of):
     assert Path(lake, "tables/stream_city_daily_revenue/period=2024-03-09").is_dir()
 
 
+def test_an_unusable_required_download_sets_the_exit_status(spark, table, tmp_path):
+    cut_off = table(schemas.INDICATOR_REPLIES, *samples.indicator_replies((april(1), 200, "[{}, [")))
+    no_zip = table(schemas.GTFS_ARCHIVES, (1, april(1), "prague", 200, b"<html>"))
+    for source, replies in {"indicators": cut_off, "transit": no_zip}.items():
+        replies.write.parquet(f"{tmp_path}/{source}")
+        command = ["ingest", f"{tmp_path}/lake", source, "--replies", f"{tmp_path}/{source}"]
+        assert cli.main(command, spark) == 1
+
+
+def test_sql_sees_the_raw_tables(lake, result_of):
+    assert_rows(result_of("sql", lake, "SELECT count(*) AS n FROM raw.csv_sales"), [(2,)])
+
+
+def test_upkeep_that_finds_nothing_to_do_changes_no_layer(spark, lake, result_of):
+    assert cli.main(["compact", lake], spark) == cli.main(["withdraw", lake, "x.csv"], spark) == 0
+    counted = result_of("reconcile", lake).drop("first_ingested_at")
+    assert_rows(counted, [("shop.csv", 2, 0, 2, 0, 2, 15.0)])
+
+
 def test_the_raw_layer_can_be_registered(spark, lake):
     database = f"raw_{uuid.uuid4().hex}"
     assert cli.main(["register", lake, "--database", database], spark) == 0
     assert_rows(spark.sql(f"SELECT _filename FROM {database}.csv_sales"), [("shop.csv",)] * 2)
     assert_rows(spark.sql(f"SELECT stop_lat FROM {database}.gtfs_stops"), [(50.0,)])
 
+    # As if the process had ended, and its catalog with it.
+    spark.sql(f"DROP TABLE {database}.gtfs_stops")
+    assert cli.main(["sql", lake, f"TABLE {database}.gtfs_stops"], spark.newSession()) == 0
+
 
 def test_help_describes_every_report(capsys):
     with pytest.raises(SystemExit):

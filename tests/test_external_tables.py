@@ -24,6 +24,8 @@ def test_registering_again_finds_new_folders_and_changes_no_file(spark, table, t
         assert spark.table(f"{database}.csv_sales").count() == day
         assert set(Path(location).rglob("*.parquet")) == landed
     assert [found.tableType for found in spark.catalog.listTables(database)].count("EXTERNAL") == 6
+    with pytest.raises(ValueError, match="already stands for"):
+        catalog.register_tables(spark, str(tmp_path / "elsewhere"), database)
 
 
 def test_registered_tables_hold_all_input_rows(spark, small_dir):

@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tarnhouse import schemas
 from tarnhouse.analytics import feeds
 from tarnhouse.plans import transit
 from tarnhouse.reports import REPORTS
-from tarnhouse.sources import gtfs
+from tarnhouse.sources import gtfs, timetable
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.samples import april, feed_archive
@@ -27,25 +28,29 @@ def downloads(table):
     return build
 
 
+def typed(spark, target, entity):
+    return timetable.typed_records(gtfs.landed_tables(spark, target), target, entity)
+
+
 def test_a_rerun_replaces_only_the_entities_it_holds(spark, downloads, target):
     whole = feed_archive(stops=STOPS + "1,50,14.4", routes="route_type,route_id\n3,007\nbus,008")
     gtfs.land_feeds(downloads((april(1), "a/b", whole), (april(1), "01", whole)), target)
     stops_only = feed_archive(stops="﻿stop_lat,stop_id\r\n\r\nnorth,02\r\n")
     gtfs.land_feeds(downloads((april(1, 9), "a/b", stops_only)), target)
 
-    stops = gtfs.typed_records(spark, target, "stops", schemas.GTFS_STOPS)
+    stops = typed(spark, target, "stops")
     assert_rows(
         stops.select("feed", "stop_id", "stop_lat", "stop_lon", "_ingested_at"),
         [("a/b", "02", None, None, april(1, 9)), ("01", "1", 50.0, 14.4, april(1))],
     )
-    routes = gtfs.typed_records(spark, target, "routes", schemas.GTFS_ROUTES).where("feed = 'a/b'")
+    routes = typed(spark, target, "routes").where("feed = 'a/b'")
     assert_rows(routes.select("route_id", "route_type"), [("007", 3), ("008", None)])
 
 
 def test_a_damaged_archive_is_reported_and_writes_nothing(spark, downloads, target):
     sound = feed_archive(stops=STOPS + "1,50,14.4")
     damaged = [b"<html>", None, sound[:-30], sound.replace(b"1,50", b"2,50")]
-    problems = gtfs.land_feeds(downloads(*[(april(1), "a", body) for body in damaged]), target)
+    _, problems = gtfs.land_feeds(downloads(*[(april(1), "a", body) for body in damaged]), target)
     assert_rows(problems.select("problem"), [("the body is not a readable ZIP",)] * len(damaged))
     assert gtfs.stored_tables(spark, target).isEmpty()
 
@@ -62,10 +67,65 @@ def test_each_feeds_stops_are_replaced_whole(lake, downloads):
     assert_rows(hubs.select("feed", "region", "total_stops"), expected)
     assert violations == {"stops_not_null": 0, "stop_coordinates": 1, "stops_unique": 1}
 
-    replayed = transit.archives_to_hubs(lake, downloads(first[0])).result
+    replayed = transit.archives_to_hubs(lake, downloads(*first)).result
     assert_rows(replayed.select("feed", "region", "total_stops"), expected)
 
 
+def test_the_latest_sound_archive_wins_in_any_order(spark, table, lake):
+    def archive(number, stop):
+        return (number, april(1), "a", 200, feed_archive(stops=f"{STOPS}{stop},50,14.4"))
+
+    *facts, body = archive(12, "torn")
+    for batch in ([archive(9, "new"), (*facts, body.replace(b"torn", b"TORN"))], [archive(1, "old")]):
+        transit.archives_to_hubs(lake, table(schemas.GTFS_ARCHIVES, *batch))
+    for folder in (lake.raw("gtfs/stops"), transit.feed_stops(lake).path):
+        assert_rows(spark.read.parquet(folder).select("stop_id"), [("new",)])
+
+
+def test_feeds_keep_their_own_columns_and_report_their_own_damage(downloads, target):
+    members = {
+        "plain": "Stop_ID,extra\n01,x",
+        "wide": ",".join(f"c{number}" for number in range(21_000)) + "\n1",
+        "quote": 'stop_id\n1\n"2\n3',
+        "latin": b"stop_id\nPlze\xf2\n2",
+    }
+    archives = [(april(1), feed, feed_archive(stops=text)) for feed, text in members.items()]
+    tables, problems = gtfs.land_feeds(downloads(*archives), target)
+    assert dict(tables[["feed", "row_count"]].collect()) == dict(plain=1, wide=1, quote=2, latin=2)
+    assert dict(problems.where("problem LIKE 'stops%'")[["feed", "problem"]].collect()) == {
+        "quote": "stops.txt has a quote that is not closed",
+        "latin": "stops.txt has bytes that are not UTF-8",
+    }
+    names = pq.read_schema(f"{target}/stops/feed=plain/ingest_date=2025-04-01/data.parquet").names
+    assert [name for name in names if not name.startswith("_")] == ["Stop_ID", "extra"]
+
+
+def test_typing_flags_bad_values_and_replaces_only_what_it_is_given(spark, downloads, tmp_path):
+    def land(*archives):
+        tables = gtfs.land_feeds(downloads(*archives), f"{tmp_path}/landed").rows
+        timetable.store_typed(tables, f"{tmp_path}/landed", str(tmp_path))
+
+    header = "stop_sequence,Trip_ID,arrival_time,stop_id,stop_id\n"
+    calls = feed_archive(stop_times=header + "3.0,t,25:00:00,NA,x\n1.5,t,8:60:00, 01")
+    land(*[(april(1), feed, calls) for feed in ("kept", "emptied")])
+    land((april(1, 9), "emptied", feed_archive(stop_times=header)))
+    stored = timetable.typed_table(spark, str(tmp_path), "stop_times").read()
+    assert_rows(
+        stored.drop("departure_time", "_ingested_at", "ingest_date"),
+        [
+            (None, "25:00:00", "NA", 3, "kept", ""),
+            (None, None, " 01", None, "kept", "arrival_time,stop_sequence"),
+        ],
+    )
+
+
+def test_the_typed_timetable_equals_reading_each_archive(spark, medium_dir):
+    declared = {entity: schemas.INPUT_TABLES[f"gtfs_{entity}"] for entity in timetable.ENTITIES}
+    found = REPORTS["gtfs_typed_timetable"](spark, medium_dir)
+    expected, columns = brute_force.typed_timetable(medium_dir, declared), found.columns
+    assert_rows(found, [tuple(map(row.get, columns)) for row in expected])
+
+
 def test_a_trip_under_two_services_counts_once_a_day(downloads):
     calendar = "service_id,monday,tuesday,start_date,end_date\n"
     calendar += "a,1,1,20250407,20250408\nb,1,0,20250401,20250414\nc,1,1,20250431,20250501"

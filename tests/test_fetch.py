@@ -1,6 +1,7 @@
 """Downloading, with made-up transports in place of the network."""
 
 import io
+import json
 import urllib.error
 import urllib.request
 
@@ -97,9 +98,9 @@ def test_every_source_goes_from_its_service_to_the_raw_layer(requests, lake):
     def transport(url, timeout):
         return 200, next(body for service, body in bodies.items() if url.startswith(service))
 
-    replies = download.download(lake, requests, april(1), fetch.LiveService(transport))
-    for source, land in raw_layer.LANDING_JOBS.items():
-        land(lake, replies[source])
+    for source, asked in requests.items():
+        run = endpoints.in_runs(asked, [april(1)])
+        download.ingest(lake, source, run, fetch.LiveService(transport))
 
     assert {name: raw.read().count() for name, raw in raw_layer.raw_tables(lake).items()} == {
         "csv_sales": 0,
@@ -111,3 +112,37 @@ def test_every_source_goes_from_its_service_to_the_raw_layer(requests, lake):
         "gtfs_trips": 1,
         "gtfs_stop_times": 0,
     }
+
+
+def test_a_series_lands_only_once_all_its_pages_are_sound(table, lake, tmp_path):
+    def ingest(cut_off):
+        def transport(url, timeout):
+            page = int(url.partition("&page=")[2] or 1)
+            with open(tmp_path / "asked", "a") as asked:
+                asked.write(str(page))
+            body = json.dumps([{"page": page, "pages": 3}, [{"date": 2020 + page, "value": 1}]])
+            return 200, body.encode()[: -1 if page == cut_off else None]
+
+        download.ingest(lake, "indicators", requests, fetch.LiveService(transport))
+
+    country = table({"country_code": "string"}, ("CZ",))
+    requests = endpoints.in_runs(endpoints.indicator_requests(country, indicators=["X"]), [april(1)])
+    raw = raw_layer.raw_tables(lake)["indicator_values"]
+    with pytest.raises(fetch.FetchFailed, match="page=3: the body is not a JSON array"):
+        ingest(cut_off=3)
+    assert raw.read().isEmpty()
+
+    ingest(cut_off=1)
+    assert_rows(raw.read().select("year"), [(2021,), (2022,), (2023,)])
+    assert sorted((tmp_path / "asked").read_text()) == list("1233")
+    assert lake.spark.read.parquet(lake.replies("indicators")).count() == 4
+
+
+def test_a_feed_with_a_wrong_checksum_fails_the_run_but_not_the_other_feeds(table, lake):
+    sound = feed_archive(stops="stop_id\nfirst")
+    bodies = {"a": sound, "b": sound.replace(b"first", b"FIRST")}
+    feeds = table({"feed": "string", "url": "string"}, ("a", "a"), ("b", "b"))
+    service = fetch.LiveService(lambda url, timeout: (200, bodies[url]))
+    with pytest.raises(fetch.FetchFailed, match="b: the body is not a readable ZIP"):
+        download.ingest(lake, "transit", endpoints.in_runs(feeds, [april(1)]), service)
+    assert_rows(raw_layer.raw_tables(lake)["gtfs_stops"].read().select("feed"), [("a",)])

@@ -4,11 +4,13 @@ from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tarnhouse import schemas
 from tarnhouse.domain import Box
-from tarnhouse.models import gold_economy, gold_sales, gold_transit, queries, silver
+from tarnhouse.models import bronze, gold_economy, gold_sales, gold_transit, queries, silver
 from tarnhouse.models.views import VIEWS, View, publish_models
+from tarnhouse.plans.build import open_views
 from tests.compare import assert_rows, rows_of
 from tests.samples import figures, march, reading, sale, stop
 
@@ -87,6 +89,42 @@ def test_growth_is_measured_from_the_last_year_with_a_population(indicators):
     ]
 
 
+def test_exact_halves_round_away_from_zero(table):
+    values = table(
+        schemas.INDICATOR_VALUES,
+        *figures("CZ", 2018, population=20000),
+        *figures("CZ", 2019, population=20201),
+        *figures("AT", 2019, population=20000),
+        *figures("AT", 2020, population=19799, gdp_usd=1, inflation_pct=1.1, unemployment_pct=2.6),
+    )
+    yearly = silver.economic_indicators(values)
+    growth = gold_economy.population_trends(yearly).select("growth_pct").dropna()
+    assert rows_of(growth) == [(-1.01,), (1.01,)]
+    scores = gold_economy.development_scores(gold_economy.cost_of_living(yearly))
+    assert rows_of(scores.select("development_score")) == [(99.08,)]
+
+
+def test_an_absurd_price_counts_as_nothing(table):
+    lines = [sale(unit_price=price, quantity=2) for price in (5.0, 1e26, 1.7e308)]
+    sales = silver.sales(table(schemas.CSV_SALES, *lines, lines[-1] | {"currency": None}))
+    assert_rows(gold_sales.revenue_by_city(sales), [("Prague", "CZ", 10.0, 1, 10.0)])
+
+
+def test_views_read_nothing_until_queried_and_then_show_later_loads(spark, table, lake):
+    def load(*lines):
+        source = table(schemas.CSV_SALES, *lines)
+        bronze.refresh_range(bronze.SALES, source, lake.stored("bronze_sales"))
+
+    load(sale())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(DataFrameWriter, "parquet")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup()
+        open_views(lake)
+        assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) == max(jobs)
+    load(sale(quantity=2), sale(sale_date=march(2)))
+    assert_rows(spark.sql("SELECT total_revenue_eur FROM gold_sales_analytics"), [(30.0,)])
+
+
 def test_the_city_index_has_a_row_per_weather_day_of_the_latest_year(table, indicators):
     readings = table(
         schemas.WEATHER_READINGS,

@@ -46,8 +46,8 @@ def test_previous_values_cross_the_edges_of_slices(skewed):
 
 
 def test_ranks_hold_for_a_huge_tie(skewed):
-    found = ordering.with_descending_rank(skewed, ["key"], "rank")
-    plain = skewed.select("*", F.rank().over(Window.orderBy(F.desc_nulls_last("key"))))
+    found = ordering.with_weight_ahead(skewed, [F.isnull("key"), -F.col("key")], F.lit(1))
+    plain = skewed.select("*", F.rank().over(Window.orderBy(F.desc_nulls_last("key"))) - 1)
     assert_rows(found, rows_of(plain))
 
 

@@ -3,10 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarnhouse import schemas
 from tarnhouse.sources import indicators, statistics, weather
-from tarnhouse.storage import wide
 from tests.compare import assert_rows
 from tests.samples import april, indicator_replies, series, weather_replies
 
@@ -15,6 +15,7 @@ def test_each_kind_of_indicator_body(table):
     sound = {
         '[{}, [{"date": "2020", "value": 0}, {"date": 2021, "value": "1.5e2"}]]': 2,
         '[{}, [{"date": "soon", "value": null}, {"date": "2020"}]]': 0,
+        '[{"page": 1, "page": 1}, [{"date": "2020", "value": null, "value": 2}]]': 1,
         **dict.fromkeys(["[]", '[{"message": "none"}]', "[{}, null]", "[{}, []]"], 0),
     }
     unsound = [
@@ -60,6 +61,7 @@ def test_each_kind_of_weather_body(table, target):
         ),
         '{"current": {"time": "dawn", "temperature_2m": 7}}': (None, 7.0),
         '{"current": {"time": null, "temperature_2m": "7"}}': (april(1), None),
+        '{"current": {"temperature_2m": 1, "temperature_2m": 2}}': (april(1), 2.0),
         "{}": (april(1), None),
     }
     unusable = ['{"current": null}', '{"current": []}', "[{}]", '{"current": {', "{} {}", None]
@@ -98,12 +100,12 @@ def test_a_statistics_rerun_replaces_only_the_datasets_it_got(spark, slices, tar
         (april(1, 9), "nama_10_gdp", "geo\t2021\nAT\t1\t2"),
         (april(1, 9), "unheard_of", "geo\t2021\nAT\t1"),
     )
-    assert statistics.land_statistics(rerun, target).count() == 2
+    assert statistics.land_statistics(rerun, target).problems.count() == 2
 
-    population = wide.read_wide(spark, f"{target}/population")
+    population = spark.read.parquet(f"{target}/population")
     assert_rows(population.select("ingest_date", "geo", "2021"), [(date(2025, 4, 1), "CZ", "2 p")])
     assert "2020" not in population.columns
-    gdp = wide.read_wide(spark, f"{target}/regional_gdp")
+    gdp = spark.read.parquet(f"{target}/regional_gdp")
     assert_rows(gdp.select("geo", "2020"), [("AT", "1")])
 
 
@@ -116,3 +118,28 @@ def test_unpivoting_keeps_a_row_for_every_missing_figure(spark, slices, target):
         statistics.long_table(spark, target).read().select("geo", "time", "value"),
         [(geo, f"202{n}", value) for geo in figures for n, value in enumerate(figures[geo])],
     )
+
+
+def test_an_older_run_never_replaces_a_newer_one(spark, table, slices, tmp_path):
+    for hour in (9, 2):
+        run = april(1, hour)
+        figure = table(schemas.INDICATOR_REPLIES, *indicator_replies((run, 200, series(hour))))
+        indicators.land_indicators(figure, f"{tmp_path}/indicators")
+        reading = table(schemas.WEATHER_REPLIES, *weather_replies((run, 200, "{}")))
+        weather.land_weather(reading, f"{tmp_path}/weather")
+        dataset = slices((run, "demo_pjan", f"geo\t2020\nAT\t{hour}"))
+        statistics.land_statistics(dataset, f"{tmp_path}/statistics")
+
+    for folder in ("indicators", "weather", "statistics/population"):
+        stored = spark.read.parquet(f"{tmp_path}/{folder}")
+        assert_rows(stored.select(schemas.load_time_column(stored.columns)), [(april(1, 9),)])
+
+
+def test_one_large_dataset_is_parsed_by_many_tasks(spark, slices, target):
+    lines = ["\t".join(f"{line * 100 + cell}" for cell in range(100)) for line in range(3001)]
+    replies = slices((april(1), "demo_pjan", "\n".join(lines)))
+    assert statistics.long_values(replies).select(F.spark_partition_id()).distinct().count() > 3
+
+    statistics.land_statistics(replies, target)
+    in_place = F.col("cell").cast("int") == F.col("line_no") * 100 + F.col("column_no") - 1
+    assert_rows(statistics.stored_cells(spark, target).groupBy(in_place).count(), [(True, 300_000)])

@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tarnhouse.operators.joins import replacing_by
 from tarnhouse.session import shared_folder
@@ -16,6 +15,7 @@ from tests.samples import stop_at
 
 SCHEMA = {"key": "string", "value": "int", "part": "int"}
 CHUNKS = {
+    "path": "string",
     "part": "string",
     "header": "array<string>",
     "first_line": "bigint",
@@ -42,8 +42,41 @@ def test_a_table_that_was_never_written_is_empty(spark, target):
 def test_replacing_touches_only_the_given_partitions(stored, table):
     stored.replace_partitions(table(SCHEMA, ("x", 9, 1)), also=[1, 2])
     assert_rows(stored.read(), [("x", 9, 1), ("d", 4, 3)])
-    codecs = {pq.read_metadata(f).row_group(0).column(0).compression for f in files_in(stored.path)}
-    assert codecs == {"SNAPPY"}
+    filled = [facts for facts in map(pq.read_metadata, files_in(stored.path)) if facts.num_rows]
+    assert {facts.row_group(0).column(0).compression for facts in filled} == {"SNAPPY"}
+
+
+def test_an_emptied_partition_is_empty_for_any_reader(spark, stored, table):
+    stored.replace_partitions(table(SCHEMA), also=[1, 2])
+    assert_rows(spark.read.parquet(stored.path), [("d", 4, 3)])
+    assert pq.read_table(stored.path).num_rows == 1
+
+
+def test_an_interrupted_rewrite_still_empties_its_partitions(stored):
+    with stop_at(Table, "replace_partitions"):
+        stored.rewrite(lambda: stored.read([1]).where("value = 1"), also=[1, 2])
+    stored.finish_interrupted_rewrite()
+    assert_rows(stored.read(), [("a", 1, 1), ("d", 4, 3)])
+
+
+def test_a_live_table_follows_writes_from_its_first_on(spark, table, target):
+    stored = Table(spark, target, SCHEMA, ("part",))
+    values = stored.live().select("value")
+    for number in (1, 2):
+        stored.append(table(SCHEMA, ("a", number, number)))
+    stored.replace_partitions(table(SCHEMA, ("a", 7, 1)))
+    assert_rows(values.alias("again"), [(7,), (2,)])
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    before = scratch.files.count_names(spark, shared_folder(spark))
+    with scratch.Steps() as steps:
+        rows = steps.store(spark.range(1))
+        for _ in range(3):
+            rows = steps.replace(rows, rows.selectExpr("id + 1 AS id"))
+            assert scratch.files.count_names(spark, shared_folder(spark)) == before + 1
+        assert_rows(rows, [(3,)])
+    assert scratch.files.count_names(spark, shared_folder(spark)) == before
 
 
 def test_an_upsert_matches_null_keys_and_leaves_other_files_alone(stored, table):
@@ -122,15 +155,17 @@ def test_any_header_survives_a_wide_table(spark, table, target):
     odd = ["Geo", "geo", "", "a.b `c`", "_line", "part", "x,y\\z"]
     chunks = table(
         CHUNKS,
-        ("odd", odd, 1, [list("1234567"), ["8", ""]]),
-        ("plain", ["geo", "2020"], 5, [["AT", "007"]]),
-        ("bare", ["unused"], 1, []),
+        ("odd/x.parquet", "odd", odd, 1, [list("1234567"), ["8", ""]]),
+        ("plain/x.parquet", "plain", ["geo", "2020"], 5, [["AT", "007", "surplus"]]),
+        ("bare/x.parquet", "bare", ["unused"], 1, []),
     )
-    wide.write_wide(chunks, target, ["part"])
-    lines = wide.read_wide(spark, target)
-    assert_rows(lines.where(F.col("part") == "plain").select("geo", "2020"), [("AT", "007")])
+    written = wide.write_wide(chunks, target)
+    assert_rows(written.select("row_count", "filled_cells"), [(2, 8), (1, 3), (0, 0)])
+    assert_rows(spark.read.parquet(f"{target}/plain"), [("AT", "007", ["surplus"], 5, "plain")])
+    assert spark.read.parquet(f"{target}/odd").columns[:3] == ["Geo", "geo#2", "#3"]
 
     expected = [("odd", 1, n, name, str(n)) for n, name in enumerate(odd, 1)]
     expected += [("odd", 2, n, name, "8" if n == 1 else None) for n, name in enumerate(odd, 1)]
     expected += [("plain", 5, 1, "geo", "AT"), ("plain", 5, 2, "2020", "007")]
-    assert_rows(wide.as_cells(lines, ["part"]), expected)
+    listing = scratch.files.list_files(spark, [target], "*.parquet")
+    assert_rows(wide.as_cells(listing, {"part": "string"}), expected)

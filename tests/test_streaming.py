@@ -1,6 +1,7 @@
 """Each streaming job gets its rows in two goes, and is killed once in the middle of the second."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -99,3 +100,25 @@ def test_sales_and_weather_meet_whichever_comes_first(streamed):
             ("Brno", "CZ", march(1), 1, 10.0, 1, 10.0, None),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "row"),
+    [
+        (sales.unique_lines, CSV_SALES, lambda day, n: sale(sale_date=march(day), quantity=n)),
+        (
+            weather.daily_summary,
+            WEATHER_READINGS,
+            lambda day, n: reading(timestamp=april(day), temperature_c=n),
+        ),
+    ],
+    ids=["sales", "weather"],
+)
+def test_a_late_row_rewrites_no_other_day(spark, table, tmp_path, target, state, job, schema, row):
+    def catch_up(*rows):
+        table(schema, *rows).write.mode("append").parquet(f"{tmp_path}/input")
+        job(parquet_stream(spark, f"{tmp_path}/input", schema), Sink(target, state)).when_done()
+        return set(Path(target).rglob("*.parquet"))
+
+    before = catch_up(row(1, 1), row(2, 1), row(3, 1))
+    assert len(before) == 3 and len(before & catch_up(row(2, 5))) == 2
