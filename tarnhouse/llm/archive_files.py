@@ -9,7 +9,7 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.sources.landing import open_folder
+from tarnhouse.storage.files import list_files, open_folder
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 3
@@ -17,9 +17,7 @@ _GZIP_LEVEL = 3
 
 def list_archives(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The ``path`` of every archive in or below a folder, plain or gzipped, in tasks by size."""
-    pattern = f"*.{{{extension},{extension}.gz}}"
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
-    return reader.option("pathGlobFilter", pattern).load(folder).select("path")
+    return list_files(spark, [folder], f"*.{{{extension},{extension}.gz}}").select("path")
 
 
 @contextmanager
