@@ -70,7 +70,8 @@ def read_records(stream: BinaryIO) -> Iterator[Record | Damage]:
                 version = 2 if content.startswith(b"2 ") else 1
                 fields = _HEADERS[version].fullmatch(line) or fields
             url, ip_address, date, content_type = (
-                fields[name].decode(errors="surrogateescape") for name in ("url", "ip", "date", "type")
+                fields[name].decode(errors="surrogateescape")
+                for name in ("url", "ip", "date", "type")
             )
             yield Record(offset, url, ip_address, _time(date), content_type, content)
     except (EOFError, zlib.error, BadGzipFile) as error:

@@ -48,7 +48,7 @@ def convert(
 
     A file's description becomes a ``warcinfo`` record, an HTTP or DNS answer a ``response``, and
     anything else a ``resource``. Of HTTP responses with equal payloads of ``min_revisit_bytes`` or
-    more, empty ones too, only one stays; each other is a ``revisit`` that refers to it. That one has
+    more, empty ones too, only one stays; each other is a ``revisit`` that refers to it. It has
     the least ``original_by``, a column over ``url``, ``date`` and ``http_header``: by default it is
     the earliest. Ties go to the least identifier.
 
@@ -130,7 +130,8 @@ class _Capture:
 
     def _media_type(self) -> str:
         declared = self.record.content_type
-        return declared if "/" in declared and declared.isprintable() else "application/octet-stream"
+        is_valid = "/" in declared and declared.isprintable()
+        return declared if is_valid else "application/octet-stream"
 
 
 def _read(source: str, path: str) -> Iterator[_Capture | arc.Damage]:

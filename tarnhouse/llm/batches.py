@@ -59,7 +59,8 @@ def on_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
     """The column that ``compute`` makes from chunks of whole texts, in which null is empty."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in balanced_slices(byte_sizes(texts))])
+        parts = balanced_slices(byte_sizes(texts))
+        return pa.concat_arrays([compute(texts[part]) for part in parts])
 
     run.__name__ = compute.__name__
     return F.arrow_udf(run, result_type)(F.coalesce(text.cast("string"), F.lit("")))

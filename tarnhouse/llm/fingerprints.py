@@ -66,7 +66,7 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def resemblance(a: Column, b: Column) -> Column:
-    """Estimate the share of two texts' shingles that both have; equal sketches, if empty, give 1."""
+    """Estimate the share of two texts' shingles that both have; two empty sketches give 1."""
     shared = F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
     return F.coalesce(shared, F.lit(1.0))
 

@@ -91,7 +91,8 @@ def apply_mix(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame
 
     Copies keep their ``doc_id``. Of rows that agree in id, source and text, one stands for all.
     """
-    wanted = plan.where(F.col("copies") > 0).groupBy(*_IDENTITY).agg(F.sum("copies").alias("copies"))
+    wanted = plan.where(F.col("copies") > 0)
+    wanted = wanted.groupBy(*_IDENTITY).agg(F.sum("copies").alias("copies"))
     rows = documents.select(*_identity(), F.struct("*").alias("row"))
     rows = rows.select(F.struct(*_IDENTITY).alias("key"), "row").dropDuplicates(["key"])
     chosen = rows.join(wanted.select(F.struct(*_IDENTITY).alias("key"), "copies"), "key")
@@ -114,7 +115,9 @@ def _sized(documents: DataFrame, preference: Column | None) -> DataFrame:
     chosen = F.sqrt("size") if preference is None else F.nanvl("given", F.lit(0.0))
     return (
         rows.groupBy(*_IDENTITY, "size")
-        .agg(F.count("*").alias("twins"), F.greatest(F.max(chosen), F.lit(1e-9)).alias("preference"))
+        .agg(
+            F.count("*").alias("twins"), F.greatest(F.max(chosen), F.lit(1e-9)).alias("preference")
+        )
         .withColumn("twin", F.explode(F.sequence(F.lit(1), "twins")))
         .drop("twins")
     )

@@ -106,7 +106,7 @@ def keep_one_per_component(documents: DataFrame, settings: MinHash = MinHash())
     Of several rows with a kept id, that with the longest text stays, and then the least text.
     """
     dropped = find_components(documents, settings).where(~F.col("kept")).select("doc_id")
-    named = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    named = documents.select("doc_id", F.struct("*").alias("row")).dropna(subset="doc_id")
     longest = [F.octet_length("row.text").desc(), "row.text"]
     kept = top_per_group(named.join(dropped, "doc_id", "anti"), ["doc_id"], longest, 1)
     return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))

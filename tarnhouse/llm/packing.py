@@ -30,7 +30,7 @@ def pack(
     ``length`` of them from ``start`` on, in ``ids`` as little-endian 32-bit numbers. It lies in
     ``sequence_id`` from ``offset`` on. Every id is in exactly one piece, and there are no gaps.
 
-    Documents follow each other in the order of the input's partitions and rows. Every row is packed,
+    Documents follow in the order of the input's partitions and rows. Every row is packed,
     also if it is repeated or has no id; a null or empty text is just ``end_id``.
     """
     if sequence_tokens < 1:
@@ -53,7 +53,7 @@ def pack(
         "doc_id",
         start.alias("start"),
         length.alias("length"),
-        F.substring("ids", (start * size + 1).cast("int"), (length * size).cast("int")).alias("ids"),
+        F.col("ids").substr(start * size + 1, length * size).alias("ids"),
         "doc_tokens",
         "sequence_id",
         (piece_first - window).alias("offset"),
@@ -75,7 +75,10 @@ def sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TO
     ids = F.aggregate("pieces", F.lit(b""), lambda so_far, next_one: F.concat(so_far, next_one.ids))
     boundaries = F.transform("pieces", lambda one: one.dropFields("ids"))
     return gathered.select(
-        "sequence_id", "n_tokens", F.concat(ids, padding).alias("ids"), boundaries.alias("boundaries")
+        "sequence_id",
+        "n_tokens",
+        F.concat(ids, padding).alias("ids"),
+        boundaries.alias("boundaries"),
     )
 
 

@@ -50,7 +50,7 @@ def verdict(text: Column, model: NgramModel, thresholds: Thresholds = Thresholds
         fields = {
             "n_words": words.counts,
             "word_chars": words.totals(pc.utf8_length(words.distinct).to_numpy()[words.codes]),
-            "n_symbols": np.array([len(raw) - len(raw.translate(None, SYMBOLS)) for raw in encoded]),
+            "n_symbols": [len(raw) - len(raw.translate(None, SYMBOLS)) for raw in encoded],
             "n_dup_lines": np.array([_repeated_lines(raw) for raw in encoded]),
             "n_repeat_words": words.repeated,
             "base_failed": failed,

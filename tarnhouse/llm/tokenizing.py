@@ -83,10 +83,10 @@ class Tokenizer:
 
     def _pieces(self, texts: pa.Array) -> tuple[list[str], list[int]]:
         """The pieces of all texts in order, and the offsets that bound each text among them."""
-        pieces, bounds = [], [0]
+        pieces, bounds, rule = [], [0], self._boundary
         for text in texts.to_pylist():
             start = 0
-            while self._boundary and (cut := self._boundary.search(text, start + self._piece_chars)):
+            while rule and (cut := rule.search(text, start + self._piece_chars)):
                 pieces.append(text[start : cut.start()])
                 start = cut.end()
             pieces.append(text[start:])

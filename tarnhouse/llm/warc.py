@@ -46,7 +46,7 @@ def split_http(message: bytes) -> tuple[bytes, bytes]:
 
 
 def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
-    """A whole record with those fields that have a value, and with its block's digest and length."""
+    """A whole record with the fields that have a value, and its block's digest and length."""
     fields = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value)
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(errors="replace"), block)

@@ -45,7 +45,8 @@ def test_both_versions_keep_every_byte(convert):
     old = FIRST + record("http://a.example/a b 192.0.2.7 199611041421 text/html; x=1", OK + tricky)
     old += record("dns:a.example 192.0.2.53 19961104142103123 text/dns", b"A 192.0.2.7")
     new = record("ftp://b.example/f - 19990203040506 no-type 200 fac0 - 209 b.arc", b"file")
-    new += record("http://b.example/ ::1 19990203040507 text/html 302 - /x 300 b.arc", b"HTTP/1.0 302\n\n")
+    moved = b"HTTP/1.0 302\n\n"
+    new += record("http://b.example/ ::1 19990203040507 text/html 302 - /x 300 b.arc", moved)
     report, records = convert({"a.arc": old, "below/b.arc.gz": gzip.compress(SECOND + new)})
 
     assert [(r.record_type, r.url, r.date, r.content_type) for r in records] == [
@@ -73,7 +74,8 @@ def test_later_captures_revisit_the_earliest_across_files(convert):
     kinds = [found.record_type for found in records if found.url]
     assert kinds == ["revisit", "revisit", "response", "response", "response"]
     revisit, original = records[1], records[-1]
-    assert (revisit.refers_to, revisit.payload_digest) == (original.record_id, original.payload_digest)
+    assert revisit.refers_to == original.record_id
+    assert revisit.payload_digest == original.payload_digest
     assert (revisit.http_header.encode(), revisit.payload) == (OK, b"")
 
 
@@ -106,7 +108,8 @@ def test_the_reader_notices_altered_and_cut_records(spark, tmp_path):
     sound = warc.format_record({"WARC-Type": "resource"}, b"payload")
     (tmp_path / "a.warc").write_bytes(sound + sound.replace(b"payload", b"PAYLOAD") + sound[:-6])
     problems = [found.problem for found in warc.read_archives(spark, str(tmp_path)).collect()]
-    assert problems == [None, "the block does not match its digest", "a record of 7 bytes lacks the last 2"]
+    altered, cut = "the block does not match its digest", "a record of 7 bytes lacks the last 2"
+    assert problems == [None, altered, cut]
 
 
 def test_no_files(convert):

@@ -5,7 +5,13 @@ import pytest
 import corpus_pipeline
 from tarnhouse.llm import queries
 from tarnhouse.storage.scratch import materialize
-from tests.llm.texts import ODD_TEXTS, components_of, repeats_cut, stored_rows, with_clashing_columns
+from tests.llm.texts import (
+    ODD_TEXTS,
+    components_of,
+    repeats_cut,
+    stored_rows,
+    with_clashing_columns,
+)
 
 COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
 COLUMNS |= {"n_chars": "bigint"}
@@ -24,7 +30,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, small_dir):
     docs = with_clashing_columns(table(COLUMNS, *stored, *stored[:20], *odd, nameless))
     *documents, pieces = stage_results(spark, docs, small_dir)
     assert all(stage.dtypes == docs.dtypes for stage in documents)
-    good, distinct, cut, mixed = ([tuple(row[:2]) for row in stage.collect()] for stage in documents)
+    good, distinct, cut, mixed = ([row[:2] for row in stage.collect()] for stage in documents)
 
     labels = {row["doc_id"]: row["quality"] for row in stored_rows(small_dir, "labels")}
     assert len(good) > 160 and all(labels.get(doc, 1) for doc, _ in good)

@@ -20,9 +20,11 @@ def test_without_scaling_the_measures_are_exact(table):
 def test_a_short_text_is_found_in_a_very_long_one(table):
     chapter = prose(1, 2000)
     book = f"{prose(2, 100_000)} {chapter} {prose(3, 100_000)}"
-    pairs = table(PAIR, (chapter, book), (f"{chapter} {prose(4, 2000)}", book), (prose(5, 2000), book))
+    parts = chapter, f"{chapter} {prose(4, 2000)}", prose(5, 2000)
+    pairs = table(PAIR, *[(part, book) for part in parts])
     of_a, of_b = sketch(F.col("a")), sketch(F.col("b"))
-    whole, half, none = pairs.select(containment(of_a, of_b), resemblance(of_a, of_b), F.size(of_b)).collect()
+    measures = containment(of_a, of_b), resemblance(of_a, of_b), F.size(of_b)
+    whole, half, none = pairs.select(*measures).collect()
     assert whole[0] == 1 and whole[1] < 0.02 and none[0] == 0
     assert half[0] == pytest.approx(0.5, abs=0.07)
     assert whole[2] == pytest.approx(202_000 / 8, rel=0.03)
@@ -33,7 +35,8 @@ def test_sketches_merge_and_coarsen_exactly(table):
     pair = table(PAIR, (" ".join(words[:600]), " ".join(words[500:])))
     both = F.lit(" ".join(words))
     merged = fingerprints.merged(sketch(F.col("a")), sketch(F.col("b")))
-    row = pair.select(merged, sketch(both), fingerprints.coarsened(merged, 32), sketch(both, 32)).first()
+    coarse = fingerprints.coarsened(merged, 32)
+    row = pair.select(merged, sketch(both), coarse, sketch(both, 32)).first()
     assert row[0] == row[1] and row[2] == row[3] and 0 < len(row[2]) < len(row[0])
 
     halves = pair.select(F.lit(1).alias("doc_id"), F.explode(F.array("a", "b")).alias("text"))

@@ -29,7 +29,7 @@ def test_the_stored_documents_come_near_their_targets(spark, medium_dir):
 def test_excess_is_shared_again_until_no_source_is_above_its_cap(table):
     # Of 1,000 words, "B" is capped at once; that lifts "b" over its cap; the rest is shared 2 to 5.
     sizes = {"B": 10, "a": 400, "b": 30, None: 560}
-    rows = [(None, source, "word " * 10) for source, size in sizes.items() for _ in range(size // 10)]
+    rows = [(None, name, "word " * 10) for name, size in sizes.items() for _ in range(size // 10)]
     plan = queries.mix_plan(table(SOURCED, *rows, (1, "a", None), (2, "a", ""))).toPandas()
     targets = dict(zip(plan.source.fillna("null"), plan.target, strict=True))
     assert targets == pytest.approx({"B": 30, "a": 880 * 2 / 7, "b": 90, "null": 880 * 5 / 7})
@@ -53,7 +53,7 @@ def test_the_sample_has_a_fixed_size_and_follows_unequal_probabilities(table):
     assert np.allclose(kinds.inclusion.mean(), [0.2, 0.4, 0.6, 1.0])
     assert np.allclose(kinds.copies.mean(), [1.2, 1.4, 1.6, 2.0], atol=0.04)
     assert_rows(plan(rows.repartition(3), 0), rows_of(first))
-    assert plan(rows, 1).select("doc_id", "copies").subtract(first.select("doc_id", "copies")).head()
+    assert plan(rows, 1)[["doc_id", "copies"]].subtract(first[["doc_id", "copies"]]).head()
 
 
 def test_the_mix_has_the_planned_copies_with_all_their_columns(table):

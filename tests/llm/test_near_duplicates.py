@@ -8,7 +8,14 @@ from tarnhouse.llm.group_links import link_within_groups
 from tarnhouse.llm.near_duplicates import MinHash, find_components, keep_one_per_component
 from tarnhouse.storage.scratch import Steps
 from tests.compare import assert_rows, rows_of
-from tests.llm.texts import CLASHING, ODD_TEXTS, components_of, prose, stored_rows, with_clashing_columns
+from tests.llm.texts import (
+    CLASHING,
+    ODD_TEXTS,
+    components_of,
+    prose,
+    stored_rows,
+    with_clashing_columns,
+)
 
 
 def numbered(first: int, end: int) -> str:

@@ -92,7 +92,8 @@ def test_the_training_sample_is_bounded_and_repeatable(documents, table):
     assert len(ngram_model._labelled_sample(rows, labels, "quality", 10, 10**6, 0)) == 10
     sample = ngram_model._labelled_sample(rows, labels, "quality", 50, 2000, 0)
     assert 1500 < sum(len(text.encode()) for text in sample["text"].to_pylist()) <= 2000
-    first, second = (ngram_model.train(part, labels, max_rows=20) for part in (rows, rows.repartition(5)))
+    layouts = rows, rows.repartition(5)
+    first, second = (ngram_model.train(layout, labels, max_rows=20) for layout in layouts)
     assert np.array_equal(first.weights, second.weights)
 
 
@@ -113,9 +114,11 @@ def test_sites_sharpen_weak_evidence_and_sparse_sites_stay_near_the_corpus(table
         truth.append(choice.random() < (0.1 if host % 2 or (host, path) == (0, "b") else 0.9))
         evidence = 1 / (1 + np.exp(-2 * choice.gauss(1 if truth[-1] else -1, 1)))
         scores.append((doc, f"h{host}", path, evidence))
-    undecided = [(-1, "h0", "a"), (-2, "h0", "b"), (-3, "h1", "new"), (-4, "pair", ""), (-5, "one", "")]
+    undecided = [(-1, "h0", "a"), (-2, "h0", "b"), (-3, "h1", "new")]
+    undecided += [(-4, "pair", ""), (-5, "one", "")]
     extra = [(*row, 0.5) for row in undecided] + [(-6, "pair", "", 0.99)]
-    rows = {row.doc_id: row for row in site_quality.combine(table(SCORE, *scores, *extra)).collect()}
+    combined = site_quality.combine(table(SCORE, *scores, *extra))
+    rows = {row.doc_id: row for row in combined.collect()}
 
     alone = np.mean([(score[3] >= 0.5) == truth[score[0]] for score in scores])
     assert np.mean([rows[doc].kept == good for doc, good in enumerate(truth)]) > alone + 0.05

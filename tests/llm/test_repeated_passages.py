@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from tarnhouse.llm import queries, suffix_sort
 from tarnhouse.llm.repeated_passages import cut_repeats, without_repeats
 from tests.compare import assert_rows, rows_of
-from tests.llm.texts import CLASHING, ODD_TEXTS, prose, repeats_cut, stored_rows, with_clashing_columns
+from tests.llm.texts import (
+    CLASHING,
+    ODD_TEXTS,
+    prose,
+    repeats_cut,
+    stored_rows,
+    with_clashing_columns,
+)
 
 
 def check_suffix_array(data: bytes, groups: list[int], **options):
@@ -25,7 +32,9 @@ def check_suffix_array(data: bytes, groups: list[int], **options):
         assert common == (shared if groups[a] == groups[b] else -1)
 
 
-@given(st.lists(st.sampled_from(b"\0a\xff"), min_size=1, max_size=90).map(bytes), st.integers(1, 90))
+@given(
+    st.lists(st.sampled_from(b"\0a\xff"), min_size=1, max_size=90).map(bytes), st.integers(1, 90)
+)
 @settings(deadline=None, database=None)
 def test_suffixes_sort_like_strings(data, group_size):
     check_suffix_array(data, [start // group_size for start in range(len(data))])
@@ -33,7 +42,7 @@ def test_suffixes_sort_like_strings(data, group_size):
 
 def test_hash_collisions_are_noticed_and_sorted_again(monkeypatch):
     sorts, mergesort = [], suffix_sort._mergesort
-    monkeypatch.setattr(suffix_sort, "_mergesort", lambda *given: sorts.append(1) or mergesort(*given))
+    monkeypatch.setattr(suffix_sort, "_mergesort", lambda *a: sorts.append(1) or mergesort(*a))
     for seed in range(20):
         check_suffix_array(bytes(random.Random(seed).choices(b"abc", k=24)), [0] * 24, prime=251)
     assert len(sorts) > 25

@@ -101,7 +101,9 @@ def test_sequences_hold_every_row_in_order(spark, documents, file):
     assert [tuple(piece) for piece in built[0].boundaries[:2]] == [(0, 0, 0, 1), (1, 1, 0, 1)]
 
 
-@pytest.mark.parametrize(("rows", "last"), [(0, None), (8, [7] * 8), (10, [7, 7]), (11, [7] * 3 + [9] * 5)])
+@pytest.mark.parametrize(
+    ("rows", "last"), [(0, None), (8, [7] * 8), (10, [7, 7]), (11, [7] * 3 + [9] * 5)]
+)
 def test_only_the_last_sequence_is_padded(spark, documents, rows, last):
     pieces = packing.pack(documents(*[None] * rows), Tokenizer(spark, FILES[0]), 7, 8)
     built = packing.sequences(pieces, 9, 8).orderBy("sequence_id").collect()

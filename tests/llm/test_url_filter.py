@@ -23,9 +23,10 @@ def test_the_stored_pages_get_the_rules_that_sql_finds(spark, large_dir):
 
 
 def test_the_longest_rule_wins_even_over_terms(judge):
+    www = "www.example.com"
     cases = {
         "https://A.Example.COM/en/1?q#f": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://www.example.com/en/xxx": ("www.example.com", "/en/xxx", "www.example.com/en/", "allow"),
+        f"http://{www}/en/xxx": (www, "/en/xxx", f"{www}/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
@@ -55,7 +56,8 @@ def test_own_terms_no_terms_no_rules_and_no_rows(judge):
     urls = ["http://x.example/red-green", "http://x.example/red-green-blue"]
     own = url_filter.Vocabulary((), ("Red", "green", "blue"), soft_limit=3)
     assert judge(urls, ["verdict"], {}, vocabulary=own) == [("allow",), ("block",)]
-    assert judge(urls, ["verdict"], {}, vocabulary=url_filter.Vocabulary((), ())) == [("allow",)] * 2
+    none = url_filter.Vocabulary((), ())
+    assert judge(urls, ["verdict"], {}, vocabulary=none) == [("allow",)] * 2
     assert judge([], ["verdict"]) == []
     with pytest.raises(ValueError, match="must say"):
         judge([], [], {("com", "/"): "maybe"})

@@ -32,7 +32,8 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     choice = random.Random(seed)
     syllables = ["ka", "lo", "mi", "né", "ru", "sa", "ti", "vo", "ße", "an", "or", "ex"]
-    return " ".join("".join(choice.choices(syllables, k=choice.randint(1, 4))) for _ in range(words))
+    lengths = (choice.randint(1, 4) for _ in range(words))
+    return " ".join("".join(choice.choices(syllables, k=length)) for length in lengths)
 
 
 def junk(seed: int, words: int) -> str:
