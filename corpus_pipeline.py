@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur twice, drop what that leaves empty, and count ``n_chars`` anew."""
+    """Cut out passages that occur twice, drop what that leaves empty, and recount ``n_chars``."""
     cut = repeated_passages.without_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
