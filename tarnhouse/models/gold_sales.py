@@ -53,7 +53,8 @@ def sales_analytics(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     total, category = F.col("total_revenue_eur"), F.col("category_revenue_eur")
     # Each category stands for as many rows as its city has top products.
     rows = F.coalesce(F.array_size("products"), F.lit(1))
-    placed = with_weight_ahead(_standings(sales, count), [-total, category.isNull(), -category], rows)
+    best_first = [-total, category.isNull(), -category]
+    placed = with_weight_ahead(_standings(sales, count), best_first, rows)
     ranked = placed.select("*", F.inline_outer("products"), (F.col("ahead") + 1).alias("position"))
     # Ordering ties as well keeps a large one, such as all cities without revenue, off one task.
     return decimals_as_doubles(ranked.drop("products", "ahead")).orderBy(
@@ -110,7 +111,8 @@ def _standings(sales: DataFrame, count: int) -> DataFrame:
     )
     days, categories, products = (summaries.where(F.col("summary") == n) for n in range(3))
     product = F.struct(
-        F.col("product_name").alias("top_product"), F.col("revenue").alias("top_product_revenue_eur")
+        F.col("product_name").alias("top_product"),
+        F.col("revenue").alias("top_product_revenue_eur"),
     )
     best = _best_products(products, count).groupBy("city")
     best = best.agg(F.collect_list(product).alias("products"))

@@ -101,7 +101,8 @@ def with_weight_ahead(rows: DataFrame, order_by: Sequence[Column], weight: Colum
 def _slice_starts(sliced: DataFrame, count: int) -> DataFrame:
     """One array of the weight before each slice."""
     sizes = sliced.groupBy(_SLICE).agg(F.sum("weight").alias("weight"))
-    listed = sizes.agg(F.map_from_entries(F.collect_list(F.struct(_SLICE, "weight"))).alias("sizes"))
+    entries = F.collect_list(F.struct(_SLICE, "weight"))
+    listed = sizes.agg(F.map_from_entries(entries).alias("sizes"))
 
     def extend(starts: Column, place: Column) -> Column:
         size = F.coalesce(F.try_element_at("sizes", place), F.lit(0))

@@ -27,7 +27,7 @@ def deliveries_to_models(
     database: str = access.DEFAULT_DATABASE,
     on_failure: OnFailure = "report",
 ) -> Findings:
-    """Land the sales files and each web source's replies, then build every model from the raw layer.
+    """Land the sales files and each web source's replies, then build every model from them.
 
     Bad files, failed runs and skipped replies are reported and stop nothing. Afterwards the raw
     tables are registered in ``database`` and all models are published. Each step replaces what it

@@ -1,6 +1,6 @@
 """Downloading the four web sources, each with its own timeout and its own answer to failure."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ class WebSource:
     follow: Follow | None = None
 
     def as_replies(self, answers: DataFrame) -> DataFrame:
-        """Stored answers with the id column and the type of body that this source's parser takes."""
+        """Stored answers with the id column and the type of body that the source's parser takes."""
         named = answers.withColumnRenamed("reply_id", next(iter(self.reply)))
         return named.withColumn("body", F.col("body").cast(self.reply["body"]))
 
@@ -101,7 +101,9 @@ def download(lake: Lakehouse, name: str, requests: DataFrame, answers: Answers)
     return source.as_replies(replies)
 
 
-def land(lake: Lakehouse, name: str, replies: DataFrame, on_failure: OnFailure | None = None) -> None:
+def land(
+    lake: Lakehouse, name: str, replies: DataFrame, on_failure: OnFailure | None = None
+) -> None:
     """Land all that is complete in a source's replies, downloaded or recorded elsewhere.
 
     After that, any unusable reply raises ``FetchFailed`` if the source needs them all;

@@ -42,7 +42,7 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:
-    """Per column: rows and nulls, and the ``abs_total`` of numbers or else the ``distinct_count``."""
+    """Per column: rows and nulls, and the ``abs_total`` of numbers or else ``distinct_count``."""
     columns = []
     for name, kind in ((field.name, field.dataType) for field in rows.schema):
         distinct, total = F.lit(None).cast("bigint"), F.lit(None).cast("double")

@@ -30,7 +30,13 @@ RECENCY = ("run_at", "archive_id")
 UNREADABLE = "the body is not a readable ZIP"
 
 _DOWNLOAD = {"archive_id": "bigint", "run_at": "timestamp_ntz", "feed": "string"}
-_MEMBER = {"entity": "string", "method": "int", "crc": "bigint", "size": "bigint", "packed": "binary"}
+_MEMBER = {
+    "entity": "string",
+    "method": "int",
+    "crc": "bigint",
+    "size": "bigint",
+    "packed": "binary",
+}
 _KEY = ["archive_id", "entity"]
 
 # A member's local header ends in the lengths of the name and the extra field that precede its data.
@@ -129,7 +135,7 @@ def records_of(chunks: DataFrame, entity: str, columns: Sequence[str]) -> DataFr
 
 
 def _opened(archives: DataFrame) -> DataFrame:
-    """Per download, the ``members`` that are entities, or the ``problem`` that makes it unusable."""
+    """Per download, the ``members`` that are entities, or the ``problem`` that it has."""
     body = F.when(F.col("status") == HTTP_OK, F.col("body")).alias("body")
     schema = _DOWNLOAD | {"status": "int", "members": f"array<struct<{ddl(_MEMBER)}>>"}
     opened = map_rows(archives.select(*_DOWNLOAD, "status", body), _list_members, schema, 4)

@@ -40,7 +40,9 @@ def compact(
         raw.rewrite(lambda: in_merged_files(raw.read(days), crowded, target_bytes))
 
 
-def in_merged_files(rows: DataFrame, sizes: DataFrame, target_bytes: int = TARGET_BYTES) -> DataFrame:
+def in_merged_files(
+    rows: DataFrame, sizes: DataFrame, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
     """Arrange raw rows so that each day is written to as many files as its ``bytes`` call for."""
     wanted = sizes.select("ingest_date", F.ceil(F.col("bytes") / target_bytes).alias("_files"))
     return (

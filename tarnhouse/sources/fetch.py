@@ -168,7 +168,7 @@ def require_usable(replies: DataFrame) -> None:
 
 
 class _AnswerLog:
-    """All answers ever given in some runs. Each ``sending`` of requests adds a folder to its runs."""
+    """All answers ever given in some runs. Each ``sending`` adds a folder to its runs."""
 
     def __init__(self, requests: DataFrame, target: str, judge: Judge):
         self._keys, self._judge = requests.columns, judge

@@ -85,7 +85,8 @@ def gtfs_download_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 def gtfs_typed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed's stops, routes, trips and calls, typed, with the columns that didn't parse."""
     landed, target = scratch_folder(spark, "raw-gtfs"), scratch_folder(spark, "timetable")
-    tables = gtfs.land_feeds(read_table(spark, data_dir, "gtfs_archives"), landed, timetable.ENTITIES)
+    archives = read_table(spark, data_dir, "gtfs_archives")
+    tables = gtfs.land_feeds(archives, landed, timetable.ENTITIES)
     timetable.store_typed(tables.rows, landed, target)
     parts = [
         timetable.typed_table(spark, target, entity).read().withColumn("entity", F.lit(entity))

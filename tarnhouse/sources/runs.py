@@ -38,7 +38,8 @@ def of_last_runs(replies: DataFrame, good_runs: DataFrame, stored_runs: DataFram
     """
     runs = good_runs.select("run_at").union(stored_runs.select("run_at"))
     days = runs.groupBy(F.to_date("run_at").alias("ingest_date"))
-    return replies.join(F.broadcast(materialize(days.agg(F.max("run_at").alias("run_at")))), "run_at")
+    chosen = materialize(days.agg(F.max("run_at").alias("run_at")))
+    return replies.join(F.broadcast(chosen), "run_at")
 
 
 def rival_runs(table: Table, runs: DataFrame) -> DataFrame:

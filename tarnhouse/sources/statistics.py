@@ -51,7 +51,7 @@ def judge_replies(replies: DataFrame) -> DataFrame:
 
 
 def data_lines(judged: DataFrame) -> DataFrame:
-    """Each ``line`` of the judged replies with its ``line_no`` and ``header``, spread by ``block``."""
+    """Each ``line`` of the replies with its ``line_no`` and ``header``, spread by ``block``."""
     headed = judged.drop("problem").withColumn("header", F.get("lines", 0))
     sized = headed.withColumn("width", _width(F.col("header")).cast("bigint"))
     lines = sized.select("*", F.posexplode("lines").alias("line_no", "line"))
@@ -67,7 +67,8 @@ def land_statistics(replies: DataFrame, target: str) -> Landed:
     rerun replaces only the datasets it got rows for, and an older run replaces nothing.
     """
     spark = replies.sparkSession
-    judged, ledger = materialize(judge_replies(replies)), Ledger(spark, f"{target}/_runs", _SNAPSHOT)
+    ledger = Ledger(spark, f"{target}/_runs", _SNAPSHOT)
+    judged = materialize(judge_replies(replies))
     log_problems(judged, "problem", "statistics replies skipped")
     usable = judged.where(F.col("problem").isNull()).withColumn("ingest_date", F.to_date("run_at"))
 

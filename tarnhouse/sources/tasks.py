@@ -25,7 +25,7 @@ def map_rows(
     """Stream each partition's rows through a generator; they cross to and from Python in Arrow.
 
     Keys that ``schema`` doesn't name are dropped and missing ones are null. A row here is a whole
-    download or thousands of records, so rows become Python values one by one, and batches are small.
+    download or thousands of records, so rows become Python values one by one, in small batches.
     """
     return map_arrow_rows(
         rows, lambda scalars: function(row.as_py() for row in scalars), schema, batch_rows

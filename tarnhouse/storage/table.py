@@ -69,7 +69,8 @@ class Table:
             self.spark.catalog.refreshTable(self._view)
         else:
             reader = self.spark.read.schema(ddl(self._columns_below(len(self.partition_by))))
-            rows = reader.parquet(files.make_folder(self.spark, self.path), recursiveFileLookup=True)
+            folder = files.make_folder(self.spark, self.path)
+            rows = reader.parquet(folder, recursiveFileLookup=True)
             rows.createOrReplaceTempView(self._view)
         return self.spark.table(self._view)
 
@@ -103,7 +104,7 @@ class Table:
             writer.parquet(self.path, "append", list(self.partition_by), _CODEC)
 
     def replace_partitions(self, rows: DataFrame, also: Collection = ()) -> None:
-        """Replace the innermost folders that ``rows`` has rows for; empty the others in ``also``."""
+        """Replace the innermost folders that ``rows`` has rows for; empty the rest of ``also``."""
         vacated = set(map(str, also)).difference(map(str, self.partitions_of(rows))) if also else ()
         writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
         with self._writing():

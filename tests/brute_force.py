@@ -151,7 +151,8 @@ def typed_timetable(data_dir: str, schemas: dict[str, dict[str, str]]) -> list[d
         for record in records:
             texts = dict(reversed(list(zip(header, record, strict=False))))
             columns = schemas[entity].items()
-            row = {name: typed(name, kind, texts[name]) for name, kind in columns if texts.get(name)}
+            filled = [(name, kind) for name, kind in columns if texts.get(name)]
+            row = {name: typed(name, kind, texts[name]) for name, kind in filled}
             bad = ",".join(name for name, value in row.items() if value is None)
             rows.append(dict(row, feed=feed, entity=entity, _ingested_at=run_at, bad_columns=bad))
     return rows

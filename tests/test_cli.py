@@ -90,7 +90,8 @@ def test_a_stream_catches_up_and_ends(lake, result_of):
 
 
 def test_an_unusable_required_download_sets_the_exit_status(spark, table, tmp_path):
-    cut_off = table(schemas.INDICATOR_REPLIES, *samples.indicator_replies((april(1), 200, "[{}, [")))
+    reply = samples.indicator_replies((april(1), 200, "[{}, ["))
+    cut_off = table(schemas.INDICATOR_REPLIES, *reply)
     no_zip = table(schemas.GTFS_ARCHIVES, (1, april(1), "prague", 200, b"<html>"))
     for source, replies in {"indicators": cut_off, "transit": no_zip}.items():
         replies.write.parquet(f"{tmp_path}/{source}")

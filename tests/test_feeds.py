@@ -76,7 +76,8 @@ def test_the_latest_sound_archive_wins_in_any_order(spark, table, lake):
         return (number, april(1), "a", 200, feed_archive(stops=f"{STOPS}{stop},50,14.4"))
 
     *facts, body = archive(12, "torn")
-    for batch in ([archive(9, "new"), (*facts, body.replace(b"torn", b"TORN"))], [archive(1, "old")]):
+    torn = (*facts, body.replace(b"torn", b"TORN"))
+    for batch in ([archive(9, "new"), torn], [archive(1, "old")]):
         transit.archives_to_hubs(lake, table(schemas.GTFS_ARCHIVES, *batch))
     for folder in (lake.raw("gtfs/stops"), transit.feed_stops(lake).path):
         assert_rows(spark.read.parquet(folder).select("stop_id"), [("new",)])

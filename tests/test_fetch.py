@@ -126,7 +126,8 @@ def test_a_series_lands_only_once_all_its_pages_are_sound(table, lake, tmp_path)
         download.ingest(lake, "indicators", requests, fetch.LiveService(transport))
 
     country = table({"country_code": "string"}, ("CZ",))
-    requests = endpoints.in_runs(endpoints.indicator_requests(country, indicators=["X"]), [april(1)])
+    first_page = endpoints.indicator_requests(country, indicators=["X"])
+    requests = endpoints.in_runs(first_page, [april(1)])
     raw = raw_layer.raw_tables(lake)["indicator_values"]
     with pytest.raises(fetch.FetchFailed, match="page=3: the body is not a JSON array"):
         ingest(cut_off=3)
