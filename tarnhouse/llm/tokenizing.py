@@ -4,16 +4,17 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from tarnhouse.llm.batches import balanced_slices, flat_bytes
+from tarnhouse.llm.batches import balanced_slices, byte_sizes, flat_bytes
 from tarnhouse.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
@@ -25,7 +26,9 @@ _BOUNDARIES = (r"(?<=\w)(?=[ \t\n\r])", r"(?<=\w)(?= \w)", r"(?<=\w) (?=\w)")
 # Shows whether a tokenizer's tokens depend on what lies across white space.
 _PROBE = "It's one of the 12 345 cafés in\nNew York,  isn't it?\n\n  Ja\tund 日本 語 x_y \r\n(a) b . c"
 
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 64
+# A rare word that is put between others, to tell where the ids of each end.
+_DIVIDER = "\x01"
+_REMEMBERED_BYTES = 96 * 2**20
 
 
 class Tokenizer:
@@ -53,7 +56,7 @@ class Tokenizer:
         self._is_json = path.suffix == ".json"
         self._piece_chars, self._batch_bytes = piece_chars, batch_bytes
         # A Python worker keeps a broadcast value between tasks, and with it what they add to it.
-        self._shared = spark.sparkContext.broadcast({"file": path.read_bytes(), "words": {}})
+        self._shared = spark.sparkContext.broadcast({"file": path.read_bytes()})
 
     @cached_property
     def _encode_batch(self) -> Callable[[list[str]], list]:
@@ -106,24 +109,44 @@ class Tokenizer:
             parts, bounds = self._encode_words(words.distinct).take(words.codes), words.bounds
         else:
             pieces, bounds = self._pieces(texts)
-            parts = pa.array(self._packed_ids(pieces), pa.large_binary())
+            parts = self._encode_each(pieces)
         data, offsets = flat_bytes(parts)
-        buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
+        return _cut(data, offsets[bounds]).cast(pa.binary())
 
-    def _packed_ids(self, texts: Sequence[str]) -> list[bytes]:
-        return [np.array(ids, ID_TYPE).tobytes() for ids in self._ids(texts)]
+    def _encode_each(self, texts: Sequence[str]) -> pa.Array:
+        packed = [np.array(ids, ID_TYPE).tobytes() for ids in self._ids(texts)]
+        return pa.array(packed, pa.large_binary())
 
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Where a word always has the same ids, most never need to reach the library again."""
-        words, remembered = distinct.to_numpy(zero_copy_only=False), self._shared.value["words"]
-        encoded = np.fromiter(map(remembered.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        new = dict(zip(words[unknown], self._packed_ids(words[unknown].tolist()), strict=True))
-        encoded[unknown] = np.fromiter(new.values(), object, len(new))
-        short = (item for item in new.items() if len(item[0]) <= _LONGEST_REMEMBERED)
-        remembered.update(islice(short, _REMEMBERED_WORDS - len(remembered)))
-        return pa.array(encoded, pa.large_binary())
+        known, ids = self._shared.value.get("words") or (words[:0], self._encode_each([]))
+        places, rows = pc.index_in(known, words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(new))
+
+        batches = balanced_slices(byte_sizes(new), self._piece_chars)
+        added = [self._encode_new(new[part].to_pylist()) for part in batches]
+        ids = pa.concat_arrays([ids, *added])
+        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._shared.value["words"] = pa.concat_arrays([known, new]), ids
+        return ids.take(rows)
+
+    def _encode_new(self, words: list[str]) -> pa.Array:
+        """The library is much faster on one text of many words than on many texts of one."""
+        divider, ids = self._ids([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
+        ids = np.array(ids, ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        offsets = np.concatenate([[0], ends - np.arange(len(ends))]) * ID_TYPE.itemsize
+        return _cut(np.delete(ids, ends), offsets)
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between consecutive offsets, as binary values."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _json_encoder(file: bytes) -> Callable[[list[str]], list]:

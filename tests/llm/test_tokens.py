@@ -18,7 +18,8 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, prose, stored_rows, with_clashing_columns
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u0301'sa1.Σé▁_😀", "  ", "the ", "<|endoftext|>", "</s>"]
+FRAGMENTS = [*" \n\t\r\x01\x0b\x1c\x85\u00a0\u0301'sa1.Σé▁_😀"]
+FRAGMENTS += ["  ", "the ", "<|endoftext|>", "</s>"]
 
 
 def library(file: str):
