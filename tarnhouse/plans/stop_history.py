@@ -33,10 +33,12 @@ def merge_snapshots(stops: DataFrame, target: str) -> DataFrame:
     spark = stops.sparkSession
     table = _history_table(spark, target)
     ledger = Ledger(spark, f"{target}/_merged", {"_ingested_at": "timestamp_ntz"})
-    merged = _snapshots(ledger.read())
-    pending = sorted(_snapshots(stops) - merged)
-    if pending and merged and pending[0] < max(merged):
-        raise ValueError(f"snapshot {pending[0]} is older than the merged one of {max(merged)}")
+    merged = ledger.read()
+    unseen = stops.select("_ingested_at").distinct().join(merged, "_ingested_at", "anti")
+    pending = sorted(taken_at for (taken_at,) in unseen.collect())
+    (last,) = merged.agg(F.max("_ingested_at")).first()
+    if pending and last and pending[0] < last:
+        raise ValueError(f"snapshot {pending[0]} is older than the merged one of {last}")
 
     for taken_at in pending:
         snapshot = stops.where(F.col("_ingested_at") == wall_clock(taken_at))
@@ -49,10 +51,6 @@ def _history_table(spark: SparkSession, target: str) -> Table:
     return Table(spark, target, HISTORY | {"shelf": "string"}, ("shelf",))
 
 
-def _snapshots(rows: DataFrame) -> set[datetime]:
-    return {taken_at for (taken_at,) in rows.select("_ingested_at").distinct().collect()}
-
-
 def _next_versions(table: Table, snapshot: DataFrame, taken_at: datetime) -> DataFrame:
     """The latest versions after the snapshot, and those it supersedes. It is idempotent."""
     now, details = wall_clock(taken_at), F.struct(*_DETAILS)

@@ -219,5 +219,6 @@ class _AnswerLog:
         number = F.xxhash64("reply_id", "sending")
         verdicts = self._judge(answers.withColumn("reply_id", number))
         verdicts = verdicts.select(F.col("reply_id").alias("number"), "problem")
-        numbered = answers.select("reply_id", "sending", number.alias("number"))
-        return materialize(numbered.join(verdicts, "number", "left").drop("number"))
+        judged = answers.withColumn("number", number).join(verdicts, "number", "left")
+        problem = F.coalesce(status_problem(), "problem").alias("problem")
+        return materialize(judged.select("reply_id", "sending", problem))

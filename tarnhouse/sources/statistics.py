@@ -54,7 +54,8 @@ def data_lines(judged: DataFrame) -> DataFrame:
     """Each ``line`` of the replies with its ``line_no`` and ``header``, spread by ``block``."""
     headed = judged.drop("problem").withColumn("header", F.get("lines", 0))
     sized = headed.withColumn("width", _width(F.col("header")).cast("bigint"))
-    lines = sized.select("*", F.posexplode("lines").alias("line_no", "line"))
+    # From an inner explode Spark would infer a filter, and split every body again for that.
+    lines = sized.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
     block = F.floor(F.col("line_no") * F.col("width") / _BLOCK_CELLS)
     lines = lines.where(F.col("line_no") > 0).withColumn("block", block)
     return spread(lines.drop("lines", "width"), "reply_id", "block")

@@ -98,3 +98,16 @@ def test_top_products_are_cut_before_they_are_gathered(plan_of):
 
 def test_all_checks_take_one_scan_of_each_table(plan_of):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of("quality_suite"), re.MULTILINE)) == 4
+
+
+@pytest.mark.parametrize("name", ["gold_sales_analytics", "gold_population_growth_trends"])
+def test_the_ranked_models_scan_their_table_once(spark, small_dir, name):
+    report = REPORTS[name](spark, small_dir)
+    report.collect()
+    # Only a scan that really ran has its batches turned into rows; the others reuse its shuffle.
+    assert report._jdf.queryExecution().executedPlan().toString().count("ColumnarToRow") == 1
+
+
+def test_the_sample_cuts_the_lines_before_it_shuffles_them(spark, small_dir):
+    plan = REPORTS["sales_sample_by_city"](spark, small_dir)._jdf.queryExecution().executedPlan()
+    assert "Exchange hashpartitioning" not in plan.toString().split("BroadcastHashJoin")[1]
