@@ -5,7 +5,8 @@ shuffle many times the corpus, so the search is narrowed first, without losing a
 
 1. A window's *anchor* is its substring of a fixed, shorter length with the least hash. Equal
    windows have equal anchors, and neighbouring windows mostly share theirs. The bytes of a run of
-   windows with one anchor are a *segment*.
+   windows with one anchor are a *segment*. Where a text stutters, as in a long row of dashes, equal
+   segments follow each other; all are repeated, and only the first is looked for elsewhere.
 2. Spark counts the anchors. Only segments whose anchor occurs again are cut out and shuffled.
 3. Among segments with equal anchors, the suffixes that start at the anchor are sorted, and so are
    those that run backwards from it. Two windows are equal if their suffixes agree far enough in
@@ -20,6 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,17 +121,22 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, group_segments: int) -> D
         while not found or not pieces.isEmpty():
             with Steps() as search:
                 anchors = search.store(_anchors(pieces, min_bytes, min_bytes - slack))
+                stutters = anchors.where(F.col("match_end") > 0)
+                found.append(steps.store(stutters.withColumnRenamed("offset", "match_start")))
                 shared = search.store(anchors.groupBy("anchor").count().where(F.col("count") > 1))
                 wanted = search.replace(anchors, _by_piece(anchors, shared, group_segments))
                 matches = steps.store(_matches(_segments(pieces, wanted), min_bytes))
             found.append(matches.where(F.col("match_end") > 0))
             pieces = matches.where(F.col("bytes").isNotNull()).select(*_PIECE, "bytes")
             slack //= _SLACK_DIVISOR
-        return materialize(_maximal_spans(union_all(found)))
+        return materialize(_maximal_spans(union_all(found, fill=True)))
 
 
 def _anchors(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Every segment: its ``offset`` in the piece, ``size``, and ``lead`` before its ``anchor``."""
+    """Every segment: its ``offset`` in the piece, ``size``, and ``lead`` before its ``anchor``.
+
+    Of equal segments in a row there is only the first, with the end of the last in ``match_end``.
+    """
 
     def choose_anchors(chunk: pa.RecordBatch) -> dict:
         data, bounds = flat_bytes(chunk["bytes"])
@@ -143,17 +150,34 @@ def _anchors(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
         within = edges[:-1] < window_ends[piece]
         first, end, piece = edges[:-1][within], edges[1:][within], piece[within]
         position = (least[first] & _POSITION_MASK).astype(np.int64)
-        return {name: chunk[name].take(piece) for name in _PIECE} | {
-            "anchor": hashes[position].view(np.int64),
-            "offset": first - bounds[piece],
-            "size": end - first + min_bytes - 1,
-            "lead": position - first,
+        anchor, size = hashes[position].view(np.int64), end - first + min_bytes - 1
+
+        kept = np.flatnonzero(~_equals_previous(data, first, size, run_bounds(piece, anchor, size)))
+        last, offset = np.append(kept[1:], len(first)) - 1, first - bounds[piece]
+        return {name: chunk[name].take(piece[kept]) for name in _PIECE} | {
+            "anchor": anchor[kept],
+            "offset": offset[kept],
+            "size": size[kept],
+            "lead": (position - first)[kept],
+            "match_end": np.where(last > kept, (offset + size)[last], 0),
         }
 
-    schema = f"{_PIECE_SCHEMA}, anchor bigint, offset int, size int, lead int"
+    schema = f"{_PIECE_SCHEMA}, anchor bigint, offset int, size int, lead int, match_end int"
     return map_chunks(pieces, "bytes", choose_anchors, schema)
 
 
+def _equals_previous(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, known_to_differ: np.ndarray
+) -> np.ndarray:
+    """Whether each segment has just the bytes of the one before it."""
+    equal = np.zeros(len(starts), bool)
+    suspects = np.setdiff1d(np.arange(len(starts)), known_to_differ, assume_unique=True)
+    for size in np.unique(sizes[suspects]):
+        own, windows = suspects[sizes[suspects] == size], sliding_window_view(data, size)
+        equal[own] = (windows[starts[own]] == windows[starts[own - 1]]).all(axis=1)
+    return equal
+
+
 def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A polynomial hash of the ``length`` bytes from each position on, built up by doubling."""
     base = int(GOLDEN)

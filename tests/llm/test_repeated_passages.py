@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarnhouse.llm import queries, suffix_sort
+from tarnhouse.llm import queries, repeated_passages, suffix_sort
 from tarnhouse.llm.repeated_passages import cut_repeats, without_repeats
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import (
@@ -95,6 +95,13 @@ def test_crowded_anchors_lose_no_match(documents, length, group_segments):
     assert_rows(cut_repeats(documents(*rows), length, group_segments), repeats_cut(rows, length))
 
 
+def test_a_stuttering_text_is_settled_without_shuffling_its_windows(documents):
+    rows = [*enumerate([f"<{'-' * 99_000}>", "ab " * 30_000, "-" * 200, "=" * 300 + "+" * 300])]
+    assert_rows(cut_repeats(documents(*rows)), repeats_cut(rows, 200))
+    texts = documents(*rows).selectExpr("doc_id AS doc", "0 AS checksum", "binary(text) AS bytes")
+    assert repeated_passages._anchors(repeated_passages._pieces(texts, 200), 200, 67).count() < 700
+
+
 def test_texts_lose_whole_characters_and_emptied_rows_go(documents):
     passage, twice = prose(1, 60), prose(2, 60)
     rows = documents(f"a {passage}é b", f"c-{passage}è d", twice, twice, None, "", "clean")
