@@ -4,7 +4,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,7 @@ _PROBE = "It's one of the 12 345 cafés in\nNew York,  isn't it?\n\n  Ja\tund 
 
 # A rare word that is put between others, to tell where the ids of each end.
 _DIVIDER = "\x01"
+_WORDS_PER_TEXT = 48
 _REMEMBERED_BYTES = 96 * 2**20
 
 
@@ -119,23 +120,26 @@ class Tokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Where a word always has the same ids, most never need to reach the library again."""
-        known, ids = self._shared.value.get("words") or (words[:0], self._encode_each([]))
-        places, rows = pc.index_in(known, words), np.full(len(words), -1)
-        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(known) + np.arange(len(new))
-
-        batches = balanced_slices(byte_sizes(new), self._piece_chars)
-        added = [self._encode_new(new[part].to_pylist()) for part in batches]
-        ids = pa.concat_arrays([ids, *added])
-        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._shared.value["words"] = pa.concat_arrays([known, new]), ids
-        return ids.take(rows)
+        nothing = pa.table({"word": words[:0], "ids": self._encode_each([])})
+        known = self._shared.value.setdefault("words", nothing)
+        places = pc.index_in(known["word"], words)
+        met, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[met] = False
+
+        new = words.filter(is_new)
+        parts = balanced_slices(byte_sizes(new), self._piece_chars)
+        added = [self._encode_new(new[part].to_pylist()) for part in parts]
+        added = pa.table({"word": new, "ids": pa.concat_arrays([*added, self._encode_each([])])})
+        if new and known.nbytes + added.nbytes <= _REMEMBERED_BYTES:
+            self._shared.value["words"] = pa.concat_tables([known, added])
+        ids = [*known["ids"].filter(places.is_valid()).chunks, *added["ids"].chunks]
+        return pa.concat_arrays(ids).take(np.argsort(np.append(met, np.flatnonzero(is_new))))
 
     def _encode_new(self, words: list[str]) -> pa.Array:
-        """The library is much faster on one text of many words than on many texts of one."""
-        divider, ids = self._ids([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
-        ids = np.array(ids, ID_TYPE)
+        """The library is fastest on texts of some dozen words, and slowest on single ones."""
+        texts = [f" {_DIVIDER} ".join([*some, ""]) for some in batched(words, _WORDS_PER_TEXT)]
+        divider, *encoded = self._ids([_DIVIDER, *texts])
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
         ends = np.flatnonzero(np.isin(ids, divider))
         if len(divider) != 1 or len(ends) != len(words):
             return self._encode_each(words)
