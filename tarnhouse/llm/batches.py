@@ -55,11 +55,16 @@ def occurs_again(keys: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def on_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def on_texts(
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    text: Column,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """The column that ``compute`` makes from chunks of whole texts, in which null is empty."""
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = balanced_slices(byte_sizes(texts))
+        parts = balanced_slices(byte_sizes(texts), chunk_bytes)
         return pa.concat_arrays([compute(texts[part]) for part in parts])
 
     run.__name__ = compute.__name__

@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import balanced_slices, byte_sizes
-from tarnhouse.llm.tokenizing import ID_TYPE, Tokenizer
+from tarnhouse.llm.tokenizing import ID_TYPE, TEXT_BYTES, Tokenizer
 from tarnhouse.operators.rows import literal_table
 from tarnhouse.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 
-# The more text the tokenizer gets at once, the fewer of its words are different.
-_CHUNK_BYTES = 6 * 2**20
-
 
 def pack(
     documents: DataFrame, tokenizer: Tokenizer, end_id: int, sequence_tokens: int = SEQUENCE_TOKENS
@@ -95,7 +92,7 @@ def _encoded(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, so_far = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in balanced_slices(byte_sizes(batch["text"]), _CHUNK_BYTES):
+            for rows in balanced_slices(byte_sizes(batch["text"]), TEXT_BYTES):
                 ids = tokenizer.encode(batch["text"][rows])
                 tokens = byte_sizes(ids) // ID_TYPE.itemsize + 1
                 ends = so_far + np.cumsum(tokens)

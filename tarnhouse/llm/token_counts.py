@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import on_texts
-from tarnhouse.llm.tokenizing import Tokenizer
+from tarnhouse.llm.tokenizing import TEXT_BYTES, Tokenizer
 
 
 def count_tokens(documents: DataFrame, tokenizer: Tokenizer, limit: int = 2048) -> DataFrame:
@@ -14,9 +14,10 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, limit: int = 2048)
     pieces, and only lengths come back from Python. The counts are exactly those of whole texts.
     A null text is empty; null ids and repeated rows come out as they went in.
     """
+    tokens = on_texts(tokenizer.count, "bigint", F.make_valid_utf8("text"), TEXT_BYTES)
     counted = documents.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        on_texts(tokenizer.count, "bigint", F.make_valid_utf8("text")).alias("n_tokens"),
+        tokens.alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

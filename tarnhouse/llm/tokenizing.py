@@ -19,6 +19,9 @@ from tarnhouse.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
+# How much text to give a ``Tokenizer`` at once: the more, the fewer of its words are different.
+TEXT_BYTES = 6 * 2**20
+
 # Where a text might be cut without changing its tokens, the most generous rule first: before any
 # white space, before a single space, or at a single space that the tokenizer puts back by itself.
 _BOUNDARIES = (r"(?<=\w)(?=[ \t\n\r])", r"(?<=\w)(?= \w)", r"(?<=\w) (?=\w)")
@@ -41,6 +44,7 @@ class Tokenizer:
 
     Texts above ``piece_chars`` are cut at the next boundary that the tokenizer is found to respect,
     and the library gets about ``batch_bytes`` at a time. A stretch without a boundary stays whole.
+    If the tokenizer drops white space, texts are cut at all of it, and equal pieces encoded once.
     """
 
     def __init__(
@@ -98,7 +102,11 @@ class Tokenizer:
         return pieces, bounds
 
     def count(self, texts: pa.Array) -> pa.Array:
-        """The number of tokens in each text. No ids outlive their batch."""
+        """The number of tokens in each text."""
+        if self._drops_white_space:
+            words = Words(texts)
+            lengths = byte_sizes(self._encode_words(words.distinct)) // ID_TYPE.itemsize
+            return pa.array(words.totals(lengths[words.codes]))
         pieces, bounds = self._pieces(texts)
         lengths = np.fromiter(map(len, self._encodings(pieces)), np.int64)
         return pa.array(np.add.reduceat(lengths, bounds[:-1]))
