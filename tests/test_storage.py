@@ -30,6 +30,14 @@ def stored(spark, table, target) -> Table:
     return stored
 
 
+@pytest.fixture
+def own_scratch(spark, monkeypatch) -> str:
+    """A part of the shared folder that other sessions on this machine don't write to."""
+    folder = scratch.scratch_folder(spark, "test")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+    return folder
+
+
 def files_in(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
@@ -68,15 +76,15 @@ def test_a_live_table_follows_writes_from_its_first_on(spark, table, target):
     assert_rows(values.alias("again"), [(7,), (2,)])
 
 
-def test_a_loop_keeps_only_its_last_pass(spark):
-    before = scratch.files.count_names(spark, shared_folder(spark))
+def test_a_loop_keeps_only_its_last_pass(spark, own_scratch):
+    before = scratch.files.count_names(spark, own_scratch)
     with scratch.Steps() as steps:
         rows = steps.store(spark.range(1))
         for _ in range(3):
             rows = steps.replace(rows, rows.selectExpr("id + 1 AS id"))
-            assert scratch.files.count_names(spark, shared_folder(spark)) == before + 1
+            assert scratch.files.count_names(spark, own_scratch) == before + 1
         assert_rows(rows, [(3,)])
-    assert scratch.files.count_names(spark, shared_folder(spark)) == before
+    assert scratch.files.count_names(spark, own_scratch) == before
 
 
 def test_an_upsert_matches_null_keys_and_leaves_other_files_alone(stored, table):
@@ -139,10 +147,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert rows.inputFiles() and all(shared in path for path in rows.inputFiles())
 
 
-def test_an_upsert_leaves_nothing_in_the_shared_folder(spark, stored, table):
-    before = scratch.files.list_names(spark, shared_folder(spark))
+def test_an_upsert_leaves_nothing_in_the_shared_folder(spark, stored, table, own_scratch):
+    before = scratch.files.list_names(spark, own_scratch)
     stored.upsert(table(SCHEMA, ("a", 10, 1)), replacing_by(["key"]))
-    assert scratch.files.list_names(spark, shared_folder(spark)) == before
+    assert scratch.files.list_names(spark, own_scratch) == before
 
 
 def test_a_cluster_gets_no_local_stand_in_for_the_shared_folder():
