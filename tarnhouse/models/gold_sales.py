@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.numbers import rounded_quotient
 from tarnhouse.models.silver import total_revenue
-from tarnhouse.operators.joins import null_safe_join
 from tarnhouse.operators.ordering import with_row_number, with_weight_ahead
 from tarnhouse.operators.rows import decimals_as_doubles, top_per_group
 
@@ -17,6 +16,7 @@ TOP_PRODUCTS = 5
 _BY_DAY = ["city", "country_code", "sale_date"]
 _BY_CATEGORY = ["city", "product_category"]
 _BY_PRODUCT = ["city", "product_name"]
+_GRAINS = [_BY_DAY, _BY_CATEGORY, _BY_PRODUCT]
 
 
 def revenue_by_city(sales: DataFrame) -> DataFrame:
@@ -55,9 +55,20 @@ def sales_analytics(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     rows = F.coalesce(F.array_size("products"), F.lit(1))
     best_first = [-total, category.isNull(), -category]
     placed = with_weight_ahead(_standings(sales, count), best_first, rows)
-    ranked = placed.select("*", F.inline_outer("products"), (F.col("ahead") + 1).alias("position"))
+    ranked = placed.select(
+        "city",
+        "country_code",
+        total,
+        "active_days",
+        _daily_average(total, F.col("active_days")),
+        "product_category",
+        category,
+        _share_of_city(category),
+        F.inline_outer("products"),
+        (F.col("ahead") + 1).alias("position"),
+    )
     # Ordering ties as well keeps a large one, such as all cities without revenue, off one task.
-    return decimals_as_doubles(ranked.drop("products", "ahead")).orderBy(
+    return decimals_as_doubles(ranked).orderBy(
         "position", *_BY_CATEGORY, F.desc("top_product_revenue_eur"), "top_product"
     )
 
@@ -71,20 +82,27 @@ def _city_totals(days: DataFrame) -> DataFrame:
     return days.groupBy("city", "country_code").agg(
         total.alias("total_revenue_eur"),
         active_days.alias("active_days"),
-        rounded_quotient(total, active_days, 2).alias("daily_avg_revenue_eur"),
+        _daily_average(total, active_days),
     )
 
 
+def _daily_average(total: Column, active_days: Column) -> Column:
+    return rounded_quotient(total, active_days, 2).alias("daily_avg_revenue_eur")
+
+
 def _category_shares(categories: DataFrame) -> DataFrame:
     city_revenue = F.sum("revenue").over(Window.partitionBy("city"))
-    share = rounded_quotient(F.col("revenue") * 100, F.col("city_revenue"), 1)
     return categories.withColumn("city_revenue", city_revenue).select(
         *_BY_CATEGORY,
         F.col("revenue").alias("category_revenue_eur"),
-        share.alias("category_share_pct"),
+        _share_of_city(F.col("revenue")),
     )
 
 
+def _share_of_city(revenue: Column) -> Column:
+    return rounded_quotient(revenue * 100, F.col("city_revenue"), 1).alias("category_share_pct")
+
+
 def _best_first() -> list[Column]:
     return [F.desc("revenue"), F.asc_nulls_last("product_name")]
 
@@ -93,32 +111,50 @@ def _best_products(products: DataFrame, count: int) -> DataFrame:
     return top_per_group(products, ["city"], _best_first(), count)
 
 
-def _standings(sales: DataFrame, count: int) -> DataFrame:
-    """Each city's totals beside each of its categories, with an array of its top ``products``."""
+def _summaries(sales: DataFrame, count: int) -> DataFrame:
+    """From one scan, the revenue of each city's countries, categories and top products.
+
+    ``grain`` is the place in ``_GRAINS`` of the keys that a row was first added up by.
+    """
     keys = [*_BY_DAY, "product_category", "product_name"]
-    grains = [_BY_DAY, _BY_CATEGORY, _BY_PRODUCT]
 
     def at_grain(grain: list[str]) -> Column:
-        own = [F.when(F.lit(key in grain), F.col(key)).alias(key) for key in keys]
-        return F.struct(F.lit(grains.index(grain)).alias("grain"), *own)
-
-    # The three summaries share one scan and shuffle as long as no filter is pushed into just one of
-    # them. So they are told apart by an aggregate, and their joins let null keys through.
-    summaries = (
-        sales.select("revenue_eur", F.inline(F.array(*map(at_grain, grains))))
-        .groupBy("grain", *keys)
-        .agg(total_revenue().alias("revenue"), F.max("grain").alias("summary"))
+        # A null city has totals, but all its categories and products count as one unnamed.
+        named = F.lit(grain == _BY_DAY) | F.col("city").isNotNull()
+        own = [F.when(named & F.lit(key in grain), F.col(key)).alias(key) for key in keys]
+        return F.struct(*own, F.lit(_GRAINS.index(grain)).alias("grain"))
+
+    lines = sales.select("revenue_eur", F.inline(F.array(*map(at_grain, _GRAINS))))
+    # Only a city's products compete for places; a day or a category is alone in its group.
+    rivals = [*_BY_DAY, "product_category", "grain"]
+    best = top_per_group(_revenue(lines, [*keys, "grain"]), rivals, _best_first(), count)
+    return best.groupBy("city", "country_code", "product_category", "product_name", "grain").agg(
+        F.sum("revenue").alias("revenue"), F.count("sale_date").alias("active_days")
     )
-    days, categories, products = (summaries.where(F.col("summary") == n) for n in range(3))
+
+
+def _standings(sales: DataFrame, count: int) -> DataFrame:
+    """Each city's totals beside each of its categories, with an array of its top ``products``.
+
+    A window brings the summaries together, where joins would each finish the aggregation anew. It
+    gathers only ``count`` products of a city, and the countries that have a city of that name.
+    """
+    revenue, city, named = F.col("revenue"), Window.partitionBy("city"), F.col("city").isNotNull()
+
+    def only(grain: list[str], value: Column) -> Column:
+        return F.when(F.col("grain") == _GRAINS.index(grain), value)
+
+    totals = F.struct("country_code", revenue.alias("total_revenue_eur"), "active_days")
     product = F.struct(
-        F.col("product_name").alias("top_product"),
-        F.col("revenue").alias("top_product_revenue_eur"),
+        F.col("product_name").alias("top_product"), revenue.alias("top_product_revenue_eur")
+    )
+    gathered = _summaries(sales, count).select(
+        *_BY_CATEGORY,
+        "grain",
+        F.when(named, revenue).alias("category_revenue_eur"),
+        F.sum(only(_BY_CATEGORY, revenue)).over(city).alias("city_revenue"),
+        F.when(named, F.collect_list(only(_BY_PRODUCT, product)).over(city)).alias("products"),
+        F.collect_list(only(_BY_DAY, totals)).over(city).alias("totals"),
     )
-    best = _best_products(products, count).groupBy("city")
-    best = best.agg(F.collect_list(product).alias("products"))
-    details = null_safe_join(_category_shares(categories), best, ["city"])
-
-    # A null city has totals, but matches no category or product.
-    totals = _city_totals(days).withColumn("match", F.col("city").isNotNull())
-    details = details.withColumn("match", F.size("products") > 0)
-    return null_safe_join(totals, details, ["city", "match"], "left").drop("match")
+    categories = gathered.where(F.col("grain") == _GRAINS.index(_BY_CATEGORY))
+    return categories.select("*", F.inline("totals")).drop("grain", "totals")

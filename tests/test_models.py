@@ -1,6 +1,6 @@
 """The silver and gold models on small inputs whose answers were worked out by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -60,6 +60,37 @@ def test_the_sales_report_pairs_categories_with_top_products(sales):
     )
 
 
+def test_namesake_cities_keep_their_totals_and_share_the_rest(table):
+    def line(country, day, category, product, price):
+        return sale(
+            city="Brest",
+            country_code=country,
+            sale_date=date(2024, 1, day),
+            product_category=category,
+            product_name=product,
+            quantity=1,
+            unit_price=price,
+            currency="EUR",
+        )
+
+    # There are more days and categories than places for products, and none of them may be cut.
+    lines = [
+        line("FR", 1, "Food", None, 6.0),
+        line("FR", 2, "Home", "Mug", 3.0),
+        line(None, 2, "Home", "Mug", 1.0),
+    ]
+    report = gold_sales.sales_analytics(silver.sales(table(schemas.CSV_SALES, *lines)), count=1)
+    assert_rows(
+        report,
+        [
+            ("Brest", "FR", 9.0, 2, 4.5, "Food", 6.0, 60.0, None, 6.0, 1),
+            ("Brest", "FR", 9.0, 2, 4.5, "Home", 4.0, 40.0, None, 6.0, 2),
+            ("Brest", None, 1.0, 1, 1.0, "Food", 6.0, 60.0, None, 6.0, 3),
+            ("Brest", None, 1.0, 1, 1.0, "Home", 4.0, 40.0, None, 6.0, 4),
+        ],
+    )
+
+
 def test_tied_products_go_by_name_even_when_doubles_would_differ(table):
     lines = [sale(product_name=name, unit_price=0.3) for name in (None, "b", "Z", "é")]
     lines += [sale(product_name="c", unit_price=price) for price in (0.1, 0.2)]
