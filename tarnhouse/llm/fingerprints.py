@@ -1,9 +1,13 @@
 """Document fingerprints that keep every shingle hash below a fixed fraction of the hash range.
 
 Unlike a signature of fixed length, such a sketch grows with its text, and every text is sampled by
-the same rule. So the sketch of a paragraph is a subset of the sketch of the book that quotes it,
-and the sketch of several texts is just the union of theirs. This is FracMinHash (Irber and others,
+the same rule. So the sample of a paragraph is a subset of the sample of the book that quotes it,
+and the sample of several texts is just the union of theirs. This is FracMinHash (Irber and others,
 2022), on word shingles.
+
+The fraction alone would leave a short text few hashes or none. Its sketch therefore goes on beyond
+the fraction until it has ``MIN_HASHES`` hashes, or all that the text has. Two sketches are compared
+over the range that both cover, which is exact for two texts of fewer shingles than that.
 """
 
 from collections.abc import Sequence
@@ -15,8 +19,10 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import on_texts
 from tarnhouse.llm.words import SHINGLE_WORDS, shingle_sets
+from tarnhouse.operators.rows import top_per_group
 
 SCALE = 8
+MIN_HASHES = 64
 
 _HASH_RANGE = 2**63
 
@@ -24,13 +30,14 @@ _HASH_RANGE = 2**63
 def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sorted hashes of a whole text's shingles that lie in the lowest ``1 / scale`` of all.
 
-    Equal texts have equal sketches. That of a null or wordless text is empty, and that of a text
-    with few more than ``scale`` words may be; a ``scale`` of 1 keeps every shingle.
+    If those are fewer than ``MIN_HASHES``, the next lowest fill them up. Equal texts have equal
+    sketches. Only that of a null or wordless text is empty; a ``scale`` of 1 keeps every shingle.
     """
 
     def sketch_texts(texts: pa.Array) -> pa.Array:
         hashes = ((found >> 1).view(np.int64) for found in shingle_sets(texts, shingle_words))
-        kept = [found[found <= _greatest_kept(scale)] for found in hashes]
+        bound = _greatest_kept(scale)
+        kept = [found[: max(found.searchsorted(bound, "right"), MIN_HASHES)] for found in hashes]
         return pa.array(kept, pa.list_(pa.int64()))
 
     return on_texts(sketch_texts, "array<bigint>", text)
@@ -47,28 +54,54 @@ def fingerprint(documents: DataFrame, scale: int = SCALE) -> DataFrame:
 
 def coarsened(hashes: Column, scale: int) -> Column:
     """The sketch that the same text has at a greater ``scale``."""
-    return F.filter(hashes, lambda value: value <= _greatest_kept(scale))
+    bound = _greatest_kept(scale)
+    return F.filter(hashes, lambda value, place: (value <= bound) | (place < MIN_HASHES))
+
 
+def merged(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """The sketch of two texts' shingles together, from their sketches at ``scale``."""
+    return coarsened(F.sort_array(F.array_union(a, b)), scale)
 
-def merged(a: Column, b: Column) -> Column:
-    """The sketch of two texts' shingles together."""
-    return F.sort_array(F.array_union(a, b))
 
+def merge_groups(sketches: DataFrame, keys: Sequence[str], scale: int = SCALE) -> DataFrame:
+    """The merged ``sketch`` of each group, as a row per ``hash``: a site's won't fit in one row.
 
-def merge_groups(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The merged ``sketch`` of each group, as a row per ``hash``: a site's won't fit in one row."""
-    return sketches.select(*keys, F.explode("sketch").alias("hash")).distinct()
+    ``scale`` is the one that the sketches were made with.
+    """
+    hashes = sketches.select(F.struct(*keys).alias("group"), F.explode("sketch").alias("hash"))
+    hashes, sampled = hashes.distinct(), F.col("hash") <= _greatest_kept(scale)
+    lowest = top_per_group(hashes, ["group"], ["hash"], MIN_HASHES).drop("rank")
+    return hashes.where(sampled).union(lowest.where(~sampled)).select("group.*", "hash")
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Estimate the share of one text's shingles that another has; null for an empty ``part``."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+def containment(part: Column, whole: Column, scale: int = SCALE) -> Column:
+    """Estimate the share of one text's shingles that another has, from sketches at ``scale``.
 
+    It is null if ``part`` has no hash in the range that ``whole`` covers: for a wordless text, and
+    for some texts of few words against a long one. A ``scale`` of 1 settles the latter.
+    """
+    return F.try_divide(F.size(F.array_intersect(part, whole)), _covered(part, whole, scale))
 
-def resemblance(a: Column, b: Column) -> Column:
-    """Estimate the share of two texts' shingles that both have; two empty sketches give 1."""
-    shared = F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
-    return F.coalesce(shared, F.lit(1.0))
+
+def resemblance(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """Estimate the share of two texts' shingles that both have, from sketches at ``scale``.
+
+    Two wordless texts give 1.
+    """
+    both = F.size(F.array_intersect(a, b))
+    either = _covered(a, b, scale) + _covered(b, a, scale) - both
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(F.try_divide(both, either))
+
+
+def _covered(hashes: Column, other: Column, scale: int) -> Column:
+    """The number of ``hashes`` that the ``other`` sketch would hold if its text had them."""
+    other_is_whole = F.size(other) < MIN_HASHES
+    neither_is_filled = F.least(F.size(hashes), F.size(other)) > MIN_HASHES
+    reach = F.greatest(F.array_max(other), F.lit(_greatest_kept(scale)))
+    # Spark allows no Python function inside a lambda, so the sketches go in as its argument.
+    given = F.array(F.struct(hashes.alias("hashes"), reach.alias("reach")))
+    within = F.transform(given, lambda own: F.filter(own.hashes, lambda value: value <= own.reach))
+    return F.size(F.when(other_is_whole | neither_is_filled, hashes).otherwise(within[0]))
 
 
 def as_text(hashes: Column, scale: int = SCALE) -> Column:

@@ -53,3 +53,47 @@ def test_odd_rows(documents):
     assert found[: len(texts)] == found[len(texts) :]
     assert found[0] == ("8:", 1.0, None) and found[-1][1:] == (1.0, 1.0)
     assert rows_of(fingerprints.fingerprint(documents())) == []
+
+
+def test_different_short_texts_have_different_fingerprints(documents):
+    texts = {prose(seed, 1 + seed % 12) for seed in range(120)} | {""}
+    sketches = fingerprints.fingerprint(documents(*enumerate(texts)))
+    assert len(set(rows_of(sketches.select(fingerprints.as_text(F.col("sketch")))))) == len(texts)
+
+
+def test_short_texts_are_compared_exactly(table):
+    pairs = [("one", "two"), ("one", "ONE"), ("one", "")]
+    for words in range(1, 60):
+        text = prose(words, words)
+        pairs += [(text, prose(100 + words, words)), (text, f"{text} {prose(0, 4)}")]
+    of_a, of_b = sketch(F.col("a")), sketch(F.col("b"))
+    found = table(PAIR, *pairs).select("a", "b", resemblance(of_a, of_b), containment(of_a, of_b))
+    for a, b, *measures in found.collect():
+        x, y = shingles_of(a), shingles_of(b)
+        assert measures == [len(x & y) / len(x | y), len(x & y) / len(x)]
+
+
+def test_a_short_text_and_a_long_one_are_compared_on_the_same_sample(table):
+    quote = prose(1, 60)
+    pair = table(PAIR, (quote, f"{quote} {prose(2, 900)}"))
+    of_a, of_b = sketch(F.col("a")), sketch(F.col("b"))
+    measures = containment(of_a, of_b), containment(of_b, of_a), resemblance(of_a, of_b)
+    row = pair.select(sketch(F.col("a"), 1), sketch(F.col("b"), 1), *measures).first()
+    x, y = ({value for value in hashes if value < 2**63 // 8} for hashes in row[:2])
+    assert row[2:] == (1.0, len(x) / len(y), len(x) / len(y))
+
+
+def test_sketches_of_short_texts_merge_and_coarsen_exactly(table):
+    rows = []
+    for length, cut in ((12, 3), (100, 50), (300, 10), (2000, 10)):
+        words = prose(length, length).split()
+        rows.append((" ".join(words[: cut + 4]), " ".join(words[cut:]), " ".join(words)))
+    texts = table(PAIR | {"both": "string"}, *rows)
+    of_a, of_b, both = sketch(F.col("a")), sketch(F.col("b")), F.col("both")
+    halves = texts.select(both, F.explode(F.array(of_a, of_b)).alias("sketch"))
+    grouped = fingerprints.merge_groups(halves, ["both"]).collect()
+    merged = fingerprints.merged(of_a, of_b)
+    coarse = fingerprints.coarsened(merged, 32)
+    for row in texts.select(merged, sketch(both), coarse, sketch(both, 32), both).collect():
+        assert row[0] == row[1] and row[2] == row[3] != []
+        assert sorted(found.hash for found in grouped if found.both == row.both) == row[1]
