@@ -1,11 +1,16 @@
 """Landing zipped transit feeds as up to seven raw tables per feed and day.
 
-Each table is one Parquet file in its member's own columns, so a newer one takes its place in a
-single step. A ledger beside them says where each came from and what it holds.
+Each table is a folder of Parquet parts in its member's own columns, so many tasks can write and
+read a long one. A ledger beside them says where each came from, what it holds and in which parts.
+Parts are replaced one by one, so reading checks each against the ledger.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +20,17 @@ from tarnhouse.operators.rows import greatest_per_key
 from tarnhouse.operators.sizing import spread
 from tarnhouse.sources.archives import RECENCY, Unpacked, unpack
 from tarnhouse.sources.runs import Landed, log_problems
+from tarnhouse.sources.tasks import map_rows
 from tarnhouse.storage import files, wide
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import materialize
 
+# The chunks that begin within one block of so many lines make a part.
+PART_LINES = 100_000
+
 _TABLE = {"feed": "string", "ingest_date": "date", "entity": "string"}
 _ORIGIN = {"run_at": "timestamp_ntz", "archive_id": "bigint", "landing": "int", "damage": "string"}
+_PARTS = {"parts": "array<struct<path: string, row_count: bigint>>"}
 
 
 def land_feeds(archives: DataFrame, target: str, entities: Sequence[str] = GTFS_ENTITIES) -> Landed:
@@ -30,7 +40,8 @@ def land_feeds(archives: DataFrame, target: str, entities: Sequence[str] = GTFS_
     are landed. So a rerun replaces only the entities it has. All of a member's columns are kept, as
     text. A member with bad bytes or an open quote is stored as it reads, and is among the problems.
     """
-    ledger = _ledger(archives.sparkSession, target)
+    spark = archives.sparkSession
+    ledger = _ledger(spark, target)
 
     def latest(usable: DataFrame) -> DataFrame:
         offered = _members(usable).where(F.col("entity").isin(*entities))
@@ -56,9 +67,12 @@ def land_feeds(archives: DataFrame, target: str, entities: Sequence[str] = GTFS_
         F.col("archive_id").alias("_archive_id"),
         F.col("run_at").alias("_ingested_at"),
     )
+    if files.count_names(spark, target):
+        openings = labelled.where(F.col("first_line") == 1).drop("records")
+        renew = partial(_renew_parts, files.full_uri(spark, target))
+        labelled = labelled.unionByName(map_rows(openings, renew, dict(labelled.dtypes)))
     by_file = spread(labelled, "path").sortWithinPartitions("path", "first_line")
-    origins = chunks.groupBy("path", *_TABLE, *RECENCY).agg(F.max("damage").alias("damage"))
-    tables = origins.join(wide.write_wide(by_file, target), "path")
+    tables = _as_tables(chunks, wide.write_wide(by_file, target))
     tables = materialize(tables.withColumn("landing", F.lit(ledger.entry_count())))
     ledger.append(tables)
     return Landed(tables, problems)
@@ -70,9 +84,16 @@ def landed_tables(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_landed(tables: DataFrame, target: str) -> DataFrame:
-    """The chunks of some of the ``landed_tables``. No other file is opened, or even listed."""
+    """The chunks of some of the ``landed_tables``. No other file is opened, or even listed.
+
+    A part that another landing has replaced, even an interrupted one, is an error.
+    """
+    # A ledger entry that lists no parts stands for a single file.
+    listed = F.coalesce("parts", F.array(F.struct("path", "row_count")))
+    parts = tables.select(*_TABLE, *RECENCY, F.inline(listed))
     path = F.concat(F.lit(f"{files.full_uri(tables.sparkSession, target)}/"), "path")
-    return wide.read_wide(spread(tables.select(*_TABLE, "run_at", path.alias("path")), "path"))
+    chunks = wide.read_wide(spread(parts.withColumn("path", path), "path"), verify=_verify_part)
+    return chunks.drop("archive_id", "row_count")
 
 
 def stored_tables(spark: SparkSession, target: str) -> DataFrame:
@@ -88,7 +109,7 @@ def download_problems(archives: DataFrame) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, target: str) -> Ledger:
-    return Ledger(spark, f"{target}/_tables", _TABLE | _ORIGIN | wide.WRITTEN)
+    return Ledger(spark, f"{target}/_tables", _TABLE | _ORIGIN | wide.WRITTEN | _PARTS)
 
 
 def _members(downloads: DataFrame) -> DataFrame:
@@ -98,7 +119,45 @@ def _members(downloads: DataFrame) -> DataFrame:
 
 def _path() -> Column:
     feed, day = folder_name(F.col("feed")), F.col("ingest_date").cast("string")
-    return F.format_string("%s/feed=%s/ingest_date=%s/data.parquet", "entity", feed, day)
+    block = F.floor((F.col("first_line") - 1) / PART_LINES)
+    name = F.when(block == 0, "data").otherwise(F.format_string("data-%05d", block))
+    return F.format_string("%s/feed=%s/ingest_date=%s/%s.parquet", "entity", feed, day, name)
+
+
+def _renew_parts(target: str, openings: Iterator[dict]) -> Iterator[dict]:
+    """For each table's first chunk, one without records for every further part that is stored.
+
+    All of those are thus written anew, and any that a shorter table doesn't reach end up empty.
+    """
+    system, root = files.open_folder(target)
+    for chunk in openings:
+        folder = chunk["path"].rpartition("/")[0]
+        for file in system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
+            if re.fullmatch(r"data-\d{5,}\.parquet", file.base_name):
+                yield chunk | {"path": f"{folder}/{file.base_name}", "records": []}
+
+
+def _as_tables(chunks: DataFrame, written: DataFrame) -> DataFrame:
+    damage = F.max("damage").alias("damage")
+    first_line = F.min("first_line").alias("first_line")
+    origins = chunks.groupBy("path", *_TABLE, *RECENCY).agg(damage, first_line)
+    parts = origins.join(written, "path")
+    return parts.groupBy(*_TABLE, *RECENCY).agg(
+        damage,
+        *[F.min_by(name, "first_line").alias(name) for name in ("path", "header")],
+        *[F.sum(name).alias(name) for name in ("row_count", "filled_cells")],
+        F.sort_array(F.collect_list(F.struct("path", "row_count"))).alias("parts"),
+    )
+
+
+def _verify_part(part: dict, file: pq.ParquetFile) -> None:
+    sound = file.metadata.num_rows == part["row_count"]
+    if sound and part["row_count"]:
+        origin = {"_archive_id": part["archive_id"], "_ingested_at": part["run_at"]}
+        lines = file.iter_batches(1, columns=list(origin), use_threads=False)
+        sound = next(lines).to_pylist() == [origin]
+    if not sound:
+        raise OSError(f"{part['path']} differs from the ledger; land its newest archive again")
 
 
 def _problems(unpacked: Unpacked) -> DataFrame:

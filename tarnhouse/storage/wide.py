@@ -59,15 +59,20 @@ def write_wide(
     return written.drop("staged")
 
 
-def read_wide(listing: DataFrame, labels: Schema | None = None) -> DataFrame:
+def read_wide(
+    listing: DataFrame,
+    labels: Schema | None = None,
+    verify: Callable[[dict, pq.ParquetFile], None] = lambda entry, file: None,
+) -> DataFrame:
     """The chunks of the files at each ``path``, a full URI, beside the listing's other columns.
 
-    The stored columns named in ``labels`` come as arrays, with a value for each record.
+    The stored columns named in ``labels`` come as arrays, with a value for each record. Before a
+    file is read, ``verify`` is given it with its row of the listing, and may raise an error.
     """
     arrays = {name: f"array<{kind}>" for name, kind in (labels or {}).items()}
     content = {"header": "array<string>", "records": "array<array<string>>"}
     schema = dict(listing.dtypes) | content | arrays
-    return map_rows(listing, partial(_read_files, list(arrays)), schema, batch_rows=16)
+    return map_rows(listing, partial(_read_files, list(arrays), verify), schema, batch_rows=16)
 
 
 def as_cells(listing: DataFrame, labels: Schema) -> DataFrame:
@@ -156,10 +161,11 @@ def _move_files(root: str, written: Iterator[dict]) -> Iterator[dict]:
         yield file
 
 
-def _read_files(labels: Sequence[str], listing: Iterator[dict]) -> Iterator[dict]:
+def _read_files(labels: Sequence[str], verify: Callable, listing: Iterator[dict]) -> Iterator[dict]:
     for entry in listing:
         system, path = files.open_folder(entry["path"])
         with pq.ParquetFile(path, filesystem=system) as file:
+            verify(entry, file)
             header = json.loads(file.metadata.metadata[b"header"])
             lines = _CELLS_PER_CHUNK // (len(header) + 1) + 1
             for batch in file.iter_batches(lines, use_threads=False):

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from tarnhouse.analytics import feeds
 from tarnhouse.plans import transit
 from tarnhouse.reports import REPORTS
 from tarnhouse.sources import gtfs, timetable
+from tarnhouse.storage.ledger import Ledger
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.samples import april, feed_archive
@@ -47,6 +49,53 @@ def test_a_rerun_replaces_only_the_entities_it_holds(spark, downloads, target):
     assert_rows(routes.select("route_id", "route_type"), [("007", 3), ("008", None)])
 
 
+def numbered_stops(count):
+    return feed_archive(stops="stop_id\n" + "\n".join(map(str, range(1, count + 1))))
+
+
+def test_a_long_table_is_written_and_read_in_parts(spark, downloads, target):
+    gtfs.land_feeds(downloads((april(1), "a", numbered_stops(550_000))), target)
+    parts = [pq.ParquetFile(path).read() for path in Path(target).glob("stops/*/*/*.parquet")]
+    assert len(parts) == 6
+    assert all(part["stop_id"].cast("int64").equals(part["_line"]) for part in parts)
+    stored = gtfs.stored_tables(spark, target)
+    assert_rows(stored.select("row_count", "filled_cells"), [(550_000, 550_000)])
+
+    stops = typed(spark, target, "stops").selectExpr("int(stop_id)", "spark_partition_id()")
+    ids, tasks = stops.toArrow().columns
+    assert sorted(ids.to_pylist()) == list(range(1, 550_001)) and len(tasks.unique()) > 1
+
+
+def test_a_shorter_rerun_leaves_no_rows_in_earlier_parts(spark, downloads, target):
+    for hour, count in ((1, 250_000), (2, 150_000), (3, 0)):
+        gtfs.land_feeds(downloads((april(1, hour), "a/b", numbered_stops(count))), target)
+        expected = [(april(1, hour), count)] if count else []
+        for stops in (typed(spark, target, "stops"), spark.read.parquet(f"{target}/stops")):
+            assert_rows(stops.groupBy("_ingested_at").count(), expected)
+
+
+def test_an_interrupted_landing_is_an_error_until_repeated(spark, downloads, target, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    gtfs.land_feeds(downloads((april(1), "a", numbered_stops(3))), target)
+    newer = downloads((april(1, 9), "a", numbered_stops(150_000)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Ledger, "append", stop)
+        gtfs.land_feeds(newer, target)
+    with pytest.raises(Exception, match="land its newest archive again"):
+        typed(spark, target, "stops").count()
+    gtfs.land_feeds(newer, target)
+    assert typed(spark, target, "stops").count() == 150_000
+
+
+def test_a_ledger_entry_without_parts_stands_for_one_file(spark, downloads, target, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(gtfs, "_PARTS", {})
+        gtfs.land_feeds(downloads((april(1), "a", numbered_stops(2))), target)
+    assert_rows(typed(spark, target, "stops").select("stop_id"), [("1",), ("2",)])
+
+
 def test_a_damaged_archive_is_reported_and_writes_nothing(spark, downloads, target):
     sound = feed_archive(stops=STOPS + "1,50,14.4")
     damaged = [b"<html>", None, sound[:-30], sound.replace(b"1,50", b"2,50")]
