@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from tarnhouse.operators.rows import literal_table
 from tarnhouse.schemas import CSV_SALES
 from tarnhouse.sources.sales_drop import MERGED
-from tarnhouse.storage import files
-from tarnhouse.storage.table import Table
+from tarnhouse.storage.small_files import SmallFileTable
 
 TARGET_BYTES = 128 * 2**20
 
 _STORAGE = {"ingest_date": "date", "files": "bigint", "bytes": "bigint"}
 
 
-def storage_by_day(raw: Table, start: date = date.min, end: date = date.max) -> DataFrame:
+def storage_by_day(raw: SmallFileTable, start: date = date.min, end: date = date.max) -> DataFrame:
     """The number of data ``files`` that each day of the range has now, and their ``bytes``."""
     days = [day for day in map(date.fromisoformat, raw.stored_partitions()) if start <= day <= end]
-    listed = files.list_files(raw.spark, list(map(raw.folder_of, days)), "*.parquet")
-    day = F.regexp_extract("path", r".*/ingest_date=([\d-]+)/", 1).cast("date")
-    sizes = listed.groupBy(day).agg(F.count("*"), F.sum("length"))
+    day = F.col("partition").cast("date")
+    sizes = raw.data_files(days).groupBy(day).agg(F.count("*"), F.sum("size"))
     return literal_table(raw.spark, sizes.collect(), _STORAGE)
 
 
 def compact(
-    raw: Table, start: date = date.min, end: date = date.max, target_bytes: int = TARGET_BYTES
+    raw: SmallFileTable,
+    start: date = date.min,
+    end: date = date.max,
+    target_bytes: int = TARGET_BYTES,
 ) -> None:
     """Give each day of the range no more files than its bytes need, changing no row.
 
