@@ -11,6 +11,7 @@ from tarnhouse.plans import access, build, raw_layer, sales
 from tarnhouse.plans.lakehouse import Lakehouse
 from tarnhouse.quality.checks import OnFailure
 from tarnhouse.session import side_by_side
+from tarnhouse.sources import compaction
 
 
 class Findings(NamedTuple):
@@ -32,6 +33,8 @@ def deliveries_to_models(
     Bad files, failed runs and skipped replies are reported and stop nothing. Afterwards the raw
     tables are registered in ``database`` and all models are published. Each step replaces what it
     wrote before, so after a stop the same call is simply made again.
+
+    The raw sales are compacted first, so that the catalog gets an entry per day and not per file.
     """
 
     def land(source: str) -> tuple[str, DataFrame]:
@@ -39,6 +42,7 @@ def deliveries_to_models(
             return source, raw_layer.LANDING_JOBS[source](lake, replies[source])
         drop = sales.sales_drop(lake, landing)
         drop.poll()
+        compaction.compact(drop.raw)
         return source, drop.manifest.read().where(F.col("reason").isNotNull())
 
     problems = dict(side_by_side(lake.spark, land, ["sales", *replies]))
