@@ -36,10 +36,11 @@ def suggest(sales: DataFrame, count: int = SUGGESTIONS, tastes: int = TASTES) ->
 
     # A city that sells n products finds its suggestions among the first n + count of its list.
     places = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("products") + count))
+    # Spark takes the exploded rows to be as few as the cities, and would broadcast them unasked.
     unsold = (
         cities.select("city", "taste", places.alias("place"))
-        .join(lists, ["taste", "place"])
-        .join(sold, ["city", "product_name"], "anti")
+        .join(lists.hint("merge"), ["taste", "place"])
+        .join(sold.hint("merge"), ["city", "product_name"], "anti")
     )
     best = top_per_group(unsold, ["city"], ["place"], count)
     return best.select("city", F.col("rank").cast("int"), "product_name")
@@ -50,7 +51,7 @@ def backtest(sales: DataFrame, cutoff: date) -> DataFrame:
     before = F.col("sale_date") < cutoff
     return (
         suggest(sales.where(before))
-        .join(_assortments(sales.where(~before)), ["city", "product_name"], "left")
+        .join(_assortments(sales.where(~before)).hint("merge"), ["city", "product_name"], "left")
         .select("city", "rank", "product_name", F.col("lines").isNotNull().alias("sold_later"))
     )
 

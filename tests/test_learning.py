@@ -140,3 +140,10 @@ def test_a_city_with_few_candidates_gets_them_all(table):
     lines += [sale(city="Brno", product_name=name, sale_date=date(2025, 1, 1)) for name in "cd"]
     found = assortment.backtest(silver.sales(table(schemas.CSV_SALES, *lines)), date(2025, 1, 1))
     assert_rows(found, [("Brno", 1, "b", False), ("Brno", 2, "c", True)])
+
+
+def test_no_table_of_cities_and_products_is_broadcast(table):
+    lines = table(schemas.CSV_SALES, sale(), sale(city="Brno", product_name="Tea"))
+    found = assortment.suggest(lines)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_rows(found, [("Prague", 1, "Tea"), ("Brno", 1, "Bread")])
