@@ -1,5 +1,7 @@
 """Tables kept current from a stream of raw sales lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tarnhouse.domain import RATES_TO_EUR
 from tarnhouse.models import silver
 from tarnhouse.operators.joins import null_safe_join
 from tarnhouse.operators.rows import greatest_per_key
+from tarnhouse.operators.sieve import sieve_of, sieve_of_repeats
 from tarnhouse.quality.rules import SALES_NOT_NULL, SALES_UNIQUE
 from tarnhouse.storage.scratch import Steps
 from tarnhouse.storage.table import Table
@@ -57,6 +60,7 @@ def unique_lines(lines: DataFrame, sink: Sink, buckets: int = 4) -> LiveTable:
     The table is as large as the sales, so it serves as its own state. Lines with a new key, which
     are nearly all, are appended. A day is cut into ``buckets`` parts by file name, and only a part
     in which a stored line is beaten is rewritten; the number must stay the same for one table.
+    Only the lines whose key may repeat are shuffled to be compared.
     """
     part = F.concat_ws("_", "period", F.pmod(F.xxhash64("_filename"), buckets))
     lines = sink.by_day().with_period(lines, "sale_date").withColumn("part", part).drop("period")
@@ -68,20 +72,25 @@ def _merge_lines(table: Table, batch: DataFrame) -> None:
     table.finish_interrupted_rewrite()
     key, standing, held = SALES_UNIQUE.columns, F.struct(*PRECEDENCE), F.col("held")
     with Steps() as steps:
-        best = steps.store(greatest_per_key(batch, key, PRECEDENCE))
         # The key names the file, so only stored lines of the batch's own files need comparing.
-        sources = steps.store(best.select("_filename").distinct())
-        rivals = table.read(table.partitions_of(best))
-        rivals = null_safe_join(rivals, sources, ["_filename"], "semi")
-        compared = null_safe_join(best, rivals.select(*key, standing.alias("held")), key, "left")
+        sources = sieve_of(batch, ["_filename"], steps)
+        rivals = sources.caught(table.read(table.partitions_of(batch)))
+        repeats = sieve_of_repeats(batch.unionByName(rivals), key, steps)
+        best = greatest_per_key(repeats.caught(batch), key, PRECEDENCE)
+        holders = repeats.caught(rivals).select(*key, standing.alias("held"))
+        compared = null_safe_join(best, holders, key, "left")
         winners = steps.store(compared.where(held.isNull() | (standing > held)))
         beaten = winners.where(held.isNotNull())
         contested = table.partitions_of(beaten)
+        arriving = repeats.passed(batch).unionByName(winners.drop("held"))
 
         def replaced() -> DataFrame:
-            unbeaten = null_safe_join(table.read(contested), beaten.select(*key), key, "anti")
-            return unbeaten.unionByName(winners.where(table.in_partitions(contested)).drop("held"))
+            stored = table.read(contested)
+            unbeaten = null_safe_join(repeats.caught(stored), beaten.select(*key), key, "anti")
+            new = arriving.where(table.in_partitions(contested)).unionByName(unbeaten)
+            return new.hint("rebalance", "part").unionByName(repeats.passed(stored))
 
-        table.append(winners.where(~table.in_partitions(contested)))
+        table.append(arriving.where(~table.in_partitions(contested)))
         if contested:
-            table.rewrite(replaced)
+            # The stored lines lie together already, so only the others are gathered.
+            replace(table, gather=False).rewrite(replaced)
