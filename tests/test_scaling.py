@@ -1,8 +1,10 @@
 """Jobs over many sales lines shuffle, sort and group no more than they must."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tarnhouse.operators import sieve
+from tarnhouse.plans import sales
 from tarnhouse.schemas import CSV_SALES
 from tarnhouse.storage.scratch import Steps
 from tarnhouse.streaming import sales as streamed_sales
@@ -40,3 +42,29 @@ def test_a_stream_compares_only_lines_that_may_repeat(spark, lines, tmp_path, mo
     kept = streamed_sales.unique_lines(stream, Sink(f"{tmp_path}/table", f"{tmp_path}/state"))
     assert_rows(kept.when_done(), rows_of(lines.where("city IS NOT NULL OR quantity = 2")))
     assert compared == [2]
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The columns, plan and split size of every Parquet write from now on."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args):
+        rows = writer._df
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        split = rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+        seen.append((rows.columns, plan, split))
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return seen
+
+
+def test_a_withdrawal_does_not_shuffle_the_lines_that_stay(spark, table, lake, writes):
+    sales.import_sales(lake, table(CSV_SALES, sale(), sale(), sale(_filename="b.csv")))
+    writes.clear()
+    sales.withdraw_files(lake, table({"_filename": "string"}, ("b.csv",)))
+    plans = [plan for columns, plan, _ in writes if "product_name" in columns]
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
+    for folder in (lake.raw("csv_sales"), lake.stored("bronze_sales")):
+        assert_rows(spark.read.parquet(folder).select("_filename"), [("a.csv",)] * 2)
