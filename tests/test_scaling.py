@@ -1,10 +1,16 @@
 """Jobs over many sales lines shuffle, sort and group no more than they must."""
 
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tarnhouse.functions.fingerprints import row_hash
+from tarnhouse.models import bronze
 from tarnhouse.operators import sieve
-from tarnhouse.plans import sales
+from tarnhouse.plans import late_merge, sales
+from tarnhouse.quality.checks import audit
 from tarnhouse.schemas import CSV_SALES
 from tarnhouse.storage.scratch import Steps
 from tarnhouse.streaming import sales as streamed_sales
@@ -68,3 +74,30 @@ def test_a_withdrawal_does_not_shuffle_the_lines_that_stay(spark, table, lake, w
     assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
     for folder in (lake.raw("csv_sales"), lake.stored("bronze_sales")):
         assert_rows(spark.read.parquet(folder).select("_filename"), [("a.csv",)] * 2)
+
+
+@pytest.fixture
+def shuffled(lines, monkeypatch):
+    """The number of rows in each shuffle of every result that is collected from now on."""
+    counts, collect = [], type(lines).collect
+
+    def noting(rows):
+        result = collect(rows)
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plan = explain(rows._jdf.queryExecution(), "formatted")
+        counts.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)))
+        return result
+
+    monkeypatch.setattr(type(lines), "collect", noting)
+    return counts
+
+
+def test_a_first_load_shuffles_only_the_keys_that_may_repeat(lines, target, state, shuffled):
+    violations = late_merge.merge_arrivals(bronze.SALES, lines, target, state, datetime.max)
+    assert violations == {"sales_not_null": 2, "sales_unique": 1}
+    assert max(shuffled) < 100
+
+
+def test_keys_that_only_share_a_hash_are_no_repeats(lines, monkeypatch):
+    monkeypatch.setattr(sieve, "row_hash", lambda keys: row_hash([]))
+    assert audit(lines, bronze.SALES.audits) == {"sales_not_null": 2, "sales_unique": 1}
