@@ -5,13 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.functions.times import literal, wall_clock
 from tarnhouse.models.bronze import BronzeModel
 from tarnhouse.operators.rows import literal_table
-from tarnhouse.quality.checks import GroupAudit, OnFailure, audit_groups
+from tarnhouse.quality.checks import OnFailure, audit_groups
 from tarnhouse.storage.ledger import Ledger
-from tarnhouse.storage.scratch import materialized
 
 
 def merge_marks(model: BronzeModel, spark: SparkSession, state: str) -> Ledger:
@@ -49,7 +47,8 @@ def merge_arrivals(
 
     table.finish_interrupted_rewrite()
     touched, is_recent = table.read(last_loads), F.col("_ingested_at") >= wall_clock(since)
-    violations, periods = _audit(model, arrivals, touched.where(~is_recent), on_failure)
+    stored = touched.where(~is_recent) if model.audits.key else None
+    violations, periods = audit_groups(arrivals, model.audits, "period", on_failure, stored)
 
     begun = table.partitions_of(touched.where(is_recent))
     model.rebuild(_loaded_between(model, source, datetime.min, until), target, begun)
@@ -73,18 +72,6 @@ def merge_history(marks: Ledger, since: datetime) -> DataFrame:
     )
 
 
-def _audit(
-    model: BronzeModel, arrivals: DataFrame, stored: DataFrame, on_failure: OnFailure
-) -> GroupAudit:
-    """Audit the new rows together with those few stored ones that may share a key with them."""
-    if not model.audits.key:
-        return audit_groups(arrivals, model.audits, "period", on_failure)
-    key = row_hash(model.audits.key.columns)
-    with materialized(arrivals.select(key.alias("_key")).distinct()) as keys:
-        rivals = stored.join(keys, key == F.col("_key"), "semi")
-        return audit_groups(arrivals, model.audits, "period", on_failure, rivals)
-
-
 def _loaded_between(
     model: BronzeModel, source: DataFrame, since: datetime, until: datetime
 ) -> DataFrame:

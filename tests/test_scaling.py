@@ -101,3 +101,12 @@ def test_a_first_load_shuffles_only_the_keys_that_may_repeat(lines, target, stat
 def test_keys_that_only_share_a_hash_are_no_repeats(lines, monkeypatch):
     monkeypatch.setattr(sieve, "row_hash", lambda keys: row_hash([]))
     assert audit(lines, bronze.SALES.audits) == {"sales_not_null": 2, "sales_unique": 1}
+
+
+def test_a_late_merge_shuffles_few_stored_rows(table, lines, tmp_path, shuffled, many_partitions):
+    places = f"{tmp_path}/table", f"{tmp_path}/state", datetime.max
+    late_merge.merge_arrivals(bronze.SALES, lines, *places)
+    late = table(CSV_SALES, sale(product_name="Product 7", _ingested_at=datetime(2030, 1, 1)))
+    violations = late_merge.merge_arrivals(bronze.SALES, lines.union(late), *places)
+    assert violations == {"sales_not_null": 0, "sales_unique": 1}
+    assert max(shuffled) < 100
