@@ -10,7 +10,7 @@ from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.models import bronze
 from tarnhouse.operators import sieve
 from tarnhouse.plans import late_merge, sales
-from tarnhouse.quality.checks import audit
+from tarnhouse.quality.checks import audit, verdicts
 from tarnhouse.schemas import CSV_SALES
 from tarnhouse.storage.scratch import Steps
 from tarnhouse.streaming import sales as streamed_sales
@@ -110,3 +110,13 @@ def test_a_late_merge_shuffles_few_stored_rows(table, lines, tmp_path, shuffled,
     violations = late_merge.merge_arrivals(bronze.SALES, lines.union(late), *places)
     assert violations == {"sales_not_null": 0, "sales_unique": 1}
     assert max(shuffled) < 100
+
+
+def test_checks_group_keys_in_tasks_sized_by_the_input(spark, lines, target, monkeypatch):
+    monkeypatch.setattr("tarnhouse.operators.sizing._FILE_BYTES_PER_TASK", 200)
+    lines.coalesce(1).write.parquet(target)
+    found = verdicts(spark.read.parquet(target), bronze.SALES.audits)
+    first_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in first_shuffle
+    assert int(re.findall(r"(\d+)\), REPARTITION_BY_NUM", first_shuffle)[0]) > 8
+    assert_rows(found, [("sales_not_null", 2, False), ("sales_unique", 1, False)])
