@@ -142,3 +142,14 @@ def test_a_resumed_download_lands_each_archive_once(table, lake, monkeypatch):
     land(None, None)
     land(None, None)
     assert landed == [[(0,)], [(0,)], [(1,)]]
+
+
+def test_a_stream_groups_its_batches_in_small_splits(spark, lines, tmp_path, writes):
+    lines.write.parquet(f"{tmp_path}/input")
+    writes.clear()
+    stream = parquet_stream(spark, f"{tmp_path}/input", CSV_SALES)
+    sink = Sink(f"{tmp_path}/table", f"{tmp_path}/state")
+    days = streamed_sales.city_daily_revenue(stream, sink).when_done()
+    assert {split for *_, split in writes} == {"8m"}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    assert_rows(days.select("city", "units"), [("Prague", 200), (None, 3)])
