@@ -9,11 +9,13 @@ from pyspark.sql import DataFrameWriter
 from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.models import bronze
 from tarnhouse.operators import sieve
+from tarnhouse.operators.joins import replacing_by
 from tarnhouse.plans import download, late_merge, sales
 from tarnhouse.quality.checks import audit, verdicts
 from tarnhouse.schemas import CSV_SALES, GTFS_ARCHIVES
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import Steps
+from tarnhouse.storage.table import Table
 from tarnhouse.streaming import sales as streamed_sales
 from tarnhouse.streaming.runner import Sink, parquet_stream
 from tests.compare import assert_rows, rows_of
@@ -153,3 +155,11 @@ def test_a_stream_groups_its_batches_in_small_splits(spark, lines, tmp_path, wri
     assert {split for *_, split in writes} == {"8m"}
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
     assert_rows(days.select("city", "units"), [("Prague", 200), (None, 3)])
+
+
+def test_an_upsert_reads_the_stored_rows_in_small_splits(spark, table, lines, target, writes):
+    stored = Table(spark, target, CSV_SALES, ("sale_date",))
+    stored.append(lines)
+    stored.upsert(table(CSV_SALES, sale(city=None, quantity=9)), replacing_by(["city"]))
+    assert [split for *_, split in writes[-2:]] == ["8m", "8m"]
+    assert_rows(stored.read().groupBy("quantity").count(), [(1, 200), (9, 1)])
