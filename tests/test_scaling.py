@@ -163,3 +163,8 @@ def test_an_upsert_reads_the_stored_rows_in_small_splits(spark, table, lines, ta
     stored.upsert(table(CSV_SALES, sale(city=None, quantity=9)), replacing_by(["city"]))
     assert [split for *_, split in writes[-2:]] == ["8m", "8m"]
     assert_rows(stored.read().groupBy("quantity").count(), [(1, 200), (9, 1)])
+
+
+def test_a_refresh_groups_few_keys_and_reads_small_splits(lines, target, shuffled, writes):
+    assert bronze.refresh_range(bronze.SALES, lines, target)["sales_unique"] == 1
+    assert max(shuffled) < 100 and {split for *_, split in writes} == {"8m"}
