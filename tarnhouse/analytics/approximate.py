@@ -10,6 +10,7 @@ from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.functions.sketches import distinct_sketch
 from tarnhouse.functions.times import month_of
 from tarnhouse.operators.joins import join_group_facts, null_safe_join
+from tarnhouse.session import SMALL_TASKS, preferring
 from tarnhouse.storage.scratch import materialize, materialized
 from tarnhouse.storage.table import Table
 
@@ -95,15 +96,20 @@ def sample_by_city(lines: DataFrame, size: int = 50, seed: int = 0) -> DataFrame
     bucket = ["city", "bucket"]
     hashed = lines.withColumn("bucket", F.pmod(row_hash(lines.columns, seed), _SAMPLE_BUCKETS))
 
-    with materialized(hashed.groupBy(*bucket).count()) as buckets:
+    with (
+        preferring(lines.sparkSession, SMALL_TASKS),
+        materialized(hashed.groupBy(*bucket).count()) as buckets,
+    ):
         cities = buckets.groupBy("city").agg(F.sum("count").alias("city_lines"))
         cities = cities.withColumn("places", _random_places(size, seed))
-        placed = null_safe_join(buckets, cities, ["city"])
-        wanted = materialize(_holding_places(placed, ["city"], ["bucket"]))
+        # The buckets are sorted while they are narrow, before each gets all places of its city.
+        placed = null_safe_join(_with_first(buckets, ["city"], ["bucket"]), cities, ["city"])
+        wanted = materialize(_holding_places(placed))
 
     candidates = join_group_facts(hashed, wanted, bucket, "count")
     alike = candidates.groupBy(*lines.columns, "bucket", "city_lines", "places").count()
-    drawn = _holding_places(alike, bucket, lines.columns).withColumn("place", F.explode("places"))
+    ordered = _with_first(alike, bucket, lines.columns)
+    drawn = _holding_places(ordered).withColumn("place", F.explode("places"))
     weight = F.col("city_lines") / F.least("city_lines", F.lit(size))
     return drawn.select(*lines.columns, "city_lines", weight.alias("weight"))
 
@@ -120,13 +126,18 @@ def _random_places(size: int, seed: int) -> Column:
     return F.aggregate(bounds, F.array().cast("array<bigint>"), draw)
 
 
-def _holding_places(runs: DataFrame, group_by: list[str], order_by: list[str]) -> DataFrame:
-    """The runs of ``count`` lines that hold any of their group's ``places``, counted from there."""
+def _with_first(runs: DataFrame, group_by: list[str], order_by: list[str]) -> DataFrame:
+    """Add the place in its group of the ``first`` of each run's ``count`` lines."""
     count, in_order = F.col("count"), Window.partitionBy(*group_by).orderBy(*order_by)
+    return runs.withColumn("first", F.sum(count).over(in_order) - count)
+
+
+def _holding_places(runs: DataFrame) -> DataFrame:
+    """The runs of ``count`` lines that hold any of their group's ``places``, counted from there."""
+    count = F.col("count")
     own = F.filter("places", lambda place: (place - F.col("first")).between(0, count - 1))
     return (
-        runs.withColumn("first", F.sum(count).over(in_order) - count)
-        .withColumn("places", F.transform(own, lambda place: place - F.col("first")))
+        runs.withColumn("places", F.transform(own, lambda place: place - F.col("first")))
         .where(F.size("places") > 0)
         .drop("first")
     )

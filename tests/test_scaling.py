@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tarnhouse.analytics.approximate import sample_by_city
 from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.models import bronze
 from tarnhouse.operators import sieve
@@ -168,3 +169,10 @@ def test_an_upsert_reads_the_stored_rows_in_small_splits(spark, table, lines, ta
 def test_a_refresh_groups_few_keys_and_reads_small_splits(lines, target, shuffled, writes):
     assert bronze.refresh_range(bronze.SALES, lines, target)["sales_unique"] == 1
     assert max(shuffled) < 100 and {split for *_, split in writes} == {"8m"}
+
+
+def test_the_sample_sorts_its_buckets_before_they_get_their_places(lines, writes):
+    drawn = sample_by_city(lines)
+    (plan,) = [plan for columns, plan, _ in writes if "places" in columns]
+    assert plan.index("Join") < plan.index("Window")
+    assert_rows(drawn.groupBy("city").count(), [("Prague", 50), (None, 2)])
