@@ -176,3 +176,8 @@ def test_the_sample_sorts_its_buckets_before_they_get_their_places(lines, writes
     (plan,) = [plan for columns, plan, _ in writes if "places" in columns]
     assert plan.index("Join") < plan.index("Window")
     assert_rows(drawn.groupBy("city").count(), [("Prague", 50), (None, 2)])
+
+
+def test_an_import_groups_few_keys_and_reads_small_splits(lake, lines, shuffled, writes):
+    assert sales.import_sales(lake, lines) == {"sales_not_null": 2, "sales_unique": 1}
+    assert max(shuffled) < 100 and {split for *_, split in writes} == {"8m"}
