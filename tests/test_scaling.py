@@ -11,9 +11,9 @@ from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.models import bronze
 from tarnhouse.operators import sieve
 from tarnhouse.operators.joins import replacing_by
-from tarnhouse.plans import download, late_merge, sales
+from tarnhouse.plans import build, download, late_merge, sales
 from tarnhouse.quality.checks import audit, verdicts
-from tarnhouse.schemas import CSV_SALES, GTFS_ARCHIVES
+from tarnhouse.schemas import CSV_SALES, GTFS_ARCHIVES, INPUT_TABLES
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import Steps
 from tarnhouse.storage.table import Table
@@ -181,3 +181,9 @@ def test_the_sample_sorts_its_buckets_before_they_get_their_places(lines, writes
 def test_an_import_groups_few_keys_and_reads_small_splits(lake, lines, shuffled, writes):
     assert sales.import_sales(lake, lines) == {"sales_not_null": 2, "sales_unique": 1}
     assert max(shuffled) < 100 and {split for *_, split in writes} == {"8m"}
+
+
+def test_a_full_build_shuffles_only_the_keys_that_may_repeat(table, lake, lines, shuffled):
+    raw = {model.source: table(INPUT_TABLES[model.source]) for model in bronze.MODELS.values()}
+    assert build.build_models(lake, raw | {"csv_sales": lines}).violations["sales_unique"] == 1
+    assert max(shuffled) < 100
