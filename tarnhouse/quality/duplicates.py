@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.fingerprints import bag_fingerprint
 from tarnhouse.operators.joins import join_group_facts
+from tarnhouse.operators.sieve import sieve_of_repeats
 from tarnhouse.quality.rules import INDICATORS_UNIQUE, SALES_UNIQUE
 from tarnhouse.schemas import SALES_LINE
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import Steps, materialize
 
 
 def repeated_sales_keys(sales: DataFrame) -> DataFrame:
     """Sales keys that repeat within a file; more than one of ``variants`` means a conflict."""
     details = F.struct(*[name for name in SALES_LINE if name not in SALES_UNIQUE.columns])
+    with Steps() as steps:
+        repeats = sieve_of_repeats(sales, SALES_UNIQUE.columns, steps)
+        steps.keep(repeats.words)
     return (
-        sales.groupBy(*SALES_UNIQUE.columns)
+        repeats.caught(sales)
+        .groupBy(*SALES_UNIQUE.columns)
         .agg(F.count("*").alias("row_count"), F.count_distinct(details).alias("variants"))
         .where(F.col("row_count") > 1)
     )

@@ -13,6 +13,7 @@ from tarnhouse.operators import sieve
 from tarnhouse.operators.joins import replacing_by
 from tarnhouse.plans import build, download, late_merge, sales
 from tarnhouse.quality.checks import audit, verdicts
+from tarnhouse.quality.duplicates import repeated_sales_keys
 from tarnhouse.schemas import CSV_SALES, GTFS_ARCHIVES, INPUT_TABLES
 from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import Steps
@@ -187,3 +188,9 @@ def test_a_full_build_shuffles_only_the_keys_that_may_repeat(table, lake, lines,
     raw = {model.source: table(INPUT_TABLES[model.source]) for model in bronze.MODELS.values()}
     assert build.build_models(lake, raw | {"csv_sales": lines}).violations["sales_unique"] == 1
     assert max(shuffled) < 100
+
+
+def test_repeated_sales_keys_are_listed_without_shuffling_the_others(lines, shuffled):
+    found = repeated_sales_keys(lines).collect()
+    assert [(key.city, key.row_count, key.variants) for key in found] == [(None, 2, 2)]
+    assert max(shuffled) <= 2
