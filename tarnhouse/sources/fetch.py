@@ -1,22 +1,24 @@
 """Sending requests from executors and storing the replies before anything parses them."""
 
 import http.client
+import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
 from typing import Literal, get_args
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.times import folder_stamp
 from tarnhouse.operators.rows import greatest_per_key, union_all
 from tarnhouse.sources.runs import HTTP_OK, log_problems, status_problem
-from tarnhouse.sources.tasks import map_rows
+from tarnhouse.sources.tasks import map_to_batches
 from tarnhouse.storage.scratch import materialize
 from tarnhouse.storage.table import Table
 
@@ -40,6 +42,9 @@ OnFailure = Literal["skip", "fail"]
 _TRY_LATER = (http.client.REQUEST_TIMEOUT, http.client.TOO_MANY_REQUESTS)
 _NAMED_FAILURES = 20
 
+# Answers go back to Spark in batches of about this size, or singly if they are larger.
+_BATCH_BYTES, _BYTES_BESIDE_BODY = 2**20, 2**9
+
 
 class FetchFailed(Exception):
     """Some requests of a run that needs them all got no usable answer; ``failed`` lists them."""
@@ -77,14 +82,34 @@ class LiveService:
     connections: int = 4
 
     def __call__(self, requests: DataFrame, timeout: float) -> DataFrame:
-        def send(pending: Iterator[dict]) -> Iterator[dict]:
-            with ThreadPoolExecutor(self.connections) as pool:
-                for group in batched(pending, 4 * self.connections):
-                    yield from pool.map(lambda sent: sent | self.get(sent["url"], timeout), group)
-
         cores = requests.sparkSession.sparkContext.defaultParallelism
         spread = requests.repartition(self.tasks or cores)
-        return map_rows(spread, send, dict(requests.dtypes) | ANSWER, batch_rows=self.connections)
+        return map_to_batches(spread, partial(self._send, timeout), dict(requests.dtypes) | ANSWER)
+
+    def _send(self, timeout: float, pending: Iterator[pa.StructScalar]) -> Iterator[list[dict]]:
+        """Each connection takes the next request once it is free, so none waits for a slow one."""
+        taking = threading.Lock()
+
+        def next_batch() -> list[dict]:
+            answered, size = [], 0
+            while size < _BATCH_BYTES:
+                with taking:
+                    row = next(pending, None)
+                if row is None:
+                    break
+                request = row.as_py()
+                answer = self.get(request["url"], timeout)
+                answered.append(request | answer)
+                size += _BYTES_BESIDE_BODY + len(answer["body"] or b"")
+            return answered
+
+        with ThreadPoolExecutor(self.connections) as pool:
+            running = {pool.submit(next_batch) for _ in range(self.connections)}
+            while running:
+                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                for batch in filter(None, (future.result() for future in finished)):
+                    running.add(pool.submit(next_batch))
+                    yield batch
 
     def get(self, url: str, timeout: float) -> dict:
         """The last answer to one request, as the fields of ``ANSWER``."""

@@ -2,6 +2,7 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 
@@ -147,3 +148,25 @@ def test_a_feed_with_a_wrong_checksum_fails_the_run_but_not_the_other_feeds(tabl
     with pytest.raises(fetch.FetchFailed, match="b: the body is not a readable ZIP"):
         download.ingest(lake, "transit", endpoints.in_runs(feeds, [april(1)]), service)
     assert_rows(raw_layer.raw_tables(lake)["gtfs_stops"].read().select("feed"), [("a",)])
+
+
+def test_a_slow_answer_holds_up_no_other_request(table, tmp_path):
+    def transport(url, timeout):
+        """The first request is answered only once all the others have been sent."""
+        (tmp_path / f"asked-{url}").touch(exist_ok=False)
+        try:
+            (tmp_path / "first").touch(exist_ok=False)
+        except FileExistsError:
+            return 200, url.encode() * 50_000
+        deadline = time.monotonic() + timeout
+        while len(list(tmp_path.glob("asked-*"))) < 100:
+            if time.monotonic() > deadline:
+                raise TimeoutError
+            time.sleep(0.01)
+        return 200, url.encode() * 50_000
+
+    urls = [str(number) for number in range(100)]
+    service = fetch.LiveService(transport, retries=0, tasks=1)
+    answers = service(table({"url": "string"}, *zip(urls)), 20)
+    sizes = answers.selectExpr("url", "status", "length(body)")
+    assert_rows(sizes, [(url, 200, 50_000 * len(url)) for url in urls])
