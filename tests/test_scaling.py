@@ -194,3 +194,16 @@ def test_repeated_sales_keys_are_listed_without_shuffling_the_others(lines, shuf
     found = repeated_sales_keys(lines).collect()
     assert [(key.city, key.row_count, key.variants) for key in found] == [(None, 2, 2)]
     assert max(shuffled) <= 2
+
+
+@pytest.mark.parametrize(("own", "used"), [("134217728", "8m"), ("1g", "8m"), ("1m", "1m")])
+def test_a_session_cannot_enlarge_the_splits_of_a_stream(spark, lines, tmp_path, writes, own, used):
+    lines.write.parquet(f"{tmp_path}/input")
+    writes.clear()
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", own)
+    stream = parquet_stream(session, f"{tmp_path}/input", CSV_SALES)
+    counts = streamed_sales.audit_counts(stream, Sink(f"{tmp_path}/table", f"{tmp_path}/state"))
+    assert_rows(counts.when_done().select("line_count", "null_lines"), [(202, 2)])
+    assert {split for *_, split in writes} == {used}
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == own
