@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tarnhouse.schemas import CSV_SALES, WEATHER_READINGS
+from tarnhouse.storage.files import list_files
 from tarnhouse.streaming import sales, weather
 from tarnhouse.streaming.runner import LiveTable, Sink, parquet_stream
 
@@ -20,9 +21,10 @@ JOBS = {
 
 
 def start_job(spark: SparkSession, name: str, folders: Sequence[str], sink: Sink) -> LiveTable:
-    """Start the named job with one folder for each of its streams."""
+    """Start the named job with one folder for each of its streams, sized for what they hold."""
     job, schemas = JOBS[name]
     if len(folders) != len(schemas):
         raise ValueError(f"{name} reads {len(schemas)} folder(s), not {len(folders)}")
+    sink = sink.sized_for(list_files(spark, folders, "*"))
     inputs = zip(folders, schemas, strict=True)
     return job(*[parquet_stream(spark, folder, schema) for folder, schema in inputs], sink)

@@ -19,6 +19,7 @@ from tarnhouse.storage.ledger import Ledger
 from tarnhouse.storage.scratch import Steps
 from tarnhouse.storage.table import Table
 from tarnhouse.streaming import sales as streamed_sales
+from tarnhouse.streaming.jobs import start_job
 from tarnhouse.streaming.runner import Sink, parquet_stream
 from tests.compare import assert_rows, rows_of
 from tests.samples import sale, stop_at
@@ -207,3 +208,27 @@ def test_a_session_cannot_enlarge_the_splits_of_a_stream(spark, lines, tmp_path,
     assert_rows(counts.when_done().select("line_count", "null_lines"), [(202, 2)])
     assert {split for *_, split in writes} == {used}
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == own
+
+
+def test_a_stream_gets_state_tasks_by_the_size_of_its_backlog(spark, lines, tmp_path, monkeypatch):
+    lines.write.parquet(f"{tmp_path}/input")
+    size = sum(file.stat().st_size for file in tmp_path.glob("input/*.parquet"))
+    monkeypatch.setattr("tarnhouse.streaming.runner._FILE_BYTES_PER_STATE_TASK", size // 11)
+    sink = Sink(f"{tmp_path}/table", f"{tmp_path}/progress")
+    days = start_job(spark, "city_daily_revenue", [f"{tmp_path}/input"], sink).when_done()
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 11
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert_rows(days.select("city", "units"), [("Prague", 200), (None, 3)])
+
+
+def shuffle_pieces(plan: str) -> list[int]:
+    return [int(count) for count in re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plan)]
+
+
+def test_an_upsert_cuts_its_shuffles_by_the_table_size(spark, lines, target, writes, monkeypatch):
+    monkeypatch.setattr("tarnhouse.operators.sizing._FILE_BYTES_PER_TASK", 200)
+    stored = Table(spark, target, CSV_SALES, ("sale_date",))
+    stored.append(lines)
+    stored.upsert(lines.where("quantity = 2"), replacing_by(["city"]))
+    assert min(shuffle_pieces(writes[-2][1])) > 8
+    assert_rows(stored.read().groupBy("quantity").count(), [(1, 200), (2, 1)])
