@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.fingerprints import row_hash
+from tarnhouse.operators.sizing import shuffles_sized_for
 from tarnhouse.session import SMALL_TASKS, preferring
 from tarnhouse.storage.scratch import Steps
 
@@ -56,7 +57,7 @@ def sieve_of_repeats(rows: DataFrame, keys: Sequence[str], steps: Steps) -> Siev
 
 def _built(hashes: DataFrame, keys: Sequence[str], steps: Steps) -> Sieve:
     words = hashes.groupBy(_word().alias("_word")).agg(F.bit_or(_bits()).alias("_bits"))
-    with preferring(hashes.sparkSession, SMALL_TASKS):
+    with preferring(hashes.sparkSession, SMALL_TASKS | shuffles_sized_for(hashes)):
         return Sieve(keys, steps.store(words))
 
 

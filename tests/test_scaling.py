@@ -232,3 +232,13 @@ def test_an_upsert_cuts_its_shuffles_by_the_table_size(spark, lines, target, wri
     stored.upsert(lines.where("quantity = 2"), replacing_by(["city"]))
     assert min(shuffle_pieces(writes[-2][1])) > 8
     assert_rows(stored.read().groupBy("quantity").count(), [(1, 200), (2, 1)])
+
+
+def test_a_refresh_audits_in_tasks_sized_by_its_source(spark, lines, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr("tarnhouse.operators.sizing._FILE_BYTES_PER_TASK", 200)
+    lines.coalesce(1).write.parquet(f"{tmp_path}/raw")
+    raw = spark.read.parquet(f"{tmp_path}/raw")
+    violations = bronze.refresh_range(bronze.SALES, raw, f"{tmp_path}/bronze")
+    assert violations == {"sales_not_null": 2, "sales_unique": 1}
+    (plan,) = [plan for columns, plan, _ in writes if "_bits" in columns]
+    assert min(shuffle_pieces(plan)) > 8
