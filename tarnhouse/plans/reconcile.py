@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.numbers import ABSURD_AMOUNT
 from tarnhouse.models import bronze, silver
 from tarnhouse.operators.rows import union_all
+from tarnhouse.operators.sizing import shuffles_sized_for
 from tarnhouse.plans.access import run_sql
 from tarnhouse.plans.lakehouse import Lakehouse
 from tarnhouse.plans.raw_layer import raw_tables
 from tarnhouse.plans.sales import withdraw_files
+from tarnhouse.session import SMALL_TASKS, preferring
 from tarnhouse.storage.scratch import materialize
 
 # For each watched view, the columns that name a figure, and the measures.
@@ -24,24 +26,26 @@ WATCHED = {
 }
 _FIGURE = ("view_name", "measure", "country_code", "city", "year")
 
+# The layers are stacked and grouped once. Joining them would have each task hold three groupings
+# and three sorts at the same time.
 _LINES_BY_LAYER = f"""
-WITH in_raw AS (
-    SELECT _filename, min(_ingested_at) AS first_ingested_at, count(*) AS raw_lines,
-        count_if(sale_date IS NULL) AS undated_lines
-    FROM csv_sales GROUP BY _filename
-), in_bronze AS (
-    SELECT _filename, count(*) AS lines,
-        count_if((quantity > 0 AND unit_price > 0) IS NOT TRUE) AS invalid
-    FROM bronze_sales GROUP BY _filename
-), in_silver AS (
-    SELECT _filename, count(*) AS lines,
-        sum(CAST(if(revenue_eur < {ABSURD_AMOUNT}, revenue_eur, 0) AS DECIMAL(28, 6))) AS euros
-    FROM silver_sales GROUP BY _filename
+WITH lines (_filename, _ingested_at, raw, undated, bronze, invalid, silver, euros) AS (
+    SELECT _filename, _ingested_at, true, sale_date IS NULL, false, false, false, NULL
+    FROM csv_sales
+    UNION ALL
+    SELECT _filename, NULL, false, false, true, (quantity > 0 AND unit_price > 0) IS NOT TRUE,
+        false, NULL
+    FROM bronze_sales WHERE _filename IS NOT NULL
+    UNION ALL
+    SELECT _filename, NULL, false, false, false, false, true,
+        CAST(if(revenue_eur < {ABSURD_AMOUNT}, revenue_eur, 0) AS DECIMAL(28, 6))
+    FROM silver_sales WHERE _filename IS NOT NULL
 )
-SELECT _filename, first_ingested_at, raw_lines, undated_lines,
-    coalesce(in_bronze.lines, 0) AS bronze_lines, coalesce(invalid, 0) AS invalid_lines,
-    coalesce(in_silver.lines, 0) AS silver_lines, CAST(coalesce(euros, 0) AS DOUBLE) AS revenue_eur
-FROM in_raw LEFT JOIN in_bronze USING (_filename) LEFT JOIN in_silver USING (_filename)
+SELECT _filename, min(_ingested_at) AS first_ingested_at, count_if(raw) AS raw_lines,
+    count_if(undated) AS undated_lines, count_if(bronze) AS bronze_lines,
+    count_if(invalid) AS invalid_lines, count_if(silver) AS silver_lines,
+    CAST(coalesce(sum(euros), 0) AS DOUBLE) AS revenue_eur
+FROM lines GROUP BY _filename HAVING raw_lines > 0
 """
 
 
@@ -49,9 +53,12 @@ def lines_by_layer(lake: Lakehouse) -> DataFrame:
     """Each sales file's lines in raw, bronze and silver, and those that each layer leaves out.
 
     Every layer is counted by itself. If raw isn't bronze plus the undated lines, or bronze isn't
-    silver plus the invalid ones, a load is missing or was doubled.
+    silver plus the invalid ones, a load is missing or was doubled. The counting is done now, in
+    tasks of a bounded size.
     """
-    return run_sql(lake, _LINES_BY_LAYER)
+    counts = run_sql(lake, _LINES_BY_LAYER)
+    with preferring(lake.spark, SMALL_TASKS | shuffles_sized_for(counts)):
+        return materialize(counts)
 
 
 def changed_figures(spark: SparkSession, load: Callable[[], object]) -> DataFrame:

@@ -11,7 +11,7 @@ from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.models import bronze
 from tarnhouse.operators import sieve
 from tarnhouse.operators.joins import replacing_by
-from tarnhouse.plans import build, download, late_merge, sales
+from tarnhouse.plans import build, download, late_merge, reconcile, sales
 from tarnhouse.quality.checks import audit, verdicts
 from tarnhouse.quality.duplicates import repeated_sales_keys
 from tarnhouse.schemas import CSV_SALES, GTFS_ARCHIVES, INPUT_TABLES
@@ -242,3 +242,15 @@ def test_a_refresh_audits_in_tasks_sized_by_its_source(spark, lines, tmp_path, w
     assert violations == {"sales_not_null": 2, "sales_unique": 1}
     (plan,) = [plan for columns, plan, _ in writes if "_bits" in columns]
     assert min(shuffle_pieces(plan)) > 8
+
+
+def test_layers_are_reconciled_in_one_grouping_of_small_splits(table, lake, writes):
+    lines = [sale(), sale(quantity=0), sale(sale_date=None, _filename="undated.csv")]
+    sales.import_sales(lake, table(CSV_SALES, *lines))
+    stray = bronze.SALES.with_period(table(CSV_SALES, sale(), sale(_filename="not in raw.csv")))
+    bronze.SALES.table(lake.spark, lake.stored("bronze_sales")).append(stray)
+    writes.clear()
+    counts = reconcile.lines_by_layer(lake).drop("first_ingested_at")
+    ((_, plan, split),) = writes
+    assert split == "8m" and "Join" not in plan and len(shuffle_pieces(plan)) == 1
+    assert_rows(counts, [("a.csv", 2, 0, 3, 1, 2, 20.0), ("undated.csv", 1, 1, 0, 0, 0, 0.0)])
