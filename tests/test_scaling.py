@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tarnhouse.analytics.approximate import sample_by_city
 from tarnhouse.functions.fingerprints import row_hash
@@ -22,7 +23,7 @@ from tarnhouse.streaming import sales as streamed_sales
 from tarnhouse.streaming.jobs import start_job
 from tarnhouse.streaming.runner import Sink, parquet_stream
 from tests.compare import assert_rows, rows_of
-from tests.samples import sale, stop_at
+from tests.samples import march, sale, stop_at
 
 
 @pytest.fixture
@@ -254,3 +255,23 @@ def test_layers_are_reconciled_in_one_grouping_of_small_splits(table, lake, writ
     ((_, plan, split),) = writes
     assert split == "8m" and "Join" not in plan and len(shuffle_pieces(plan)) == 1
     assert_rows(counts, [("a.csv", 2, 0, 3, 1, 2, 20.0), ("undated.csv", 1, 1, 0, 0, 0, 0.0)])
+
+
+@pytest.mark.parametrize(("tasks", "moved"), [(1, 2), (4, 6002)])
+def test_bronze_shuffles_only_scattered_lines(spark, table, tmp_path, monkeypatch, tasks, moved):
+    gathered, arranged = [], Table._arranged
+
+    def counting(stored, rows):
+        if stored.gather:
+            gathered.append(rows.count())
+        return arranged(stored, rows)
+
+    target = f"{tmp_path}/bronze"
+    bronze.refresh_range(bronze.SALES, table(CSV_SALES, sale(), sale(sale_date=march(9))), target)
+    many = spark.range(0, 6000, 1, tasks).crossJoin(F.broadcast(table(CSV_SALES, sale())))
+    few = table(CSV_SALES, sale(sale_date=march(2)), sale(_ingested_at=datetime(2030, 1, 1)))
+    raw = many.drop("id").unionByName(few)
+    monkeypatch.setattr(Table, "_arranged", counting)
+    bronze.refresh_range(bronze.SALES, raw, target)
+    assert gathered == [moved]
+    assert_rows(bronze.SALES.read(spark, target), rows_of(raw))
