@@ -1,6 +1,7 @@
 """Jobs over many sales lines shuffle, sort and group no more than they must."""
 
 import re
+import uuid
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,7 @@ from tarnhouse.functions.fingerprints import row_hash
 from tarnhouse.models import bronze
 from tarnhouse.operators import sieve
 from tarnhouse.operators.joins import replacing_by
-from tarnhouse.plans import build, download, late_merge, reconcile, sales
+from tarnhouse.plans import access, build, download, late_merge, reconcile, sales
 from tarnhouse.quality.checks import audit, verdicts
 from tarnhouse.quality.duplicates import repeated_sales_keys
 from tarnhouse.schemas import CSV_SALES, GTFS_ARCHIVES, INPUT_TABLES
@@ -250,6 +251,7 @@ def test_layers_are_reconciled_in_one_grouping_of_small_splits(table, lake, writ
     sales.import_sales(lake, table(CSV_SALES, *lines))
     stray = bronze.SALES.with_period(table(CSV_SALES, sale(), sale(_filename="not in raw.csv")))
     bronze.SALES.table(lake.spark, lake.stored("bronze_sales")).append(stray)
+    access.register(lake, f"raw_{uuid.uuid4().hex}")
     writes.clear()
     counts = reconcile.lines_by_layer(lake).drop("first_ingested_at")
     ((_, plan, split),) = writes
